@@ -43,3 +43,8 @@ def money_total(amount: Column | str) -> Column:
 def count_where(condition: str) -> Column:
     """The number of rows for which a SQL condition is true."""
     return F.expr(f"count_if({condition})")
+
+
+def computed_once(value: Column | str) -> Column:
+    """The same value, behind a generator. A filter pushed below it would repeat the work for each use of it."""
+    return F.explode(F.array(value))

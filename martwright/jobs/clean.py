@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from martwright.entities import Entity
 from martwright.errors import RequiredColumnMissing
 from martwright.operators.cleaning import rejected, with_valid_version_flag
-from martwright.operators.merging import decide, decide_delivery, held_back_rows, written_rows
-from martwright.session import checkpointed
+from martwright.operators.merging import decide, delivery_offers, held_back_rows, written_rows
+from martwright.session import checkpointed, together
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.specs import quarantine_spec
 from martwright.warehouse.tables import RunTable
@@ -35,37 +35,46 @@ class MergeReport:
         return self.counts["insert"] + self.counts["update"] + self.counts["refused"]
 
 
+def merged_until(warehouse: Warehouse, entity: Entity) -> datetime | None:
+    """The load time up to which raw rows need not be merged again: the last run that both of a merge's writes have."""
+    last_runs = [warehouse.clean(entity).last_run(), warehouse.refused(entity).last_run()]
+    return None if None in last_runs else min(last_runs)
+
+
 def merge_delivery(
     warehouse: Warehouse, entity: Entity, delivery: DataFrame, committed_at: datetime, *, strict: bool = False
 ) -> MergeReport:
-    """Merge the raw rows that came since the last commit. Rows that were merged before do no harm.
+    """Merge the raw rows that came after :func:`merged_until`. Rows that were merged before do no harm.
 
     Only the delivery is shuffled. Rows that lack a required column go to the side table; with
     ``strict`` they raise :class:`RequiredColumnMissing` instead, and nothing is written.
     """
     clean, refused = warehouse.clean(entity), warehouse.refused(entity)
     clean.check_next_run(committed_at)
-    report = MergeReport(checkpointed(decide_delivery(delivery, clean.rows(), refused.rows(), entity)))
+    offers = clean.in_buckets(delivery_offers(delivery, refused.rows(), entity))
+    report = MergeReport(checkpointed(decide(offers, clean.rows(), entity)))
     if strict and report.counts["refused"]:
         raise RequiredColumnMissing(entity.clean_table, report.change_rows, report.counts["refused"])
-    # The commit comes last, because it tells the next run that this delivery is done with.
-    refused.add_run(held_back_rows(report.decisions.where("NOT is_repeat"), entity), committed_at)
-    clean.commit(written_rows(report.decisions, entity), committed_at)
+    together(
+        warehouse.spark,
+        lambda: clean.commit(written_rows(report.decisions, entity), committed_at, bucketed=True),
+        lambda: refused.add_run(held_back_rows(report.decisions.where("NOT is_repeat"), entity), committed_at),
+    )
     return report
 
 
 def merge_pending(warehouse: Warehouse, entity: Entity, now: datetime, *, strict: bool = False) -> MergeReport | None:
-    """Merge whatever the raw table has gained since the clean table's last commit, if anything."""
-    raw, merged_until = warehouse.raw(entity), warehouse.clean(entity).last_run()
-    if not raw.runs(merged_until, now):
+    """Merge whatever the raw table has gained since the last merge, if anything."""
+    raw, since = warehouse.raw(entity), merged_until(warehouse, entity)
+    if not raw.runs(since, now):
         return None
-    return merge_delivery(warehouse, entity, raw.rows(merged_until, now), now, strict=strict)
+    return merge_delivery(warehouse, entity, raw.rows(since, now), now, strict=strict)
 
 
 def upsert_newer(warehouse: Warehouse, entity: Entity, offers: DataFrame, committed_at: datetime) -> None:
     """Upsert rows that are already clean and complete, one per key: new keys enter, and later versions replace."""
     clean = warehouse.clean(entity)
-    clean.commit(written_rows(decide(offers, clean.rows(), entity), entity), committed_at)
+    clean.commit(written_rows(decide(clean.in_buckets(offers), clean.rows(), entity), entity), committed_at)
 
 
 def quarantine(warehouse: Warehouse, entity: Entity, raw: DataFrame, *, flag_lost: bool = False) -> RunTable:

@@ -23,9 +23,9 @@ from martwright.functions.file_names import CSV_SUFFIX
 from martwright.operators.routing import route_files
 from martwright.session import checkpointed, materialized, side_by_side
 from martwright.sources.csv_lines import PLAIN_CSV, CsvFormat, numbered_data_lines, parse_lines, tally_blocks
-from martwright.sources.landing import list_landing, read_lines
+from martwright.sources.landing import list_landing, many_small_files, read_lines
 from martwright.warehouse.catalog import Warehouse
-from martwright.warehouse.specs import REJECTED_LINES
+from martwright.warehouse.specs import rejected_lines_spec
 from martwright.warehouse.tables import RunTable
 
 logger = logging.getLogger(__name__)
@@ -123,7 +123,8 @@ def _append_batch(warehouse: Warehouse, batch: list[Row], load_time: datetime, o
         lines = read_lines(warehouse.spark, warehouse.landing_folder, names_of(entity))
         return append_lines(warehouse, entity, lines, load_time, options)
 
-    return reduce(DataFrame.union, side_by_side(warehouse.spark, append, filter(names_of, options.entities)))
+    with many_small_files(warehouse.spark):
+        return reduce(DataFrame.union, side_by_side(warehouse.spark, append, filter(names_of, options.entities)))
 
 
 def append_lines(
@@ -141,24 +142,27 @@ def append_lines(
     and cached, since no line can be stored before the last one of its file has been checked.
     Returns ``rows_loaded`` and ``rows_rejected`` per ``file_name``.
     """
+    file_passes = "TRUE" if options.on_error is OnError.SKIP_LINE else "bad_lines = 0"
     parsed = parse_lines(lines, entity.columns, options.csv_format)
     # A good line is no longer needed once it is typed; a mark in its place halves the cache.
     parsed = parsed.withColumn("line_text", F.expr("IF(problem IS NULL, 'typed', line_text)")).persist()
     try:
         blocks = materialized(tally_blocks(parsed))
+        tallies = blocks.where("block_start = 0").selectExpr(
+            "file_name", f"IF({file_passes}, good_lines, 0) AS rows_loaded", "bad_lines AS rows_rejected"
+        )
         data_lines = numbered_data_lines(parsed, blocks)
         malformed = data_lines.where("problem IS NOT NULL")
         if options.on_error is OnError.ABORT:
             _raise_for_first(malformed)
         if options.on_error is OnError.SKIP_LINE:
-            warehouse.open(RunTable, REJECTED_LINES).add_run(malformed, load_time)
-        file_passes = "TRUE" if options.on_error is OnError.SKIP_LINE else "bad_lines = 0"
-        warehouse.raw(entity).add_run(data_lines.where(f"problem IS NULL AND {file_passes}"), load_time, redo=redo)
+            warehouse.open(RunTable, rejected_lines_spec(entity)).add_run(malformed, load_time)
+        # Even an empty run would make the merges get to work.
+        if not tallies.where("rows_loaded > 0").isEmpty():
+            warehouse.raw(entity).add_run(data_lines.where(f"problem IS NULL AND {file_passes}"), load_time, redo=redo)
+        return tallies
     finally:
         parsed.unpersist()
-    return blocks.where("block_start = 0").selectExpr(
-        "file_name", f"IF({file_passes}, good_lines, 0) AS rows_loaded", "bad_lines AS rows_rejected"
-    )
 
 
 def _raise_for_first(malformed: DataFrame) -> None:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.entities import CUSTOMERS, SALES
+from martwright.entities import CUSTOMERS, ENTITIES, SALES, Entity
 from martwright.functions.clock import timestamp
+from martwright.operators.joins import lookup_join
 from martwright.operators.mart import mart_changes, mart_rows
 from martwright.operators.row_policy import ADMIN_ROLE
+from martwright.session import together
 from martwright.warehouse.access import read_mart
 from martwright.warehouse.catalog import Warehouse
 
@@ -22,20 +24,42 @@ logger = logging.getLogger(__name__)
 def merge_mart(warehouse: Warehouse, committed_at: datetime) -> None:
     """Bring the mart up to the state that the clean tables have at ``committed_at``.
 
-    A mart row can change only if its sale or its customer has changed since the mart's last commit.
-    So the changed sales are joined with all customers, and the other sales with the changed customers
-    alone; the two whole tables never meet.
+    A mart row can change only if its sale or its customer has changed since the mart's last commit,
+    so only those sales are joined with the customers.
     """
     mart, sales, customers = warehouse.mart, warehouse.clean(SALES), warehouse.clean(CUSTOMERS)
     since = mart.last_run()
-    offers = []
-    if sales.runs(since, committed_at):
-        offers.append(mart_rows(sales.changed(since, committed_at), customers.state(committed_at)))
-    if since is not None and customers.runs(since, committed_at):
-        other_sales = sales.state(committed_at).where(F.col("committed_at") <= timestamp(since))
-        offers.append(mart_rows(other_sales, customers.changed(since, committed_at)))
-    if offers:
-        mart.commit(mart_changes(reduce(DataFrame.union, offers), mart.state()), committed_at)
+    if not sales.runs(since, committed_at) and not customers.runs(since, committed_at):
+        return
+    affected = sales.state(committed_at)
+    if since is not None:
+        changed = customers.rows(since, committed_at).selectExpr("customer_id", "TRUE AS customer_changed").distinct()
+        affected = lookup_join(affected, changed, ["customer_id"], "left")
+        affected = affected.where(F.col("customer_changed") | (F.col("committed_at") > timestamp(since)))
+    offers = mart.in_buckets(mart_rows(affected, customers.state(committed_at)))
+    mart.commit(mart_changes(offers, mart.state()), committed_at)
+
+
+def merge_runs(
+    warehouse: Warehouse,
+    runs: Sequence[datetime],
+    merge_clean: Callable[[Entity, datetime], object],
+    after_run: Callable[[datetime], object] = lambda run: None,
+) -> None:
+    """For each run in turn, let ``merge_clean`` commit to both clean tables at that time, and then merge the mart.
+
+    The mart reads the clean tables as of its own run, so it is merged while they take in the next.
+    """
+
+    def finish(run: datetime) -> None:
+        merge_mart(warehouse, run)
+        after_run(run)
+
+    unfinished = []
+    for run in runs:
+        together(warehouse.spark, *unfinished, *(partial(merge_clean, entity, run) for entity in ENTITIES))
+        unfinished = [partial(finish, run)]
+    together(warehouse.spark, *unfinished)
 
 
 def report_total(warehouse: Warehouse, role: str = ADMIN_ROLE) -> int:

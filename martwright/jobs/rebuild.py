@@ -4,7 +4,7 @@ There are three ways, which differ where versions tie, are undated or are refuse
 
 * :func:`build_at_once` treats all rows as one delivery.
 * :func:`replay_runs` merges one delivery after the other, as the main job did.
-* :func:`backfill_clean` and :func:`backfill_mart` store what a replay stores, in one pass for all runs.
+* :func:`backfill` stores the same history as a replay, in one pass for all runs.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from martwright.entities import CUSTOMERS, ENTITIES, SALES, Entity
 from martwright.errors import OutOfOrderRun, RequiredColumnMissing
 from martwright.functions.clock import timestamp
-from martwright.jobs.clean import merge_delivery
-from martwright.jobs.mart import merge_mart, report_total
+from martwright.jobs.clean import merge_delivery, merged_until
+from martwright.jobs.mart import merge_mart, merge_runs, report_total
 from martwright.operators.mart import mart_history, mart_spans
-from martwright.operators.merging import replayed_held_back, replayed_history
+from martwright.operators.merging import replayed_history
 from martwright.session import side_by_side
 from martwright.sources.export import run_times
 from martwright.warehouse.catalog import Warehouse
@@ -48,17 +48,18 @@ def replay_clean(warehouse: Warehouse, entity: Entity, raw: DataFrame, runs: Seq
     for run in runs:
         last = warehouse.clean(entity).last_run()
         if last is None or run > last:
-            merge_delivery(warehouse, entity, loaded_between(raw, last, run), run)
+            merge_delivery(warehouse, entity, loaded_between(raw, merged_until(warehouse, entity), run), run)
 
 
 def replay_runs(warehouse: Warehouse, raw: RawRows) -> dict[datetime, int]:
     """Upsert each run into both clean tables and then the mart. Returns the mart's size after each run."""
-    tables = [(entity, raw(entity)) for entity in ENTITIES]
     totals = {}
-    for run in run_times(*(rows for _, rows in tables)):
-        side_by_side(warehouse.spark, lambda table, run=run: replay_clean(warehouse, *table, [run]), tables)
-        merge_mart(warehouse, run)
-        totals[run] = report_total(warehouse)
+    merge_runs(
+        warehouse,
+        run_times(*map(raw, ENTITIES)),
+        merge_clean=lambda entity, run: replay_clean(warehouse, entity, raw(entity), [run]),
+        after_run=lambda run: totals.setdefault(run, report_total(warehouse)),
+    )
     return totals
 
 
@@ -75,11 +76,11 @@ class StrictRun:
 
 def replay_strictly(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> Iterator[StrictRun]:
     """Try each run as a strict merge. A failed run commits nothing, so its rows come up again in the next."""
-    clean = warehouse.clean(entity)
-    total_rows = clean.count()
+    total_rows = warehouse.clean(entity).count()
     for run in run_times(raw):
+        delivery = loaded_between(raw, merged_until(warehouse, entity), run)
         try:
-            merge = merge_delivery(warehouse, entity, loaded_between(raw, clean.last_run(), run), run, strict=True)
+            merge = merge_delivery(warehouse, entity, delivery, run, strict=True)
         except RequiredColumnMissing as failure:
             yield StrictRun(run, failure.change_rows, failure.violating_rows, "failed", total_rows)
         else:
@@ -87,24 +88,27 @@ def replay_strictly(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> Ite
             yield StrictRun(run, merge.change_rows, 0, "committed", total_rows)
 
 
+def backfill(warehouse: Warehouse, raw: RawRows) -> None:
+    """Fill an empty warehouse with the raw rows and with every state that their runs gave the other tables."""
+    side_by_side(warehouse.spark, lambda entity: backfill_clean(warehouse, entity, raw(entity)), ENTITIES)
+    side_by_side(warehouse.spark, lambda entity: warehouse.raw(entity).append(raw(entity)), ENTITIES)
+    backfill_mart(warehouse, warehouse.clean(SALES).rows(), warehouse.clean(CUSTOMERS).rows())
+
+
 def backfill_clean(warehouse: Warehouse, entity: Entity, raw: DataFrame) -> VersionedTable:
     """Give an empty clean table the changes of every run in ``raw``, each committed at its ``load_time``.
 
-    The side table is filled too, so ordinary merges can go on from here.
+    The side table stays empty, so the next merge looks at all raw rows once more and fills it.
     """
     clean = _empty(warehouse.clean(entity))
-    writes = [
-        (clean, replayed_history(raw, entity)),
-        (warehouse.refused(entity), replayed_held_back(raw, entity).withColumnRenamed("committed_at", "load_time")),
-    ]
-    side_by_side(warehouse.spark, lambda write: write[0].append(write[1]), writes)
+    clean.append(replayed_history(raw, entity))
     return clean
 
 
-def backfill_mart(warehouse: Warehouse) -> VersionedTable:
-    """Give an empty mart the changes that follow from each commit to the clean tables."""
+def backfill_mart(warehouse: Warehouse, sales_history: DataFrame, customers_history: DataFrame) -> VersionedTable:
+    """Give an empty mart the changes that follow from each commit in the histories of the clean tables."""
     mart = _empty(warehouse.mart)
-    mart.append(mart_history(mart_spans(warehouse.clean(SALES).rows(), warehouse.clean(CUSTOMERS).rows())))
+    mart.append(mart_history(mart_spans(sales_history, customers_history)))
     return mart
 
 

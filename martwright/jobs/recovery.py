@@ -50,10 +50,11 @@ def back_out_run(warehouse: Warehouse, entity: Entity, raw: DataFrame, bad_run:
     repaired = replace(entity, clean_table=f"{entity.clean_table}_without_{bad_run:%Y%m%d_%H%M%S}")
     before = bad_run - TICK
     if not warehouse.clean(repaired).runs():
-        warehouse.refused(repaired).add_run(warehouse.refused(entity).state(before), before, redo=True)
+        if warehouse.refused(entity).runs(until=before):
+            warehouse.refused(repaired).append(warehouse.refused(entity).state(before))
         warehouse.clean(repaired).commit(warehouse.clean(entity).state(before), before)
-    later = raw.where(F.col("load_time") > timestamp(bad_run))
-    replay_clean(warehouse, repaired, later, run_times(later))
+    others = raw.where(F.col("load_time") != timestamp(bad_run))
+    replay_clean(warehouse, repaired, others, run_times(others))
     return warehouse.clean(repaired)
 
 

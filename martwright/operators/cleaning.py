@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
 from martwright.functions.scalars import clamp_negative, names_where, title_case
 from martwright.operators.joins import lookup_join
-from martwright.operators.ordering import first_per_key
+from martwright.operators.ordering import greatest_per_key
 
 PLACEHOLDER_EMAIL = "unknown@example.invalid"
 
@@ -29,14 +29,9 @@ def is_valid(entity: Entity) -> Column:
     return F.expr(" AND ".join(_rules(entity).values()))
 
 
-def newest_first(entity: Entity) -> list[Column]:
-    """The order of a record's versions: undated ones, then by time; ties by the other values, greatest first."""
-    return [F.desc_nulls_first(VERSION), *(F.desc_nulls_last(name) for name in entity.attributes)]
-
-
-def version_rank(entity: Entity) -> Column:
-    """:func:`newest_first` as one comparable value: the greater struct is the version that wins."""
-    return F.expr(f"struct({VERSION} IS NULL AS undated, {VERSION}, {', '.join(entity.attributes)})")
+def version_rank(entity: Entity, *tie_breakers: str) -> Column:
+    """The greater struct is the version that wins: an undated one, else the latest, else that with greater values."""
+    return F.expr(f"struct({VERSION} IS NULL AS undated, {VERSION}, {', '.join([*entity.attributes, *tie_breakers])})")
 
 
 def valid_rows(raw: DataFrame, entity: Entity, *extra: str) -> DataFrame:
@@ -51,7 +46,8 @@ def clamp(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def cleaned(raw: DataFrame, entity: Entity) -> DataFrame:
     """The newest valid version of each record, clamped. One shuffle."""
-    return clamp(first_per_key(valid_rows(raw, entity), [entity.key], newest_first(entity)), entity)
+    newest = greatest_per_key(valid_rows(raw, entity), [entity.key], version_rank(entity))
+    return clamp(newest.selectExpr(*entity.columns), entity)
 
 
 def storable(raw: DataFrame, entity: Entity) -> DataFrame:

@@ -43,7 +43,7 @@ def rebuilt_mart(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
 def mart_changes(offers: DataFrame, mart: DataFrame) -> DataFrame:
     """The ``offers`` that are new to the mart or differ from its row, with their ``action``."""
     stored = mart.select("sale_id", F.struct(*_VALUES).alias("replaced"))
-    return _real_changes(offers.join(stored, "sale_id", "left"))
+    return _real_changes(offers.join(stored.hint("merge"), "sale_id", "left"))
 
 
 def mart_spans(sales_history: DataFrame, customers_history: DataFrame) -> DataFrame:

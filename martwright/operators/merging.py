@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from martwright.entities import VERSION, Entity
 from martwright.functions.scalars import all_present, names_where
-from martwright.operators.cleaning import clamp, newest_first, valid_rows, version_rank
-from martwright.operators.joins import lookup_join
-from martwright.operators.ordering import first_per_key
+from martwright.operators.cleaning import clamp, valid_rows, version_rank
+from martwright.operators.ordering import greatest_per_key
 
 IS_WRITTEN = "action IN ('insert', 'update')"
 IS_HELD_BACK = "action IN ('refused', 'blocked')"
@@ -41,20 +40,20 @@ def decide(offers: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     two of its columns are read, and it is not shuffled if it is bucketed by the key.
     """
     newest = stored.groupBy(entity.key).agg(F.max(VERSION).alias("previous_updated"), F.lit(True).alias("is_stored"))
-    return offers.join(newest, entity.key, "left").withColumn("action", _action(entity)).drop("is_stored")
+    compared = offers.join(newest.hint("merge"), entity.key, "left")
+    return compared.withColumn("action", _action(entity)).drop("is_stored")
 
 
-def decide_delivery(delivery: DataFrame, stored: DataFrame, held_back: DataFrame, entity: Entity) -> DataFrame:
-    """One run's decisions, from its own rows and without reading earlier deliveries again.
+def delivery_offers(delivery: DataFrame, held_back: DataFrame, entity: Entity) -> DataFrame:
+    """One run's offers, from its own rows and without reading earlier deliveries again.
 
     An earlier row can outrank a new one in two ways only: it is stored, or it was refused or blocked.
-    Letting those ``held_back`` rows compete therefore gives what ranking all rows so far would.
-    ``is_repeat`` marks a held-back row that still leads.
+    Letting those ``held_back`` rows compete therefore changes the table as ranking all rows so far
+    would. ``is_repeat`` marks a held-back row that still leads.
     """
     rivals = held_back.selectExpr(*entity.columns, "TRUE AS is_repeat")
-    candidates = valid_rows(delivery, entity, "FALSE AS is_repeat").unionByName(rivals)
-    offers = first_per_key(candidates, [entity.key], [*newest_first(entity), F.desc("is_repeat")])
-    return decide(offers, stored, entity)
+    candidates = valid_rows(delivery, entity, "FALSE AS is_repeat").union(rivals)
+    return greatest_per_key(candidates, [entity.key], version_rank(entity, "is_repeat")).drop("undated")
 
 
 def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -63,11 +62,9 @@ def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
     The result has a row for each version that took the lead in its record, with the ``action`` and
     ``committed_at`` of that run. The windows see at most one row per record and run.
     """
-    per_run = first_per_key(
-        valid_rows(raw, entity, "load_time AS committed_at"), [entity.key, "committed_at"], newest_first(entity)
-    )
-    earlier = Window.partitionBy(entity.key).orderBy("committed_at").rowsBetween(Window.unboundedPreceding, -1)
     rank = version_rank(entity)
+    per_run = greatest_per_key(valid_rows(raw, entity, "load_time AS committed_at"), [entity.key, "committed_at"], rank)
+    earlier = Window.partitionBy(entity.key).orderBy("committed_at").rowsBetween(Window.unboundedPreceding, -1)
     leaders = per_run.withColumn("_lead", F.max(rank).over(earlier)).where(F.isnull("_lead") | (rank > F.col("_lead")))
     # A leader with all required columns was either written or has the time of the row that was.
     complete = all_present(entity.required)
@@ -75,7 +72,7 @@ def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
         "is_stored": F.max(F.when(complete, True)).over(earlier),
         "previous_updated": F.max(F.when(complete, F.col(VERSION))).over(earlier),
     }
-    return leaders.withColumns(stored).withColumn("action", _action(entity)).drop("_lead", "is_stored")
+    return leaders.withColumns(stored).withColumn("action", _action(entity)).drop("_lead", "undated", "is_stored")
 
 
 def written_rows(decisions: DataFrame, entity: Entity) -> DataFrame:
@@ -92,10 +89,3 @@ def held_back_rows(decisions: DataFrame, entity: Entity) -> DataFrame:
 def replayed_history(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every row that run-by-run merging writes to the clean table, with ``action`` and ``committed_at``."""
     return written_rows(decide_all_runs(raw, entity), entity).selectExpr(*entity.columns, "action", "committed_at")
-
-
-def replayed_held_back(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Every row that run-by-run merging holds back. Only records with an incomplete or undated row are replayed."""
-    valid = valid_rows(raw, entity, "load_time")
-    doubtful = valid.where(~all_present([*entity.required, VERSION])).select(entity.key).distinct()
-    return held_back_rows(decide_all_runs(lookup_join(valid, doubtful, [entity.key], "left_semi"), entity), entity)

@@ -12,6 +12,15 @@ from martwright.session import checkpointed
 Order = Sequence[Column | str]
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """The keys, and the fields of the greatest struct ``rank`` of each. Fields compare in turn, with null least.
+
+    As an aggregate it combines before the shuffle, so a hot key sends one row per map task.
+    """
+    ranked = rows.select(*keys, rank.alias("_rank"))
+    return ranked.groupBy(*keys).agg(F.max("_rank").alias("_rank")).selectExpr(*keys, "_rank.*")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key in ``order``."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")

@@ -47,6 +47,12 @@ def region_access_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return roles.region_coverage(_mart(export), export.grants)
 
 
+def misspelled_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per role, the misspellings of its regions in the mart and how many rows each of them hides from it."""
+    export = Export(spark, folder)
+    return roles.misspelled_regions(_mart(export), export.grants)
+
+
 def top_products_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products within what each role sees."""
     export = Export(spark, folder)

@@ -26,6 +26,15 @@ FROM seen
 GROUP BY region
 """
 
+MISSPELLED_REGIONS = rf"""
+{_WITH_ROLES}
+SELECT role_name, mart.region, min(grants.region) AS granted_region, count(DISTINCT sale_id) AS hidden_rows
+FROM mart
+JOIN grants ON regexp_extract_all(lower(mart.region), '[\pL\pN]') = regexp_extract_all(lower(grants.region), '[\pL\pN]')
+ANTI JOIN seen USING (role_name, sale_id)
+GROUP BY ALL
+"""
+
 TOP_PRODUCTS_BY_ROLE = f"""
 {_WITH_ROLES}
 SELECT role_name, (row_number() OVER (PARTITION BY role_name ORDER BY count(*) DESC, product_id))::INTEGER AS position,

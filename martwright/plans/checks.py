@@ -50,6 +50,11 @@ def preview_cleaned_sales(spark: SparkSession, folder: str) -> DataFrame:
     return preview(cleaned(Export(spark, folder).sales, SALES), SAMPLE_SIZE)
 
 
+def preview_cleaned_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten cleaned customers."""
+    return preview(cleaned(Export(spark, folder).customers, CUSTOMERS), SAMPLE_SIZE)
+
+
 def load_log_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged load, numbered from the newest."""
     return inspection.load_history(Export(spark, folder).load_log)

@@ -31,6 +31,12 @@ def _backfilled(export: Export, *entities: Entity, now: datetime | None = None)
     return warehouse
 
 
+def _with_mart_history(export: Export) -> Warehouse:
+    warehouse = scratch_warehouse(export.sales)
+    backfill_mart(warehouse, replayed_history(export.sales, SALES), replayed_history(export.customers, CUSTOMERS))
+    return warehouse
+
+
 def sales_clean_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version that ``sales_clean`` has held, with the commit times between which it was current."""
     history = _backfilled(Export(spark, folder), SALES).clean(SALES).rows()
@@ -46,8 +52,7 @@ def customers_clean_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts and updates of each run in the mart. Applying them in order keeps a copy in step."""
-    mart = backfill_mart(_backfilled(Export(spark, folder), *ENTITIES))
-    return mart.rows().selectExpr("committed_at", "action", *MART_COLUMNS)
+    return _with_mart_history(Export(spark, folder)).mart.rows().selectExpr("committed_at", "action", *MART_COLUMNS)
 
 
 def sales_as_of_timestamp(
@@ -60,8 +65,8 @@ def sales_as_of_timestamp(
 def secure_mart_as_of(spark: SparkSession, folder: str, now: datetime = REPORT_TIME, role: str = "EUROPE") -> DataFrame:
     """The mart of an hour ago as a regional role sees it."""
     export = Export(spark, folder)
-    warehouse = _backfilled(export, *ENTITIES)
-    backfill_mart(warehouse).date_back(now - RETENTION)
+    warehouse = _with_mart_history(export)
+    warehouse.mart.date_back(now - RETENTION)
     warehouse.role_map.append(export.grants)
     return read_mart(warehouse, role, now - LOOK_BACK, now)
 

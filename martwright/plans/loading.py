@@ -20,7 +20,7 @@ from martwright.operators.routing import last_logged
 from martwright.plans.scratch import LOAD_TIME, REPORT_TIME, landed_warehouse, receive_files, scratch_warehouse
 from martwright.reports import files
 from martwright.reports.inspection import stacked
-from martwright.session import side_by_side
+from martwright.session import together
 from martwright.sources.csv_lines import PLAIN_CSV, QUOTED_CSV, CsvFormat
 from martwright.sources.export import Export
 from martwright.sources.uploads import latest_uploads, stage_compressed
@@ -38,13 +38,13 @@ def files_to_mart_next_run(spark: SparkSession, folder: str, now: datetime = LOA
     """Fill a warehouse from the raw tables, run the main job on it, and return the mart with what that changed."""
     export = Export(spark, folder)
     warehouse = scratch_warehouse(export.sales)
-    first_run = [
+    together(
+        spark,
         lambda: receive_files(warehouse, export),
         lambda: warehouse.raw(SALES).add_run(export.sales, REPORT_TIME),
         lambda: warehouse.raw(CUSTOMERS).add_run(export.customers, REPORT_TIME),
         lambda: build_at_once(warehouse, export.raw, REPORT_TIME),
-    ]
-    side_by_side(spark, lambda step: step(), first_run)
+    )
     main.run(warehouse, now)
     written = F.expr("IF(action = 'insert', 'inserted', 'updated')")
     change = F.when(F.col("committed_at") == timestamp(now), written).otherwise("unchanged")
@@ -154,8 +154,13 @@ def _control_totals(warehouse: Warehouse) -> DataFrame:
 def reload_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load again the files that were uploaded after they were logged, and count their raw rows afterwards."""
     export = Export(spark, folder)
-    warehouse = landed_warehouse(export)
-    side_by_side(spark, lambda entity: warehouse.raw(entity).append(export.raw(entity)), ENTITIES)
+    warehouse = scratch_warehouse(export.sales)
+    together(
+        spark,
+        lambda: receive_files(warehouse, export),
+        lambda: warehouse.raw(SALES).append(export.sales),
+        lambda: warehouse.raw(CUSTOMERS).append(export.customers),
+    )
     # The journal knows when a file landed; the folder only knows when it was copied there.
     manifest = export.uploads.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     report = load_files(warehouse, utc_now(), LoadOptions(selection=Selection.CHANGED), manifest=manifest)

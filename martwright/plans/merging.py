@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import asdict
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.entities import CUSTOMERS, ENTITIES, SALES, VERSION, Entity
+from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
 from martwright.functions.clock import TICK, timestamp
 from martwright.jobs.clean import upsert_newer
 from martwright.jobs.rebuild import build_at_once, loaded_between, replay_clean, replay_runs, replay_strictly
@@ -18,7 +19,7 @@ from martwright.operators.history import with_replaced
 from martwright.plans.scratch import REPORT_TIME, scratch_warehouse
 from martwright.reports import runs
 from martwright.reports.inspection import row_counts, stacked
-from martwright.session import checkpointed, side_by_side
+from martwright.session import checkpointed, together
 from martwright.sources.export import Export, run_times
 
 
@@ -27,8 +28,12 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     warehouse = scratch_warehouse(export.sales)
     set_up(warehouse)
-    side_by_side(spark, lambda entity: warehouse.raw(entity).append(export.raw(entity)), ENTITIES)
-    warehouse.load_log.append(export.load_log)
+    together(
+        spark,
+        lambda: warehouse.raw(SALES).append(export.sales),
+        lambda: warehouse.raw(CUSTOMERS).append(export.customers),
+        lambda: warehouse.load_log.append(export.load_log),
+    )
     before = checkpointed(row_counts({table.spec.name: table.read() for table in warehouse.main_tables()}))
     set_up(warehouse, replace=True)
 
@@ -90,9 +95,9 @@ def merge_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def strict_sales_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each run all or nothing, and return one row per run that says whether it committed or failed."""
     raw = Export(spark, folder).sales
-    outcomes = [astuple(run) for run in replay_strictly(scratch_warehouse(raw), SALES, raw)]
+    outcomes = [asdict(run) for run in replay_strictly(scratch_warehouse(raw), SALES, raw)]
     schema = "load_time TIMESTAMP_NTZ, change_rows BIGINT, violating_rows BIGINT, status STRING, total_rows BIGINT"
-    return spark.createDataFrame(outcomes, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(outcomes) if outcomes else [], schema)
 
 
 def merge_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +121,14 @@ def stale_mart_rows(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The sales in which the table maintained run by run differs from a rebuild, with the cause."""
     return runs.rebuild_drift(Export(spark, folder).sales, SALES)
+
+
+def refused_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales versions that merges held back, with what they lack and when a later version put that right."""
+    return runs.held_back_versions(Export(spark, folder).sales, SALES)
+
+
+def mart_wait_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each run's new sales entered the mart in which run, to show how late customers arrive."""
+    export = Export(spark, folder)
+    return runs.mart_waits(export.sales, export.customers)

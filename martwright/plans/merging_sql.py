@@ -187,3 +187,39 @@ SELECT id AS sale_id,
 FROM sales_steps LEFT JOIN (SELECT sale_id AS id, struct_pack({SALE}) AS rebuilt FROM complete_sales) USING (id)
 WHERE {IS_LAST_RUN} AND kept IS NOT NULL AND kept IS DISTINCT FROM rebuilt
 """
+
+REFUSED_SALES = f"""
+{WITH_RUNS},
+leaders AS (
+    SELECT run_no, run_time, sale_id AS id, struct_pack({SALE}) AS delivered
+    FROM runs JOIN valid_sales ON load_time <= run_time
+    QUALIFY row_number() OVER (PARTITION BY run_no, sale_id {NEWEST_SALE}) = 1
+),
+steps AS (
+    SELECT *, lag(delivered) OVER (PARTITION BY id ORDER BY run_no) AS delivered_before,
+        min(run_time) FILTER (kept IS DISTINCT FROM was) OVER (PARTITION BY id ORDER BY run_no DESC) AS resolved_at
+    FROM sales_steps JOIN leaders USING (run_no, id)
+)
+SELECT id AS sale_id, run_time AS held_at,
+    CASE WHEN NOT is_complete AND (was IS NULL OR offer.last_updated > was.last_updated) THEN 'refused'
+         WHEN offer.last_updated IS NULL AND was.last_updated IS NOT NULL THEN 'blocked' END AS action,
+    concat_ws(
+        ',',
+        if(offer.product_id IS NULL, 'product_id', NULL),
+        if(offer.store_id IS NULL, 'store_id', NULL),
+        if(offer.amount IS NULL, 'amount', NULL),
+        if(offer.last_updated IS NULL, 'last_updated', NULL)
+    ) AS reasons,
+    offer.last_updated AS last_updated, resolved_at
+FROM steps
+WHERE action IS NOT NULL AND delivered IS DISTINCT FROM delivered_before
+"""
+
+MART_WAIT_TIMES = f"""
+{WITH_RUNS}
+SELECT cleaned_at, entered_at, count(*) AS sale_count
+FROM (SELECT sale_id, min(run_time) AS cleaned_at FROM sales_states JOIN runs USING (run_no) GROUP BY ALL)
+LEFT JOIN (SELECT sale_id, min(run_time) AS entered_at FROM mart_states JOIN runs USING (run_no) GROUP BY ALL)
+    USING (sale_id)
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.session import estimated_bytes, scratch_folder, side_by_side, unique_name
+from martwright.session import estimated_bytes, scratch_folder, together, unique_name
 from martwright.sources.export import Export
 from martwright.sources.uploads import land, latest_uploads
 from martwright.warehouse.catalog import Warehouse
@@ -34,11 +34,11 @@ def logged_warehouse(export: Export) -> Warehouse:
 
 def receive_files(warehouse: Warehouse, export: Export) -> None:
     """Give a warehouse the export's load log, and its uploads as real files in the landing folder."""
-    steps = [
+    together(
+        export.spark,
         lambda: warehouse.load_log.append(export.load_log),
         lambda: land(latest_uploads(export.uploads), warehouse.landing_folder),
-    ]
-    side_by_side(export.spark, lambda step: step(), steps)
+    )
 
 
 def landed_warehouse(export: Export) -> Warehouse:

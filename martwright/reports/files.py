@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES
 from martwright.functions.file_names import is_discovered, target_table
+from martwright.functions.scalars import computed_once
 from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import with_previous
 from martwright.operators.routing import route_files
@@ -33,8 +34,8 @@ def malformed_lines(uploads: DataFrame, csv_format: CsvFormat = PLAIN_CSV) -> Da
     for entity in ENTITIES:
         files = latest_uploads(uploads.where(is_discovered() & (target_table() == entity.raw_table)))
         parsed = parse_lines(upload_lines(files).where(IS_DATA_LINE), entity.columns, csv_format)
-        reports.append(parsed.where("problem IS NOT NULL").select("file_name", "line_no", "problem", "line_text"))
-    return union_of(reports)
+        reports.append(parsed.select("file_name", "line_no", computed_once("problem").alias("problem"), "line_text"))
+    return union_of(reports).where("problem IS NOT NULL")
 
 
 def header_drift(uploads: DataFrame) -> DataFrame:

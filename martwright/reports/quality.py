@@ -17,20 +17,36 @@ def column_profile(raw: DataFrame, entity: Entity) -> DataFrame:
 
     Values are counted before they are shuffled, so a constant column is no hot spot.
     """
-    cells = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in entity.columns)
+    cells = ", ".join(f"{i}, {_as_number_and_text(*column)}" for i, column in enumerate(entity.columns.items()))
+    column_name = F.lit(list(entity.columns))[F.col("column_no")].alias("column_name")
     return (
-        raw.selectExpr("load_time", f"stack({len(entity.columns)}, {cells}) AS (column_name, value)")
-        .groupBy("load_time", "column_name", "value")
+        raw.selectExpr("load_time", f"stack({len(entity.columns)}, {cells}) AS (column_no, number, text)")
+        .groupBy("load_time", "column_no", "number", "text")
         .count()
-        .groupBy("load_time", "column_name")
+        .withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
+        .groupBy("load_time", column_name)
         .agg(
             F.sum("count").alias("row_count"),
-            F.expr("sum(IF(value IS NULL, count, 0))").alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            F.expr("sum(IF(is_null, count, 0))").alias("null_count"),
+            count_where("NOT is_null").alias("distinct_count"),
         )
     )
 
 
+def _as_number_and_text(name: str, sql_type: str) -> str:
+    """A value as an integer or as a text, one to one. Formatting every date and time would take far longer."""
+    if sql_type == "STRING":
+        return f"BIGINT(NULL), {name}"
+    kind, _, digits = sql_type.rstrip(")").partition("(")
+    number = {
+        "BIGINT": name,
+        "DECIMAL": f"{name} * 1E{digits.partition(',')[2]}BD",
+        "DATE": f"unix_date({name})",
+        "TIMESTAMP_NTZ": f"CAST({name} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6)) * 1000000",
+    }[kind]
+    return f"BIGINT({number}), STRING(NULL)"
+
+
 def version_conflicts(raw: DataFrame, entity: Entity) -> DataFrame:
     """The records whose newest version is in doubt: different rows share its time, or one is undated."""
     per_time = valid_rows(raw, entity).distinct().groupBy(entity.key, VERSION).count()

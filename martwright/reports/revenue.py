@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, VERSION
 from martwright.functions.scalars import MONEY_TOTAL, money_total
-from martwright.operators.cleaning import newest_first, valid_rows
+from martwright.operators.cleaning import valid_rows, version_rank
 from martwright.operators.joins import as_of_day_join
-from martwright.operators.ordering import first_per_key
+from martwright.operators.ordering import greatest_per_key
 
 
 def discount_rollup(mart: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def cohort_activity(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def with_customer_at_sale(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Each sale with its customer's name and country as they were at the end of the day of the sale."""
     dated = valid_rows(raw_customers, CUSTOMERS, f"DATE({VERSION}) AS sale_date").dropna(subset=VERSION)
-    daily = first_per_key(dated, ["customer_id", "sale_date"], newest_first(CUSTOMERS)).selectExpr(
+    daily = greatest_per_key(dated, ["customer_id", "sale_date"], version_rank(CUSTOMERS)).selectExpr(
         "customer_id", "sale_date", "first_name", "last_name", "country", f"{VERSION} AS customer_updated"
     )
     facts = sales.select("sale_id", "customer_id", "sale_date")

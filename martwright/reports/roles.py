@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.ordering import top_per_key
-from martwright.operators.row_policy import known_roles, per_role, roles_per_region
+from martwright.operators.row_policy import ADMIN_ROLE, known_roles, per_role, roles_per_region
 from martwright.reports.inspection import SAMPLE_SIZE
 
 
@@ -21,10 +21,26 @@ def region_coverage(mart: DataFrame, grants: DataFrame) -> DataFrame:
     """Per region value in the mart: its rows, how many roles see them, and whether only the administrator does."""
     regions = mart.groupBy("region").agg(F.count("*").alias("mart_rows"))
     return regions.join(roles_per_region(grants), "region", "left").selectExpr(
-        "region", "mart_rows", "coalesce(array_size(roles), 0) AS role_count", "roles IS NULL AS admin_only"
+        "region", "mart_rows", "coalesce(array_size(roles), 0L) AS role_count", "roles IS NULL AS admin_only"
     )
 
 
+def misspelled_regions(mart: DataFrame, grants: DataFrame) -> DataFrame:
+    """The region values that hide mart rows from a role only by their case, spacing or punctuation."""
+    granted = grants.dropna().where(F.col("role_name") != ADMIN_ROLE)
+    granted = granted.groupBy("role_name", _bare("allowed_region")).agg(F.collect_set("allowed_region").alias("spellings"))
+    regions = mart.groupBy("region").agg(F.count("*").alias("hidden_rows")).select("*", _bare("region"))
+    return (
+        regions.join(granted, "bare")
+        .where("NOT array_contains(spellings, region)")
+        .selectExpr("role_name", "region", "array_min(spellings) AS granted_region", "hidden_rows")
+    )
+
+
+def _bare(name: str) -> Column:
+    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "").alias("bare")
+
+
 def best_sellers_by_role(mart: DataFrame, grants: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
     """The ``k`` products with the most sales among those that each role sees, ties by lowest id."""
     purchases = per_role(mart.groupBy("region", "product_id", "customer_id").count(), grants)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
@@ -12,13 +12,12 @@ from martwright.functions.scalars import all_present
 from martwright.operators.cleaning import clamp
 from martwright.operators.history import last_versions, timeline, with_validity
 from martwright.operators.mart import mart_history, mart_spans
-from martwright.operators.merging import IS_WRITTEN, decide_all_runs, replayed_history
+from martwright.operators.merging import IS_WRITTEN, decide_all_runs, held_back_rows, replayed_history
 from martwright.reports.inspection import stacked, union_of
 from martwright.sources.export import load_times
 from martwright.warehouse.specs import MART
 
-# Orders one row per run, so its groups stay small at any scale.
-_RUNS_SO_FAR = Window.partitionBy("table_name").orderBy("load_time")
+_WRITES = ("INT(action = 'insert') AS inserted", "INT(action = 'update') AS updated")
 
 
 def merge_statistics(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def merge_statistics(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFram
         MART.name: union_of(mart_events),
     }
     sums = _sums_per_run(events, ["inserted", "updated", "refused", "offered"], load_times(raw_sales, raw_customers))
-    refused, offered, total = (F.sum(name).over(_RUNS_SO_FAR) for name in ("refused", "offered", "inserted"))
+    refused, offered, total = map(_sum_so_far, ("refused", "offered", "inserted"))
     return sums.select(
         "load_time",
         "table_name",
@@ -50,9 +49,6 @@ def merge_statistics(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFram
     )
 
 
-_WRITES = ("INT(action = 'insert') AS inserted", "INT(action = 'update') AS updated")
-
-
 def _clean_events(raw: DataFrame, entity: Entity) -> DataFrame:
     """A record is offered from its first run on, and is refused anew until another version takes the lead."""
     decisions = decide_all_runs(raw, entity).withColumn("before", F.lag("action").over(timeline([entity.key])))
@@ -80,7 +76,7 @@ def table_growth(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     }
     events = {name: rows.selectExpr("load_time", "1 AS added") for name, rows in arrivals.items()}
     sums = _sums_per_run(events, ["added"], load_times(raw_sales, raw_customers))
-    sizes = sums.withColumn("size", F.sum("added").over(_RUNS_SO_FAR))
+    sizes = sums.withColumn("size", _sum_so_far("added"))
     columns = [F.expr(f"max(IF(table_name = '{name}', size, 0)) AS {name}") for name in arrivals]
     return sizes.groupBy(F.col("load_time").alias("as_of")).agg(*columns)
 
@@ -92,6 +88,11 @@ def _sums_per_run(events: Mapping[str, DataFrame], measures: Sequence[str], runs
     return union_of([stacked(events, "table_name"), every_run]).groupBy("table_name", "load_time").agg(*sums)
 
 
+def _sum_so_far(measure: str) -> Column:
+    """A running sum over one row per table and run, which stays small at any scale."""
+    return F.sum(measure).over(Window.partitionBy("table_name").orderBy("load_time"))
+
+
 def stale_mart_rows(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The mart rows whose sale has since moved to a customer that the clean table lacks.
 
@@ -128,5 +129,22 @@ def rebuild_drift(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def held_back_versions(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Each version that a run refused or found blocked, and the later run, if any, that wrote its record again."""
+    later = Window.partitionBy(entity.key).orderBy(F.desc("committed_at")).rowsBetween(Window.unboundedPreceding, -1)
+    next_write = F.min(F.when(F.expr(IS_WRITTEN), F.col("committed_at"))).over(later)
+    held_back = held_back_rows(decide_all_runs(raw, entity).withColumn("resolved_at", next_write), entity)
+    return held_back.selectExpr(entity.key, "committed_at AS held_at", "action", "reasons", VERSION, "resolved_at")
+
+
+def mart_waits(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The number of sales per run that made them clean and run that let them into the mart, null if none has."""
+    cleaned = replayed_history(raw_sales, SALES).selectExpr("sale_id", "committed_at AS cleaned_at")
+    entered = _replayed_spans(raw_sales, raw_customers).selectExpr("sale_id", "valid_from AS entered_at")
+    firsts = [F.min(name).alias(name) for name in ("cleaned_at", "entered_at")]
+    sales = union_of([cleaned, entered]).groupBy("sale_id").agg(*firsts)
+    return sales.groupBy("cleaned_at", "entered_at").agg(F.count("*").alias("sale_count"))
+
+
 def _replayed_spans(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     return mart_spans(replayed_history(raw_sales, SALES), replayed_history(raw_customers, CUSTOMERS))

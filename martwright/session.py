@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -84,8 +86,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``step`` for a few independent items at once, so that one's last tasks leave no executor idle."""
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, except those that the session has set itself."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few independent steps at once, so that the last tasks of one leave no executor idle.
+
+    Returns, or raises the first step's error, only when all of them have ended.
+    """
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in started]
+
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """:func:`together` for one step and several items."""
+    return together(spark, *(partial(step, item) for item in items))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_fields import field_text, split_plain, split_quoted, typed_value
+from martwright.functions.scalars import computed_once
 from martwright.operators.joins import lookup_join
 
 IS_DATA_LINE = "line_no > 1 AND line_text != ''"
@@ -37,8 +38,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], csv_format: CsvFor
     the first column whose field does not fit its type.
     """
     split = split_quoted if csv_format.quoted else split_plain
-    # Filters are not pushed below a generator, so the line is split once and not once for each use.
-    fields = lines.withColumn("_fields", F.explode(F.array(split("line_text", csv_format.delimiter))))
+    fields = lines.withColumn("_fields", computed_once(split("line_text", csv_format.delimiter)))
     texts = {f"_{name}": field_text("_fields", position, csv_format.quoted) for position, name in enumerate(columns)}
     values = {name: typed_value(f"_{name}", sql_type) for name, sql_type in columns.items()}
     problems = {

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.file_names import CSV_SUFFIX
-from martwright.session import scratch_folder
+from martwright.session import scratch_folder, session_defaults
 from martwright.sources.storage import copy_files, list_files, make_folder
 
 _UNREADABLE_NAME = re.compile(r"^[_.]|:")
@@ -34,6 +35,19 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table(listing), "file_name STRING, size_bytes BIGINT, landed_at TIMESTAMP_NTZ")
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading thousands of named files.
+
+    By default Spark starts a task per path just to look at it, and then reads at most 32 files per
+    task, which would leave the raw tables with a great many tiny files of their own.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return session_defaults(spark, settings)
+
+
 def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The lines of the named files, of which there must be at least one. See :func:`with_line_ids`."""
     copies = scratch_folder(spark, "escaped")
@@ -80,9 +94,10 @@ def _literal(path: str) -> str:
 
 
 def _named_lines(text: DataFrame, is_copy: Column) -> DataFrame:
-    name = _percent_decoded(F.col("_metadata.file_name"))
+    name = F.col("_metadata.file_name")
+    decoded = _percent_decoded(name)
     return text.select(
-        F.when(is_copy, _percent_decoded(name)).otherwise(name).alias("file_name"),
+        F.when(~name.contains("%"), name).when(is_copy, _percent_decoded(decoded)).otherwise(decoded).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line_text"),
     )

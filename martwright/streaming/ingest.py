@@ -20,11 +20,11 @@ from martwright.jobs.load import append_lines, file_outcomes, log_files
 from martwright.operators.joins import lookup_join
 from martwright.operators.routing import route_files
 from martwright.session import materialized, side_by_side
-from martwright.sources.landing import copy_unreadable, list_landing, stream_lines, with_line_ids
+from martwright.sources.landing import copy_unreadable, list_landing, many_small_files, stream_lines, with_line_ids
 from martwright.sources.storage import list_files
 from martwright.sources.uploads import UPLOAD_ORDER, UPLOADS, upload_lines
 from martwright.streaming.runner import drain, progress_folder
-from martwright.streaming.upserts import upsert_and_refresh_mart
+from martwright.streaming.upserts import upsert_runs
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.specs import TableSpec
 from martwright.warehouse.tables import RunTable, Table
@@ -78,7 +78,8 @@ def follow_landing_folder(warehouse: Warehouse) -> None:
         empty = route_files(list_landing(spark, folder).where("size_bytes = 0"), warehouse.load_log.read())
         log_files(warehouse, empty.where("status = 'pending'"), utc_now())
     lines = _with_batch_time(stream_lines(spark, folder, copies))
-    drain(warehouse, "landing", lines, lambda batch: lines_to_mart(warehouse, batch))
+    with many_small_files(spark):
+        drain(warehouse, "landing", lines, lambda batch: lines_to_mart(warehouse, batch))
 
 
 def lines_to_mart(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -94,7 +95,7 @@ def lines_to_mart(warehouse: Warehouse, batch: DataFrame) -> None:
         _load(warehouse, pending, lookup_join(lines, pending, ["file_name"], "left_semi"), load_time)
     finally:
         lines.unpersist()
-    upsert_and_refresh_mart(warehouse, lambda entity: warehouse.raw(entity).rows(load_time - TICK, load_time))
+    upsert_runs(warehouse, [load_time], lambda entity, run: warehouse.raw(entity).rows(run - TICK, run))
 
 
 def _load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, load_time: datetime) -> DataFrame:

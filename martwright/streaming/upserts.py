@@ -7,21 +7,21 @@ and hide nothing. Of the others, the latest version wins; then the earliest load
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES, VERSION, Entity
-from martwright.functions.clock import now_after, timestamp
+from martwright.functions.clock import TICK, now_after, timestamp
 from martwright.jobs.clean import quarantine
-from martwright.jobs.mart import merge_mart
+from martwright.jobs.mart import merge_runs
 from martwright.operators.cleaning import clamp, valid_rows
-from martwright.operators.ordering import first_per_key
-from martwright.session import side_by_side
+from martwright.operators.ordering import greatest_per_key
+from martwright.session import together
 from martwright.sources.export import run_times
 from martwright.streaming.runner import drain, follow_raw
 from martwright.warehouse.catalog import Warehouse
@@ -32,49 +32,44 @@ def stream_rules(entity: Entity) -> Entity:
     return replace(entity, needed=(*entity.required, VERSION))
 
 
-def batch_changes(batch: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    """The rows of a batch that outrank the stored row of their key, ready to be committed."""
-    order = [F.desc(VERSION), F.asc("load_time"), *map(F.desc_nulls_last, entity.attributes)]
-    offers = first_per_key(valid_rows(batch, stream_rules(entity), "load_time"), [entity.key], order)
-    delivered = [
-        f"coalesce(delivered_{name}, {name}) AS {name}" if name in entity.clamped else name
-        for name in entity.attributes
-    ]
-    rivals = stored.selectExpr(
-        entity.key,
-        f"{VERSION} AS rival_time",
-        "load_time AS rival_load",
-        f"struct({', '.join(delivered)}) AS rival_values",
-    )
-    outranks = f"""
-        CASE WHEN rival_values IS NULL THEN TRUE
-             WHEN {VERSION} IS DISTINCT FROM rival_time THEN {VERSION} > rival_time
-             WHEN load_time IS DISTINCT FROM rival_load THEN load_time < rival_load
-             ELSE struct({", ".join(entity.attributes)}) > rival_values END"""
-    bookkeeping = {f"delivered_{name}": F.col(name) for name in entity.clamped}
-    bookkeeping["action"] = F.expr("IF(rival_values IS NULL, 'insert', 'update')")
-    return clamp(offers.join(rivals, entity.key, "left").where(outranks).withColumns(bookkeeping), entity)
+def _rank(attributes: Sequence[str]) -> Column:
+    """The greater struct wins. The time left until a fixed day stands in for the load time, reversed."""
+    earliness = "TIMESTAMP_NTZ '2000-01-01' - coalesce(load_time, TIMESTAMP_NTZ '0001-01-01') AS earliness"
+    return F.expr(f"struct({VERSION} IS NULL AS undated, {VERSION}, {earliness}, {', '.join(attributes)}, load_time)")
 
 
 def upsert_batch(warehouse: Warehouse, entity: Entity, batch: DataFrame, committed_at: datetime) -> None:
-    """Upsert one batch into a clean table. A batch that comes a second time changes nothing."""
-    clean = warehouse.clean(entity)
-    clean.commit(batch_changes(batch, clean.state(), entity), committed_at)
+    """Commit the rows of a batch that outrank the stored row of their key. A second time, there are none.
 
+    A row that the batch job stored has no load time and wins its ties, as it does there.
+    """
+    clean, rank = warehouse.clean(entity), _rank(entity.attributes)
+    offers = greatest_per_key(valid_rows(batch, stream_rules(entity), "load_time"), [entity.key], rank)
+    unclamped = {name: F.coalesce(f"delivered_{name}", name) for name in entity.clamped}
+    rivals = clean.state().withColumns(unclamped).select(entity.key, rank.alias("rival"))
+    compared = clean.in_buckets(offers).join(rivals.hint("merge"), entity.key, "left")
+    winners = compared.where(F.isnull("rival") | (rank > F.col("rival")))
+    bookkeeping = {f"delivered_{name}": F.col(name) for name in entity.clamped}
+    bookkeeping["action"] = F.expr("IF(rival IS NULL, 'insert', 'update')")
+    clean.commit(clamp(winners.withColumns(bookkeeping), entity), committed_at)
 
-def upsert_and_refresh_mart(warehouse: Warehouse, batch: Callable[[Entity], DataFrame]) -> None:
-    """Upsert a batch of each entity, and then the mart, as one run."""
-    committed_at = now_after(*(table.last_run() for table in warehouse.versioned_tables()))
-    side_by_side(warehouse.spark, lambda entity: upsert_batch(warehouse, entity, batch(entity), committed_at), ENTITIES)
-    merge_mart(warehouse, committed_at)
+
+def upsert_runs(warehouse: Warehouse, runs: Sequence[datetime], rows: Callable[[Entity, datetime], DataFrame]) -> None:
+    """Upsert the ``rows`` of each run into the clean tables and then the mart. Each run gets a commit of its own."""
+    start = now_after(*(table.last_run() for table in warehouse.versioned_tables()))
+    run_at = {start + number * TICK: run for number, run in enumerate(runs)}
+    merge_runs(warehouse, list(run_at), lambda entity, at: upsert_batch(warehouse, entity, rows(entity, run_at[at]), at))
 
 
 def follow_into_clean(warehouse: Warehouse, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
     """Upsert what a raw table has gained, quarantine the rows that are set aside, and return the clean table."""
 
     def apply(batch: DataFrame) -> None:
-        upsert_batch(warehouse, entity, batch, now_after(warehouse.clean(entity).last_run()))
-        quarantine(warehouse, stream_rules(entity), batch)
+        together(
+            warehouse.spark,
+            lambda: upsert_batch(warehouse, entity, batch, now_after(warehouse.clean(entity).last_run())),
+            lambda: quarantine(warehouse, stream_rules(entity), batch),
+        )
 
     drain(warehouse, entity.clean_table, follow_raw(warehouse, entity, files_per_batch), apply)
     return warehouse.clean(entity).read()
@@ -88,9 +83,10 @@ def follow_into_mart(warehouse: Warehouse) -> DataFrame:
     """
 
     def apply(batch: DataFrame) -> None:
-        for run in run_times(batch):
-            rows = batch.where(F.col("load_time") == timestamp(run))
-            upsert_and_refresh_mart(warehouse, lambda entity, rows=rows: rows.where(f"entity = '{entity.name}'"))
+        def rows(entity: Entity, run: datetime) -> DataFrame:
+            return batch.where((F.col("entity") == entity.name) & (F.col("load_time") == timestamp(run)))
+
+        upsert_runs(warehouse, run_times(batch), rows)
 
     streams = [follow_raw(warehouse, entity).withColumn("entity", F.lit(entity.name)) for entity in ENTITIES]
     both = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)

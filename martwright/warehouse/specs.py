@@ -57,11 +57,6 @@ MART = TableSpec(
     bucket_by="sale_id",
 )
 
-REJECTED_LINES = TableSpec(
-    "rejected_lines",
-    {"file_name": "STRING", "line_no": "BIGINT", "problem": "STRING", "line_text": "STRING"},
-)
-
 
 def raw_spec(entity: Entity) -> TableSpec:
     """Every delivered row, unchanged."""
@@ -95,3 +90,9 @@ def quarantine_spec(entity: Entity) -> TableSpec:
     """The raw rows that cleaning drops."""
     columns = {**entity.columns, **PROVENANCE, "reasons": "STRING"}
     return TableSpec(f"rejected_{entity.name}", columns, bookkeeping={"has_valid_version": "BOOLEAN"})
+
+
+def rejected_lines_spec(entity: Entity) -> TableSpec:
+    """The malformed lines that a tolerant load left out."""
+    columns = {"file_name": "STRING", "line_no": "BIGINT", "problem": "STRING", "line_text": "STRING"}
+    return TableSpec(f"rejected_{entity.name}_lines", columns)

@@ -86,15 +86,18 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. Columns that they lack get their default, and others are ignored."""
-        self._insert(rows, f"INTO {self.name}")
+        self._insert(self.in_buckets(rows), f"INTO {self.name}")
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the table is. Spark leaves the shuffle out where it knows them to be so already.
+
+        A join of such rows with the table does not move the table, and writing them gives one file per bucket.
+        """
+        return rows.repartition(self.buckets, self.spec.bucket_by) if self.spec.bucket_by else rows
 
     def _insert(self, rows: DataFrame, target: str, *partition_columns: str) -> None:
         names = [name for name in self.stored_columns if name in rows.columns] + list(partition_columns)
-        rows = rows.selectExpr(*names)
-        if self.spec.bucket_by:
-            # Otherwise every task would write a file for every bucket.
-            rows = rows.repartition(self.buckets, self.spec.bucket_by)
-        statement = f"INSERT {target} ({', '.join(names)}) SELECT * FROM {{rows}}"
+        statement = f"INSERT {target} ({', '.join(names)}) SELECT {', '.join(names)} FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=require_not_null(rows, self.spec.required))
         if rows.sparkSession is not self.spark:
             # A stream's batches belong to a session of their own, with its own cache of file listings.
@@ -152,7 +155,8 @@ class RunTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that carry the times of their runs, in one write however many runs they span."""
-        self._insert(rows.withColumn("run_id", run_id_of(self.time_column)), f"INTO {self.name}", "run_id")
+        with_runs = self.in_buckets(rows).withColumn("run_id", run_id_of(self.time_column))
+        self._insert(with_runs, f"INTO {self.name}", "run_id")
 
     def add_run(self, rows: DataFrame, moment: datetime, *, redo: bool = False) -> None:
         """Add rows to the run at ``moment``. With ``redo`` they replace what an earlier attempt at it wrote."""
@@ -179,13 +183,13 @@ class VersionedTable(RunTable):
         return f"{self.spec.name}_history"
 
     def state(self, moment: datetime | None = None) -> DataFrame:
-        if moment is not None and any(p.endswith(FOLDED) and _run_time(p) > moment for p in self._partitions()):
+        """The last version of each key. The result is tied to the runs stored now, so later ones do not alter it."""
+        partitions = self._partitions()
+        visible = [partition for partition in partitions if moment is None or _run_time(partition) <= moment]
+        if any(partition.endswith(FOLDED) for partition in partitions[len(visible) :]):
             raise HistoryUnavailable(f"the state of {self.name} at {moment} has expired")
-        return last_versions(self.rows(until=moment), self.spec.key)
-
-    def changed(self, after: datetime | None, until: datetime | None = None) -> DataFrame:
-        """The last version of each key that a range of runs wrote. Reads only those runs."""
-        return last_versions(self.rows(after, until), self.spec.key)
+        rows = self.rows(until=_run_time(visible[-1]) if visible else datetime.min)
+        return last_versions(rows, self.spec.key) if len(visible) > 1 else rows
 
     def versions(self) -> DataFrame:
         """Each kept version once, even while a stopped expiry has left some in two partitions."""
@@ -201,10 +205,13 @@ class VersionedTable(RunTable):
         if last is not None and moment <= last:
             raise OutOfOrderRun(f"{self.name} was last committed at {last}, so no run can take place at {moment}")
 
-    def commit(self, changes: DataFrame, moment: datetime) -> None:
-        """Upsert ``changes``, which hold one row per key. All other rows stay as they are."""
+    def commit(self, changes: DataFrame, moment: datetime, *, bucketed: bool = False) -> None:
+        """Upsert ``changes``, which hold one row per key. All other rows stay as they are.
+
+        ``bucketed`` vouches that they are :meth:`in_buckets`, which Spark forgets at a checkpoint.
+        """
         self.check_next_run(moment)
-        self.add_run(changes, moment)
+        self.add_run(changes if bucketed else self.in_buckets(changes), moment)
 
     def expire(self, horizon: datetime) -> None:
         """Drop the versions that were replaced at or before ``horizon``. Later states do not change.
