@@ -74,7 +74,7 @@ def _spellings(raw_customers: DataFrame) -> DataFrame:
         "customer_id",
         _main_word("first_name").alias("given"),
         _main_word("last_name").alias("family"),
-        F.regexp_replace(_plain("email"), r"\+[^@]*(?=@)| at |[^\p{L}\p{N}]", "").alias("address"),
+        F.regexp_replace(_plain("email"), r"\+[^@ +]*+(?=@| at )| at |[^\p{L}\p{N}]", "").alias("address"),
     )
     forms = materialized(forms.where("customer_id IS NOT NULL AND address != ''").distinct())
     names = forms.groupBy("address").agg(F.countDistinct("family").alias("names"))

@@ -13,7 +13,10 @@ _TEXT = ("(?s).*", "VARCHAR")
 
 def _typed_lines(table: str, columns: str, *forms: tuple[str, str]) -> str:
     fields = [(f"fields[{i}]", name, *form) for i, (name, form) in enumerate(zip(columns.split(", "), forms), 1)]
-    values = (f"if({text} ~ '{form}', try_cast({text} AS {kind}), NULL) AS {name}" for text, name, form, kind in fields)
+    values = (
+        f"if(regexp_full_match({text}, '{form}'), try_cast({text} AS {kind}), NULL) AS {name}"
+        for text, name, form, kind in fields
+    )
     problems = (f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN '{name}'" for text, name, _, _ in fields)
     return f"""
         SELECT *, CASE WHEN len(fields) != {len(fields)} THEN 'field_count' {" ".join(problems)} END AS problem
@@ -25,7 +28,7 @@ _PLAIN_FIELDS = "[nullif(nullif(field, ''), 'NULL') FOR field IN string_split(li
 _QUOTED_FIELD = '("([^"]|"")*"|[^",][^,]*|),'
 _QUOTED_FIELDS = f"""
 if(
-    (line_text || ',') ~ '({_QUOTED_FIELD})*',
+    regexp_full_match(line_text || ',', '({_QUOTED_FIELD})*'),
     [
         if(field[1] = '"', replace(field[2:-2], '""', '"'), nullif(nullif(field, ''), 'NULL'))
         FOR field IN regexp_extract_all(line_text || ',', '{_QUOTED_FIELD}', 1)

@@ -21,6 +21,7 @@ from martwright.sources.storage import copy_files, list_files, make_folder
 
 _UNREADABLE_NAME = re.compile(r"^[_.]|:")
 _TO_ESCAPE = re.compile(r"^[_.]|[:%]")
+_SCHEME_AND_HOST = r"\A[^/]++(//[^/]*+)?+"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -62,8 +63,11 @@ def stream_lines(spark: SparkSession, folder: str, copies: str) -> DataFrame:
 
     def follow(path: str, is_copy: bool) -> DataFrame:
         make_folder(path)
-        text = spark.readStream.text(_literal(path), lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}")
-        return _named_lines(text, F.lit(is_copy))
+        # Without the recursive lookup, Spark would take a subfolder such as day=1 for a partition of a table.
+        reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+        depth = re.sub(_SCHEME_AND_HOST, "", path).count("/")
+        is_readable_child = F.col("_metadata.file_path").rlike(rf"{_SCHEME_AND_HOST}(/[^/]++){{{depth}}}/[^/:]++\z")
+        return _named_lines(reader.text(_literal(path), lineSep="\n").where(is_readable_child), F.lit(is_copy))
 
     return follow(folder, False).union(follow(copies, True))
 

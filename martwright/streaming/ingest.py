@@ -37,7 +37,7 @@ UPLOAD_RECEIPTS = TableSpec(
 def follow_uploads(warehouse: Warehouse) -> DataFrame:
     """Load what the upload journal has gained, and return the receipts of all uploads so far."""
     journal = warehouse.spark.readStream.table(warehouse.open(Table, UPLOADS).name)
-    drain(warehouse, UPLOADS.name, _with_batch_time(journal), lambda batch: ingest_uploads(warehouse, batch))
+    drain(warehouse, UPLOADS.name, _with_batch_time(journal), lambda batch, _id: ingest_uploads(warehouse, batch))
     return warehouse.open(RunTable, UPLOAD_RECEIPTS).read()
 
 
@@ -79,7 +79,7 @@ def follow_landing_folder(warehouse: Warehouse) -> None:
         log_files(warehouse, empty.where("status = 'pending'"), utc_now())
     lines = _with_batch_time(stream_lines(spark, folder, copies))
     with many_small_files(spark):
-        drain(warehouse, "landing", lines, lambda batch: lines_to_mart(warehouse, batch))
+        drain(warehouse, "landing", lines, lambda batch, _id: lines_to_mart(warehouse, batch))
 
 
 def lines_to_mart(warehouse: Warehouse, batch: DataFrame) -> None:

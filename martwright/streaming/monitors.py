@@ -47,8 +47,11 @@ REGION_REVENUE = TableSpec(
 def follow_distinct_versions(warehouse: Warehouse) -> DataFrame:
     """Store each version of a sale once, however late it is sent again. Returns the stored versions."""
     versions = warehouse.open(Table, SALES_VERSIONS)
-    stream = follow_raw(warehouse, SALES)
-    drain(warehouse, SALES_VERSIONS.name, stream, lambda batch: versions.append(unseen_versions(batch, versions.rows())))
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        versions.append(unseen_versions(batch, versions.rows()))
+
+    drain(warehouse, SALES_VERSIONS.name, follow_raw(warehouse, SALES), apply)
     return versions.read()
 
 
@@ -83,7 +86,7 @@ def follow_quality(warehouse: Warehouse, files_per_batch: int | None = None) ->
     """
     quality = warehouse.open(VersionedTable, SALES_QUALITY)
 
-    def apply(totals: DataFrame) -> None:
+    def apply(totals: DataFrame, _batch_id: int) -> None:
         quality.commit(totals, now_after(quality.last_run()))
 
     counts = quality_per_day(follow_raw(warehouse, SALES, files_per_batch))
@@ -95,7 +98,7 @@ def follow_region_revenue(warehouse: Warehouse, files_per_batch: int | None = No
     """Upsert the sales stream, keep count and revenue per region and day current, and return the filled groups."""
     totals = warehouse.open(VersionedTable, REGION_REVENUE)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         committed_at = now_after(warehouse.clean(SALES).last_run(), totals.last_run())
         upsert_batch(warehouse, SALES, batch, committed_at)
         deltas = revenue_deltas(warehouse.clean(SALES).rows(), totals.last_run())

@@ -25,12 +25,12 @@ def follow_raw(warehouse: Warehouse, entity: Entity, files_per_batch: int | None
 
 
 def drain(
-    warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"
+    warehouse: Warehouse, job: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
-    """Pass all available batches to ``apply``. After a stop, the last batch may be passed a second time."""
+    """Pass all available batches and their ids to ``apply``. After a stop, the last may be passed again."""
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _batch_id: apply(batch))
+        .foreachBatch(apply)
         .option("checkpointLocation", progress_folder(warehouse, job))
         .trigger(availableNow=True)
         .start()

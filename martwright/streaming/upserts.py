@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES, VERSION, Entity
 from martwright.functions.clock import TICK, now_after, timestamp
-from martwright.jobs.clean import quarantine
 from martwright.jobs.mart import merge_runs
-from martwright.operators.cleaning import clamp, valid_rows
+from martwright.operators.cleaning import clamp, rejected, valid_rows
 from martwright.operators.ordering import greatest_per_key
 from martwright.session import together
 from martwright.sources.export import run_times
 from martwright.streaming.runner import drain, follow_raw
 from martwright.warehouse.catalog import Warehouse
+from martwright.warehouse.specs import quarantine_spec
+from martwright.warehouse.tables import BatchTable
 
 
 def stream_rules(entity: Entity) -> Entity:
@@ -63,12 +64,13 @@ def upsert_runs(warehouse: Warehouse, runs: Sequence[datetime], rows: Callable[[
 
 def follow_into_clean(warehouse: Warehouse, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
     """Upsert what a raw table has gained, quarantine the rows that are set aside, and return the clean table."""
+    quarantine = warehouse.open(BatchTable, replace(quarantine_spec(entity), name=f"rejected_{entity.name}_stream"))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         together(
             warehouse.spark,
             lambda: upsert_batch(warehouse, entity, batch, now_after(warehouse.clean(entity).last_run())),
-            lambda: quarantine(warehouse, stream_rules(entity), batch),
+            lambda: quarantine.put(rejected(batch, stream_rules(entity)), batch_id),
         )
 
     drain(warehouse, entity.clean_table, follow_raw(warehouse, entity, files_per_batch), apply)
@@ -82,7 +84,7 @@ def follow_into_mart(warehouse: Warehouse) -> DataFrame:
     missing simply waits in the clean table.
     """
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         def rows(entity: Entity, run: datetime) -> DataFrame:
             return batch.where((F.col("entity") == entity.name) & (F.col("load_time") == timestamp(run)))
 

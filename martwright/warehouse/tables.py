@@ -104,6 +104,16 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
 
 
+class BatchTable(Table):
+    """The output of one stream, with a partition per batch."""
+
+    partitioning = "PARTITIONED BY (batch_id BIGINT)"
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in place of any that an earlier attempt at it wrote."""
+        self._insert(rows, f"OVERWRITE {self.name} PARTITION (batch_id = {batch_id})")
+
+
 class RunTable(Table):
     """An append-only table with one partition per run, which makes any range of runs cheap to read."""
 

@@ -1,0 +1,194 @@
+"""Results that are not fixed: estimates against exact values, and models against data that they have not seen."""
+
+from collections import Counter
+from datetime import date
+from math import ceil, floor
+
+import numpy as np
+import pytest
+
+from martwright.entities import CUSTOMERS, SALES
+from martwright.models.buyers import repeat_purchase_scores, segment_buyers
+from martwright.models.gaps import AmountModel, RegionModel
+from martwright.models.identity import probable_persons
+from martwright.models.products import recommend
+from martwright.plans import checks, learning, reporting
+from martwright.plans.cleaning_sql import CLEANED_CUSTOMERS, CLEANED_SALES
+from martwright.plans.learning import TRAINING_CUTOFF
+from tests.support import bag, customer, raw, run_sql, sale, values
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return data_dir / "sf0.01"
+
+
+@pytest.fixture(scope="module")
+def raw_sales(folder):
+    return run_sql(folder, "FROM raw_sales").to_pandas()
+
+
+@pytest.fixture(scope="module")
+def sales(folder):
+    return run_sql(folder, CLEANED_SALES).to_pandas()
+
+
+@pytest.fixture
+def result(spark, folder):
+    return lambda plan: plan(spark, str(folder)).toArrow().to_pandas()
+
+
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [(checks.preview_cleaned_sales, CLEANED_SALES), (checks.preview_cleaned_customers, CLEANED_CUSTOMERS)],
+    ids=["sales", "customers"],
+)
+def test_a_preview_shows_ten_different_cleaned_rows(spark, folder, plan, sql):
+    shown = plan(spark, str(folder)).toArrow()
+    assert sorted(shown["row_no"].to_pylist()) == list(range(1, 11))
+    assert bag(shown.drop_columns("row_no")) <= bag(run_sql(folder, sql))
+
+
+def test_distinct_keys_are_within_five_percent(result, raw_sales):
+    estimates = result(reporting.approx_distinct_keys)
+    assert sorted(estimates.load_time) == sorted(raw_sales.load_time.unique())
+    for row in estimates.to_dict("records"):
+        run, total = raw_sales[raw_sales.load_time == row["load_time"]], raw_sales[raw_sales.load_time <= row["load_time"]]
+        assert row["row_count"] == len(run)
+        for scope, rows in (("run", run), ("total", total)):
+            assert row[f"{scope}_sales"] == pytest.approx(rows.sale_id.nunique(), rel=0.05)
+            assert row[f"{scope}_customers"] == pytest.approx(rows.customer_id.nunique(), rel=0.05)
+
+
+def test_quantiles_are_amounts_near_their_rank(result, sales):
+    groups = sales.dropna(subset="amount").fillna({"region": "<none>"}).groupby("region").amount.apply(sorted)
+    estimates = result(reporting.approx_amount_quantiles).fillna({"region": "<none>"})
+    assert sorted(estimates.region) == sorted(groups.index)
+    for row in estimates.itertuples():
+        amounts = groups[row.region]
+        assert row.sale_count == len(amounts)
+        for share, found in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            first, last = floor((share - 0.005) * len(amounts)), ceil((share + 0.005) * len(amounts)) + 1
+            assert found in amounts[max(first - 1, 0) : last]
+
+
+def test_heavy_keys_miss_none_and_invent_none(result, raw_sales):
+    estimates = result(reporting.approx_heavy_keys)
+    for column in ("customer_id", "product_id", "store_id"):
+        counts, found = raw_sales[column].value_counts(), estimates[estimates.column_name == column]
+        rows = counts.sum()
+        assert set(found.filled_rows) == {rows}
+        assert set(counts[counts >= 0.01 * rows].index) <= set(found.key_value) <= set(counts[counts >= 0.005 * rows].index)
+        assert (abs(counts[found.key_value].to_numpy() - found.estimated_rows) <= 0.005 * rows).all()
+
+
+def test_predicted_amounts_beat_the_median_on_later_sales(result, sales):
+    scored = result(learning.predict_sale_amount).astype({"amount": float})
+    is_past, amounts = sales.sale_date < TRAINING_CUTOFF, sales.amount.astype(float)
+    assert sorted(scored.sale_id) == sorted(sales.sale_id[~is_past | amounts.isna()])
+    assert (np.isfinite(scored.predicted_amount) & (scored.predicted_amount > 0)).all()
+    known = scored[scored.amount > 0]
+    median = amounts[is_past & (amounts > 0)].median()
+    assert abs(np.log(known.predicted_amount / known.amount)).mean() < 0.3 * abs(np.log(median / known.amount)).mean()
+
+
+def test_the_amount_model_ignores_outliers_and_copes_with_unknown_inputs(spark):
+    training = [sale(1, product_id=1, amount=amount) for amount in (10, 10, 10, 99_999_999, 0, None)]
+    asked = raw(spark, SALES, [sale(1, product_id=1), sale(2, product_id=None, discount_applied=None)])
+    predicted = AmountModel.fit(raw(spark, SALES, training)).predict(asked)
+    assert values(predicted, "predicted_amount") == pytest.approx([10, 10])
+
+
+def test_suggested_regions_beat_the_commonest_on_later_sales(result, sales):
+    scored = result(learning.suggest_sale_region)
+    labels = sales.region[sales.sale_date < TRAINING_CUTOFF].dropna()
+    assert sorted(scored.sale_id) == sorted(sales.sale_id.drop(labels.index))
+    assert set(scored.suggested_region) <= set(labels)
+    known = scored.dropna(subset="region")
+    assert (known.region != known.suggested_region).sum() < 0.1 * (known.region != labels.mode()[0]).sum()
+
+
+def test_the_region_model_falls_back_from_store_to_customer_to_the_commonest(spark):
+    training = [sale(1, store_id=1, customer_id=key, region="Europe") for key in (1, 2, 3)]
+    training += [sale(1, store_id=None, customer_id=4, region="Asia")]
+    asked = [sale(1, store_id=1, customer_id=4), sale(2, store_id=None, customer_id=4), sale(3, store_id=9, customer_id=9)]
+    suggested = RegionModel.fit(raw(spark, SALES, training)).predict(raw(spark, SALES, asked))
+    assert values(suggested, "sale_id", "suggested_region") == [(1, "Europe"), (2, "Asia"), (3, "Europe")]
+
+
+def test_segments_are_tight_and_hold_their_nearest_buyers(result, sales):
+    buyers = result(learning.customer_segments).set_index("customer_id").sort_index()
+    grouped = sales.groupby("customer_id")
+    assert buyers.sale_count.to_dict() == grouped.size().to_dict()
+    assert buyers.revenue.to_dict() == grouped.amount.sum().to_dict()
+    assert list(buyers.recency_days) == [(sales.sale_date.max() - day).days for day in grouped.sale_date.max()]
+    points = np.log1p(buyers[["recency_days", "sale_count", "revenue"]].to_numpy(float))
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    centres = np.array([points[buyers.segment == segment].mean(axis=0) for segment in range(5)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    assert distances[np.arange(len(points)), buyers.segment].sum() < 0.35 * (points**2).sum()
+    assert (distances.argmin(axis=1) == buyers.segment).mean() >= 0.95
+
+
+def test_buyers_who_are_all_alike_form_one_segment(spark):
+    alike = raw(spark, SALES, [sale(key, customer_id=key, amount=None) for key in range(3)])
+    assert values(segment_buyers(alike), "revenue", "segment") == [(0, 0)] * 3
+
+
+def test_repeat_scores_rank_returning_buyers_higher(result, sales):
+    scored = result(learning.repeat_purchase_scores).set_index("customer_id")
+    assert scored.past_sales.to_dict() == sales[sales.sale_date < date(2025, 1, 1)].groupby("customer_id").size().to_dict()
+    returning = sales.customer_id[sales.sale_date.between(date(2025, 1, 1), date(2025, 3, 1))]
+    assert (scored.bought_again == scored.index.isin(returning)).all()
+    assert scored.score.between(0, 1).all()
+    yes, no = scored.bought_again.sum(), (~scored.bought_again).sum()
+    assert (scored.score.rank()[scored.bought_again].sum() - yes * (yes + 1) / 2) / (yes * no) > 0.7
+
+
+def test_later_sales_do_not_reach_the_repeat_scores(spark):
+    past = [sale(1, customer_id=key, sale_date=date(2024, month, 1)) for key in range(1, 13) for month in range(1, key + 1)]
+    later = [sale(1, customer_id=key, sale_date=date(2025, 1, 1)) for key in (1, 2, 99)]
+    without, with_later = (
+        dict(values(repeat_purchase_scores(raw(spark, SALES, rows), date(2025, 1, 1)), "customer_id", "score"))
+        for rows in (past, past + later)
+    )
+    assert with_later == pytest.approx(without)
+
+
+def test_recommendations_are_new_to_the_buyer_and_beat_the_best_sellers(result, sales):
+    bought = sales.dropna(subset="product_id").astype({"product_id": int})
+    is_past = bought.sale_date < TRAINING_CUTOFF
+    past, later = (set(zip(part.customer_id, part.product_id)) for part in (bought[is_past], bought[~is_past]))
+    offers = result(learning.product_recommendations)
+    offered, buyers = set(zip(offers.customer_id, offers.product_id)), {buyer for buyer, _ in past}
+    assert set(zip(offers.customer_id, offers.position)) == {(buyer, place) for buyer in buyers for place in range(1, 6)}
+    assert len(offered - past) == len(offers)
+    popularity = Counter(product for _, product in past)
+    chart = sorted(popularity, key=lambda product: (-popularity[product], product))
+    unbought = ([(buyer, product) for product in chart if (buyer, product) not in past] for buyer in buyers)
+    assert len(offered & later) > 1.2 * sum(len(later.intersection(pairs[:5])) for pairs in unbought)
+
+
+def test_a_buyer_gets_fewer_recommendations_only_if_no_more_products_exist(spark):
+    owned = {1: range(8), 2: range(6), 3: [7]}
+    sales = [sale(1, customer_id=buyer, product_id=product) for buyer in owned for product in owned[buyer]]
+    assert Counter(values(recommend(raw(spark, SALES, sales)), "customer_id")) == {2: 2, 3: 5}
+
+
+def test_accounts_are_matched_across_spellings_but_not_on_an_address_or_a_name_alone(spark):
+    # All of these people are made up.
+    accounts = [
+        ("Zoë", "Sørby", "zoe.sorby@example.invalid"),
+        ("ZOE MARIE", "d'Sorby-Hale", " Zoe.Sorby+shop at EXAMPLE.invalid"),
+        ("Sorby", "Zoe", "zoe.srobY@example.invalid"),
+        ("Zoey", "Sorby", "zoesorby@example.invalid"),
+        (None, "Sorby", "zoe.sorby@example.invalid"),
+        ("Tom", "Sorby", "zoe.sorby@example.invalid"),
+        ("Zoe", "Sorby", "other.person@example.invalid"),
+        ("Zoe", "Sorby", None),
+        ("x" * 5000, "y", "z" * 5000),
+        *[("Kim", f"Family{letter}", "none@example.invalid") for letter in "abcdefghijkl"],
+    ]
+    rows = [customer(key, first_name=a, last_name=b, email=email) for key, (a, b, email) in enumerate(accounts)]
+    persons = probable_persons(raw(spark, CUSTOMERS, [*rows, customer(None)]))
+    assert values(persons, "customer_id", "person_id", "account_count") == [(key, 0, 5) for key in range(5)]
