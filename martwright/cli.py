@@ -50,8 +50,9 @@ def _run(warehouse: Warehouse, arguments: Namespace) -> None:
     )
     report = run_main_job(warehouse, arguments.now, options, strict=arguments.strict)
     print(f"load: {report.load.status}")
-    if report.failed_files:
-        _show(f"{report.failed_files} files failed", report.load.files.where("status = 'failed'"))
+    failed = report.load.files.where("status = 'failed'")
+    if failures := failed.count():
+        _show(f"{failures} files failed", failed)
     for table, merge in report.merges.items():
         print(f"{table}: {dict(sorted(merge.counts.items()))}")
     print(f"total_count: {report.total_count}")

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TICK = timedelta(microseconds=1)
+UTC_NOW_SQL = "convert_timezone('UTC', localtimestamp())"
 
 
 def utc_now() -> datetime:

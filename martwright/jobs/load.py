@@ -7,13 +7,13 @@ append the file again, which cleaning absorbs; the other order could lose a file
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES, Entity
@@ -93,24 +93,32 @@ def load_files(
     """
     files = list_landing(warehouse.spark, warehouse.landing_folder) if manifest is None else manifest
     is_wanted = F.col("target_table").isin([entity.raw_table for entity in options.entities])
+    selected = (is_wanted & F.expr(options.selection.value)).eqNullSafe(True)
     routed = route_files(files, warehouse.load_log.read(), options.suffix)
     # Fixed here, because the log that it depends on is about to grow.
-    routed = checkpointed(routed.withColumn("selected", (is_wanted & F.expr(options.selection.value)).eqNullSafe(True)))
-    # Spark's reader takes its paths as a list. Only names are fetched, never content.
-    found = routed.where("status != 'ignored'").select("file_name", "target_table", "selected").collect()
-    selected = sorted(file for file in found if file.selected)
+    routed = checkpointed(routed.withColumn("selected", selected))
 
     skipped = routed.where("NOT selected")
     reports = [skipped.selectExpr("file_name", "status", "target_table", "0L AS rows_loaded", "0L AS rows_rejected")]
-    for start in range(0, len(selected), options.files_per_batch):
-        batch = selected[start : start + options.files_per_batch]
-        in_batch = F.col("selected") & F.col("file_name").between(batch[0].file_name, batch[-1].file_name)
-        report = file_outcomes(routed.where(in_batch), _append_batch(warehouse, batch, load_time, options))
+    for batch, names in _batches(routed.where("selected"), options.files_per_batch):
+        report = file_outcomes(batch, _append_batch(warehouse, names, load_time, options))
         before_logging()
         log_files(warehouse, report.where("status != 'failed'"), load_time)
         reports.append(report.select(reports[0].columns))
-    logger.info("read %d of the %d CSV files in %s", len(selected), len(found), warehouse.landing_folder)
-    return LoadReport("success" if found else "no_csv_files", reduce(DataFrame.union, reports))
+    none_found = len(reports) == 1 and skipped.where("status != 'ignored'").isEmpty()
+    status = "no_csv_files" if none_found else "success"
+    logger.info("load from %s: %s", warehouse.landing_folder, status)
+    return LoadReport(status, reduce(DataFrame.union, reports))
+
+
+def _batches(files: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[Row]]]:
+    """Go through the files by name, ``size`` at a time. Each batch also comes as a list, which Spark's reader needs."""
+    name = F.col("file_name")
+    while listed := files.select("file_name", "target_table").orderBy(name).take(size):
+        yield files.where(name <= listed[-1].file_name), listed
+        if len(listed) < size:
+            return
+        files = files.where(name > listed[-1].file_name)
 
 
 def _append_batch(warehouse: Warehouse, batch: list[Row], load_time: datetime, options: LoadOptions) -> DataFrame:
@@ -158,13 +166,23 @@ def append_lines(
         if options.on_error is OnError.SKIP_LINE:
             warehouse.open(RunTable, rejected_lines_spec(entity)).add_run(malformed, load_time)
         # Even an empty run would make the merges get to work.
-        if not tallies.where("rows_loaded > 0").isEmpty():
+        if _report_tallies(entity, tallies):
             warehouse.raw(entity).add_run(data_lines.where(f"problem IS NULL AND {file_passes}"), load_time, redo=redo)
         return tallies
     finally:
         parsed.unpersist()
 
 
+def _report_tallies(entity: Entity, tallies: DataFrame) -> int:
+    """Log how many files are malformed, and return the number of rows that pass."""
+    rows, malformed, example = tallies.selectExpr(
+        "sum(rows_loaded)", "count_if(rows_rejected > 0)", "max_by(file_name, rows_rejected)"
+    ).first()
+    if malformed:
+        logger.warning("%d %s files have malformed lines, most of all %s", malformed, entity.name, example)
+    return rows or 0
+
+
 def _raise_for_first(malformed: DataFrame) -> None:
     line = malformed.select("file_name", "line_no", "problem").orderBy("file_name", "line_no").first()
     if line is not None:
@@ -174,11 +192,8 @@ def _raise_for_first(malformed: DataFrame) -> None:
 def file_outcomes(files: DataFrame, tallies: DataFrame) -> DataFrame:
     """Give files that were read their counts and ``status``. An empty file has no tally and counts as loaded."""
     counted = files.join(tallies, "file_name", "left").fillna(0, ["rows_loaded", "rows_rejected"])
-    return counted.withColumn("status", _outcome())
-
-
-def _outcome() -> Column:
-    return F.expr("CASE WHEN rows_rejected = 0 THEN 'loaded' WHEN rows_loaded = 0 THEN 'failed' ELSE 'partial' END")
+    status = "CASE WHEN rows_rejected = 0 THEN 'loaded' WHEN rows_loaded = 0 THEN 'failed' ELSE 'partial' END"
+    return counted.withColumn("status", F.expr(status))
 
 
 def log_files(warehouse: Warehouse, files: DataFrame, load_time: datetime) -> None:

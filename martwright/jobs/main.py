@@ -28,7 +28,6 @@ class RunReport:
     """What a run did. ``merges`` has an entry for each clean table that had raw rows waiting."""
 
     load: LoadReport
-    failed_files: int
     merges: Mapping[str, MergeReport]
     total_count: int
 
@@ -54,9 +53,6 @@ def run(
 
     load = load_files(warehouse, now, options, before_logging=lambda: after_step("raw_tables"))
     after_step("file_load_log")
-    failed_files = load.files.where("status = 'failed'").count()
-    if failed_files:
-        logger.warning("%d malformed files were refused and stay in the landing folder", failed_files)
 
     merges = {}
     for entity in ENTITIES:
@@ -66,4 +62,4 @@ def run(
 
     merge_mart(warehouse, now)
     after_step("sales_customers_mart")
-    return RunReport(load, failed_files, merges, report_total(warehouse))
+    return RunReport(load, merges, report_total(warehouse))

@@ -22,7 +22,7 @@ def set_up(warehouse: Warehouse, *, replace: bool = False) -> None:
     With ``replace``, every table but the load log starts empty again. The log and the landed files
     stay, so reloading those files takes ``Selection.ALL``.
     """
-    make_folder(warehouse.landing_folder)
+    make_folder(warehouse.spark, warehouse.landing_folder)
     tables = [*warehouse.main_tables(), *map(warehouse.refused, ENTITIES)]
     if replace:
         for table in tables:

@@ -34,7 +34,8 @@ def shared_address_groups(raw_customers: DataFrame) -> DataFrame:
         accounts.select("customer_id")
         .distinct()
         .join(groups, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+        .fillna({"group_size": 1})
     )
 
 
@@ -87,4 +88,5 @@ def _main_word(name: str) -> Column:
 
 
 def _plain(name: str) -> Column:
-    return F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(unaccented)

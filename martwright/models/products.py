@@ -36,9 +36,8 @@ def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
     Each product that a buyer has votes for its neighbours. Best sellers fill any places left, so a
     buyer gets fewer than ``k`` only if there are no more products.
     """
-    purchases = materialized(
-        sales.dropna(subset="product_id").groupBy("customer_id", "product_id").agg(F.min("sale_date").alias("first_day"))
-    )
+    bought = sales.dropna(subset="product_id").groupBy("customer_id", "product_id")
+    purchases = materialized(bought.agg(F.min("sale_date").alias("first_day")))
     buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     votes = lookup_join(purchases, _neighbours(purchases, buyers), ["product_id"])
     candidates = (
@@ -78,6 +77,8 @@ def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
 def _best_sellers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
     """For a buyer who owns n products, the n + k with the most buyers: at least k of these are new to them."""
     ranked = with_position(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    wanted = buyers.selectExpr("customer_id", f"explode(sequence(1L, owned + {k})) AS position")
+    starts = buyers.selectExpr("*", f"explode(sequence(1L, owned + {k}, {STRAND_LENGTH})) AS start")
+    positions = f"sequence(start, least(start + {STRAND_LENGTH - 1}, owned + {k}))"
+    wanted = starts.selectExpr("customer_id", f"explode({positions}) AS position")
     chart = materialized(ranked.select("position", "product_id"))
     return lookup_join(wanted, chart, ["position"]).withColumnRenamed("position", "sales_rank")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
 from martwright.functions.scalars import clamp_negative, names_where, title_case
+from martwright.operators.constraints import conform
 from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import greatest_per_key
 
@@ -47,7 +48,7 @@ def clamp(rows: DataFrame, entity: Entity) -> DataFrame:
 def cleaned(raw: DataFrame, entity: Entity) -> DataFrame:
     """The newest valid version of each record, clamped. One shuffle."""
     newest = greatest_per_key(valid_rows(raw, entity), [entity.key], version_rank(entity))
-    return clamp(newest.selectExpr(*entity.columns), entity)
+    return clamp(conform(newest, entity.columns), entity)
 
 
 def storable(raw: DataFrame, entity: Entity) -> DataFrame:

@@ -42,7 +42,7 @@ def linked_groups(memberships: DataFrame, item: str, link: Sequence[str]) -> Dat
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` of the nodes on the edges ``a``-``b``. Connected nodes get one label; loops are ignored."""
+    """``node`` and ``label`` for the edges ``a``-``b``. Connected nodes get one label; loops are ignored."""
     passes = []
     edges = _stored(edges)
     while not passes or not edges.isEmpty():

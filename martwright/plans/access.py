@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.operators.mart import rebuilt_mart
 from martwright.operators.row_policy import known_roles
-from martwright.plans.scratch import REPORT_TIME, scratch_warehouse
+from martwright.plans.scratch import scratch_warehouse
 from martwright.reports import roles
 from martwright.reports.inspection import stacked
+from martwright.session import together
 from martwright.sources.export import Export
 from martwright.warehouse.access import SECURE_VIEW, create_mart_views, use_role
 
@@ -18,12 +18,18 @@ OUTSIDER = "VISITOR"
 
 
 def secure_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the mart, and read its secure view once as each role: one row per role and visible sale."""
+    """Store the mart, and read its secure view once as each role: one row per role and visible sale.
+
+    The session's mart views are left pointing at this mart, with no role set.
+    """
     export = Export(spark, folder)
     warehouse = scratch_warehouse(export.sales)
-    warehouse.role_map.append(export.grants)
-    warehouse.mart.commit(_mart(export).withColumn("action", F.lit("insert")), REPORT_TIME)
-    create_mart_views(warehouse)
+    together(
+        spark,
+        lambda: warehouse.role_map.append(export.grants),
+        lambda: warehouse.save_as(_mart(export), "rebuilt_mart"),
+    )
+    create_mart_views(warehouse, "rebuilt_mart")
 
     def view_as(role: str) -> DataFrame:
         use_role(spark, role)

@@ -88,7 +88,8 @@ SELECT load_time, data_source,
     count(*) FILTER (last_updated < known) AS late_rows
 FROM (
     SELECT *,
-        (SELECT max(p.last_updated) FROM valid_sales p WHERE p.sale_id = v.sale_id AND p.load_time < v.load_time) AS known
+        (SELECT max(p.last_updated) FROM valid_sales p WHERE p.sale_id = v.sale_id AND p.load_time < v.load_time)
+            AS known
     FROM valid_sales v
 )
 GROUP BY ALL

@@ -1,6 +1,8 @@
 """The results of :mod:`martwright.plans.cleaning` in DuckDB's SQL, and the one-run tables that others build on."""
 
-SALE = "sale_id, customer_id, product_id, store_id, sale_date, amount, discount_applied, region, data_source, last_updated"
+SALE = (
+    "sale_id, customer_id, product_id, store_id, sale_date, amount, discount_applied, region, data_source, last_updated"
+)
 CUSTOMER = "customer_id, first_name, last_name, email, registration_date, country, last_updated"
 MART_ROW = "sale_id, customer_id, first_name, last_name, product_id, country, region, discount_applied"
 

@@ -39,7 +39,7 @@ def product_recommendations(spark: SparkSession, folder: str, cutoff: date = TRA
 
 def predict_sale_amount(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """What each sale from the cutoff on, and each sale without an amount, should have cost."""
-    sales = materialized(_sales(spark, folder).select("sale_id", "sale_date", "product_id", "discount_applied", "amount"))
+    sales = _stored_sales(spark, folder, "product_id", "discount_applied", "amount")
     is_past = F.col("sale_date") < cutoff
     scored = AmountModel.fit(sales.where(is_past)).predict(sales.where(~is_past | F.isnull("amount")))
     return scored.select("sale_id", "amount", "predicted_amount")
@@ -47,7 +47,7 @@ def predict_sale_amount(spark: SparkSession, folder: str, cutoff: date = TRAININ
 
 def suggest_sale_region(spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The likely region of each sale from the cutoff on, and of each sale that has none and so is hidden."""
-    sales = materialized(_sales(spark, folder).select("sale_id", "sale_date", "store_id", "customer_id", "region"))
+    sales = _stored_sales(spark, folder, "store_id", "customer_id", "region")
     is_past = F.col("sale_date") < cutoff
     scored = RegionModel.fit(sales.where(is_past)).predict(sales.where(~is_past | F.isnull("region")))
     return scored.select("sale_id", "region", "suggested_region")
@@ -63,5 +63,10 @@ def repeat_purchase_scores(spark: SparkSession, folder: str, cutoff: date = date
     return buyers.repeat_purchase_scores(_sales(spark, folder), cutoff)
 
 
+def _stored_sales(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Cleaned once, for a model that makes several passes."""
+    return materialized(_sales(spark, folder).select("sale_id", "sale_date", *columns))
+
+
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned(Export(spark, folder).sales, SALES)

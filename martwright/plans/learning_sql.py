@@ -4,7 +4,9 @@ from martwright.plans.cleaning_sql import WITH_ONE_RUN
 
 DUPLICATE_CUSTOMER_GROUPS = """
 WITH RECURSIVE
-addresses AS (SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS address FROM raw_customers WHERE email LIKE '%@%'),
+addresses AS (
+    SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS address FROM raw_customers WHERE email LIKE '%@%'
+),
 links AS MATERIALIZED (
     SELECT DISTINCT one.customer_id AS here, other.customer_id AS there
     FROM addresses one JOIN addresses other USING (address)
@@ -27,7 +29,11 @@ items AS MATERIALIZED (
     FROM cleaned_sales
     WHERE product_id IS NOT NULL AND store_id IS NOT NULL
 ),
-pairs AS (SELECT basket, a.item AS product_a, b.item AS product_b FROM items a JOIN items b USING (basket) WHERE a.item < b.item),
+pairs AS (
+    SELECT basket, a.item AS product_a, b.item AS product_b
+    FROM items a JOIN items b USING (basket)
+    WHERE a.item < b.item
+),
 found AS (
     SELECT product_a, product_b, NULL::BIGINT AS product_c FROM pairs
     UNION ALL SELECT product_a, product_b, item FROM pairs JOIN items USING (basket) WHERE item > product_b

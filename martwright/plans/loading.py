@@ -164,7 +164,7 @@ def reload_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     # The journal knows when a file landed; the folder only knows when it was copied there.
     manifest = export.uploads.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     report = load_files(warehouse, utc_now(), LoadOptions(selection=Selection.CHANGED), manifest=manifest)
-    stored = stacked({each.raw_table: warehouse.raw(each).rows().select("file_name") for each in ENTITIES}, "target_table")
+    stored = stacked({entity.raw_table: warehouse.raw(entity).rows() for entity in ENTITIES}, "target_table")
     return (
         report.files.where("status IN ('loaded', 'failed')")
         .join(stored.groupBy("file_name", "target_table").count(), ["file_name", "target_table"], "left")

@@ -23,6 +23,9 @@ def _typed_lines(table: str, columns: str, *forms: tuple[str, str]) -> str:
         FROM (SELECT *, {", ".join(values)} FROM split_lines WHERE target_table = '{table}')"""
 
 
+_SALES_LINES = _typed_lines("raw_sales", SALE, _ID, _ID, _ID, _ID, _DAY, _AMOUNT, _DISCOUNT, _TEXT, _TEXT, _TIME)
+_CUSTOMERS_LINES = _typed_lines("raw_customers", CUSTOMER, _ID, _TEXT, _TEXT, _TEXT, _DAY, _TEXT, _TIME)
+
 _PLAIN_FIELDS = "[nullif(nullif(field, ''), 'NULL') FOR field IN string_split(line_text, ',')]"
 
 _QUOTED_FIELD = '("([^"]|"")*"|[^",][^,]*|),'
@@ -59,9 +62,9 @@ def parsed_files(counting_upload: str = "landed_at DESC, upload_id DESC", fields
         )
         WHERE line_no > 1 AND line_text != ''
     ),
-    sales_lines AS ({_typed_lines("raw_sales", SALE, _ID, _ID, _ID, _ID, _DAY, _AMOUNT, _DISCOUNT, _TEXT, _TEXT, _TIME)}),
-    customers_lines AS ({_typed_lines("raw_customers", CUSTOMER, _ID, _TEXT, _TEXT, _TEXT, _DAY, _TEXT, _TIME)}),
-    lines AS (FROM (FROM sales_lines UNION ALL BY NAME FROM customers_lines)),
+    sales_lines AS ({_SALES_LINES}),
+    customers_lines AS ({_CUSTOMERS_LINES}),
+    lines AS (FROM sales_lines UNION ALL BY NAME FROM customers_lines),
     tallies AS (
         SELECT files.file_name, count(line_no) - count(problem) AS good, count(problem) AS bad
         FROM files LEFT JOIN lines USING (file_name)
@@ -80,12 +83,16 @@ def parsed_files(counting_upload: str = "landed_at DESC, upload_id DESC", fields
     ),
     loaded_files AS (SELECT file_name, landed_at FROM outcomes WHERE status = 'loaded'),
     loaded_sales AS (SELECT {SALE}, file_name, landed_at FROM sales_lines JOIN loaded_files USING (file_name)),
-    loaded_customers AS (SELECT {CUSTOMER}, file_name, landed_at FROM customers_lines JOIN loaded_files USING (file_name))
+    loaded_customers AS (
+        SELECT {CUSTOMER}, file_name, landed_at FROM customers_lines JOIN loaded_files USING (file_name)
+    )
     """
 
 
 _WITH_FILES = f"WITH {parsed_files()}"
-_WITH_LOADED_RUN = f"{_WITH_FILES}, sales AS (FROM loaded_sales), customers AS (FROM loaded_customers), {ONE_RUN_TABLES}"
+_WITH_LOADED_RUN = f"""
+{_WITH_FILES}, sales AS (FROM loaded_sales), customers AS (FROM loaded_customers), {ONE_RUN_TABLES}
+"""
 
 FILES_TO_MART = f"{_WITH_LOADED_RUN} SELECT * FROM mart"
 
@@ -96,9 +103,13 @@ FILES_TO_MART_RESTART = f"""
 FILES_TO_MART_NEXT_RUN = f"""
 WITH RECURSIVE {parsed_files()},
 sales AS (SELECT {SALE}, 1 AS load_time FROM raw_sales UNION ALL SELECT {SALE}, 2 FROM loaded_sales),
-customers AS (SELECT {CUSTOMER}, 1 AS load_time FROM raw_customers UNION ALL SELECT {CUSTOMER}, 2 FROM loaded_customers),
+customers AS (
+    SELECT {CUSTOMER}, 1 AS load_time FROM raw_customers UNION ALL SELECT {CUSTOMER}, 2 FROM loaded_customers
+),
 {RUN_BY_RUN_TABLES},
-first_mart AS (SELECT sale_id, struct_pack({MART_ROW}) AS was FROM mart_states JOIN runs USING (run_no) WHERE run_time = 1)
+first_mart AS (
+    SELECT sale_id, struct_pack({MART_ROW}) AS was FROM mart_states JOIN runs USING (run_no) WHERE run_time = 1
+)
 SELECT {MART_ROW},
     CASE WHEN was IS NULL THEN 'inserted'
          WHEN was IS DISTINCT FROM struct_pack({MART_ROW}) THEN 'updated'
@@ -111,7 +122,8 @@ INGEST_LANDING_FILES = f"""
 {_WITH_FILES}
 SELECT file_name, status, target_table, rows_loaded,
     if(status = 'loaded', TIMESTAMP '2025-07-01 06:00:00', last_entry) AS logged_at
-FROM outcomes LEFT JOIN (SELECT file_name, max(load_time) AS last_entry FROM file_load_log GROUP BY ALL) USING (file_name)
+FROM outcomes
+LEFT JOIN (SELECT file_name, max(load_time) AS last_entry FROM file_load_log GROUP BY ALL) USING (file_name)
 WHERE counts
 """
 
@@ -162,7 +174,9 @@ FROM files
 WHERE is_csv
 """
 
-MALFORMED_CSV_LINES = f"{_WITH_FILES} SELECT file_name, line_no, problem, line_text FROM lines WHERE problem IS NOT NULL"
+MALFORMED_CSV_LINES = f"""
+{_WITH_FILES} SELECT file_name, line_no, problem, line_text FROM lines WHERE problem IS NOT NULL
+"""
 
 CSV_HEADER_DRIFT = rf"""
 {_WITH_FILES},

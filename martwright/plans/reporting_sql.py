@@ -21,7 +21,8 @@ months AS (
 )
 SELECT m.*, (m.revenue - previous.revenue)::DECIMAL(20, 2) AS revenue_change,
     (sum(m.revenue) OVER (PARTITION BY m.store_id ORDER BY m.month))::DECIMAL(20, 2) AS running_revenue
-FROM months m LEFT JOIN months previous ON previous.store_id = m.store_id AND previous.month = m.month - INTERVAL 1 MONTH
+FROM months m
+LEFT JOIN months previous ON previous.store_id = m.store_id AND previous.month = m.month - INTERVAL 1 MONTH
 """
 
 CUSTOMER_SALES_SUMMARY = f"""

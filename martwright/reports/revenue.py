@@ -14,19 +14,25 @@ from martwright.functions.scalars import MONEY_TOTAL, money_total
 from martwright.operators.cleaning import valid_rows, version_rank
 from martwright.operators.joins import as_of_day_join
 from martwright.operators.ordering import greatest_per_key
+from martwright.reports.inspection import union_of
 
 
 def discount_rollup(mart: DataFrame) -> DataFrame:
     """Sales, customers and discounts per region and country, per region, and overall."""
+    buyers = mart.groupBy("region", "country", "customer_id").agg(
+        F.count("*").alias("sales"), F.sum("discount_applied").alias("total"), F.max("discount_applied").alias("most")
+    )
     measures = [
-        F.count("*").alias("sale_count"),
+        F.zeroifnull(F.sum("sales")).alias("sale_count"),
         F.countDistinct("customer_id").alias("customer_count"),
-        F.try_divide(F.sum("discount_applied").cast("double"), F.count("discount_applied")).alias("avg_discount"),
-        F.max("discount_applied").alias("max_discount"),
+        (F.sum("total").cast("double") / F.sum("sales")).alias("avg_discount"),
+        F.max("most").alias("max_discount"),
     ]
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'country' WHEN 1 THEN 'region' ELSE 'total' END AS level")
-    groups = mart.rollup("region", "country").agg(level, *measures)
-    return groups.select("level", *(name for name in groups.columns if name != "level"))
+    level = F.when(F.grouping("country") == 0, "country").otherwise("region").alias("level")
+    groups = buyers.groupingSets([("region", "country"), ("region",)], "region", "country").agg(level, *measures)
+    # Spark's rollup would give an empty mart no total.
+    levels = union_of([groups, buyers.select(F.lit("total").alias("level"), *measures)])
+    return levels.select("level", *(name for name in levels.columns if name != "level"))
 
 
 def store_months(sales: DataFrame) -> DataFrame:
@@ -36,9 +42,9 @@ def store_months(sales: DataFrame) -> DataFrame:
     )
     by_month = Window.partitionBy("store_id").orderBy("month")
     follows_directly = F.lag("month").over(by_month) == F.add_months("month", -1)
-    change = F.when(follows_directly, F.col("revenue") - F.lag("revenue").over(by_month))
-    running = F.sum("revenue").over(by_month)
-    return months.withColumns({"revenue_change": change.cast(MONEY_TOTAL), "running_revenue": running.cast(MONEY_TOTAL)})
+    change = F.when(follows_directly, F.col("revenue") - F.lag("revenue").over(by_month)).cast(MONEY_TOTAL)
+    running = F.sum("revenue").over(by_month).cast(MONEY_TOTAL)
+    return months.withColumns({"revenue_change": change, "running_revenue": running})
 
 
 def customer_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:

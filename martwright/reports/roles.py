@@ -28,7 +28,8 @@ def region_coverage(mart: DataFrame, grants: DataFrame) -> DataFrame:
 def misspelled_regions(mart: DataFrame, grants: DataFrame) -> DataFrame:
     """The region values that hide mart rows from a role only by their case, spacing or punctuation."""
     granted = grants.dropna().where(F.col("role_name") != ADMIN_ROLE)
-    granted = granted.groupBy("role_name", _bare("allowed_region")).agg(F.collect_set("allowed_region").alias("spellings"))
+    spellings = F.collect_set("allowed_region").alias("spellings")
+    granted = granted.groupBy("role_name", _bare("allowed_region")).agg(spellings)
     regions = mart.groupBy("region").agg(F.count("*").alias("hidden_rows")).select("*", _bare("region"))
     return (
         regions.join(granted, "bare")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
 from martwright.functions.scalars import all_present
-from martwright.operators.cleaning import clamp
+from martwright.operators.cleaning import clamp, is_valid
 from martwright.operators.history import last_versions, timeline, with_validity
+from martwright.operators.joins import lookup_join
 from martwright.operators.mart import mart_history, mart_spans
 from martwright.operators.merging import IS_WRITTEN, decide_all_runs, held_back_rows, replayed_history
+from martwright.operators.ordering import first_per_key
 from martwright.reports.inspection import stacked, union_of
+from martwright.session import materialized
 from martwright.sources.export import load_times
 from martwright.warehouse.specs import MART
 
@@ -26,17 +29,19 @@ def merge_statistics(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFram
     A run's source holds every record so far. Rather than listing it again for each run, the report
     counts the moments at which records enter or leave it and adds those up over the runs.
     """
-    spans = _replayed_spans(raw_sales, raw_customers)
+    sales, customers = decide_all_runs(raw_sales, SALES), decide_all_runs(raw_customers, CUSTOMERS)
+    spans = mart_spans(sales.where(IS_WRITTEN), customers.where(IS_WRITTEN))
     mart_events = [
         mart_history(spans).selectExpr("committed_at AS load_time", *_WRITES),
         spans.selectExpr("stack(2, valid_from, 1, valid_to, -1) AS (load_time, offered)").dropna(),
     ]
     events = {
-        SALES.clean_table: _clean_events(raw_sales, SALES),
-        CUSTOMERS.clean_table: _clean_events(raw_customers, CUSTOMERS),
+        SALES.clean_table: _clean_events(sales, SALES),
+        CUSTOMERS.clean_table: _clean_events(customers, CUSTOMERS),
         MART.name: union_of(mart_events),
     }
-    sums = _sums_per_run(events, ["inserted", "updated", "refused", "offered"], load_times(raw_sales, raw_customers))
+    measures = ["inserted", "updated", "refused", "offered"]
+    sums = _sums_per_run(stacked(events, "table_name"), list(events), measures, load_times(raw_sales, raw_customers))
     refused, offered, total = map(_sum_so_far, ("refused", "offered", "inserted"))
     return sums.select(
         "load_time",
@@ -49,10 +54,9 @@ def merge_statistics(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFram
     )
 
 
-def _clean_events(raw: DataFrame, entity: Entity) -> DataFrame:
+def _clean_events(decisions: DataFrame, entity: Entity) -> DataFrame:
     """A record is offered from its first run on, and is refused anew until another version takes the lead."""
-    decisions = decide_all_runs(raw, entity).withColumn("before", F.lag("action").over(timeline([entity.key])))
-    return decisions.selectExpr(
+    return decisions.withColumn("before", F.lag("action").over(timeline([entity.key]))).selectExpr(
         "committed_at AS load_time",
         *_WRITES,
         "INT(action = 'refused') - INT(before <=> 'refused') AS refused",
@@ -62,30 +66,28 @@ def _clean_events(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def table_growth(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The size of the five data tables after each run. None of them ever loses a row."""
-
-    def inserts(raw: DataFrame, entity: Entity) -> DataFrame:
-        return replayed_history(raw, entity).where("action = 'insert'").selectExpr("committed_at AS load_time")
-
-    spans = _replayed_spans(raw_sales, raw_customers)
+    entries = "stack(2, 'sales_clean_rows', cleaned_at, 'mart_rows', entered_at) AS (table_name, load_time)"
     arrivals = {
-        "raw_sales_rows": raw_sales,
-        "raw_customers_rows": raw_customers,
-        "sales_clean_rows": inserts(raw_sales, SALES),
-        "customers_clean_rows": inserts(raw_customers, CUSTOMERS),
-        "mart_rows": spans.groupBy("sale_id").agg(F.min("valid_from").alias("load_time")),
+        "raw_sales_rows": raw_sales.select("load_time"),
+        "raw_customers_rows": raw_customers.select("load_time"),
+        "customers_clean_rows": _known_from(raw_customers).selectExpr("known_from AS load_time"),
     }
-    events = {name: rows.selectExpr("load_time", "1 AS added") for name, rows in arrivals.items()}
-    sums = _sums_per_run(events, ["added"], load_times(raw_sales, raw_customers))
+    events = [
+        stacked(arrivals, "table_name").withColumn("added", F.lit(1)),
+        mart_waits(raw_sales, raw_customers).selectExpr(entries, "sale_count AS added").dropna(),
+    ]
+    tables = ["raw_sales_rows", "raw_customers_rows", "sales_clean_rows", "customers_clean_rows", "mart_rows"]
+    sums = _sums_per_run(union_of(events), tables, ["added"], load_times(raw_sales, raw_customers))
     sizes = sums.withColumn("size", _sum_so_far("added"))
-    columns = [F.expr(f"max(IF(table_name = '{name}', size, 0)) AS {name}") for name in arrivals]
+    columns = [F.expr(f"max(IF(table_name = '{name}', size, 0)) AS {name}") for name in tables]
     return sizes.groupBy(F.col("load_time").alias("as_of")).agg(*columns)
 
 
-def _sums_per_run(events: Mapping[str, DataFrame], measures: Sequence[str], runs: DataFrame) -> DataFrame:
+def _sums_per_run(events: DataFrame, tables: list[str], measures: Sequence[str], runs: DataFrame) -> DataFrame:
     """Add up the measures per table and run, with zeros for a run that did not touch a table."""
-    every_run = runs.withColumn("table_name", F.explode(F.lit(list(events))))
+    every_run = runs.withColumn("table_name", F.explode(F.lit(tables)))
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures]
-    return union_of([stacked(events, "table_name"), every_run]).groupBy("table_name", "load_time").agg(*sums)
+    return union_of([events, every_run]).groupBy("table_name", "load_time").agg(*sums)
 
 
 def _sum_so_far(measure: str) -> Column:
@@ -98,11 +100,15 @@ def stale_mart_rows(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame
 
     Such a sale's last span in the join of the clean tables has ended, and the mart still shows it.
     """
-    spans = _replayed_spans(raw_sales, raw_customers).withColumnRenamed("valid_from", "committed_at")
-    stale = last_versions(spans, ["sale_id"]).where("valid_to IS NOT NULL")
+    history, sale = replayed_history(raw_sales, SALES), Window.partitionBy("sale_id")
+    has_moved = F.min("customer_id").over(sale) != F.max("customer_id").over(sale)
+    moved = materialized(history.withColumn("has_moved", has_moved).where("has_moved"))
+    spans = mart_spans(moved, replayed_history(raw_customers, CUSTOMERS))
+    stale = first_per_key(spans, ["sale_id"], [F.desc("valid_from")]).where("valid_to IS NOT NULL")
     shown = stale.selectExpr("sale_id", *(f"{name} AS mart_{name}" for name in ("customer_id", "last_name", "region")))
-    sales = last_versions(replayed_history(raw_sales, SALES), ["sale_id"])
-    actual = sales.selectExpr("sale_id", "customer_id AS clean_customer_id", "region AS clean_region")
+    actual = last_versions(moved, ["sale_id"]).selectExpr(
+        "sale_id", "customer_id AS clean_customer_id", "region AS clean_region"
+    )
     return shown.join(actual, "sale_id")
 
 
@@ -139,12 +145,17 @@ def held_back_versions(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def mart_waits(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """The number of sales per run that made them clean and run that let them into the mart, null if none has."""
-    cleaned = replayed_history(raw_sales, SALES).selectExpr("sale_id", "committed_at AS cleaned_at")
-    entered = _replayed_spans(raw_sales, raw_customers).selectExpr("sale_id", "valid_from AS entered_at")
-    firsts = [F.min(name).alias(name) for name in ("cleaned_at", "entered_at")]
-    sales = union_of([cleaned, entered]).groupBy("sale_id").agg(*firsts)
-    return sales.groupBy("cleaned_at", "entered_at").agg(F.count("*").alias("sale_count"))
+    versions = with_validity(replayed_history(raw_sales, SALES), ["sale_id"])
+    entry = "IF(known_from IS NULL OR known_from >= valid_to, NULL, greatest(valid_from, known_from))"
+    return (
+        lookup_join(versions, _known_from(raw_customers), ["customer_id"], "left")
+        .groupBy("sale_id")
+        .agg(F.min("valid_from").alias("cleaned_at"), F.min(F.expr(entry)).alias("entered_at"))
+        .groupBy("cleaned_at", "entered_at")
+        .agg(F.count("*").alias("sale_count"))
+    )
 
 
-def _replayed_spans(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    return mart_spans(replayed_history(raw_sales, SALES), replayed_history(raw_customers, CUSTOMERS))
+def _known_from(raw_customers: DataFrame) -> DataFrame:
+    """A valid customer row is never refused, so the run that brings the first one inserts the customer."""
+    return raw_customers.where(is_valid(CUSTOMERS)).groupBy("customer_id").agg(F.min("load_time").alias("known_from"))

@@ -44,14 +44,14 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.openCostInBytes": "16k",
     }
     return session_defaults(spark, settings)
 
 
 def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The lines of the named files, of which there must be at least one. See :func:`with_line_ids`."""
-    copies = scratch_folder(spark, "escaped")
+    copies = make_folder(spark, scratch_folder(spark, "escaped"))
     escaped = copy_unreadable(spark, folder, copies, names)
     paths = [f"{copies}/{escaped[name]}" if name in escaped else f"{folder}/{name}" for name in names]
     text = spark.read.text([_literal(path) for path in paths], lineSep="\n")
@@ -62,7 +62,7 @@ def stream_lines(spark: SparkSession, folder: str, copies: str) -> DataFrame:
     """The lines of the CSV files in ``folder`` and of their escaped ``copies`` as a stream, each name once."""
 
     def follow(path: str, is_copy: bool) -> DataFrame:
-        make_folder(path)
+        path = make_folder(spark, path)
         # Without the recursive lookup, Spark would take a subfolder such as day=1 for a partition of a table.
         reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
         depth = re.sub(_SCHEME_AND_HOST, "", path).count("/")
@@ -82,13 +82,14 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def copy_unreadable(spark: SparkSession, folder: str, copies: str, names: Iterable[str]) -> dict[str, str]:
-    """Copy those of the files that Spark cannot open into ``copies``, and return their new names."""
+    """Copy those of the files that Spark cannot open into ``copies``, once each, and return their new names."""
     escaped = {
         name: _TO_ESCAPE.sub(lambda match: f"%{ord(match[0]):02X}", name)
         for name in names
         if _UNREADABLE_NAME.search(name)
     }
-    copy_files(spark, folder, copies, escaped)
+    present = {file.base_name for file in list_files(copies)}
+    copy_files(spark, folder, copies, {name: copy for name, copy in escaped.items() if copy not in present})
     return escaped
 
 
@@ -99,9 +100,9 @@ def _literal(path: str) -> str:
 
 def _named_lines(text: DataFrame, is_copy: Column) -> DataFrame:
     name = F.col("_metadata.file_name")
-    decoded = _percent_decoded(name)
+    decoded = F.when(is_copy, _percent_decoded(_percent_decoded(name))).otherwise(_percent_decoded(name))
     return text.select(
-        F.when(~name.contains("%"), name).when(is_copy, _percent_decoded(decoded)).otherwise(decoded).alias("file_name"),
+        F.when(name.contains("%"), decoded).otherwise(name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line_text"),
     )

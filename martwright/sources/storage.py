@@ -1,17 +1,18 @@
 """The few file operations that Spark's readers and writers lack: a full listing, and files of a given name.
 
-Locations are URIs that both Hadoop and Arrow understand: ``file:``, ``hdfs:``, ``s3a:``, ``gs:`` or ``abfss:``.
+Folders are handled through Hadoop, like all tables. Listing and writing single files goes through Arrow,
+which tasks can use too, so a landing folder must lie on ``file:``, ``hdfs:``, ``s3a:``, ``gs:`` or ``abfss:``.
 """
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,41 +24,35 @@ from pyspark.sql import DataFrame, Row, SparkSession
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """A location with its scheme. A bare path is on the cluster's default file system, as it is for Spark."""
-    location = location.rstrip("/")
-    if re.match(r"[a-z][a-z0-9]*:/", location):
-        return location
-    default = spark.sql("SET fs.defaultFS").first().value
-    return f"file:{os.path.abspath(location)}" if default.startswith("file:") else f"{default.rstrip('/')}{location}"
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full URI. A bare path is on the default file system."""
+    system, path = _in_hadoop(spark, folder)
+    if not system.exists(path):
+        system.mkdirs(path)
+    return system.resolvePath(path).toString()
 
 
-def make_folder(folder: str) -> None:
-    """Create a folder unless it exists."""
-    system, path = _resolve(folder)
-    system.create_dir(path)
-
-
-def has_entries(folder: str) -> bool:
+def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and holds anything."""
-    return bool(_entries(folder))
+    system, path = _in_hadoop(spark, folder)
+    return system.exists(path) and len(system.listStatus(path)) > 0
 
 
 def list_files(folder: str) -> list[fs.FileInfo]:
     """The files directly in a folder, including the empty and hidden ones that Spark's listing leaves out."""
-    return [entry for entry in _entries(folder) if entry.is_file]
+    system, path = _in_arrow(folder)
+    return [entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file]
 
 
 def write_files(files: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write each row of (path below ``folder``, text) as one UTF-8 file, from the tasks that hold the rows."""
 
     def write(rows: Iterable[Row]) -> None:
-        system, root = _resolve(folder)
+        system, root = _in_arrow(folder)
         for name, text in rows:
             with _published(system, _below(root, name), compression) as target:
                 target.write(text.encode())
 
-    make_folder(folder)
     files.foreachPartition(write)
 
 
@@ -65,7 +60,7 @@ def copy_files(spark: SparkSession, source_folder: str, target_folder: str, new_
     """Copy files under new names, spread over the executors."""
 
     def copy(pairs: Iterable[tuple[str, str]]) -> None:
-        (source_system, source_root), (system, root) = _resolve(source_folder), _resolve(target_folder)
+        (source_system, source_root), (system, root) = _in_arrow(source_folder), _in_arrow(target_folder)
         for name, new_name in pairs:
             source = source_system.open_input_stream(_below(source_root, name), compression=None)
             with source, _published(system, _below(root, new_name), None) as target:
@@ -76,13 +71,13 @@ def copy_files(spark: SparkSession, source_folder: str, target_folder: str, new_
         context.parallelize(new_names.items(), min(len(new_names), context.defaultParallelism)).foreachPartition(copy)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
+def _in_hadoop(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _entries(folder: str) -> list[fs.FileInfo]:
-    system, path = _resolve(folder)
-    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+def _in_arrow(location: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
 
 
 def _below(root: str, name: str) -> str:

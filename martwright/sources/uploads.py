@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.file_names import GZIP_SUFFIX
-from martwright.operators.ordering import first_per_key
+from martwright.operators.joins import lookup_join
+from martwright.operators.ordering import Order, first_per_key
+from martwright.session import fits_broadcast, materialized
 from martwright.sources.storage import write_files
 from martwright.warehouse.specs import TableSpec
 
@@ -21,12 +23,20 @@ UPLOAD_ORDER = ("landed_at", "upload_id")
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """What the landing folder holds now: an upload overwrites any earlier one of its name."""
-    return first_per_key(uploads, ["file_name"], [F.desc(name) for name in UPLOAD_ORDER])
+    return _one_per_name(uploads, [F.desc(name) for name in UPLOAD_ORDER])
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
     """What a reader that takes each name once, as soon as it lands, gets to see."""
-    return first_per_key(uploads, ["file_name"], UPLOAD_ORDER)
+    return _one_per_name(uploads, UPLOAD_ORDER)
+
+
+def _one_per_name(uploads: DataFrame, order: Order) -> DataFrame:
+    """A journal with much content is filtered by the chosen ids, so that the content is not shuffled."""
+    chosen = first_per_key(uploads, ["file_name"], order)
+    if "csv_text" not in uploads.columns or fits_broadcast(uploads):
+        return chosen
+    return lookup_join(uploads, materialized(chosen.select("upload_id")), ["upload_id"], "left_semi")
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:

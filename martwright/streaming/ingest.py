@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES, Entity
-from martwright.functions.clock import TICK, timestamp, utc_now
+from martwright.functions.clock import TICK, UTC_NOW_SQL, timestamp, utc_now
 from martwright.functions.file_names import CSV_SUFFIX, target_table
 from martwright.jobs.load import append_lines, file_outcomes, log_files
 from martwright.operators.joins import lookup_join
@@ -112,7 +112,7 @@ def _load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, load_time: d
 
 def _with_batch_time(stream: DataFrame) -> DataFrame:
     """In a stream, the current time is fixed per batch and saved with its offsets."""
-    return stream.withColumn("load_time", F.expr("convert_timezone('UTC', localtimestamp())"))
+    return stream.withColumn("load_time", F.expr(UTC_NOW_SQL))
 
 
 def _batch_time(batch: DataFrame) -> datetime | None:

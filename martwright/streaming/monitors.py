@@ -49,23 +49,24 @@ def follow_distinct_versions(warehouse: Warehouse) -> DataFrame:
     versions = warehouse.open(Table, SALES_VERSIONS)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        versions.append(unseen_versions(batch, versions.rows()))
+        versions.append(_unseen_versions(batch, versions))
 
     drain(warehouse, SALES_VERSIONS.name, follow_raw(warehouse, SALES), apply)
     return versions.read()
 
 
-def unseen_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _unseen_versions(batch: DataFrame, versions: Table) -> DataFrame:
     """The distinct versions in a batch that are not stored yet, each with its first load time.
 
-    The fingerprint finds the few stored rows that may be equal without shuffling the table. The
-    values themselves then decide, so a hash collision loses no row.
+    The values decide, so a hash collision loses no row. They are compared as a range, which leaves the
+    fingerprint as the only join key, and the table, which is bucketed by it, unshuffled.
     """
     values = F.struct(*SALES.columns)
     arrivals = batch.groupBy(*SALES.columns).agg(F.min("load_time").alias("first_load_time"))
-    arrivals = arrivals.withColumns({"fingerprint": F.xxhash64(*SALES.columns), "values": values})
-    alike = stored.join(arrivals.select("fingerprint"), "fingerprint", "left_semi")
-    return arrivals.join(alike.select("fingerprint", values.alias("values")), ["fingerprint", "values"], "left_anti")
+    arrivals = versions.in_buckets(arrivals.withColumn("fingerprint", F.xxhash64(*SALES.columns)))
+    stored = versions.rows().select(F.col("fingerprint").alias("stored_fingerprint"), values.alias("stored"))
+    is_same = F.expr("fingerprint = stored_fingerprint") & values.between(F.col("stored"), F.col("stored"))
+    return arrivals.join(stored.hint("merge"), is_same, "left_anti")
 
 
 def quality_per_day(sales: DataFrame) -> DataFrame:

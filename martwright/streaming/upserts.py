@@ -59,7 +59,11 @@ def upsert_runs(warehouse: Warehouse, runs: Sequence[datetime], rows: Callable[[
     """Upsert the ``rows`` of each run into the clean tables and then the mart. Each run gets a commit of its own."""
     start = now_after(*(table.last_run() for table in warehouse.versioned_tables()))
     run_at = {start + number * TICK: run for number, run in enumerate(runs)}
-    merge_runs(warehouse, list(run_at), lambda entity, at: upsert_batch(warehouse, entity, rows(entity, run_at[at]), at))
+
+    def upsert(entity: Entity, committed_at: datetime) -> None:
+        upsert_batch(warehouse, entity, rows(entity, run_at[committed_at]), committed_at)
+
+    merge_runs(warehouse, list(run_at), upsert)
 
 
 def follow_into_clean(warehouse: Warehouse, entity: Entity, files_per_batch: int | None = None) -> DataFrame:

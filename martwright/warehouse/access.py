@@ -23,14 +23,18 @@ def use_role(spark: SparkSession, role: str | None) -> None:
     spark.sql(f"DECLARE OR REPLACE VARIABLE {ACTIVE_ROLE} STRING DEFAULT :role", {"role": role})
 
 
-def create_mart_views(warehouse: Warehouse) -> None:
-    """Offer the mart under its own name and as ``secure_sales_mart``, both filtered for the active role."""
+def create_mart_views(warehouse: Warehouse, copy: str | None = None) -> None:
+    """Offer the mart under its own name and as ``secure_sales_mart``, both filtered for the active role.
+
+    With ``copy``, the views show that saved table of the warehouse in place of the maintained mart.
+    """
     spark = warehouse.spark
     use_role(spark, None)
+    mart = warehouse.name_of(copy) if copy else f"({warehouse.mart.current_sql()})"
     granted = f"SELECT allowed_region FROM {warehouse.role_map.name} WHERE role_name = {ACTIVE_ROLE}"
     policy = f"{ACTIVE_ROLE} = '{ADMIN_ROLE}' OR region IN ({granted})"
     for view in (MART.name, SECURE_VIEW):
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS FROM ({warehouse.mart.current_sql()}) SELECT * WHERE {policy}")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM {mart} WHERE {policy}")
 
 
 def read_mart(warehouse: Warehouse, role: str, as_of: datetime | None = None, now: datetime | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.entities import ENTITIES, Entity
 from martwright.session import shuffle_partitions
-from martwright.sources.storage import qualified
+from martwright.sources.storage import make_folder
 from martwright.warehouse import specs
 from martwright.warehouse.specs import TableSpec
 from martwright.warehouse.tables import RunTable, Table, VersionedTable
@@ -33,7 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | None = None):
         self.spark = spark
         self.database = _identifier(database)
-        self.location = qualified(spark, location)
+        self.location = make_folder(spark, location)
         self.buckets = buckets or shuffle_partitions(spark)
         self.landing_folder = f"{self.location}/landing"
         self._opened: dict[str, Table] = {}

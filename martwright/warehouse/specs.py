@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from martwright.entities import CUSTOMERS, SALES, Entity
+from martwright.functions.clock import UTC_NOW_SQL
 from martwright.operators.mart import MART_COLUMNS
 
 
@@ -44,7 +45,7 @@ class TableSpec:
 
 PROVENANCE = {"file_name": "STRING", "load_time": "TIMESTAMP_NTZ"}
 
-LOAD_LOG = TableSpec("file_load_log", PROVENANCE, key=("file_name",), defaults={"load_time": "localtimestamp()"})
+LOAD_LOG = TableSpec("file_load_log", PROVENANCE, key=("file_name",), defaults={"load_time": UTC_NOW_SQL})
 
 ROLE_MAP = TableSpec("role_region_map", {"role_name": "STRING", "allowed_region": "STRING"})
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.errors import HistoryUnavailable, OutOfOrderRun, TableExists
 from martwright.functions.clock import TICK, run_id, run_id_of, timestamp, utc_now
@@ -60,7 +61,7 @@ class Table:
         defaults = {name: f" DEFAULT {value}" for name, value in self.spec.defaults.items()}
         columns = ", ".join(f"{name} {kind}{defaults.get(name, '')}" for name, kind in self.stored_columns.items())
         statement = f"CREATE TABLE {self.name} ({columns}) USING parquet {self.partitioning}"
-        if has_entries(self.location):
+        if has_entries(self.spark, self.location):
             self.spark.sql(f"{statement} LOCATION :location", {"location": self.location})
             if self.partitioning:
                 self.spark.catalog.recoverPartitions(self.name)
@@ -117,7 +118,7 @@ class BatchTable(Table):
 class RunTable(Table):
     """An append-only table with one partition per run, which makes any range of runs cheap to read."""
 
-    partitioning = "PARTITIONED BY (run_id STRING)"
+    partitioning = "PARTITIONED BY (run_id STRING) OPTIONS (partitionOverwriteMode 'dynamic')"
     time_column = "load_time"
 
     @property
@@ -170,13 +171,23 @@ class RunTable(Table):
 
     def add_run(self, rows: DataFrame, moment: datetime, *, redo: bool = False) -> None:
         """Add rows to the run at ``moment``. With ``redo`` they replace what an earlier attempt at it wrote."""
-        target = f"{'OVERWRITE' if redo else 'INTO'} {self.name} PARTITION (run_id = '{run_id(moment)}')"
-        self._insert(rows.withColumn(self.time_column, timestamp(moment)), target)
+        self._write_partition(rows.withColumn(self.time_column, timestamp(moment)), run_id(moment), redo)
 
     def date_back(self, moment: datetime) -> None:
         """Record that the table already existed at ``moment``, empty, if its first run is later."""
         if moment < min(self.runs(), default=moment):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (run_id = '{run_id(moment)}')")
+            self._list_partition(run_id(moment))
+
+    def _write_partition(self, rows: DataFrame, partition: str, redo: bool) -> None:
+        if not redo:
+            self._insert(rows, f"INTO {self.name} PARTITION (run_id = '{partition}')")
+            return
+        # Only a dynamic overwrite may read the table that it writes, and it lists no partition without rows.
+        self._insert(rows.withColumn("run_id", F.lit(partition)), f"OVERWRITE {self.name}", "run_id")
+        self._list_partition(partition)
+
+    def _list_partition(self, partition: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (run_id = '{partition}')")
 
     def _partitions(self) -> list[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -221,7 +232,7 @@ class VersionedTable(RunTable):
         ``bucketed`` vouches that they are :meth:`in_buckets`, which Spark forgets at a checkpoint.
         """
         self.check_next_run(moment)
-        self.add_run(changes if bucketed else self.in_buckets(changes), moment)
+        self.add_run(changes if bucketed else self.in_buckets(changes), moment, redo=True)
 
     def expire(self, horizon: datetime) -> None:
         """Drop the versions that were replaced at or before ``horizon``. Later states do not change.
@@ -234,7 +245,7 @@ class VersionedTable(RunTable):
             return
         folded = run_id(_run_time(old[-1])) + FOLDED
         if folded not in old:
-            self._insert(self.state(horizon), f"INTO {self.name} PARTITION (run_id = '{folded}')")
+            self._write_partition(self.state(horizon), folded, redo=True)
         expired = ", ".join(f"PARTITION (run_id = '{partition}')" for partition in old if partition != folded)
         self.spark.sql(f"ALTER TABLE {self.name} DROP {expired}")
 

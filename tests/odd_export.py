@@ -74,12 +74,13 @@ def random_sale(random: Random, keys: int = 150) -> Record:
 
 def random_customer(random: Random, keys: int = 25) -> Record:
     pick = random.choice
+    address = pick(["{}@x.invalid", " {}@X.INVALID "]).format(random.randrange(150))
     return customer(
         pick([None, 1, *[random.randrange(-1, keys)] * 9]),
         pick([None, *[-30, 0, 23.5, 24, 3000] * 2]),
         first_name=pick([None, "ada", " ", "null", "d'ANNA-lee  élan", "жАННА"]),
         last_name=pick(["Stone", "stone", " \U0001f33fb"]),
-        email=pick([None, "", "no at sign", *[pick(["{}@x.invalid", " {}@X.INVALID "]).format(random.randrange(150))] * 7]),
+        email=pick([None, "", "no at sign", *[address] * 7]),
         registration_date=pick([None, *[date(2024, 1, 31), date(2025, 2, 1)] * 5]),
         country=pick([None, "Freedonia", "Sylvania"]),
         file_name=pick(["customers_logged.csv", "once.csv"]),
@@ -99,7 +100,8 @@ def random_file(random: Random, name: str) -> str:
 
 def write_odd_export(folder: Path, seed: int = 1) -> Path:
     random = Random(seed)
-    names = [name.format(word) for name in FILE_NAMES for word in ("sales", "customers")] + ["Customers_SALES.csv", "x.csv"]
+    names = [name.format(word) for name in FILE_NAMES for word in ("sales", "customers")]
+    names += ["Customers_SALES.csv", "x.csv"]
     files = [(name, random_file(random, name)) for name in names + random.sample(names, 12)]
     files += [
         ("sales_empty.csv", ""),
@@ -122,7 +124,8 @@ def write_odd_export(folder: Path, seed: int = 1) -> Path:
     ]
     logged = ["sales_logged.csv", "sales_logged.csv", "customers_logged.csv", "once.csv", "gone.csv"]
     log = [{"file_name": name, "load_time": random.choice(RUNS[:2])} for name in logged]
-    pairs = [("EUROPE", "Europe")] * 2 + [("EUROPE", None), (None, "Asia"), ("ACCOUNTADMIN", "Asia"), ("it's {x}", "Asia")]
+    pairs = [("EUROPE", "Europe")] * 2
+    pairs += [("EUROPE", None), (None, "Asia"), ("ACCOUNTADMIN", "Asia"), ("it's {x}", "Asia")]
     grants = [{"role_name": role, "allowed_region": region} for role, region in pairs]
     sales = [random_sale(random) for _ in range(1500)]
     customers = [random_customer(random) for _ in range(120)]

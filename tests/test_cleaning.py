@@ -59,4 +59,5 @@ def test_a_customer_needs_everything_but_country_and_time(spark):
 def test_standardizing_fills_the_email_of_the_newest_version_and_cases_its_names(spark):
     rows = [customer(1, 1), customer(1, 2, email=None, first_name="d'ANNA-lee", last_name=" ÉLAN  жук")]
     result = standardized_customers(raw(spark, CUSTOMERS, rows))
-    assert values(result, "first_name", "last_name", "email") == [("D'anna-lee", " Élan  Жук", "unknown@example.invalid")]
+    assert values(result, "first_name", "last_name") == [("D'anna-lee", " Élan  Жук")]
+    assert values(result, "email") == ["unknown@example.invalid"]

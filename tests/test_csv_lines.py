@@ -24,7 +24,8 @@ def test_integers(spark):
 
 
 def test_decimals_take_halves_away_from_zero(spark):
-    good = {"1.005": "1.01", "-1.005": "-1.01", "1.00499": "1.00", "7": "7", "999.994": "999.99", "0." + "3" * 60: "0.33"}
+    good = {"1.005": "1.01", "-1.005": "-1.01", "1.00499": "1.00", "7": "7", "999.994": "999.99"}
+    good["0." + "3" * 60] = "0.33"
     good = {text: Decimal(value) for text, value in good.items()}
     check(spark, "DECIMAL(5,2)", good, ["999.995", "1000", "1e2", ".5", "5.", "10%", "NaN", "9" * 60])
 

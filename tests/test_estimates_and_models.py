@@ -53,7 +53,8 @@ def test_distinct_keys_are_within_five_percent(result, raw_sales):
     estimates = result(reporting.approx_distinct_keys)
     assert sorted(estimates.load_time) == sorted(raw_sales.load_time.unique())
     for row in estimates.to_dict("records"):
-        run, total = raw_sales[raw_sales.load_time == row["load_time"]], raw_sales[raw_sales.load_time <= row["load_time"]]
+        run = raw_sales[raw_sales.load_time == row["load_time"]]
+        total = raw_sales[raw_sales.load_time <= row["load_time"]]
         assert row["row_count"] == len(run)
         for scope, rows in (("run", run), ("total", total)):
             assert row[f"{scope}_sales"] == pytest.approx(rows.sale_id.nunique(), rel=0.05)
@@ -78,7 +79,8 @@ def test_heavy_keys_miss_none_and_invent_none(result, raw_sales):
         counts, found = raw_sales[column].value_counts(), estimates[estimates.column_name == column]
         rows = counts.sum()
         assert set(found.filled_rows) == {rows}
-        assert set(counts[counts >= 0.01 * rows].index) <= set(found.key_value) <= set(counts[counts >= 0.005 * rows].index)
+        assert set(counts[counts >= 0.01 * rows].index) <= set(found.key_value)
+        assert set(found.key_value) <= set(counts[counts >= 0.005 * rows].index)
         assert (abs(counts[found.key_value].to_numpy() - found.estimated_rows) <= 0.005 * rows).all()
 
 
@@ -111,7 +113,7 @@ def test_suggested_regions_beat_the_commonest_on_later_sales(result, sales):
 def test_the_region_model_falls_back_from_store_to_customer_to_the_commonest(spark):
     training = [sale(1, store_id=1, customer_id=key, region="Europe") for key in (1, 2, 3)]
     training += [sale(1, store_id=None, customer_id=4, region="Asia")]
-    asked = [sale(1, store_id=1, customer_id=4), sale(2, store_id=None, customer_id=4), sale(3, store_id=9, customer_id=9)]
+    asked = [sale(key, store_id=store, customer_id=buyer) for key, store, buyer in [(1, 1, 4), (2, None, 4), (3, 9, 9)]]
     suggested = RegionModel.fit(raw(spark, SALES, training)).predict(raw(spark, SALES, asked))
     assert values(suggested, "sale_id", "suggested_region") == [(1, "Europe"), (2, "Asia"), (3, "Europe")]
 
@@ -137,7 +139,8 @@ def test_buyers_who_are_all_alike_form_one_segment(spark):
 
 def test_repeat_scores_rank_returning_buyers_higher(result, sales):
     scored = result(learning.repeat_purchase_scores).set_index("customer_id")
-    assert scored.past_sales.to_dict() == sales[sales.sale_date < date(2025, 1, 1)].groupby("customer_id").size().to_dict()
+    past = sales[sales.sale_date < date(2025, 1, 1)]
+    assert scored.past_sales.to_dict() == past.groupby("customer_id").size().to_dict()
     returning = sales.customer_id[sales.sale_date.between(date(2025, 1, 1), date(2025, 3, 1))]
     assert (scored.bought_again == scored.index.isin(returning)).all()
     assert scored.score.between(0, 1).all()
@@ -146,7 +149,8 @@ def test_repeat_scores_rank_returning_buyers_higher(result, sales):
 
 
 def test_later_sales_do_not_reach_the_repeat_scores(spark):
-    past = [sale(1, customer_id=key, sale_date=date(2024, month, 1)) for key in range(1, 13) for month in range(1, key + 1)]
+    months = [date(2024, month, 1) for month in range(1, 13)]
+    past = [sale(1, customer_id=key, sale_date=month) for key in range(1, 13) for month in months[:key]]
     later = [sale(1, customer_id=key, sale_date=date(2025, 1, 1)) for key in (1, 2, 99)]
     without, with_later = (
         dict(values(repeat_purchase_scores(raw(spark, SALES, rows), date(2025, 1, 1)), "customer_id", "score"))
@@ -161,7 +165,7 @@ def test_recommendations_are_new_to_the_buyer_and_beat_the_best_sellers(result,
     past, later = (set(zip(part.customer_id, part.product_id)) for part in (bought[is_past], bought[~is_past]))
     offers = result(learning.product_recommendations)
     offered, buyers = set(zip(offers.customer_id, offers.product_id)), {buyer for buyer, _ in past}
-    assert set(zip(offers.customer_id, offers.position)) == {(buyer, place) for buyer in buyers for place in range(1, 6)}
+    assert set(zip(offers.customer_id, offers.position)) == {(buyer, n) for buyer in buyers for n in range(1, 6)}
     assert len(offered - past) == len(offers)
     popularity = Counter(product for _, product in past)
     chart = sorted(popularity, key=lambda product: (-popularity[product], product))

@@ -76,7 +76,7 @@ def test_exactly_the_first_line_is_skipped_whatever_it_holds(warehouse, landing)
 
 
 def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, warehouse, landing):
-    lines = [f"bad {number}" if number % 97 == 0 else "" if number % 50 == 0 else sale(number) for number in range(2, 600)]
+    lines = [f"bad {n}" if n % 97 == 0 else "" if n % 50 == 0 else sale(n) for n in range(2, 600)]
     (landing / "sales.csv").write_bytes(csv_text(SALES, *lines).replace("\n", "\r\n").encode())
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         report = load_files(warehouse, hour(1), LoadOptions(on_error=OnError.SKIP_LINE))
@@ -128,8 +128,8 @@ def test_uploads_become_files_byte_for_byte(spark, tmp_path):
     texts = {"a.csv": "﻿é\r\nno line end", "sub/_b %41.csv": ""}
     write_files(spark.createDataFrame(texts.items(), "name STRING, text STRING"), f"file:{tmp_path}/out #1")
     folder = tmp_path / "out #1"
-    written = {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
-    assert written == texts
+    files = [path for path in folder.rglob("*") if path.is_file()]
+    assert {str(path.relative_to(folder)): path.read_bytes().decode() for path in files} == texts
 
 
 def test_an_upload_cannot_be_written_outside_its_folder(spark, tmp_path):

@@ -111,7 +111,12 @@ def test_a_merge_shuffles_the_delivery_once_and_the_stored_table_never(spark, da
 
 @pytest.mark.parametrize(
     "plan",
-    [checks.top_discounts, access.top_products_by_role, merging.merge_statistics, reporting.sales_with_customer_at_sale],
+    [
+        checks.top_discounts,
+        access.top_products_by_role,
+        merging.merge_statistics,
+        reporting.sales_with_customer_at_sale,
+    ],
 )
 def test_reports_use_neither_python_nor_nested_loops(spark, data_dir, as_if_large, plan):
     text = physical_plan(plan(spark, str(data_dir / "sf0.001")))

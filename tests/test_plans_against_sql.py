@@ -11,6 +11,7 @@ from inspect import getmembers, isfunction
 
 import pytest
 
+from martwright.plans.scratch import drop_scratch_warehouses
 from tests.odd_export import write_odd_export
 from tests.support import AS_IF_LARGE, assert_matches_sql
 
@@ -43,6 +44,7 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["export"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
+    drop_scratch_warehouses()
 
 
 @pytest.mark.parametrize("export", ["sample", "odd"])

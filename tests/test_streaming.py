@@ -91,7 +91,7 @@ def test_a_version_is_stored_once(warehouse, twice):
 
 def test_an_upload_is_loaded_and_logged_once(spark, warehouse, twice):
     def upload(*files):
-        rows = [{"upload_id": key, "file_name": name, "landed_at": hour(0), "csv_text": text} for key, name, text in files]
+        rows = [dict(zip(("upload_id", "file_name", "csv_text"), file), landed_at=hour(0)) for file in files]
         warehouse.open(Table, UPLOADS).append(frame(spark, UPLOADS, rows))
 
     good = csv_text(SALES, sale(1))

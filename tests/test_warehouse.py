@@ -75,6 +75,14 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, warehouse):
     assert values(clean.read(), "sale_id") == [99]
 
 
+def test_a_commit_replaces_the_files_of_an_attempt_that_never_reached_the_catalog(spark, warehouse):
+    clean = warehouse.clean(SALES)
+    raw(spark, SALES, [sale(1)]).write.parquet(f"{clean.location}/run_id={run_id(hour(1))}")
+    assert clean.read().isEmpty()
+    clean.commit(raw(spark, SALES, [sale(1)]), hour(1))
+    assert values(clean.read(), "sale_id") == [1]
+
+
 def test_key_violations(spark):
     found = key_violations(raw(spark, SALES, map(sale, [None, 1, 2, 2])), "sale_id")
     assert values(found, "key_value", "problem", "row_count") == [(None, "null_key", 1), ("2", "duplicate_key", 2)]
@@ -92,7 +100,8 @@ def test_all_ways_of_reading_the_mart_obey_one_policy(spark, warehouse):
     commit_regions(warehouse, 1, {1: "Asia", 2: "Europe", 3: "asia", 4: "Africa", 5: None})
     assert spark.table("secure_sales_mart").isEmpty()
 
-    expected = {"ACCOUNTADMIN": [1, 2, 3, 4, 5], "ASIA": [1], "AUDIT": [1, 2], "EUROPE": [2], "asia": [], "x' OR '1": []}
+    expected = {"ACCOUNTADMIN": [1, 2, 3, 4, 5], "ASIA": [1], "AUDIT": [1, 2], "EUROPE": [2]}
+    expected |= {"asia": [], "x' OR '1": []}
     for role, visible in expected.items():
         use_role(spark, role)
         for rows in (spark.table("secure_sales_mart"), spark.table(MART.name), read_mart(warehouse, role)):
