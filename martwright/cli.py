@@ -104,8 +104,10 @@ def _restore(warehouse: Warehouse, arguments: Namespace) -> None:
 
 
 def _expire(warehouse: Warehouse, arguments: Namespace) -> None:
-    """Drop past states older than seven days, and compact the tables."""
+    """Drop past states older than seven days, compact the tables, and list the folders that can now be deleted."""
     recovery.expire_history(warehouse, arguments.now or utc_now())
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def _show(title: str, rows: DataFrame) -> None:

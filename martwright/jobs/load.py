@@ -7,11 +7,13 @@ append the file again, which cleaning absorbs; the other order could lose a file
 from __future__ import annotations
 
 import logging
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -49,14 +51,15 @@ class Selection(Enum):
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How to load. ``files_per_batch`` bounds what is cached at a time and what a restart has to redo."""
+    """How to load. The size of a batch bounds what is cached at a time and what a restart has to redo."""
 
     entities: Sequence[Entity] = ENTITIES
     selection: Selection = Selection.NEW
     on_error: OnError = OnError.SKIP_FILE
     csv_format: CsvFormat = PLAIN_CSV
     suffix: str = CSV_SUFFIX
-    files_per_batch: int = 10_000
+    files_per_batch: int = 20_000
+    bytes_per_batch: int = 1 << 40
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -82,16 +85,18 @@ def load_files(
     load_time: datetime,
     options: LoadOptions = DEFAULT_OPTIONS,
     *,
-    manifest: DataFrame | None = None,
+    upload_times: DataFrame | None = None,
     before_logging: Callable[[], None] = lambda: None,
 ) -> LoadReport:
     """Append the selected files of the landing folder to the raw tables, and log those that did not fail.
 
     Args:
-        manifest: ``file_name`` and ``landed_at`` of the files to consider, in place of a folder listing.
+        upload_times: One ``landed_at`` per ``file_name``, to go by in place of the files' own times.
         before_logging: Called for each batch once its rows are stored.
     """
-    files = list_landing(warehouse.spark, warehouse.landing_folder) if manifest is None else manifest
+    files = list_landing(warehouse.spark, warehouse.landing_folder)
+    if upload_times is not None:
+        files = files.drop("landed_at").join(upload_times, "file_name", "left")
     is_wanted = F.col("target_table").isin([entity.raw_table for entity in options.entities])
     selected = (is_wanted & F.expr(options.selection.value)).eqNullSafe(True)
     routed = route_files(files, warehouse.load_log.read(), options.suffix)
@@ -100,7 +105,7 @@ def load_files(
 
     skipped = routed.where("NOT selected")
     reports = [skipped.selectExpr("file_name", "status", "target_table", "0L AS rows_loaded", "0L AS rows_rejected")]
-    for batch, names in _batches(routed.where("selected"), options.files_per_batch):
+    for batch, names in _batches(routed.where("selected"), options):
         report = file_outcomes(batch, _append_batch(warehouse, names, load_time, options))
         before_logging()
         log_files(warehouse, report.where("status != 'failed'"), load_time)
@@ -111,12 +116,14 @@ def load_files(
     return LoadReport(status, reduce(DataFrame.union, reports))
 
 
-def _batches(files: DataFrame, size: int) -> Iterator[tuple[DataFrame, list[Row]]]:
-    """Go through the files by name, ``size`` at a time. Each batch also comes as a list, which Spark's reader needs."""
+def _batches(files: DataFrame, options: LoadOptions) -> Iterator[tuple[DataFrame, list[Row]]]:
+    """Go through the files in order of name. Each batch also comes as a list, which Spark's reader needs."""
     name = F.col("file_name")
-    while listed := files.select("file_name", "target_table").orderBy(name).take(size):
+    while page := files.orderBy(name).take(options.files_per_batch):
+        fitting = bisect_right(list(accumulate(file.size_bytes for file in page)), options.bytes_per_batch)
+        listed = page[: max(fitting, 1)]
         yield files.where(name <= listed[-1].file_name), listed
-        if len(listed) < size:
+        if len(listed) == len(page) < options.files_per_batch:
             return
         files = files.where(name > listed[-1].file_name)
 

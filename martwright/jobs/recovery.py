@@ -15,6 +15,7 @@ from martwright.jobs.rebuild import replay_clean
 from martwright.session import side_by_side
 from martwright.sources.export import run_times
 from martwright.warehouse.catalog import Warehouse
+from martwright.warehouse.specs import restored_name
 from martwright.warehouse.tables import RETENTION, VersionedTable
 
 LOOK_BACK = timedelta(seconds=3600)
@@ -29,16 +30,16 @@ def snapshot(warehouse: Warehouse, now: datetime, look_back: timedelta = LOOK_BA
         f"{entity.clean_table.upper()}_CLONE_{now:%Y%m%d_%H%M%S}": warehouse.clean(entity).ago(look_back, now)
         for entity in ENTITIES
     }
-    if taken := [name for name in clones if warehouse.has_table(name)]:
+    if taken := [name for name in clones if warehouse.database.has(name)]:
         raise TableExists(f"a snapshot never overwrites, and {' and '.join(taken)} already exists")
-    side_by_side(warehouse.spark, lambda name: warehouse.save_as(clones[name], name), clones)
+    side_by_side(warehouse.spark, lambda name: warehouse.database.save_as(clones[name], name), clones)
     return list(clones)
 
 
 def restore(warehouse: Warehouse, entity: Entity, now: datetime, look_back: timedelta = LOOK_BACK) -> str:
     """Write a past state of a clean table to ``<table>_restored``, replacing that table, and return its name."""
-    name = f"{entity.clean_table}_restored"
-    warehouse.save_as(warehouse.clean(entity).ago(look_back, now), name, replace=True)
+    name = restored_name(entity)
+    warehouse.database.save_as(warehouse.clean(entity).ago(look_back, now), name, replace=True)
     return name
 
 

@@ -31,7 +31,8 @@ def set_up(warehouse: Warehouse, *, replace: bool = False) -> None:
     if warehouse.role_map.read().isEmpty():
         grant(warehouse, INITIAL_GRANTS)
     for clean in map(warehouse.clean, ENTITIES):
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.name_of(clean.spec.name)} AS {clean.current_sql()}")
+        view = warehouse.database.name_of(clean.spec.name)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {clean.current_sql()}")
     create_mart_views(warehouse)
 
 

@@ -66,8 +66,8 @@ def _renamed(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to a node of its component. Rebalancing brings a node's edges together but splits a hub's."""
-    hashed = edges.hint("rebalance", "a").selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+    """Map each node to a node of its component. Ranges keep nearby ids together, yet can cut a hub's edges apart."""
+    hashed = edges.repartitionByRange("b", "a").selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
     proposals = hashed.mapInArrow(_propose_labels, "node BIGINT, label BIGINT, label_hash BIGINT")
     return proposals.groupBy("node").agg(F.min_by("label", "label_hash").alias("label"))
 

@@ -25,10 +25,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(facts, keys))
-    # The input partition is the salt: it separates identical rows, and a retried task gets the same one.
-    # Null keys match nothing, so they keep the full partition number and scatter.
-    origin = F.spark_partition_id()
-    salt = F.when(all_present(keys), origin % F.coalesce("_salts", F.lit(1))).otherwise(origin)
+    # Unlike a random salt, this one is the same when a task is retried. The partition separates identical rows.
+    spread = F.hash(F.spark_partition_id(), *facts.columns)
+    # Null keys match nothing, so they may scatter freely.
+    salt = F.when(F.isnotnull("_salts"), F.pmod(spread, "_salts")).when(all_present(keys), 0).otherwise(spread)
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
     every_salt = F.explode(F.expr("sequence(0, coalesce(_salts, 1) - 1)"))
     copies = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")

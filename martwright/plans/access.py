@@ -27,7 +27,7 @@ def secure_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     together(
         spark,
         lambda: warehouse.role_map.append(export.grants),
-        lambda: warehouse.save_as(_mart(export), "rebuilt_mart"),
+        lambda: warehouse.database.save_as(_mart(export), "rebuilt_mart"),
     )
     create_mart_views(warehouse, "rebuilt_mart")
 

@@ -75,7 +75,7 @@ def snapshot_clean_tables(spark: SparkSession, folder: str, now: datetime = REPO
     """Clone both clean tables as they were an hour ago, and list the records of the two clones."""
     warehouse = _backfilled(Export(spark, folder), *ENTITIES, now=now)
     clones = {
-        name: warehouse.table(name).withColumn("record_id", F.col(entity.key))
+        name: warehouse.database.read(name).withColumn("record_id", F.col(entity.key))
         for name, entity in zip(snapshot(warehouse, now), ENTITIES, strict=True)
     }
     return stacked(clones, "clone_name").select("clone_name", "record_id", "last_updated", "amount", "email")
@@ -84,7 +84,7 @@ def snapshot_clean_tables(spark: SparkSession, folder: str, now: datetime = REPO
 def restore_sales_clean(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Restore ``sales_clean`` as it was an hour ago into a table of its own, and return that table."""
     warehouse = _backfilled(Export(spark, folder), SALES, now=now)
-    return warehouse.table(restore(warehouse, SALES, now))
+    return warehouse.database.read(restore(warehouse, SALES, now))
 
 
 def snapshot_diff(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:

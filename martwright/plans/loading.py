@@ -68,17 +68,12 @@ def files_to_mart_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the clean sales with ``in_mart``, which must be those of an unbroken run.
     """
-    first = landed_warehouse(Export(spark, folder))
-
-    def reopened() -> Warehouse:
-        return Warehouse(spark, first.database, first.location, first.buckets)
-
+    warehouse = landed_warehouse(Export(spark, folder))
     for last_step in ("raw_tables", "sales_clean", "customers_clean"):
         with suppress(_DrillStop):
-            main.run(reopened(), after_step=_stop_after(last_step))
-    main.run(reopened())
-    warehouse = reopened()
-    main.run(warehouse)
+            main.run(warehouse.reopened(), after_step=_stop_after(last_step))
+    main.run(warehouse.reopened())
+    main.run(warehouse.reopened())
     in_mart = warehouse.mart.read().selectExpr("sale_id", "TRUE AS in_mart")
     return warehouse.clean(SALES).read().join(in_mart, "sale_id", "left").fillna({"in_mart": False})
 
@@ -162,8 +157,8 @@ def reload_changed_files(spark: SparkSession, folder: str) -> DataFrame:
         lambda: warehouse.raw(CUSTOMERS).append(export.customers),
     )
     # The journal knows when a file landed; the folder only knows when it was copied there.
-    manifest = export.uploads.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    report = load_files(warehouse, utc_now(), LoadOptions(selection=Selection.CHANGED), manifest=manifest)
+    upload_times = export.uploads.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    report = load_files(warehouse, utc_now(), LoadOptions(selection=Selection.CHANGED), upload_times=upload_times)
     stored = stacked({entity.raw_table: warehouse.raw(entity).rows() for entity in ENTITIES}, "target_table")
     return (
         report.files.where("status IN ('loaded', 'failed')")

@@ -24,7 +24,7 @@ def scratch_warehouse(largest_input: DataFrame) -> Warehouse:
     """A new, empty warehouse with enough buckets for its input and for the cluster's cores."""
     spark = largest_input.sparkSession
     buckets = max(spark.sparkContext.defaultParallelism, estimated_bytes(largest_input) // BYTES_PER_BUCKET)
-    warehouse = Warehouse(spark, unique_name("scratch"), scratch_folder(spark, "warehouse"), buckets)
+    warehouse = Warehouse(spark, unique_name("scratch"), scratch_folder(spark, "warehouse"), buckets, disposable=True)
     _made_here.append(warehouse)
     return warehouse
 
@@ -33,7 +33,7 @@ def drop_scratch_warehouses() -> None:
     """Drop the databases that plans have made in this process. Their results can no longer be read afterwards."""
     while _made_here:
         warehouse = _made_here.pop()
-        warehouse.spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+        warehouse.spark.sql(f"DROP DATABASE {warehouse.database.name} CASCADE")
 
 
 def logged_warehouse(export: Export) -> Warehouse:

@@ -32,10 +32,17 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.resolvePath(path).toString()
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and holds anything."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists."""
+    system, path = _in_hadoop(spark, location)
+    return system.exists(path)
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the folders directly in a folder, sorted. A folder that does not exist has none."""
     system, path = _in_hadoop(spark, folder)
-    return system.exists(path) and len(system.listStatus(path)) > 0
+    entries = system.listStatus(path) if system.exists(path) else []
+    return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
 
 def list_files(folder: str) -> list[fs.FileInfo]:

@@ -30,7 +30,7 @@ def create_mart_views(warehouse: Warehouse, copy: str | None = None) -> None:
     """
     spark = warehouse.spark
     use_role(spark, None)
-    mart = warehouse.name_of(copy) if copy else f"({warehouse.mart.current_sql()})"
+    mart = warehouse.database.name_of(copy) if copy else f"({warehouse.mart.current_sql()})"
     granted = f"SELECT allowed_region FROM {warehouse.role_map.name} WHERE role_name = {ACTIVE_ROLE}"
     policy = f"{ACTIVE_ROLE} = '{ADMIN_ROLE}' OR region IN ({granted})"
     for view in (MART.name, SECURE_VIEW):

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import threading
+from copy import copy
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from martwright.entities import ENTITIES, Entity
 from martwright.session import shuffle_partitions
 from martwright.sources.storage import make_folder
 from martwright.warehouse import specs
+from martwright.warehouse.database import Database
 from martwright.warehouse.specs import TableSpec
 from martwright.warehouse.tables import RunTable, Table, VersionedTable
 
@@ -26,27 +27,33 @@ class Warehouse:
     Args:
         database: The Spark database.
         location: Its folder, on storage that all executors share.
-        buckets: The number of buckets of the keyed tables, by default the session's shuffle partitions.
-            Aim at about a gigabyte of clean sales per bucket, and keep the number once tables exist.
+        buckets: The number of buckets of new keyed tables, by default the session's shuffle partitions.
+            Aim at about a gigabyte of clean sales per bucket.
+        disposable: The warehouse is new and lasts only this run, so what is dropped from it is deleted too.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, buckets: int | None = None, *, disposable: bool = False
+    ):
         self.spark = spark
-        self.database = _identifier(database)
         self.location = make_folder(spark, location)
-        self.buckets = buckets or shuffle_partitions(spark)
         self.landing_folder = f"{self.location}/landing"
+        self.database = Database(spark, database, self.location, buckets or shuffle_partitions(spark), disposable)
+        self.database.create()
         self._opened: dict[str, Table] = {}
         self._opening = threading.Lock()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location", {"location": self.location})
+
+    def reopened(self) -> Warehouse:
+        """The same warehouse as a restarted job finds it: with no table opened yet."""
+        fresh = copy(self)
+        fresh._opened = {}
+        return fresh
 
     def open(self, kind: type[Handle], spec: TableSpec) -> Handle:
         """A handle on the declared table, which is created if it is missing."""
         with self._opening:
-            if _identifier(spec.name) not in self._opened:
-                table = kind(self.spark, self.database, self.location, spec, self.buckets)
-                table.create()
-                self._opened[spec.name] = table
+            if spec.name not in self._opened:
+                self._opened[spec.name] = kind(self.database, spec)
             return self._opened[spec.name]
 
     def raw(self, entity: Entity) -> RunTable:
@@ -84,24 +91,9 @@ class Warehouse:
         """The seven tables that users know."""
         return [*map(self.raw, ENTITIES), *self.versioned_tables(), self.load_log, self.role_map]
 
-    def name_of(self, table: str) -> str:
-        """The qualified name of a table in this warehouse."""
-        return f"{self.database}.{_identifier(table)}"
-
-    def has_table(self, table: str) -> bool:
-        """Whether a table or view of this name exists."""
-        return self.spark.catalog.tableExists(self.name_of(table))
-
-    def table(self, table: str) -> DataFrame:
-        """Read any table or view of this warehouse by its name."""
-        return self.spark.table(self.name_of(table))
-
-    def save_as(self, rows: DataFrame, table: str, *, replace: bool = False) -> None:
-        """Create a table from a query. A taken name is an error unless ``replace`` is set."""
-        rows.write.saveAsTable(self.name_of(table), format="parquet", mode="overwrite" if replace else "error")
-
-
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-        raise ValueError(f"{name!r} is not a plain SQL identifier")
-    return name
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and expired runs. Nothing reads them, and deleting them frees their space."""
+        tables = [*self.main_tables(), *map(self.refused, ENTITIES)]
+        names = [table.storage_name for table in tables] + [specs.restored_name(entity) for entity in ENTITIES]
+        replaced = [folder for name in names for folder in self.database.folders_of(name)[:-1]]
+        return replaced + [folder for table in self.versioned_tables() for folder in table.expired_folders()]

@@ -97,3 +97,8 @@ def rejected_lines_spec(entity: Entity) -> TableSpec:
     """The malformed lines that a tolerant load left out."""
     columns = {"file_name": "STRING", "line_no": "BIGINT", "problem": "STRING", "line_text": "STRING"}
     return TableSpec(f"rejected_{entity.name}_lines", columns)
+
+
+def restored_name(entity: Entity) -> str:
+    """The table into which a past state of the clean table is restored."""
+    return f"{entity.clean_table}_restored"

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.errors import HistoryUnavailable, OutOfOrderRun, TableExists
+from martwright.errors import HistoryUnavailable, OutOfOrderRun
 from martwright.functions.clock import TICK, run_id, run_id_of, timestamp, utc_now
 from martwright.operators.constraints import require_not_null
 from martwright.operators.history import last_versions
-from martwright.sources.storage import has_entries
+from martwright.sources.storage import list_folders
+from martwright.warehouse.database import Database
 from martwright.warehouse.specs import TableSpec
 
 RETENTION = timedelta(days=7)
@@ -29,16 +30,23 @@ FOLDED = "-folded"
 
 
 class Table:
-    """A table without partitions."""
+    """A table without partitions. Making a handle creates the table, or lists it again if only its files exist."""
 
     partitioning = ""
 
-    def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec, buckets: int):
-        self.spark = spark
+    def __init__(self, database: Database, spec: TableSpec):
+        self.database = database
+        self.spark = database.spark
         self.spec = spec
-        self.buckets = buckets
-        self.name = f"{database}.{self.storage_name}"
-        self.location = f"{location}/{self.storage_name}"
+        self.name = database.name_of(self.storage_name)
+        self.folder = max(database.folders_of(self.storage_name), default=None)
+        if database.lists(self.storage_name):
+            return
+        if self.folder is None:
+            self._create(database.new_folder(self.storage_name))
+        else:
+            self._create(self.folder)
+            self._recover_partitions()
 
     @property
     def storage_name(self) -> str:
@@ -50,32 +58,23 @@ class Table:
         """Names and SQL types of all columns in the files."""
         return self.spec.stored_columns
 
-    def create(self) -> None:
-        """Create the table unless the catalog knows it.
+    def recreate(self) -> None:
+        """Replace the table by an empty one."""
+        self.database.unlist(self.storage_name)
+        self._create(self.database.new_folder(self.storage_name))
 
-        A session without a metastore forgets its tables. Files that an earlier session left are taken
-        up as an external table, which Spark never deletes, and without buckets, whose number is unknown.
-        """
-        if self.spark.catalog.tableExists(self.name):
-            return
+    def _create(self, folder: str | None) -> None:
+        self.folder = folder
         defaults = {name: f" DEFAULT {value}" for name, value in self.spec.defaults.items()}
         columns = ", ".join(f"{name} {kind}{defaults.get(name, '')}" for name, kind in self.stored_columns.items())
-        statement = f"CREATE TABLE {self.name} ({columns}) USING parquet {self.partitioning}"
-        if has_entries(self.spark, self.location):
-            self.spark.sql(f"{statement} LOCATION :location", {"location": self.location})
-            if self.partitioning:
-                self.spark.catalog.recoverPartitions(self.name)
-        elif self.spec.bucket_by:
-            self.spark.sql(f"{statement} CLUSTERED BY ({self.spec.bucket_by}) INTO {self.buckets} BUCKETS")
-        else:
-            self.spark.sql(statement)
+        definition = f"({columns}) USING parquet {self.partitioning}"
+        if self.spec.bucket_by:
+            definition += f" CLUSTERED BY ({self.spec.bucket_by}) INTO {self.database.buckets_in(folder)} BUCKETS"
+        self.database.adopt(self.storage_name, definition, folder)
 
-    def recreate(self) -> None:
-        """Replace the table by an empty one."""
-        if self.spark.catalog.getTable(self.name).tableType != "MANAGED":
-            raise TableExists(f"{self.name} was taken up from existing files; replacing it needs a metastore")
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self.create()
+    def _recover_partitions(self) -> None:
+        if self.partitioning:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def rows(self) -> DataFrame:
         """Everything stored, with the bookkeeping columns."""
@@ -94,7 +93,8 @@ class Table:
 
         A join of such rows with the table does not move the table, and writing them gives one file per bucket.
         """
-        return rows.repartition(self.buckets, self.spec.bucket_by) if self.spec.bucket_by else rows
+        key = self.spec.bucket_by
+        return rows.repartition(self.database.buckets_in(self.folder), key) if key else rows
 
     def _insert(self, rows: DataFrame, target: str, *partition_columns: str) -> None:
         names = [name for name in self.stored_columns if name in rows.columns] + list(partition_columns)
@@ -246,8 +246,21 @@ class VersionedTable(RunTable):
         folded = run_id(_run_time(old[-1])) + FOLDED
         if folded not in old:
             self._write_partition(self.state(horizon), folded, redo=True)
-        expired = ", ".join(f"PARTITION (run_id = '{partition}')" for partition in old if partition != folded)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP {expired}")
+        self._drop_folded_runs()
+
+    def expired_folders(self) -> list[str]:
+        """The folders of the runs that expiry has dropped from the table, as far as they still exist."""
+        folders = list_folders(self.spark, self.folder) if self.folder else []
+        return _before_last_fold([folder for folder in folders if folder.startswith(f"{self.folder}/run_id=")])
+
+    def _drop_folded_runs(self) -> None:
+        if folded_runs := _before_last_fold(self._partitions()):
+            clauses = ", ".join(f"PARTITION (run_id = '{partition}')" for partition in folded_runs)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {clauses}")
+
+    def _recover_partitions(self) -> None:
+        super()._recover_partitions()
+        self._drop_folded_runs()
 
     def current_sql(self) -> str:
         """:meth:`read` as SQL, for views."""
@@ -257,3 +270,8 @@ class VersionedTable(RunTable):
 
 def _run_time(partition: str) -> datetime:
     return datetime.fromisoformat(partition.removesuffix(FOLDED))
+
+
+def _before_last_fold(partitions: list[str]) -> list[str]:
+    last_fold = max((partition for partition in partitions if partition.endswith(FOLDED)), default="")
+    return [partition for partition in partitions if partition < last_fold]

@@ -1,7 +1,6 @@
 """Past states, and the jobs that use or expire them."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -62,19 +61,19 @@ def test_a_snapshot_clones_both_tables_and_never_overwrites(spark, warehouse, sa
     backfill_clean(warehouse, CUSTOMERS, raw(spark, CUSTOMERS, [customer(1, run=1), customer(2, run=3)]))
     sales_clone, customers_clone = snapshot(warehouse, hour(3))
     assert sales_clone == "SALES_CLEAN_CLONE_20250101_030000"
-    assert warehouse.table(sales_clone).columns == list(SALES.columns)
-    assert amounts(warehouse.table(sales_clone)) == [(1, 2), (2, 1)]
-    assert values(warehouse.table(customers_clone), "customer_id") == [1]
+    assert warehouse.database.read(sales_clone).columns == list(SALES.columns)
+    assert amounts(warehouse.database.read(sales_clone)) == [(1, 2), (2, 1)]
+    assert values(warehouse.database.read(customers_clone), "customer_id") == [1]
 
-    warehouse.save_as(spark.range(1), "CUSTOMERS_CLEAN_CLONE_20250101_040000")
+    warehouse.database.save_as(spark.range(1), "CUSTOMERS_CLEAN_CLONE_20250101_040000")
     with pytest.raises(TableExists):
         snapshot(warehouse, hour(4))
-    assert not warehouse.has_table("SALES_CLEAN_CLONE_20250101_040000")
+    assert not warehouse.database.has("SALES_CLEAN_CLONE_20250101_040000")
 
 
 def test_a_restore_replaces_its_target_and_leaves_the_source(warehouse, sales):
     restore(warehouse, SALES, hour(3))
-    assert amounts(warehouse.table(restore(warehouse, SALES, hour(2)))) == [(1, 1), (2, 1)]
+    assert amounts(warehouse.database.read(restore(warehouse, SALES, hour(2)))) == [(1, 1), (2, 1)]
     assert amounts(sales.read()) == [(1, 3), (2, 1), (3, 3)]
 
 
@@ -83,7 +82,7 @@ def test_expiry_removes_replaced_versions_and_keeps_later_states(warehouse, sale
     expire_history(warehouse, hour(WEEK + 2))
     assert values(sales.rows(), "sale_id", "committed_at") == kept
     assert amounts(sales.state(hour(2))) == [(1, 2), (2, 1)]
-    assert len(list(Path(sales.location.removeprefix("file:")).glob("run_id=*"))) == 2
+    assert sales.runs() == [hour(2), hour(3)]
     with pytest.raises(HistoryUnavailable):
         sales.state(hour(1))
 

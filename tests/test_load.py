@@ -85,7 +85,7 @@ def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, wa
     assert len(warehouse.raw(SALES).rows().inputFiles()) > 5
     assert values(warehouse.raw(SALES).read(), "sale_id") == good
     assert values(report.files, "status", "rows_loaded", "rows_rejected") == [("partial", len(good), 6)]
-    rejected = values(warehouse.table("rejected_sales_lines"), "line_no", "line_text")
+    rejected = values(warehouse.database.read("rejected_sales_lines"), "line_no", "line_text")
     assert rejected == [(number, f"bad {number}") for number in range(97, 600, 97)]
 
 
@@ -98,6 +98,18 @@ def test_any_file_name_loads_under_that_very_name_in_batches(warehouse, landing)
     assert values(warehouse.load_log.read(), "file_name") == values(report.files, "file_name") == names
 
 
+def test_each_batch_is_logged_before_the_next_is_read(warehouse, landing):
+    for name, rows in {"sales_a.csv": 1, "sales_b.csv": 1, "sales_c.csv": 20, "sales_d.csv": 1}.items():
+        (landing / name).write_text(csv_text(SALES, *map(sale, range(rows))))
+    progress = []
+
+    def note_progress():
+        progress.append((warehouse.raw(SALES).read().count(), warehouse.load_log.read().count()))
+
+    load_files(warehouse, hour(1), LoadOptions(bytes_per_batch=500), before_logging=note_progress)
+    assert progress == [(2, 0), (22, 2), (23, 3)]
+
+
 def test_compressed_files_give_the_same_rows(warehouse, landing):
     row = sale(1, amount="-12.34", region="Amérique", file_name="_sales.csv.gz")
     (landing / "_sales.csv.gz").write_bytes(gzip.compress(csv_text(SALES, row).encode()))

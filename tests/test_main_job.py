@@ -22,7 +22,7 @@ def test_the_later_steps_run_without_files(spark, warehouse):
 
 def test_stops_after_each_write_end_in_the_tables_of_an_unbroken_run(spark, warehouse, landing):
     def restarted():
-        return Warehouse(spark, warehouse.database, warehouse.location)
+        return Warehouse(spark, warehouse.database.name, warehouse.location)
 
     def stop_after(last_step):
         def after_step(step):

@@ -106,7 +106,7 @@ def test_a_merge_shuffles_the_delivery_once_and_the_stored_table_never(spark, da
     offers = clean.in_buckets(delivery_offers(sales, warehouse.refused(SALES).rows(), SALES))
     assert physical_plan(decide(offers, clean.rows(), SALES)).count("Exchange") == 1
     assert "Exchange" not in physical_plan(clean.read())
-    assert len(clean.rows().inputFiles()) == 2 * warehouse.buckets
+    assert len(clean.rows().inputFiles()) == 2 * warehouse.database.buckets
 
 
 @pytest.mark.parametrize(

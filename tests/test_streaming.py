@@ -44,14 +44,14 @@ def test_ties_are_settled_across_batches_as_within_one(warehouse):
     assert len(warehouse.clean(SALES).runs()) == 3
     expected = [(1, 0, "a"), (2, 1, "Europe"), (3, 100, "Europe"), (4, 100, "Europe")]
     assert values(clean, "sale_id", "amount", "region") == expected
-    assert values(warehouse.table("rejected_sales_stream"), "sale_id", "reasons") == [(4, "last_updated")]
+    assert values(warehouse.database.read("rejected_sales_stream"), "sale_id", "reasons") == [(4, "last_updated")]
 
 
 def test_a_repeated_batch_adds_no_clean_or_quarantined_row(warehouse, twice):
     deliver(warehouse, sale(1), sale(2, amount=None))
     twice(lambda: upserts.follow_into_clean(warehouse, SALES))
     assert values(warehouse.clean(SALES).rows(), "sale_id") == [1]
-    assert values(warehouse.table("rejected_sales_stream"), "sale_id") == [2]
+    assert values(warehouse.database.read("rejected_sales_stream"), "sale_id") == [2]
 
 
 def test_the_mart_is_upserted_after_each_load_time_even_within_a_repeated_batch(warehouse, twice):

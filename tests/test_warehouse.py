@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from martwright.entities import SALES
+from martwright.entities import ENTITIES, SALES
 from martwright.errors import TableExists
 from martwright.functions.clock import run_id, run_id_of, timestamp, utc_now
 from martwright.jobs.mart import report_total
+from martwright.jobs.recovery import restore
 from martwright.jobs.setup import grant, set_up
 from martwright.operators.constraints import key_violations
 from martwright.operators.row_policy import per_role
@@ -32,21 +33,68 @@ def test_set_up_keeps_data_unless_told_to_replace_and_always_keeps_log_and_files
     warehouse.clean(SALES).commit(rows, hour(2))
 
     set_up(warehouse)
-    assert (warehouse.table("sales_clean").count(), warehouse.role_map.read().count()) == (1, 3)
+    assert (warehouse.database.read("sales_clean").count(), warehouse.role_map.read().count()) == (1, 3)
 
     set_up(warehouse, replace=True)
-    assert (warehouse.table("sales_clean").count(), warehouse.role_map.read().count()) == (0, 3)
+    assert (warehouse.database.read("sales_clean").count(), warehouse.role_map.read().count()) == (0, 3)
     assert warehouse.load_log.read().count() == 1
     assert (landing / "sales.csv").exists()
 
 
-def test_tables_that_the_catalog_has_forgotten_are_taken_up_but_never_replaced(spark, warehouse):
-    warehouse.clean(SALES).commit(raw(spark, SALES, [sale(1, amount=1), sale(2, amount=1)]), hour(1))
-    later = Warehouse(spark, unique_name("test"), warehouse.location, buckets=3)
-    later.clean(SALES).commit(raw(spark, SALES, [sale(2, amount=2)]), hour(2))
-    assert values(later.clean(SALES).read(), "sale_id", "amount") == [(1, 1), (2, 2)]
+def test_a_catalog_that_has_forgotten_a_table_finds_it_as_it_was_left(spark, warehouse):
+    clean = warehouse.clean(SALES)
+    clean.commit(raw(spark, SALES, [sale(99)]), hour(1))
+    clean.recreate()
+    for run in (1, 2):
+        clean.commit(raw(spark, SALES, [sale(key, amount=run) for key in range(9)]), hour(run))
+    clean.expire(hour(2))
+
+    found = Warehouse(spark, unique_name("test"), warehouse.location, buckets=3).clean(SALES)
+    assert found.rows().count() == 9
+    found.commit(raw(spark, SALES, [sale(key, amount=3) for key in range(5)]), hour(3))
+    assert values(found.read(), "amount") == [2] * 4 + [3] * 5
+
+
+def test_replacing_and_expiring_delete_no_file_but_say_which_are_unused(spark, warehouse, tmp_path):
+    clean = warehouse.clean(SALES)
+    for run in (1, 2):
+        clean.commit(raw(spark, SALES, [sale(1, run)]), hour(run))
+    restore(warehouse, SALES, hour(2))
+    files = set(tmp_path.rglob("*.parquet"))
+
+    clean.expire(hour(2))
+    assert warehouse.unused_folders() == [f"{clean.folder}/run_id={run_id(hour(run))}" for run in (1, 2)]
+    tables = [*warehouse.main_tables(), *map(warehouse.refused, ENTITIES)]
+    replaced = [table.folder for table in tables if table is not warehouse.load_log]
+    replaced += warehouse.database.folders_of("sales_clean_restored")
+    restore(warehouse, SALES, hour(3))
+    set_up(warehouse, replace=True)
+    assert warehouse.unused_folders() == replaced
+    assert files < set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_disposable_warehouse_deletes_what_it_expires(spark, tmp_path):
+    clean = Warehouse(spark, unique_name("test"), str(tmp_path), disposable=True).clean(SALES)
+    for run in (1, 2):
+        clean.commit(raw(spark, SALES, [sale(1, run)]), hour(run))
+    clean.expire(hour(2))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_a_managed_table_of_someone_else_is_not_replaced(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.database.name_of("theirs"))
     with pytest.raises(TableExists):
-        later.clean(SALES).recreate()
+        warehouse.database.save_as(spark.range(1), "theirs", replace=True)
+    assert warehouse.database.read("theirs").count() == 3
+
+
+def test_a_replacement_that_fails_leaves_the_saved_table_as_it_was(spark, warehouse):
+    warehouse.database.save_as(spark.range(3), "saved")
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(3).selectExpr("IF(id < 2, id, raise_error('made-up failure')) AS id")
+        warehouse.database.save_as(failing, "saved", replace=True)
+    assert warehouse.database.read("saved").count() == 3
+    assert Warehouse(spark, unique_name("test"), warehouse.location).database.read("saved").count() == 3
 
 
 def test_a_database_name_must_be_a_plain_identifier(spark, tmp_path):
@@ -77,7 +125,7 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, warehouse):
 
 def test_a_commit_replaces_the_files_of_an_attempt_that_never_reached_the_catalog(spark, warehouse):
     clean = warehouse.clean(SALES)
-    raw(spark, SALES, [sale(1)]).write.parquet(f"{clean.location}/run_id={run_id(hour(1))}")
+    raw(spark, SALES, [sale(1)]).write.parquet(f"{clean.folder}/run_id={run_id(hour(1))}")
     assert clean.read().isEmpty()
     clean.commit(raw(spark, SALES, [sale(1)]), hour(1))
     assert values(clean.read(), "sale_id") == [1]
