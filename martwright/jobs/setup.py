@@ -19,8 +19,8 @@ INITIAL_GRANTS = (("ASIA", "Asia"), ("NORTH AMERICA", "North America"), ("EUROPE
 def set_up(warehouse: Warehouse, *, replace: bool = False) -> None:
     """Create the landing folder, the tables, the initial grants and the views, as far as they are missing.
 
-    With ``replace``, every table but the load log starts empty again. The log and the landed files
-    stay, so reloading those files takes ``Selection.ALL``.
+    With ``replace``, the raw and clean tables, the mart and the grants start anew. The load log and the
+    landed files stay, so reloading those files takes ``Selection.ALL``.
     """
     make_folder(warehouse.spark, warehouse.landing_folder)
     tables = [*warehouse.main_tables(), *map(warehouse.refused, ENTITIES)]

@@ -15,8 +15,11 @@ from martwright.session import materialized
 # Two products are related if a buyer took them up at most this many products apart.
 CONTEXT = 8
 
-# The k of the nearest-neighbour model: how many related products describe a product.
-NEIGHBOURS = 20
+# A product is another's neighbour if it makes up this share of the other's context. Less is taken for chance.
+MIN_AFFINITY = 0.01
+
+# Added to the size of each product's context, so that one buyer's history is not enough to make neighbours.
+DOUBT = 150
 
 # A longer history is dealt into strands of about this length, so that no task has to order all of it.
 STRAND_LENGTH = 10_000
@@ -53,7 +56,7 @@ def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each product's closest products, with the share of its context that they make up as ``affinity``.
+    """Each product's neighbours, with the share of its context that they make up as ``affinity``.
 
     A sliding context keeps the work linear in the purchases, where pairing all of a buyer's products would not.
     """
@@ -68,10 +71,10 @@ def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         .count()
     )
     totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-    closest = top_per_key(links, ["product_id"], [F.desc("count"), "neighbour"], NEIGHBOURS).join(totals, "product_id")
     # Decimals add up to the same score in any order.
-    affinity = f"CAST(count / (total + {CONTEXT * NEIGHBOURS}) AS DECIMAL(8, 7)) AS affinity"
-    return materialized(closest.selectExpr("product_id", "neighbour", affinity))
+    affinity = f"CAST(count / (total + {DOUBT}) AS DECIMAL(8, 7)) AS affinity"
+    shares = lookup_join(links, totals, ["product_id"]).selectExpr("product_id", "neighbour", affinity)
+    return materialized(shares.where(F.col("affinity") >= MIN_AFFINITY))
 
 
 def _best_sellers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:

@@ -52,12 +52,10 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     Each range of the sort is numbered on its own and shifted by the size of the ranges before it.
     """
     ranges = _in_ranges(rows, order)
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition, whatever the size of the table.
-    shifts = ranges.groupBy("_range").count().select("_range", F.sum("count").over(earlier).alias("_shift"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    position = within + F.coalesce("_shift", F.lit(0))
-    return ranges.join(F.broadcast(shifts), "_range").select(position.alias("position"), *rows.columns)
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shifts = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift"))
+    return ranges.join(F.broadcast(shifts), "_range").selectExpr("_place + _shift AS position", *rows.columns)
 
 
 def with_previous(rows: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
@@ -66,10 +64,10 @@ def with_previous(rows: DataFrame, key: str, order: Order, value: str, name: str
     Only the first row of a range has its predecessor elsewhere: in the last row of the range before.
     """
     ranges = _in_ranges(rows, [key, *order])
-    last_rows = ranges.groupBy("_range").agg(F.max_by(F.struct(key, value), F.struct(key, *order)).alias("_last"))
+    last_rows = ranges.groupBy("_range").agg(F.max_by(F.struct(key, value), "_place").alias("_last"))
     # One row per shuffle partition, whatever the size of the table.
     carried = last_rows.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carried"))
-    in_range = F.lag(F.struct(key, value)).over(Window.partitionBy("_range").orderBy(key, *order))
+    in_range = F.lag(F.struct(key, value)).over(Window.partitionBy("_range").orderBy("_place"))
     return (
         ranges.join(F.broadcast(carried), "_range")
         .withColumn("_before", F.coalesce(in_range, "_carried"))
@@ -78,10 +76,11 @@ def with_previous(rows: DataFrame, key: str, order: Order, value: str, name: str
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the sorted table into ranges of similar size, numbered in ``_range``.
+    """Cut the sorted table into ranges of similar size. ``_place`` counts up without gaps within each ``_range``.
 
-    The row id lets a run of equal rows be cut too. Spark samples the bounds anew for each evaluation,
-    so the checkpoint is what makes all readers see the same ranges.
+    The input partition as a last sort key lets a run of equal rows be cut too. Spark samples the bounds
+    anew for each evaluation, so the checkpoint is what makes all readers see the same ranges.
     """
-    spread = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order, "_row")
-    return checkpointed(spread.select(*rows.columns, F.spark_partition_id().alias("_range")))
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    placed = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpointed(ranges.drop("_origin").sortWithinPartitions(*order).withColumns(placed))

@@ -43,7 +43,7 @@ def header_drift(uploads: DataFrame) -> DataFrame:
 
     Loading goes by position, so a ``reordered`` file loads without complaint and with its fields mixed up.
     """
-    first_line = F.regexp_extract("csv_text", r"\A﻿?([^\n]*?)(?:\r?\n|\z)", 1)
+    first_line = F.regexp_extract("csv_text", r"\A\ufeff?([^\n]*?)(?:\r?\n|\z)", 1)
     routed = uploads.where(is_discovered() & target_table().isNotNull())
     headers = routed.select("file_name", *UPLOAD_ORDER, F.when(F.col("csv_text") != "", first_line).alias("header"))
     names = F.transform(F.split(F.lower("header"), ","), lambda name: F.trim(name))

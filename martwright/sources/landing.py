@@ -58,13 +58,15 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
     return with_line_ids(_named_lines(text, F.col("_metadata.file_path").contains(copies.rpartition("/")[2])))
 
 
-def stream_lines(spark: SparkSession, folder: str, copies: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, copies: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The lines of the CSV files in ``folder`` and of their escaped ``copies`` as a stream, each name once."""
 
     def follow(path: str, is_copy: bool) -> DataFrame:
         path = make_folder(spark, path)
         # Without the recursive lookup, Spark would take a subfolder such as day=1 for a partition of a table.
         reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         depth = re.sub(_SCHEME_AND_HOST, "", path).count("/")
         is_readable_child = F.col("_metadata.file_path").rlike(rf"{_SCHEME_AND_HOST}(/[^/]++){{{depth}}}/[^/:]++\z")
         return _named_lines(reader.text(_literal(path), lineSep="\n").where(is_readable_child), F.lit(is_copy))

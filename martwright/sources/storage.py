@@ -89,10 +89,9 @@ def _in_arrow(location: str) -> tuple[fs.FileSystem, str]:
 
 def _below(root: str, name: str) -> str:
     """The path of ``name`` in ``root``. Names come from data, so one that leads elsewhere is refused."""
-    path = posixpath.normpath(f"{root}/{name}")
-    if not path.startswith(f"{posixpath.normpath(root)}/"):
+    if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} is not a path below {root}")
-    return path
+    return f"{root}/{name}"
 
 
 @contextmanager

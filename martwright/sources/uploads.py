@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.file_names import GZIP_SUFFIX
+from martwright.functions.file_names import GZIP_SUFFIX, is_discovered
 from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import Order, first_per_key
 from martwright.session import fits_broadcast, materialized
@@ -20,6 +20,9 @@ UPLOADS = TableSpec(
 
 UPLOAD_ORDER = ("landed_at", "upload_id")
 
+# Folders without a dot, then a file with one.
+_ORDINARY_PATH = r"\A([\w =-]{1,100}/){0,9}[\w =-]{1,100}(\.\w{1,9}){1,9}\z"
+
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """What the landing folder holds now: an upload overwrites any earlier one of its name."""
@@ -46,8 +49,13 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 
 
 def land(uploads: DataFrame, folder: str) -> None:
-    """Put uploads of distinct names into ``folder`` as real files."""
-    write_files(uploads.select("file_name", "csv_text"), folder)
+    """Put uploads of distinct names into ``folder`` as real files.
+
+    An upload that no load would read is left out unless its path is ordinary: ``../a.csv`` or
+    ``a.csv/b`` must neither escape from the folder nor take the place of a file that matters.
+    """
+    placeable = uploads.where(is_discovered() | F.col("file_name").rlike(_ORDINARY_PATH))
+    write_files(placeable.select("file_name", "csv_text"), folder)
 
 
 def stage_compressed(uploads: DataFrame, folder: str) -> None:

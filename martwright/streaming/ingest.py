@@ -67,8 +67,11 @@ def _mark_repeats(routed: DataFrame, receipts: DataFrame) -> DataFrame:
     return lookup_join(routed, names, ["file_name"]).selectExpr("upload_id", "file_name", status)
 
 
-def follow_landing_folder(warehouse: Warehouse) -> None:
-    """The main job as a stream: take the files that have landed to the raw tables, the clean tables and the mart."""
+def follow_landing_folder(warehouse: Warehouse, bytes_per_batch: int | None = None) -> None:
+    """The main job as a stream: take the files that have landed to the raw tables, the clean tables and the mart.
+
+    All waiting files form one run, unless ``bytes_per_batch`` cuts a large backlog into several.
+    """
     spark, folder = warehouse.spark, warehouse.landing_folder
     copies = progress_folder(warehouse, "escaped_names")
     landed = [file for file in list_files(folder) if file.base_name.endswith(CSV_SUFFIX)]
@@ -77,7 +80,7 @@ def follow_landing_folder(warehouse: Warehouse) -> None:
         # An empty file has no line by which a batch could know of it.
         empty = route_files(list_landing(spark, folder).where("size_bytes = 0"), warehouse.load_log.read())
         log_files(warehouse, empty.where("status = 'pending'"), utc_now())
-    lines = _with_batch_time(stream_lines(spark, folder, copies))
+    lines = _with_batch_time(stream_lines(spark, folder, copies, bytes_per_batch))
     with many_small_files(spark):
         drain(warehouse, "landing", lines, lambda batch, _id: lines_to_mart(warehouse, batch))
 

@@ -11,6 +11,7 @@ from martwright.entities import SALES
 from martwright.functions.clock import now_after, timestamp
 from martwright.functions.scalars import all_present, count_where, money_total
 from martwright.operators.history import with_replaced
+from martwright.session import session_defaults
 from martwright.streaming.runner import drain, follow_raw
 from martwright.streaming.upserts import upsert_batch
 from martwright.warehouse.catalog import Warehouse
@@ -91,7 +92,10 @@ def follow_quality(warehouse: Warehouse, files_per_batch: int | None = None) ->
         quality.commit(totals, now_after(quality.last_run()))
 
     counts = quality_per_day(follow_raw(warehouse, SALES, files_per_batch))
-    drain(warehouse, SALES_QUALITY.name, counts, apply, "update")
+    # Every shuffle partition gets a state store of its own, which is saved with every batch.
+    few_stores = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
+    with session_defaults(warehouse.spark, few_stores):
+        drain(warehouse, SALES_QUALITY.name, counts, apply, "update")
     return quality.read()
 
 

@@ -65,7 +65,7 @@ def random_sale(random: Random, keys: int = 150) -> Record:
         sale_date=pick([None, date(1970, 1, 1), *[date(2024, 12, 31), date(2025, 1, 1), date(2025, 3, 1)] * 4]),
         amount=pick([None, -7, -5, 0, 5, "5.01", 80, "99999999.99"]),
         discount_applied=pick([None, -1, 0, *[5, "0.01", "999.99"] * 4]),
-        region=pick([None, "Europe", "Europe", "europe ", "Asia", "～", "\U0001f30d"]),
+        region=pick([None, "Europe", "Europe", "europe ", "Asia", "\uff5e", "\U0001f30d"]),
         data_source=pick([None, "pos", "partner_feed", "null"]),
         file_name=pick(["sales_logged.csv", "customers_logged.csv", "lost.csv"]),
         load_time=pick(RUNS),
@@ -95,7 +95,7 @@ def random_file(random: Random, name: str) -> str:
     random.shuffle(lines)
     text = csv_text(entity, *lines)
     without_header = text.partition("\n")[2]
-    return random.choice([text, text, text.replace("\n", "\r\n"), f"﻿{text}", text[:-1], without_header])
+    return random.choice([text, text, text.replace("\n", "\r\n"), f"\ufeff{text}", text[:-1], without_header])
 
 
 def write_odd_export(folder: Path, seed: int = 1) -> Path:
@@ -112,6 +112,7 @@ def write_odd_export(folder: Path, seed: int = 1) -> Path:
         ("customers_quoted.csv", csv_text(CUSTOMERS, DAMAGED_LINES[-3], '8,"",a"b,x\ry,,,')),
         ("customers_turned.csv", " , ".join(reversed(CUSTOMERS.columns)).upper()),
         files[1],
+        *[(name, csv_text(SALES, sale(777))) for name in ("", "old", "../sales.csv", "./sales.csv", "sales_1.csv/x")],
     ]
     uploads = [
         {

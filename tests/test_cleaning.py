@@ -21,7 +21,7 @@ def test_an_undated_version_outranks_every_dated_one(spark):
 
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_ties_go_to_the_greatest_values_by_code_point_under_any_partitioning(spark, partitions):
-    regions = [None, "Zulu", "asia", "～", "\U0001f30d"]
+    regions = [None, "Zulu", "asia", "\uff5e", "\U0001f30d"]
     rows = raw(spark, SALES, [sale(1, region=region) for region in regions]).repartition(partitions)
     assert values(cleaned(rows, SALES), "region") == ["\U0001f30d"]
 

@@ -68,7 +68,7 @@ def test_exactly_the_first_line_is_skipped_whatever_it_holds(warehouse, landing)
     line = csv_line(SALES, sale(1))
     (landing / "sales_headless.csv").write_text(f"{line}\n{line}\n{line}")
     (landing / "sales_blank.csv").write_text(f"\n{line}\n")
-    (landing / "sales_marked.csv").write_bytes(f"﻿\r\n\r\n{line}\r\n".encode())
+    (landing / "sales_marked.csv").write_bytes(f"\ufeff\r\n\r\n{line}\r\n".encode())
     report = load_files(warehouse, hour(1))
     expected = [("sales_blank.csv", 1), ("sales_headless.csv", 2), ("sales_marked.csv", 1)]
     assert values(report.files, "file_name", "rows_loaded") == expected
@@ -137,7 +137,7 @@ def test_a_logged_file_is_reloaded_only_on_request(warehouse, landing):
 
 
 def test_uploads_become_files_byte_for_byte(spark, tmp_path):
-    texts = {"a.csv": "﻿é\r\nno line end", "sub/_b %41.csv": ""}
+    texts = {"a.csv": "\ufeffé\r\nno line end", "sub/_b %41.csv": ""}
     write_files(spark.createDataFrame(texts.items(), "name STRING, text STRING"), f"file:{tmp_path}/out #1")
     folder = tmp_path / "out #1"
     files = [path for path in folder.rglob("*") if path.is_file()]

@@ -8,6 +8,7 @@ from martwright.errors import OutOfOrderRun
 from martwright.jobs.main import STEPS, run
 from martwright.session import unique_name
 from martwright.warehouse.catalog import Warehouse
+from tests.odd_export import write_export
 from tests.support import csv_text, customer, hour, raw, sale, values
 
 
@@ -48,14 +49,19 @@ def test_stops_after_each_write_end_in_the_tables_of_an_unbroken_run(spark, ware
     assert [sorted(table.rows().inputFiles()) for table in warehouse.main_tables()] == files
 
 
-def test_the_command_line_from_set_up_to_restore(spark, landing, capsys):
-    database = unique_name("test")
+@pytest.fixture
+def command(spark, landing, capsys):
+    """Run a command at the given hour and return its output. Each finds the tables anew, as a new process would."""
 
-    def command(at, *arguments, status=0):
-        common = ["--location", str(landing.parent), "--database", database, "--now", hour(at).isoformat()]
+    def run_command(at, *arguments, status=0):
+        common = ["--location", str(landing.parent), "--database", unique_name("test"), "--now", hour(at).isoformat()]
         assert cli.main([*common, *arguments]) == status
         return "".join(capsys.readouterr())
 
+    return run_command
+
+
+def test_the_command_line_from_set_up_to_restore(command, landing):
     command(0, "setup")
     (landing / "sales.csv").write_text(csv_text(SALES, sale(1), sale(2, region="Asia")))
     (landing / "customers.csv").write_text(csv_text(CUSTOMERS, customer(1)))
@@ -71,3 +77,16 @@ def test_the_command_line_from_set_up_to_restore(spark, landing, capsys):
     assert "SALES_CLEAN_CLONE_20250101_040000" in command(4, "snapshot")
     assert "already exists" in command(4, "snapshot", status=1)
     assert "sales_clean_restored" in command(4, "restore", "sales")
+    assert "sales_clean_restored" in command(5, "restore", "sales")
+    assert "customers_clean_history" in command(999, "expire")
+
+
+def test_the_command_line_streams_on_from_a_backfill(command, landing, tmp_path):
+    log = [{"file_name": "sales.csv", "load_time": hour(1)}]
+    export = write_export(tmp_path, [sale(1, region="Oceania")], [customer(1)], [], log, [])
+    assert "total_count: 1" in command(2, "backfill", str(export))
+    (landing / "sales.csv").write_text(csv_text(SALES, sale(2)))
+    (landing / "sales_new.csv").write_text(csv_text(SALES, sale(1, region="Tied"), sale(3, region="Oceania")))
+    assert "total_count: 2" in command(3, "stream")
+    command(3, "grant", "PACIFIC", "Oceania")
+    assert command(3, "mart", "--role", "PACIFIC").count("Oceania") == 2

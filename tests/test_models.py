@@ -1,8 +1,7 @@
-"""Results that are not fixed: estimates against exact values, and models against data that they have not seen."""
+"""The models, scored on sales that they have not seen and tried on a few odd rows."""
 
 from collections import Counter
 from datetime import date
-from math import ceil, floor
 
 import numpy as np
 import pytest
@@ -12,10 +11,13 @@ from martwright.models.buyers import repeat_purchase_scores, segment_buyers
 from martwright.models.gaps import AmountModel, RegionModel
 from martwright.models.identity import probable_persons
 from martwright.models.products import recommend
-from martwright.plans import checks, learning, reporting
-from martwright.plans.cleaning_sql import CLEANED_CUSTOMERS, CLEANED_SALES
+from martwright.plans import learning
+from martwright.plans.cleaning_sql import CLEANED_SALES
 from martwright.plans.learning import TRAINING_CUTOFF
-from tests.support import bag, customer, raw, run_sql, sale, values
+from tests.odd_export import write_odd_export
+from tests.support import customer, raw, run_sql, sale, values
+
+IS_LATER = f"sale_date >= '{TRAINING_CUTOFF}'"
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +25,6 @@ def folder(data_dir):
     return data_dir / "sf0.01"
 
 
-@pytest.fixture(scope="module")
-def raw_sales(folder):
-    return run_sql(folder, "FROM raw_sales").to_pandas()
-
-
 @pytest.fixture(scope="module")
 def sales(folder):
     return run_sql(folder, CLEANED_SALES).to_pandas()
@@ -39,49 +36,19 @@ def result(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("plan", "sql"),
-    [(checks.preview_cleaned_sales, CLEANED_SALES), (checks.preview_cleaned_customers, CLEANED_CUSTOMERS)],
-    ids=["sales", "customers"],
+    ("plan", "key", "scored", "is_sound"),
+    [
+        (learning.predict_sale_amount, "sale_id", f"{IS_LATER} OR amount IS NULL", "ln(predicted_amount) < 100"),
+        (learning.suggest_sale_region, "sale_id", f"{IS_LATER} OR region IS NULL", "suggested_region IS NOT NULL"),
+        (learning.customer_segments, "customer_id", "TRUE", "segment BETWEEN 0 AND 4"),
+        (learning.repeat_purchase_scores, "customer_id", "sale_date < '2025-01-01'", "score BETWEEN 0 AND 1"),
+    ],
+    ids=["amounts", "regions", "segments", "repeats"],
 )
-def test_a_preview_shows_ten_different_cleaned_rows(spark, folder, plan, sql):
-    shown = plan(spark, str(folder)).toArrow()
-    assert sorted(shown["row_no"].to_pylist()) == list(range(1, 11))
-    assert bag(shown.drop_columns("row_no")) <= bag(run_sql(folder, sql))
-
-
-def test_distinct_keys_are_within_five_percent(result, raw_sales):
-    estimates = result(reporting.approx_distinct_keys)
-    assert sorted(estimates.load_time) == sorted(raw_sales.load_time.unique())
-    for row in estimates.to_dict("records"):
-        run = raw_sales[raw_sales.load_time == row["load_time"]]
-        total = raw_sales[raw_sales.load_time <= row["load_time"]]
-        assert row["row_count"] == len(run)
-        for scope, rows in (("run", run), ("total", total)):
-            assert row[f"{scope}_sales"] == pytest.approx(rows.sale_id.nunique(), rel=0.05)
-            assert row[f"{scope}_customers"] == pytest.approx(rows.customer_id.nunique(), rel=0.05)
-
-
-def test_quantiles_are_amounts_near_their_rank(result, sales):
-    groups = sales.dropna(subset="amount").fillna({"region": "<none>"}).groupby("region").amount.apply(sorted)
-    estimates = result(reporting.approx_amount_quantiles).fillna({"region": "<none>"})
-    assert sorted(estimates.region) == sorted(groups.index)
-    for row in estimates.itertuples():
-        amounts = groups[row.region]
-        assert row.sale_count == len(amounts)
-        for share, found in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            first, last = floor((share - 0.005) * len(amounts)), ceil((share + 0.005) * len(amounts)) + 1
-            assert found in amounts[max(first - 1, 0) : last]
-
-
-def test_heavy_keys_miss_none_and_invent_none(result, raw_sales):
-    estimates = result(reporting.approx_heavy_keys)
-    for column in ("customer_id", "product_id", "store_id"):
-        counts, found = raw_sales[column].value_counts(), estimates[estimates.column_name == column]
-        rows = counts.sum()
-        assert set(found.filled_rows) == {rows}
-        assert set(counts[counts >= 0.01 * rows].index) <= set(found.key_value)
-        assert set(found.key_value) <= set(counts[counts >= 0.005 * rows].index)
-        assert (abs(counts[found.key_value].to_numpy() - found.estimated_rows) <= 0.005 * rows).all()
+def test_every_odd_row_gets_exactly_one_sound_answer(spark, tmp_path, plan, key, scored, is_sound):
+    export = write_odd_export(tmp_path)
+    expected = run_sql(export, f"SELECT DISTINCT {key} FROM ({CLEANED_SALES}) WHERE {scored} ORDER BY 1")
+    assert values(plan(spark, str(export)).where(is_sound), key) == expected[key].to_pylist()
 
 
 def test_predicted_amounts_beat_the_median_on_later_sales(result, sales):

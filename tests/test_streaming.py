@@ -115,3 +115,11 @@ def test_a_landed_file_reaches_the_mart_once(warehouse, landing, twice):
     assert values(warehouse.mart.rows(), "sale_id") == [1]
     assert warehouse.raw(CUSTOMERS).read().count() == 1
     assert values(warehouse.load_log.read(), "file_name") == ["_sales.csv", "customers.csv", "sales_empty.csv"]
+
+
+def test_a_backlog_can_be_cut_into_runs_of_whole_files(warehouse, landing):
+    for number in (1, 2):
+        (landing / f"sales_{number}.csv").write_text(csv_text(SALES, sale(number), sale(number + 10)))
+    ingest.follow_landing_folder(warehouse, bytes_per_batch=10)
+    assert values(warehouse.raw(SALES).rows().groupBy("load_time").count(), "count") == [2, 2]
+    assert warehouse.clean(SALES).count() == 4
