@@ -2,6 +2,9 @@
 
 A file is logged only after its rows are stored. A stop between the two writes makes the next run
 append the file again, which cleaning absorbs; the other order could lose a file.
+
+A file that fails is not logged but entered in ``refused_files``. It is read again once it has changed,
+or when the load is given other options.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from martwright.errors import MalformedFiles
 from martwright.functions.clock import timestamp
 from martwright.functions.file_names import CSV_SUFFIX
 from martwright.operators.routing import route_files
-from martwright.session import checkpointed, materialized, side_by_side
+from martwright.session import checkpointed, materialized, side_by_side, together
 from martwright.sources.csv_lines import PLAIN_CSV, CsvFormat, numbered_data_lines, parse_lines, tally_blocks
 from martwright.sources.landing import list_landing, many_small_files, read_lines
 from martwright.warehouse.catalog import Warehouse
@@ -61,6 +64,11 @@ class LoadOptions:
     files_per_batch: int = 20_000
     bytes_per_batch: int = 1 << 40
 
+    @property
+    def read_as(self) -> str:
+        """The options on which a file's outcome depends, as text."""
+        return f"delimiter {self.csv_format.delimiter!r}, quoted {self.csv_format.quoted}, {self.on_error.name}"
+
 
 DEFAULT_OPTIONS = LoadOptions()
 
@@ -97,25 +105,35 @@ def load_files(
     files = list_landing(warehouse.spark, warehouse.landing_folder)
     if upload_times is not None:
         files = files.drop("landed_at").join(upload_times, "file_name", "left")
-    is_wanted = F.col("target_table").isin([entity.raw_table for entity in options.entities])
-    selected = (is_wanted & F.expr(options.selection.value)).eqNullSafe(True)
-    routed = route_files(files, warehouse.load_log.read(), options.suffix)
-    # Fixed here, because the log that it depends on is about to grow.
-    routed = checkpointed(routed.withColumn("selected", selected))
+    # Fixed here, because the tables that it depends on are about to grow.
+    routed = checkpointed(_select_files(warehouse, files, options))
 
     skipped = routed.where("NOT selected")
-    reports = [skipped.selectExpr("file_name", "status", "target_table", "0L AS rows_loaded", "0L AS rows_rejected")]
+    unread = ("0L AS rows_loaded", "coalesce(rejected_before, 0) AS rows_rejected")
+    reports = [skipped.selectExpr("file_name", "status", "target_table", *unread)]
     for batch, names in _batches(routed.where("selected"), options):
-        report = file_outcomes(batch, _append_batch(warehouse, names, load_time, options))
+        outcomes = file_outcomes(batch, _append_batch(warehouse, names, load_time, options))
         before_logging()
-        log_files(warehouse, report.where("status != 'failed'"), load_time)
-        reports.append(report.select(reports[0].columns))
+        record_outcomes(warehouse, outcomes.withColumn("read_as", F.lit(options.read_as)), load_time)
+        reports.append(outcomes.select(reports[0].columns))
     none_found = len(reports) == 1 and skipped.where("status != 'ignored'").isEmpty()
     status = "no_csv_files" if none_found else "success"
     logger.info("load from %s: %s", warehouse.landing_folder, status)
     return LoadReport(status, reduce(DataFrame.union, reports))
 
 
+def _select_files(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> DataFrame:
+    """Route the files, and mark as ``selected`` those that are wanted and are not already known to fail."""
+    upload = ["file_name", "size_bytes", "landed_at"]
+    refusals = warehouse.refused_files.rows().where(F.col("read_as") == options.read_as)
+    refusals = refusals.groupBy(upload).agg(F.max("rows_rejected").alias("rejected_before"))
+    routed = route_files(files, warehouse.load_log.read(), options.suffix).join(refusals, upload, "left")
+    is_wanted = F.col("target_table").isin([entity.raw_table for entity in options.entities])
+    selected = is_wanted & F.expr(options.selection.value) & F.isnull("rejected_before")
+    status = F.expr("IF(rejected_before IS NULL, status, 'failed')")
+    return routed.withColumns({"selected": selected.eqNullSafe(True), "status": status})
+
+
 def _batches(files: DataFrame, options: LoadOptions) -> Iterator[tuple[DataFrame, list[Row]]]:
     """Go through the files in order of name. Each batch also comes as a list, which Spark's reader needs."""
     name = F.col("file_name")
@@ -203,6 +221,16 @@ def file_outcomes(files: DataFrame, tallies: DataFrame) -> DataFrame:
     return counted.withColumn("status", F.expr(status))
 
 
+def record_outcomes(warehouse: Warehouse, outcomes: DataFrame, load_time: datetime, *, redo: bool = False) -> None:
+    """Enter each file that was read either in the load log or among the refused files."""
+    failed = outcomes.where("status = 'failed'").hint("rebalance")
+    together(
+        warehouse.spark,
+        lambda: log_files(warehouse, outcomes.where("status != 'failed'"), load_time),
+        lambda: warehouse.refused_files.add_run(failed, load_time, redo=redo),
+    )
+
+
 def log_files(warehouse: Warehouse, files: DataFrame, load_time: datetime) -> None:
     """Add one entry per ``file_name`` to the load log."""
     warehouse.load_log.append(files.select("file_name", timestamp(load_time).alias("load_time")).hint("rebalance"))

@@ -3,9 +3,10 @@
 MLlib's FP-growth cannot stop at three items: a few baskets with forty items in common would give it
 2**40 sets. This goes level by level instead, and lets only frequent sets grow.
 
-A frequent set lies in at least ``min_count`` baskets. Fewer baskets than that can therefore be left
-out of the search without losing a set, and the widest ones are: they are never expanded into pairs,
-and are only asked whether they hold a set that was found elsewhere.
+Wide baskets, like the walk-in customer's, are not expanded into all their pairs. They are counted by
+intersecting the lists of those that hold each item. To find the sets that occur nowhere else, it is enough
+to search them with each item taken out of its ``min_count - 1`` widest: a frequent set is still whole in
+the narrowest basket that holds it. This is the prefix filter of set-similarity joins.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_join
+from martwright.operators.ordering import top_k
 from martwright.session import materialized
 
 WIDE_BASKET = 64
-MOST_SET_ASIDE = 1_000
+
+# Bounds an item's list of wide baskets. Any beyond the widest this many are counted like ordinary ones.
+MOST_WIDE_BASKETS = 4_096
 
 
 def frequent_sets(items: DataFrame, min_baskets: int, min_support: Fraction, wide: int = WIDE_BASKET) -> DataFrame:
@@ -37,25 +41,31 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_support: Fraction, wid
     frequent = items.groupBy("item").count().where(F.col("count") >= min_count).select("item")
     items = lookup_join(items, frequent, ["item"], "left_semi")
     sizes = items.groupBy("basket").count().where(F.col("count") > wide)
-    widest = materialized(sizes.orderBy(F.desc("count")).limit(min(min_count - 1, MOST_SET_ASIDE)).select("basket"))
-    set_aside = lookup_join(items, widest, ["basket"]).groupBy("item").agg(F.collect_list("basket").alias("holders"))
-    set_aside = None if widest.isEmpty() else materialized(set_aside)
-
-    tails = _tails(lookup_join(items, widest, ["basket"], "left_anti"), wide)
-    pairs = materialized(_counted(tails.withColumn("b", F.explode("later")), ["a", "b"], set_aside, min_count))
-    triples = _counted(_triangles(tails, pairs), ["a", "b", "c"], set_aside, min_count)
+    widest = materialized(top_k(sizes, [F.desc("count"), "basket"], MOST_WIDE_BASKETS).select("basket", "position"))
+    searched, holders = items.withColumn("weight", F.lit(1)), None
+    if not widest.isEmpty():
+        in_wide = materialized(lookup_join(items, widest, ["basket"]))
+        holders = materialized(in_wide.groupBy("item").agg(F.collect_list("position").alias("holders")))
+        width_rank = F.row_number().over(Window.partitionBy("item").orderBy("position"))
+        trimmed = in_wide.withColumn("rank", width_rank).where(F.col("rank") >= min_count)
+        ordinary = lookup_join(searched, widest, ["basket"], "left_anti")
+        searched = ordinary.unionByName(trimmed.selectExpr("basket", "item", "0 AS weight"))
+
+    tails = _tails(searched, wide)
+    pairs = materialized(_counted(tails.withColumn("b", F.explode("later")), ["a", "b"], holders, min_count))
+    triples = _counted(_triangles(tails, pairs), ["a", "b", "c"], holders, min_count)
     found = triples.unionByName(pairs, allowMissingColumns=True)
     return found.withColumn("support", F.col("basket_count") / max(all_baskets, 1))
 
 
 def _tails(items: DataFrame, wide: int) -> DataFrame:
-    """Each item ``a`` of a basket with the ``later`` ones. Equal baskets become one, with a ``weight``.
+    """Each item ``a`` of a basket with the ``later`` ones. Equal baskets become one, and add up their ``weight``.
 
     The arrays hold frequent items only, so their length is bounded by the mean basket size divided
     by the support, however large the data. The tails of wide baskets are spread over all tasks.
     """
-    baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).where("size(items) > 1")
-    baskets = materialized(baskets.groupBy("items").agg(F.count("*").alias("weight")))
+    baskets = items.groupBy("basket", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = materialized(baskets.where("size(items) > 1").groupBy("items").agg(F.sum("weight").alias("weight")))
 
     def tails_of(condition: str) -> DataFrame:
         placed = baskets.where(condition).select("*", F.posexplode("items").alias("place", "a"))
@@ -76,12 +86,12 @@ def _triangles(tails: DataFrame, pairs: DataFrame) -> DataFrame:
     return narrowed(with_b, "b").withColumn("c", F.explode("later"))
 
 
-def _counted(occurrences: DataFrame, members: list[str], set_aside: DataFrame | None, min_count: int) -> DataFrame:
-    """Count each set, add the baskets set aside that hold all its members, and keep the frequent sets."""
+def _counted(occurrences: DataFrame, members: list[str], holders: DataFrame | None, min_count: int) -> DataFrame:
+    """Count each set, add the wide baskets that hold all its members, and keep the frequent sets."""
     counts = occurrences.groupBy(*members).agg(F.sum("weight").alias("basket_count"))
-    if set_aside is not None:
+    if holders is not None:
         for member in members:
-            counts = lookup_join(counts, set_aside.toDF(member, f"holders_{member}"), [member], "left")
-        holders = reduce(F.array_intersect, [f"holders_{member}" for member in members])
-        counts = counts.withColumn("basket_count", F.col("basket_count") + F.zeroifnull(F.array_size(holders)))
+            counts = lookup_join(counts, holders.toDF(member, f"holders_{member}"), [member], "left")
+        common = reduce(F.array_intersect, [f"holders_{member}" for member in members])
+        counts = counts.withColumn("basket_count", F.col("basket_count") + F.zeroifnull(F.array_size(common)))
     return counts.where(F.col("basket_count") >= min_count).select(*members, "basket_count")

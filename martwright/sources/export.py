@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
@@ -15,10 +15,11 @@ from martwright.warehouse.specs import LOAD_LOG, ROLE_MAP, TableSpec, raw_spec
 
 @dataclass(frozen=True)
 class Export:
-    """Reads the exported tables with their declared schemas, so that opening one costs no job."""
+    """Reads the exported tables with their declared schemas, and lists the files of each only once."""
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every delivered row of an entity, with its ``file_name`` and ``load_time``."""
@@ -50,7 +51,9 @@ class Export:
         return self._read(ROLE_MAP)
 
     def _read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
+        if spec.name not in self._opened:
+            self._opened[spec.name] = self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
+        return self._opened[spec.name]
 
 
 def load_times(*raw_tables: DataFrame) -> DataFrame:

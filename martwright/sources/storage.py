@@ -66,16 +66,16 @@ def write_files(files: DataFrame, folder: str, compression: str | None = None) -
 def copy_files(spark: SparkSession, source_folder: str, target_folder: str, new_names: dict[str, str]) -> None:
     """Copy files under new names, spread over the executors."""
 
-    def copy(pairs: Iterable[tuple[str, str]]) -> None:
+    def copy(pairs: Iterable[Row]) -> None:
         (source_system, source_root), (system, root) = _in_arrow(source_folder), _in_arrow(target_folder)
         for name, new_name in pairs:
             source = source_system.open_input_stream(_below(source_root, name), compression=None)
             with source, _published(system, _below(root, new_name), None) as target:
                 target.upload(source)
 
-    context = spark.sparkContext
     if new_names:
-        context.parallelize(new_names.items(), min(len(new_names), context.defaultParallelism)).foreachPartition(copy)
+        pairs = pa.table({"name": list(new_names), "new_name": list(new_names.values())})
+        spark.createDataFrame(pairs).foreachPartition(copy)
 
 
 def _in_hadoop(spark: SparkSession, location: str) -> tuple[Any, Any]:

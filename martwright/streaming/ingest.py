@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright.entities import ENTITIES, Entity
 from martwright.functions.clock import TICK, UTC_NOW_SQL, timestamp, utc_now
 from martwright.functions.file_names import CSV_SUFFIX, target_table
-from martwright.jobs.load import append_lines, file_outcomes, log_files
+from martwright.jobs.load import append_lines, file_outcomes, log_files, record_outcomes
 from martwright.operators.joins import lookup_join
 from martwright.operators.routing import route_files
 from martwright.session import materialized, side_by_side
@@ -108,8 +108,7 @@ def _load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, load_time: d
         return append_lines(warehouse, entity, lines.where(target_table() == entity.raw_table), load_time, redo=True)
 
     outcomes = file_outcomes(files, reduce(DataFrame.union, side_by_side(warehouse.spark, append, ENTITIES)))
-    unlogged = outcomes.where("status = 'loaded'").join(warehouse.load_log.read(), "file_name", "left_anti")
-    log_files(warehouse, unlogged, load_time)
+    record_outcomes(warehouse, outcomes.join(warehouse.load_log.read(), "file_name", "left_anti"), load_time, redo=True)
     return outcomes
 
 

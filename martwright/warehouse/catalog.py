@@ -78,6 +78,11 @@ class Warehouse:
         """One entry per loaded file."""
         return self.open(Table, specs.LOAD_LOG)
 
+    @property
+    def refused_files(self) -> RunTable:
+        """One entry per upload that a load could take nothing from."""
+        return self.open(RunTable, specs.REFUSED_FILES)
+
     @property
     def role_map(self) -> Table:
         """The regions granted to each role."""

@@ -47,6 +47,12 @@ PROVENANCE = {"file_name": "STRING", "load_time": "TIMESTAMP_NTZ"}
 
 LOAD_LOG = TableSpec("file_load_log", PROVENANCE, key=("file_name",), defaults={"load_time": UTC_NOW_SQL})
 
+REFUSED_FILES = TableSpec(
+    "refused_files",
+    {**PROVENANCE, "rows_rejected": "BIGINT"},
+    bookkeeping={"size_bytes": "BIGINT", "landed_at": "TIMESTAMP_NTZ", "read_as": "STRING"},
+)
+
 ROLE_MAP = TableSpec("role_region_map", {"role_name": "STRING", "allowed_region": "STRING"})
 
 MART = TableSpec(

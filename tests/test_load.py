@@ -51,6 +51,10 @@ def test_a_malformed_file_loads_nothing_until_it_is_mended(warehouse, landing):
     assert values(report.files, "status", "rows_loaded", "rows_rejected") == [("failed", 0, 1), ("loaded", 1, 0)]
     assert values(warehouse.load_log.read(), "file_name") == ["sales_good.csv"]
 
+    unchanged = load_files(warehouse, hour(1.5), before_logging=lambda: pytest.fail("a file was read again"))
+    assert values(unchanged.files, "status", "rows_rejected") == [("already_loaded", 0), ("failed", 1)]
+    assert values(warehouse.refused_files.read(), "file_name", "load_time") == [("sales_bad.csv", hour(1))]
+
     (landing / "sales_bad.csv").write_text(csv_text(SALES, sale(2)))
     load_files(warehouse, hour(2))
     assert values(warehouse.raw(SALES).rows(), "sale_id", "load_time") == [(1, hour(1)), (2, hour(2))]

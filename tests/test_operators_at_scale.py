@@ -80,7 +80,7 @@ def test_groups_are_found_through_long_shuffled_chains_and_a_hot_link(spark):
 
 
 @pytest.mark.parametrize("wide", [5, 1000])
-def test_frequent_sets_equal_a_brute_force_count_whatever_is_set_aside(spark, wide):
+def test_frequent_sets_equal_a_brute_force_count_whichever_baskets_count_as_wide(spark, wide):
     random = Random(9)
     baskets = [random.sample(range(14), random.choice([1, 2, 3, 4, 7])) for _ in range(150)]
     baskets += [[1, 2, 3]] * 5 + [list(range(30))] * 4 + [list(range(60))] * 3
