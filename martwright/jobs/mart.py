@@ -31,12 +31,12 @@ def merge_mart(warehouse: Warehouse, committed_at: datetime) -> None:
     since = mart.last_run()
     if not sales.runs(since, committed_at) and not customers.runs(since, committed_at):
         return
-    affected = sales.state(committed_at)
+    affected, all_sales = sales.state(committed_at), sales.rows(until=committed_at)
     if since is not None:
         changed = customers.rows(since, committed_at).selectExpr("customer_id", "TRUE AS customer_changed").distinct()
-        affected = lookup_join(affected, changed, ["customer_id"], "left")
+        affected = lookup_join(affected, changed, ["customer_id"], "left", hot_in=all_sales)
         affected = affected.where(F.col("customer_changed") | (F.col("committed_at") > timestamp(since)))
-    offers = mart.in_buckets(mart_rows(affected, customers.state(committed_at)))
+    offers = mart.in_buckets(mart_rows(affected, customers.state(committed_at), all_sales))
     mart.commit(mart_changes(offers, mart.state()), committed_at)
 
 

@@ -50,9 +50,9 @@ class AmountModel:
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a positive ``predicted_amount``. A null or unseen factor has no effect."""
-        rows = sales
+        rows = factors = sales.withColumns({factor: F.expr(AMOUNT_FACTORS[factor]) for factor in self.effects})
         for factor, table in self.effects.items():
-            rows = lookup_join(rows.withColumn(factor, F.expr(AMOUNT_FACTORS[factor])), table, [factor], "left")
+            rows = lookup_join(rows, table, [factor], "left", hot_in=factors)
         logarithm = sum((F.zeroifnull(f"{factor}_effect") for factor in self.effects), F.lit(self.base))
         return rows.select(*sales.columns, F.exp(logarithm).alias("predicted_amount"))
 
@@ -84,6 +84,6 @@ class RegionModel:
         """Add ``suggested_region``, which is the commonest one where no clue is known."""
         rows = sales
         for clue, table in self.votes.items():
-            rows = lookup_join(rows, table, [clue], "left")
+            rows = lookup_join(rows, table, [clue], "left", hot_in=sales)
         surest = F.array_max(F.array(*(f"{clue}_vote" for clue in self.votes)))["region"]
         return rows.select(*sales.columns, F.coalesce(surest, F.lit(self.commonest)).alias("suggested_region"))

@@ -58,11 +58,9 @@ def probable_persons(raw_customers: DataFrame) -> DataFrame:
     )
     # Texts one typing error apart are equal once at most one character is taken out of each.
     places = F.expr(f"explode(sequence(0, IF(length(address) > {LONGEST_ADDRESS}, 0, length(address))))")
-    similar_address = spellings.withColumn("place", places).selectExpr(
-        "customer_id",
-        "IF(place = 0, address, overlay(address, '', place, 1)) AS address",
-        "IF(given < family, given || ' ' || family, family || ' ' || given) AS name",
-    )
+    similar_address = _namesakes(spellings).withColumn("place", places)
+    shortened = "IF(place = 0, address, overlay(address, '', place, 1))"
+    similar_address = similar_address.selectExpr("customer_id", f"{shortened} AS address", "name")
     signatures = same_address.union(similar_address).where("name IS NOT NULL")
     hashed = signatures.selectExpr("customer_id", "xxhash64(address) AS address", "xxhash64(name) AS name")
     persons = linked_groups(hashed, "customer_id", ["address", "name"])
@@ -82,6 +80,13 @@ def _spellings(raw_customers: DataFrame) -> DataFrame:
     return lookup_join(forms, names.where(F.col("names") > NAMES_PER_REAL_ADDRESS), ["address"], "left_anti")
 
 
+def _namesakes(spellings: DataFrame) -> DataFrame:
+    """The spellings whose full ``name``, in either order, is also on another account."""
+    named = spellings.withColumn("name", F.expr("IF(given < family, given || ' ' || family, family || ' ' || given)"))
+    names = named.groupBy("name").agg(F.expr("min(customer_id) != max(customer_id) AS is_shared"))
+    return lookup_join(named, names.where("is_shared").select("name"), ["name"], "left_semi")
+
+
 def _main_word(name: str) -> Column:
     """The first word, without middle names or second barrels. A lone letter, like the d in d'Anna, comes last."""
     return F.regexp_substr(_plain(name), F.lit(r"\p{L}{2,}|\p{L}(?=\P{L}*$)"))

@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         names = materialized(_contract(edges, seed=len(passes)))
         passes.append(names)
-        edges = _stored(_renamed(_renamed(edges, names, "a"), names, "b"))
+        edges = _stored(_renamed(edges, names, "a", "b"))
     # The smallest maps are composed first, so the largest is joined only once.
     labels = passes.pop()
     while passes:
@@ -60,9 +60,12 @@ def _stored(edges: DataFrame) -> DataFrame:
     return materialized(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _renamed(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
-    joined = lookup_join(rows, names.toDF(column, "_new"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
+    renamed = rows
+    for column in columns:
+        joined = lookup_join(renamed, names.toDF(column, "_new"), [column], "left", hot_in=rows)
+        renamed = joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+    return renamed
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:

@@ -39,16 +39,16 @@ def frequent_sets(items: DataFrame, min_baskets: int, min_support: Fraction, wid
     min_count = max(min_baskets, math.ceil(all_baskets * min_support))
 
     frequent = items.groupBy("item").count().where(F.col("count") >= min_count).select("item")
-    items = lookup_join(items, frequent, ["item"], "left_semi")
-    sizes = items.groupBy("basket").count().where(F.col("count") > wide)
+    searched = lookup_join(items, frequent, ["item"], "left_semi").withColumn("weight", F.lit(1))
+    sizes = searched.groupBy("basket").count().where(F.col("count") > wide)
     widest = materialized(top_k(sizes, [F.desc("count"), "basket"], MOST_WIDE_BASKETS).select("basket", "position"))
-    searched, holders = items.withColumn("weight", F.lit(1)), None
+    holders = None
     if not widest.isEmpty():
-        in_wide = materialized(lookup_join(items, widest, ["basket"]))
+        in_wide = materialized(lookup_join(searched, widest, ["basket"], hot_in=items))
         holders = materialized(in_wide.groupBy("item").agg(F.collect_list("position").alias("holders")))
         width_rank = F.row_number().over(Window.partitionBy("item").orderBy("position"))
         trimmed = in_wide.withColumn("rank", width_rank).where(F.col("rank") >= min_count)
-        ordinary = lookup_join(searched, widest, ["basket"], "left_anti")
+        ordinary = lookup_join(searched, widest, ["basket"], "left_anti", hot_in=items)
         searched = ordinary.unionByName(trimmed.selectExpr("basket", "item", "0 AS weight"))
 
     tails = _tails(searched, wide)
@@ -79,7 +79,7 @@ def _triangles(tails: DataFrame, pairs: DataFrame) -> DataFrame:
     partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
 
     def narrowed(rows: DataFrame, item: str) -> DataFrame:
-        joined = lookup_join(rows, partners.withColumnRenamed("a", item), [item])
+        joined = lookup_join(rows, partners.toDF(item, "partners"), [item], hot_in=tails.select("a").toDF(item))
         return joined.withColumn("later", F.array_intersect("partners", "later")).drop("partners")
 
     with_b = narrowed(tails.where("size(later) > 1"), "a").withColumn("b", F.explode("later"))
@@ -88,10 +88,10 @@ def _triangles(tails: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _counted(occurrences: DataFrame, members: list[str], holders: DataFrame | None, min_count: int) -> DataFrame:
     """Count each set, add the wide baskets that hold all its members, and keep the frequent sets."""
-    counts = occurrences.groupBy(*members).agg(F.sum("weight").alias("basket_count"))
+    counts = candidates = occurrences.groupBy(*members).agg(F.sum("weight").alias("basket_count"))
     if holders is not None:
         for member in members:
-            counts = lookup_join(counts, holders.toDF(member, f"holders_{member}"), [member], "left")
+            counts = lookup_join(counts, holders.toDF(member, f"holders_{member}"), [member], "left", hot_in=candidates)
         common = reduce(F.array_intersect, [f"holders_{member}" for member in members])
         counts = counts.withColumn("basket_count", F.col("basket_count") + F.zeroifnull(F.array_size(common)))
     return counts.where(F.col("basket_count") >= min_count).select(*members, "basket_count")

@@ -13,18 +13,23 @@ from martwright.session import fits_broadcast, shuffle_partitions
 SLICES_PER_PARTITION = 4
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, hot_in: DataFrame | None = None
+) -> DataFrame:
     """Equi-join ``facts``, whose keys may be hot, with a ``lookup`` that has few rows per key.
 
     A lookup within the session's broadcast threshold is broadcast. A larger one is shuffled, with
     each hot key salted in proportion to its share. ``how`` is inner, left, left_semi or left_anti.
+
+    Hot keys are counted in ``facts``, or in ``hot_in``; the rows returned are the same. A chain of joins
+    should pass the table that it starts from, or each count would repeat all the joins before it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(_hot_keys(facts if hot_in is None else hot_in, keys))
     # Unlike a random salt, this one is the same when a task is retried. The partition separates identical rows.
     spread = F.hash(F.spark_partition_id(), *facts.columns)
     # Null keys match nothing, so they may scatter freely.

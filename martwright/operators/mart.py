@@ -29,9 +29,9 @@ _FROM_SALE = [name for name in MART_COLUMNS if name in SALES.columns]
 _FROM_CUSTOMER = [name for name in MART_COLUMNS if name in CUSTOMERS.columns]
 
 
-def mart_rows(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Join clean sales with clean customers."""
-    joined = lookup_join(sales.select(_FROM_SALE), customers.select(_FROM_CUSTOMER), ["customer_id"])
+def mart_rows(sales: DataFrame, customers: DataFrame, all_sales: DataFrame | None = None) -> DataFrame:
+    """Join clean sales, which may be a selection from ``all_sales``, with clean customers."""
+    joined = lookup_join(sales.select(_FROM_SALE), customers.select(_FROM_CUSTOMER), ["customer_id"], hot_in=all_sales)
     return joined.select(*MART_COLUMNS)
 
 

@@ -1,7 +1,8 @@
 """Ready-made runs of the jobs and reports over an export: each takes ``(spark, folder)`` and returns a DataFrame.
 
 The export is only read. A plan that has to write does so in a new warehouse in the shared scratch
-space, which makes the plans a safe way to rehearse a job or audit a delivery.
+space, which makes the plans a safe way to rehearse a job or audit a delivery. Only
+``warehouse_setup`` and ``secure_sales_mart`` touch the session: they replace its mart views and unset its role.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, in the most literal
 way. The tests hold the plans to those statements; the library itself never runs them.

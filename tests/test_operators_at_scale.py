@@ -41,6 +41,16 @@ def test_a_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark, as_if_lar
     assert min(values(tasks.where("key IS NULL OR key = 0"), "tasks")) >= 3
 
 
+def test_a_chain_of_salted_joins_grows_its_plan_by_a_fixed_amount_per_join(spark, as_if_large, skewed):
+    joined, sizes = skewed, []
+    for step in range(3):
+        lookup = spark.range(4000).selectExpr("id AS key", f"id + {step} AS payload_{step}")
+        joined = lookup_join(joined, lookup, ["key"], "left", hot_in=skewed)
+        sizes.append(physical_plan(joined).count("Range (0, 6000"))
+    assert sizes[2] - sizes[1] == sizes[1] - sizes[0] > 0
+    assert joined.where("payload_2 = key + 2").count() == skewed.where("key < 4000").count()
+
+
 def test_as_of_day_join(spark, as_if_large):
     random = Random(3)
     days = [date(2025, 1, 1) + timedelta(number) for number in range(12)]

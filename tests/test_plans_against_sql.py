@@ -13,7 +13,7 @@ import pytest
 
 from martwright.plans.scratch import drop_scratch_warehouses
 from tests.odd_export import write_odd_export
-from tests.support import AS_IF_LARGE, assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, sql_settings
 
 AREAS = ("streams", "loading", "merging", "history", "learning", "access", "reporting", "checks", "cleaning")
 
@@ -28,17 +28,16 @@ PLANS = {
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir, tmp_path_factory):
     """Start all selected comparisons, several at a time, since one small plan leaves most cores idle."""
-    odd_session = spark.newSession()
-    for setting, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}.items():
-        odd_session.conf.set(setting, value)
+    odd_settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}
     exports = {
-        "sample": (spark, data_dir / "sf0.001"),
-        "odd": (odd_session, write_odd_export(tmp_path_factory.mktemp("odd"))),
+        "sample": (data_dir / "sf0.001", {}),
+        "odd": (write_odd_export(tmp_path_factory.mktemp("odd")), odd_settings),
     }
 
     def compare(name, export):
-        (plan, sql), (session, folder) = PLANS[name], exports[export]
-        assert_matches_sql(plan(session, str(folder)), folder, sql)
+        (plan, sql), (folder, settings), session = PLANS[name], exports[export], spark.newSession()
+        with sql_settings(session, settings):
+            assert_matches_sql(plan(session, str(folder)), folder, sql)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
