@@ -14,7 +14,13 @@ SLICES_PER_PARTITION = 4
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, hot_in: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_in: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, whose keys may be hot, with a ``lookup`` that has few rows per key.
 
@@ -23,6 +29,7 @@ def lookup_join(
 
     Hot keys are counted in ``facts``, or in ``hot_in``; the rows returned are the same. A chain of joins
     should pass the table that it starts from, or each count would repeat all the joins before it.
+    A hot key's rows are spread by the columns ``spread_by``, by default all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
@@ -31,7 +38,7 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(facts if hot_in is None else hot_in, keys))
     # Unlike a random salt, this one is the same when a task is retried. The partition separates identical rows.
-    spread = F.hash(F.spark_partition_id(), *facts.columns)
+    spread = F.hash(F.spark_partition_id(), *(spread_by or facts.columns))
     # Null keys match nothing, so they may scatter freely.
     salt = F.when(F.isnotnull("_salts"), F.pmod(spread, "_salts")).when(all_present(keys), 0).otherwise(spread)
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")

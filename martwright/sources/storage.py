@@ -20,6 +20,8 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from martwright.session import scratch_folder
+
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,6 +34,18 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.resolvePath(path).toString()
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared scratch space, which is removed with its content when the block ends."""
+    folder = scratch_folder(spark, "working")
+    system, path = _in_hadoop(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     system, path = _in_hadoop(spark, location)
