@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,12 @@ from martwright.session import materialized
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bounds a task's memory: at Spark's default batch size, two million edges at a time.
-BATCHES_PER_CHUNK = 200
+EDGES_PER_CHUNK = 500_000
 
 
-def linked_groups(memberships: DataFrame, item: str, link: Sequence[str]) -> DataFrame:
+def linked_groups(
+    memberships: DataFrame, item: str, link: Sequence[str], chunk_size: int = EDGES_PER_CHUNK
+) -> DataFrame:
     """``item``, ``group_id`` (the group's lowest item) and ``group_size`` of the items that share ``link`` columns.
 
     Items are integers. The holders of one link are tied to its lowest holder and not to each other,
@@ -36,21 +37,30 @@ def linked_groups(memberships: DataFrame, item: str, link: Sequence[str]) -> Dat
     """
     hubs = memberships.groupBy(*link).agg(F.min(item).alias("b"), F.max(item).alias("last")).where("b != last")
     edges = lookup_join(memberships, materialized(hubs.drop("last")), link).selectExpr(f"{item} AS a", "b")
-    labels = connected_components(edges)
+    return connected_groups(edges, item, chunk_size)
+
+
+def connected_groups(edges: DataFrame, item: str, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+    """``item``, ``group_id`` (the group's lowest item) and ``group_size`` of the ends of the edges ``a``-``b``."""
+    labels = connected_components(edges, chunk_size)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(labels, groups, ["label"]).selectExpr(f"node AS {item}", "group_id", "group_size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the edges ``a``-``b``. Connected nodes get one label; loops are ignored."""
+def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+    """``node`` and ``label`` for the edges ``a``-``b``. Connected nodes get one label; loops are ignored.
+
+    A task holds ``chunk_size`` edges at a time. The last pass is that in which the graph has shrunk to one chunk.
+    """
     passes = []
     edges = _stored(edges)
-    while not passes or not edges.isEmpty():
-        names = materialized(_contract(edges, seed=len(passes)))
-        passes.append(names)
-        edges = _stored(_renamed(edges, names, "a", "b"))
+    while edges.count() > chunk_size:
+        # Ranges keep nearby ids together, yet can cut a hub's edges apart.
+        proposals = _proposals(edges.repartitionByRange("b", "a"), len(passes), chunk_size)
+        passes.append(materialized(proposals.groupBy("node").agg(F.min_by("label", "label_hash").alias("label"))))
+        edges = _stored(_renamed(edges, passes[-1], "a", "b"))
+    labels = materialized(_proposals(edges.coalesce(1), len(passes), chunk_size).drop("label_hash"))
     # The smallest maps are composed first, so the largest is joined only once.
-    labels = passes.pop()
     while passes:
         labels = materialized(_renamed(passes.pop(), labels, "label"))
     return labels
@@ -68,16 +78,26 @@ def _renamed(rows: DataFrame, names: DataFrame, *columns: str) -> DataFrame:
     return renamed
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to a node of its component. Ranges keep nearby ids together, yet can cut a hub's edges apart."""
-    hashed = edges.repartitionByRange("b", "a").selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
-    proposals = hashed.mapInArrow(_propose_labels, "node BIGINT, label BIGINT, label_hash BIGINT")
-    return proposals.groupBy("node").agg(F.min_by("label", "label_hash").alias("label"))
+def _proposals(edges: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    """For each node and each chunk that has it, a node of its component."""
+    hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+    return hashed.mapInArrow(partial(_propose_labels, size=chunk_size), "node BIGINT, label BIGINT, label_hash BIGINT")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    chunk, rows = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        if (rows := rows + len(batch)) >= size:
+            yield chunk
+            chunk, rows = [], 0
+    if chunk:
+        yield chunk
 
 
-def _propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _propose_labels(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """For each node in a chunk of edges, the node with the lowest hash that the chunk connects it to."""
-    for chunk in batched(batches, BATCHES_PER_CHUNK):
+    for chunk in _chunks(batches, size):
         a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
         # For one seed the hash maps 64-bit ids one to one, so it can number the nodes in its own order.
         hashes, first, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)

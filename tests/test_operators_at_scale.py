@@ -85,7 +85,7 @@ def test_groups_are_found_through_long_shuffled_chains_and_a_hot_link(spark):
     links += [(item, "shared by a third") for item in groups[2]] + [(item, str(item)) for item in items[1990:2000]]
     memberships = spark.createDataFrame(links + links[:50], "item BIGINT, link STRING")
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        found = values(linked_groups(memberships, "item", ["link"]), "item", "group_id", "group_size")
+        found = values(linked_groups(memberships, "item", ["link"], chunk_size=400), "item", "group_id", "group_size")
     assert found == sorted((item, min(group), len(group)) for group in groups for item in group)
 
 
