@@ -149,19 +149,28 @@ def _blocks_for(similarity: Similarity) -> Column:
 
 
 def _postings(sets: DataFrame, similarity: Similarity, stage: Store) -> DataFrame:
-    """A row per set and prefix token, but for buckets whose sets all begin with the same, earlier token."""
-    tokens = sets.select(
-        "set_id",
-        "n_shingles",
-        "n_shared",
-        F.col("prefix")[0].alias("lead"),
-        F.posexplode("prefix").alias("position", "token"),
+    """A row per set and prefix token, with some of the set's earlier tokens as ``leading``.
+
+    A bucket is left out if its sets all begin with one earlier token, or are exactly those of an earlier bucket.
+    """
+    prefix = F.posexplode("prefix").alias("position", "token")
+    tokens = sets.select("set_id", "n_shingles", "n_shared", F.col("prefix")[0].alias("lead"), prefix)
+    buckets = tokens.groupBy("token").agg(
+        _blocks_for(similarity).alias("blocks"),
+        F.bit_xor("set_id").alias("members"),
+        F.min("position").alias("earliest"),
+        F.expr("count(*) > 1 AND (min(lead) != max(lead) OR min(position) = 0) AS needed"),
+    )
+    distinct = buckets.where("needed").groupBy("members", "blocks").agg(F.min_by("token", "earliest").alias("token"))
+    posted = lookup_join(tokens.drop("lead"), stage(distinct.drop("members")), ["token"])
+    in_order = F.sort_array(F.collect_list(F.struct("position", "token", "blocks"))).alias("postings")
+    return (
+        posted.groupBy("set_id", "n_shingles", "n_shared")
+        .agg(in_order)
+        .withColumn("leading", F.slice("postings.token", 1, LEADING_TOKENS))
+        .select("*", F.posexplode("postings").alias("before", "posting"))
+        .selectExpr("set_id", "n_shingles", "n_shared", "posting.*", "slice(leading, 1, before) AS leading")
     )
-    needed = F.expr("count(*) > 1 AND (min(lead) != max(lead) OR min(position) = 0)")
-    buckets = tokens.groupBy("token").agg(_blocks_for(similarity).alias("blocks"), needed.alias("needed"))
-    posted = lookup_join(tokens.drop("lead"), stage(buckets.where("needed").drop("needed")), ["token"])
-    leading = sets.select("set_id", F.slice("prefix", 1, LEADING_TOKENS).alias("leading"))
-    return posted.join(leading, "set_id").withColumn("leading", F.slice("leading", 1, F.col("position")))
 
 
 def _unsettled(postings: DataFrame, labels: DataFrame, similarity: Similarity, stage: Store) -> DataFrame:
