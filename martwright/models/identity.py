@@ -7,15 +7,29 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.components import linked_groups
+from martwright.operators.components import connected_groups, linked_groups
 from martwright.operators.joins import lookup_join
+from martwright.operators.ordering import with_previous
 from martwright.session import materialized
 
-# An address given under more family names than this is a stand-in, and says nothing about who gave it.
-NAMES_PER_REAL_ADDRESS = 10
+# Two accounts link only if fewer strangers than this are expected to match as well by chance.
+MAX_COINCIDENCES = 0.1
 
-# No real address is longer (RFC 5321), so a longer text has to match exactly.
-LONGEST_ADDRESS = 254
+# How likely the names of two strangers are to look like variants of one name.
+NEAR_MISS_CHANCE = 0.015
+
+# Added to the accounts at hand, since a small table says little about how common a name is.
+UNSEEN_ACCOUNTS = 1000
+
+# The orders in which spellings are laid out, each as what neighbours must share and what then sorts them.
+_PASSES = (
+    ("address", "given || ',' || family"),
+    ("address", "family || ',' || given"),
+    ("address", "name"),
+    ("IF(is_in_address, address, NULL)", "name"),
+    ("IF(is_whole, name || digits, NULL)", "address"),
+    ("IF(is_whole, name || digits, NULL)", "reverse(address)"),
+)
 
 # Latin letters with an accent or a stroke, and their plain forms.
 _PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ı": "i"} | {
@@ -44,52 +58,73 @@ def probable_persons(raw_customers: DataFrame) -> DataFrame:
 
     Case, accents and punctuation aside, two accounts match if
 
-    * they have one address and the same given name, or the same initial and family name; or
-    * they have one address and it spells out the name on both; or
-    * they have the same two names, in either order, and addresses one typing error apart.
+    * they have one address, and each word of one name is a word of the other, a typing error from one or its initial.
+      If a given or family name is missing, the address must spell out what both accounts have; or
+    * they have the same words in their names, in any order, and addresses that are one typing error apart but hold the
+      same digits.
 
-    An address alone is not enough, since households share one. Each rule is turned into signatures
-    that matching accounts have in common, so no two accounts are ever compared.
+    An address alone is not enough, since households share one. And a match counts for less the more names its address
+    has and the commoner its name is, so namesakes on a stand-in address stay apart. Only spellings that are neighbours
+    in one of several sort orders are compared, which keeps the work linear.
     """
     spellings = _spellings(raw_customers)
-    spelled_out = "IF(contains(address, coalesce(given, family)), '', NULL)"
-    same_address = spellings.selectExpr(
-        "customer_id", "address", f"explode(array(given, left(given, 1) || '.' || family, {spelled_out})) AS name"
+    passes = ", ".join(
+        f"struct(xxhash64({number}, {key}) AS block, {order} AS place, isnotnull({key}) AS takes_part)"
+        for number, (key, order) in enumerate(_PASSES)
     )
-    # Texts one typing error apart are equal once at most one character is taken out of each.
-    places = F.expr(f"explode(sequence(0, IF(length(address) > {LONGEST_ADDRESS}, 0, length(address))))")
-    similar_address = _namesakes(spellings).withColumn("place", places)
-    shortened = "IF(place = 0, address, overlay(address, '', place, 1))"
-    similar_address = similar_address.selectExpr("customer_id", f"{shortened} AS address", "name")
-    signatures = same_address.union(similar_address).where("name IS NOT NULL")
-    hashed = signatures.selectExpr("customer_id", "xxhash64(address) AS address", "xxhash64(name) AS name")
-    persons = linked_groups(hashed, "customer_id", ["address", "name"])
+    laid_out = spellings.selectExpr(f"inline(array({passes}))", "struct(*) AS a")
+    pairs = with_previous(laid_out.where("takes_part"), "block", ["place", "a.customer_id", "a.name"], "a", "b")
+    links = pairs.where(_is_match()).selectExpr("a.customer_id AS a", "b.customer_id AS b")
+    persons = connected_groups(links, "customer_id")
     return persons.withColumnsRenamed({"group_id": "person_id", "group_size": "account_count"})
 
 
+def _is_match() -> str:
+    """Whether the spellings ``a`` and ``b`` are of one person, as SQL."""
+    is_initial = "least(length(x), length(y)) = 1 AND left(x, 1) = left(y, 1)"
+    variants = f"x = y OR {is_initial} OR greatest(length(x), length(y)) > 3 AND {_one_error_apart('x', 'y')}"
+    covered = " OR ".join(f"forall({p}.words, x -> exists({q}.words, y -> {variants}))" for p, q in ("ab", "ba"))
+    comparable = "a.is_whole AND b.is_whole OR a.is_in_address AND b.is_in_address"
+    similar_addresses = f"a.name = b.name AND a.digits = b.digits AND {_one_error_apart('a.address', 'b.address')}"
+    chance = f"greatest(a.name_share, b.name_share) + IF(a.name = b.name, 0, {NEAR_MISS_CHANCE})"
+    return f"""
+        (greatest(a.names_on_address, b.names_on_address) - 2) * ({chance}) < {MAX_COINCIDENCES}
+        AND IF(a.address = b.address, ({comparable}) AND ({covered}), {similar_addresses})"""
+
+
+def _one_error_apart(x: str, y: str) -> str:
+    """Whether a character was dropped, added or replaced, or two changed places, as SQL."""
+    same_characters = f"sort_array(split({x}, '')) = sort_array(split({y}, ''))"
+    return f"CASE levenshtein({x}, {y}, 2) WHEN 1 THEN TRUE WHEN 2 THEN {same_characters} ELSE FALSE END"
+
+
 def _spellings(raw_customers: DataFrame) -> DataFrame:
-    """The distinct plain forms of each account's ``given`` name, ``family`` name and telling ``address``."""
-    forms = raw_customers.select(
+    """The distinct plain forms of each account's names and address, with how many others have the same."""
+    plain = raw_customers.select(
         "customer_id",
-        _main_word("first_name").alias("given"),
-        _main_word("last_name").alias("family"),
+        _words("first_name").alias("given"),
+        _words("last_name").alias("family"),
         F.regexp_replace(_plain("email"), r"\+[^@ +]*+(?=@| at )| at |[^\p{L}\p{N}]", "").alias("address"),
     )
-    forms = materialized(forms.where("customer_id IS NOT NULL AND address != ''").distinct())
-    names = forms.groupBy("address").agg(F.countDistinct("family").alias("names"))
-    return lookup_join(forms, names.where(F.col("names") > NAMES_PER_REAL_ADDRESS), ["address"], "left_anti")
-
-
-def _namesakes(spellings: DataFrame) -> DataFrame:
-    """The spellings whose full ``name``, in either order, is also on another account."""
-    named = spellings.withColumn("name", F.expr("IF(given < family, given || ' ' || family, family || ' ' || given)"))
-    names = named.groupBy("name").agg(F.expr("min(customer_id) != max(customer_id) AS is_shared"))
-    return lookup_join(named, names.where("is_shared").select("name"), ["name"], "left_semi")
+    plain = plain.where("customer_id IS NOT NULL AND address != '' AND given || family != ''").distinct()
+    forms = materialized(
+        plain.selectExpr(
+            "*",
+            "sort_array(split(trim(given || ' ' || family), ' ')) AS words",
+            "array_join(words, ' ') AS name",
+            "regexp_replace(address, '[^0-9]', '') AS digits",
+            "given != '' AND family != '' AS is_whole",
+            "exists(split(IF(given = '', family, given), ' '), word -> contains(address, word)) AS is_in_address",
+        )
+    )
+    addresses = forms.groupBy("address").agg(F.count_distinct("name").alias("names_on_address"))
+    elsewhere = (F.count_distinct("address") - 1) / (forms.count() + UNSEEN_ACCOUNTS)
+    names = forms.groupBy("name").agg(elsewhere.alias("name_share"))
+    return materialized(lookup_join(lookup_join(forms, addresses, ["address"]), names, ["name"], hot_in=forms))
 
 
-def _main_word(name: str) -> Column:
-    """The first word, without middle names or second barrels. A lone letter, like the d in d'Anna, comes last."""
-    return F.regexp_substr(_plain(name), F.lit(r"\p{L}{2,}|\p{L}(?=\P{L}*$)"))
+def _words(name: str) -> Column:
+    return F.concat_ws(" ", F.regexp_extract_all(_plain(name), F.lit(r"\p{L}+"), 0))
 
 
 def _plain(name: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.itemsets import frequent_sets
@@ -12,17 +12,14 @@ from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import top_per_key, with_position
 from martwright.session import materialized
 
-# Two products are related if a buyer took them up at most this many products apart.
-CONTEXT = 8
+# The number of min-hash functions by which buyers are clustered.
+HASHES = 16
 
-# A product is another's neighbour if it makes up this share of the other's context. Less is taken for chance.
-MIN_AFFINITY = 0.01
-
-# Added to the size of each product's context, so that one buyer's history is not enough to make neighbours.
+# Added to the purchases of each circle, so that one buyer's history is not enough for a strong vote.
 DOUBT = 150
 
-# A longer history is dealt into strands of about this length, so that no task has to order all of it.
-STRAND_LENGTH = 10_000
+# A long range of positions is made in parts of this length, so that no array grows with a buyer's history.
+POSITIONS_PER_ARRAY = 10_000
 
 
 def bought_together(sales: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 10_000)) -> DataFrame:
@@ -36,52 +33,49 @@ def bought_together(sales: DataFrame, min_baskets: int = 3, min_support: Fractio
 def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
     """For each buyer the ``k`` best products that they have not bought, by ``position``.
 
-    Each product that a buyer has votes for its neighbours. Best sellers fill any places left, so a
-    buyer gets fewer than ``k`` only if there are no more products.
+    Buyers are clustered by min-hashes of all that they bought (Das et al., "Google News personalization", 2007): each
+    hash function puts two buyers into one *circle* with a probability equal to the overlap of their histories. A circle
+    votes for products by their share of its members' purchases. Every purchase counts in each of its buyer's circles,
+    so the work is linear in the purchases, whatever the size of a buyer.
+
+    Best sellers fill any places left, so a buyer gets fewer than ``k`` only if there are no more products.
     """
-    bought = sales.dropna(subset="product_id").groupBy("customer_id", "product_id")
-    purchases = materialized(bought.agg(F.min("sale_date").alias("first_day")))
-    buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    votes = lookup_join(purchases, _neighbours(purchases, buyers), ["product_id"])
+    purchases = materialized(sales.dropna(subset="product_id").select("customer_id", "product_id").distinct())
+    least = (F.min_by("product_id", F.xxhash64("product_id", F.lit(seed))) for seed in range(HASHES))
+    circles = F.array_distinct(F.array(*least)).alias("circles")
+    buyers = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), circles))
     candidates = (
-        votes.selectExpr("customer_id", "neighbour AS product_id", "affinity")
+        _votes(purchases, buyers.select("customer_id", "owned", F.explode("circles").alias("circle")), k)
         .unionByName(_best_sellers(purchases, buyers, k), allowMissingColumns=True)
         .unionByName(purchases.selectExpr("customer_id", "product_id", "TRUE AS is_owned"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(*map(F.expr, ["sum(affinity) AS score", "min(sales_rank) AS sales_rank", "max(is_owned) AS is_owned"]))
+        .agg(*map(F.expr, ["sum(share) AS score", "min(sales_rank) AS sales_rank", "max(is_owned) AS is_owned"]))
         .where("is_owned IS NULL")
     )
     best = top_per_key(candidates, ["customer_id"], [F.desc("score"), F.asc_nulls_last("sales_rank"), "product_id"], k)
     return best.select("customer_id", "position", "product_id")
 
 
-def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each product's neighbours, with the share of its context that they make up as ``affinity``.
-
-    A sliding context keeps the work linear in the purchases, where pairing all of a buyer's products would not.
-    """
-    strand = F.expr(f"pmod(xxhash64(product_id), ceil(owned / {STRAND_LENGTH}))")
-    following = Window.partitionBy("customer_id", strand).orderBy("first_day", "product_id").rowsBetween(1, CONTEXT)
-    links = (
-        lookup_join(purchases, buyers, ["customer_id"])
-        .withColumn("context", F.collect_list("product_id").over(following))
-        .select("product_id", F.explode("context").alias("other"))
-        .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, neighbour)")
-        .groupBy("product_id", "neighbour")
-        .count()
-    )
-    totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
+def _votes(purchases: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """For each member of a circle its leading products, with their ``share``. One chart holds all circles in turn."""
+    counts = lookup_join(purchases, members.drop("owned"), ["customer_id"]).groupBy("circle", "product_id").count()
+    chart = materialized(with_position(counts, ["circle", F.desc("count"), "product_id"]))
+    extent = F.min("position").alias("first"), F.max("position").alias("last"), F.sum("count").alias("total")
+    placed = materialized(lookup_join(members, chart.groupBy("circle").agg(*extent), ["circle"]))
     # Decimals add up to the same score in any order.
-    affinity = f"CAST(count / (total + {DOUBT}) AS DECIMAL(8, 7)) AS affinity"
-    shares = lookup_join(links, totals, ["product_id"]).selectExpr("product_id", "neighbour", affinity)
-    return materialized(shares.where(F.col("affinity") >= MIN_AFFINITY))
+    share = f"CAST(count / (total + {DOUBT}) AS DECIMAL(18, 17)) AS share"
+    return _leaders(placed, chart.drop("circle"), k).selectExpr("customer_id", "product_id", share)
 
 
 def _best_sellers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
-    """For a buyer who owns n products, the n + k with the most buyers: at least k of these are new to them."""
-    ranked = with_position(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    starts = buyers.selectExpr("*", f"explode(sequence(1L, owned + {k}, {STRAND_LENGTH})) AS start")
-    positions = f"sequence(start, least(start + {STRAND_LENGTH - 1}, owned + {k}))"
-    wanted = starts.selectExpr("customer_id", f"explode({positions}) AS position")
-    chart = materialized(ranked.select("position", "product_id"))
-    return lookup_join(wanted, chart, ["position"]).withColumnRenamed("position", "sales_rank")
+    chart = materialized(with_position(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"]))
+    leaders = _leaders(buyers.selectExpr("customer_id", "owned", "1L AS first", "NULL AS last"), chart, k)
+    return leaders.selectExpr("customer_id", "product_id", "position AS sales_rank")
+
+
+def _leaders(buyers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """For a buyer who owns n products, n + k chart entries from ``first`` to at most ``last``: k are new to them."""
+    last = f"least(first + owned + {k - 1}, last)"
+    starts = buyers.selectExpr("*", f"explode(sequence(first, {last}, {POSITIONS_PER_ARRAY})) AS start")
+    positions = F.expr(f"explode(sequence(start, least(start + {POSITIONS_PER_ARRAY - 1}, {last})))")
+    return lookup_join(starts.withColumn("position", positions), chart, ["position"])

@@ -163,3 +163,31 @@ def test_accounts_are_matched_across_spellings_but_not_on_an_address_or_a_name_a
     rows = [customer(key, first_name=a, last_name=b, email=email) for key, (a, b, email) in enumerate(accounts)]
     persons = probable_persons(raw(spark, CUSTOMERS, [*rows, customer(None)]))
     assert values(persons, "customer_id", "person_id", "account_count") == [(key, 0, 5) for key in range(5)]
+
+
+def test_a_match_weighs_all_words_the_digits_and_how_common_name_and_address_are(spark):
+    # All of these people are made up.
+    strangers = [("Ola", f"{a}{b}" * 4) for a in "bcdfghjklm" for b in "aeiou"]
+    long_address = "jo.park" + "x" * 300
+    accounts = [
+        ("Kim", "Lee", "desk@example.invalid"),
+        ("KIM", "Lée", "desk@example.invalid"),
+        ("Jo", "Park", f"{long_address}@example.invalid"),
+        ("Jo", "Park", f"{long_address}@exmple.invalid"),
+        ("Anna", "van Dijk", "anna1@example.invalid"),
+        ("Anna", "van Berg", "anna2@example.invalid"),
+        ("Anna", "van Loon", "anna2@example.invalid"),
+        *[(*name, "desk@example.invalid") for name in [*strangers, ("John", "Smith"), ("John", "Smith")]],
+        *[("John", "Smith", f"john.smith{number}@example.invalid") for number in range(1, 301)],
+    ]
+    rows = [customer(key, first_name=a, last_name=b, email=email) for key, (a, b, email) in enumerate(accounts)]
+    persons = probable_persons(raw(spark, CUSTOMERS, rows))
+    assert values(persons, "customer_id", "person_id") == [(0, 0), (1, 0), (2, 2), (3, 2)]
+
+
+@pytest.mark.parametrize("owned", [10_000, 10_001])
+def test_a_very_large_buyer_is_advised_like_any_other(spark, owned):
+    bought = {1: range(owned), 2: range(owned + 5)} | {buyer: range(-5, 0) for buyer in range(3, 9)}
+    sales = [sale(1, customer_id=buyer, product_id=product) for buyer in bought for product in bought[buyer]]
+    offers = recommend(raw(spark, SALES, sales)).where("customer_id = 1")
+    assert values(offers, "product_id") == list(range(owned, owned + 5))
