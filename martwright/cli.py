@@ -10,14 +10,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from martwright.entities import ENTITIES
+from martwright.entities import ENTITIES, LENIENT_ENTITIES
 from martwright.errors import WarehouseError
 from martwright.functions.clock import utc_now
-from martwright.jobs import rebuild, recovery
+from martwright.jobs import check, rebuild, recovery
+from martwright.jobs.clean import CleanOptions
+from martwright.jobs.dry_run import dry_run
 from martwright.jobs.load import LoadOptions, OnError, Selection
 from martwright.jobs.main import run as run_main_job
 from martwright.jobs.mart import report_total
 from martwright.jobs.setup import grant, set_up
+from martwright.operators.ordering import preview
 from martwright.reports import inspection
 from martwright.session import build_session
 from martwright.sources.csv_lines import CsvFormat
@@ -25,6 +28,7 @@ from martwright.sources.export import Export
 from martwright.streaming.ingest import follow_landing_folder
 from martwright.warehouse.access import read_mart
 from martwright.warehouse.catalog import Warehouse
+from martwright.warehouse.specs import cleaned_name
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 
@@ -48,7 +52,9 @@ def _run(warehouse: Warehouse, arguments: Namespace) -> None:
         csv_format=CsvFormat(arguments.delimiter, arguments.quoted),
         suffix=arguments.suffix,
     )
-    report = run_main_job(warehouse, arguments.now, options, strict=arguments.strict)
+    rules = LENIENT_ENTITIES if arguments.lenient else ENTITIES
+    cleaning = CleanOptions(rules, arguments.strict, arguments.quarantine, arguments.store_cleaned)
+    report = run_main_job(warehouse, arguments.now, options, cleaning)
     print(f"load: {report.load.status}")
     failed = report.load.files.where("status = 'failed'")
     if failures := failed.count():
@@ -64,6 +70,14 @@ def _stream(warehouse: Warehouse, _arguments: Namespace) -> None:
     print(f"total_count: {report_total(warehouse)}")
 
 
+def _dry_run(warehouse: Warehouse, _arguments: Namespace) -> None:
+    """Checksum, route and validate the landed files without loading any."""
+    found = dry_run(warehouse.landing_folder, warehouse.load_log.read())
+    _show("files by outcome", found.files.groupBy("target_table", "header_verdict", "would_load").count())
+    _show("files", found.files.orderBy(found.files.bad_lines.desc(), "file_name"))
+    _show("malformed lines", found.malformed_lines.orderBy("file_name", "line_no"))
+
+
 def _backfill(warehouse: Warehouse, arguments: Namespace) -> None:
     """Fill an empty warehouse, with its history and load log, from exported raw tables."""
     export = Export(warehouse.spark, arguments.export)
@@ -73,17 +87,31 @@ def _backfill(warehouse: Warehouse, arguments: Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, arguments: Namespace) -> None:
-    """Show table sizes, the newest rows, the largest discounts and the latest loads."""
+    """Show table sizes, previews, the newest rows, the largest discounts and the latest loads."""
     mart = read_mart(warehouse, arguments.role)
-    tables = {table.spec.name: table.read() for table in warehouse.main_tables()} | {warehouse.mart.spec.name: mart}
+    tables = check.layers(warehouse) | {warehouse.mart.spec.name: mart}
+    tables |= {table.spec.name: table.read() for table in (warehouse.load_log, warehouse.role_map)}
     _show("row counts", inspection.row_counts(tables))
     for entity in ENTITIES:
         layers = {name: tables[name] for name in (entity.raw_table, entity.clean_table)}
         _show(f"newest {entity.name}", inspection.newest_rows(layers, entity))
+        _show(f"some {cleaned_name(entity)}", preview(tables[cleaned_name(entity)], inspection.SAMPLE_SIZE))
     _show("largest discounts", inspection.largest_discounts(mart))
     _show("latest loads", inspection.load_history(warehouse.load_log.read()).orderBy("position"))
 
 
+def _totals(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Show control totals of every layer, of the clean sales ten minutes ago, and of the mart as each role sees it."""
+    for row in check.control_totals(warehouse, arguments.now or utc_now()).toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _past(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Show a clean table as it was some time ago."""
+    table = warehouse.clean(_ENTITIES[arguments.entity])
+    _show(f"{table.spec.name} {arguments.seconds_ago} ago", table.ago(arguments.seconds_ago, arguments.now))
+
+
 def _mart(warehouse: Warehouse, arguments: Namespace) -> None:
     """Show the mart as a role sees it, or write it to a new Parquet folder."""
     mart = read_mart(warehouse, arguments.role, arguments.as_of, arguments.now)
@@ -103,6 +131,12 @@ def _restore(warehouse: Warehouse, arguments: Namespace) -> None:
     print(recovery.restore(warehouse, _ENTITIES[arguments.entity], arguments.now or utc_now(), arguments.seconds_ago))
 
 
+def _recover(warehouse: Warehouse, arguments: Namespace) -> None:
+    """Start the clean tables anew from a snapshot's clones, catch up from the raw tables and build the mart again."""
+    recovery.recover(warehouse, arguments.snapshot_time, arguments.now)
+    print(f"total_count: {report_total(warehouse)}")
+
+
 def _expire(warehouse: Warehouse, arguments: Namespace) -> None:
     """Drop past states older than seven days, compact the tables, and list the folders that can now be deleted."""
     recovery.expire_history(warehouse, arguments.now or utc_now())
@@ -128,7 +162,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Warehouse, Namespace], None]) -> ArgumentParser:
-        subparser = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+        name = job.__name__.lstrip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         subparser.set_defaults(job=job)
         return subparser
 
@@ -143,9 +178,17 @@ def _parser() -> ArgumentParser:
     run.add_argument("--delimiter", default=CsvFormat.delimiter)
     run.add_argument("--quoted", action="store_true", help="let double quotes enclose fields")
     run.add_argument("--strict", action="store_true", help="fail if a merge meets a null in a required column")
+    run.add_argument("--lenient", action="store_true", help="format names, fill emails and keep undiscounted sales")
+    run.add_argument("--quarantine", action="store_true", help="keep the rows that cleaning drops, with the reasons")
+    run.add_argument("--store-cleaned", action="store_true", help="write cleaned_sales and cleaned_customers")
     command(_stream)
+    command(_dry_run)
     command(_backfill).add_argument("export", help="a folder with one <table>.parquet per table")
     command(_check).add_argument("--role", required=True)
+    command(_totals)
+    past = command(_past)
+    past.add_argument("entity", choices=list(_ENTITIES))
+    past.add_argument("--seconds-ago", type=_seconds, default=check.RECENT_PAST)
     mart = command(_mart)
     mart.add_argument("--role", required=True)
     mart.add_argument("--as-of", type=datetime.fromisoformat)
@@ -154,6 +197,7 @@ def _parser() -> ArgumentParser:
     restore = command(_restore)
     restore.add_argument("entity", choices=list(_ENTITIES))
     restore.add_argument("--seconds-ago", type=_seconds, default=recovery.LOOK_BACK)
+    command(_recover).add_argument("snapshot_time", type=datetime.fromisoformat, help="the time in the clones' names")
     command(_expire)
     return parser
 

@@ -6,7 +6,7 @@ Operators and jobs are written against :class:`Entity`, so sales and customers s
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The source's own clock. It decides which version of a record wins, and nothing else.
 VERSION = "last_updated"
@@ -26,6 +26,8 @@ class Entity:
         required: The clean table never stores a null in any of these.
         positive: Cleaning drops a row unless all of these are above zero.
         clamped: A negative value in any of these is stored as zero.
+        capitalized: Each word in these is stored with a capital first and small letters after it.
+        filled: The texts that are stored in place of a null in these columns.
         defaults: SQL values for the columns that a write to the clean table leaves out.
     """
 
@@ -38,8 +40,15 @@ class Entity:
     required: tuple[str, ...]
     positive: tuple[str, ...] = ()
     clamped: tuple[str, ...] = ()
+    capitalized: tuple[str, ...] = ()
+    filled: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def indispensable(self) -> list[str]:
+        """The required columns that cleaning does not fill, so that a row without them cannot be stored."""
+        return [name for name in self.required if name not in self.filled]
+
     @property
     def attributes(self) -> list[str]:
         """The columns other than key and version, in table order."""
@@ -90,3 +99,15 @@ CUSTOMERS = Entity(
 
 # In routing order: a file whose name holds both words is a sales file.
 ENTITIES = (SALES, CUSTOMERS)
+
+PLACEHOLDER_EMAIL = "unknown@example.invalid"
+
+# The same tables under lenient rules: sales need no discount, a missing email is filled, and names are formatted.
+LENIENT_SALES = replace(SALES, positive=())
+LENIENT_CUSTOMERS = replace(
+    CUSTOMERS,
+    needed=("customer_id", "first_name", "last_name", "registration_date"),
+    capitalized=("first_name", "last_name"),
+    filled={"email": PLACEHOLDER_EMAIL},
+)
+LENIENT_ENTITIES = (LENIENT_SALES, LENIENT_CUSTOMERS)

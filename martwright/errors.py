@@ -23,6 +23,10 @@ class TableExists(WarehouseError):
     """A job would have to overwrite a table that it must leave alone."""
 
 
+class TableMissing(WarehouseError):
+    """A table that a job has to start from does not exist."""
+
+
 class RequiredColumnMissing(WarehouseError):
     """A strict merge would have stored a null in a required column."""
 

@@ -17,7 +17,7 @@ def clamp_negative(name: str, sql_type: str) -> Column:
 
 def title_case(name: str) -> Column:
     """Upper case at the start and after each space, lower case elsewhere. Hyphens start no word."""
-    return F.initcap(name)
+    return F.expr(f"array_join(transform(split({name}, ' '), w -> upper(left(w, 1)) || lower(substr(w, 2))), ' ')")
 
 
 def all_present(names: Iterable[str]) -> Column:

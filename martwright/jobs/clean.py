@@ -3,21 +3,44 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from martwright.entities import Entity
+from martwright.entities import ENTITIES, Entity
 from martwright.errors import RequiredColumnMissing
-from martwright.operators.cleaning import rejected, with_valid_version_flag
-from martwright.operators.merging import decide, delivery_offers, held_back_rows, written_rows
+from martwright.functions.clock import TICK
+from martwright.operators.cleaning import cleaned, rejected, with_valid_version_flag
+from martwright.operators.merging import decide, delivery_offers, held_back_rows, without_settled, written_rows
 from martwright.session import checkpointed, together
 from martwright.warehouse.catalog import Warehouse
-from martwright.warehouse.specs import quarantine_spec
+from martwright.warehouse.specs import cleaned_name, quarantine_spec
 from martwright.warehouse.tables import RunTable
 
 
+@dataclass(frozen=True)
+class CleanOptions:
+    """How to clean.
+
+    Attributes:
+        entities: The rules, such as ``LENIENT_ENTITIES``. A warehouse should keep to one set of them.
+        strict: Fail, rather than set rows aside, if a merge meets a null in a required column.
+        quarantine: Keep the raw rows that cleaning drops in ``rejected_<entity>``, with the reasons.
+        store_cleaned: Write the cleaned layer as ``cleaned_<entity>``, which reads all raw rows in each run.
+    """
+
+    entities: Sequence[Entity] = ENTITIES
+    strict: bool = False
+    quarantine: bool = False
+    store_cleaned: bool = False
+
+
+DEFAULT_CLEANING = CleanOptions()
+
+
 class MergeReport:
     """What a merge decided: ``decisions`` has one row per offered record, with its ``action``."""
 
@@ -52,7 +75,7 @@ def merge_delivery(
     clean, refused = warehouse.clean(entity), warehouse.refused(entity)
     clean.check_next_run(committed_at)
     offers = clean.in_buckets(delivery_offers(delivery, refused.rows(), entity))
-    report = MergeReport(checkpointed(decide(offers, clean.rows(), entity)))
+    report = MergeReport(checkpointed(without_settled(decide(offers, clean.rows(), entity))))
     if strict and report.counts["refused"]:
         raise RequiredColumnMissing(entity.clean_table, report.change_rows, report.counts["refused"])
     together(
@@ -63,18 +86,30 @@ def merge_delivery(
     return report
 
 
-def merge_pending(warehouse: Warehouse, entity: Entity, now: datetime, *, strict: bool = False) -> MergeReport | None:
-    """Merge whatever the raw table has gained since the last merge, if anything."""
+def merge_pending(
+    warehouse: Warehouse, entity: Entity, now: datetime, options: CleanOptions = DEFAULT_CLEANING
+) -> MergeReport | None:
+    """Merge whatever the raw table has gained since the last merge, unless an earlier attempt at ``now`` did.
+
+    The optional tables are written first, and in a way that can be repeated.
+    """
     raw, since = warehouse.raw(entity), merged_until(warehouse, entity)
-    if not raw.runs(since, now):
+    pending = raw.runs(since, now)
+    if not pending or warehouse.clean(entity).last_run() == now:
         return None
-    return merge_delivery(warehouse, entity, raw.rows(since, now), now, strict=strict)
+    for run in pending if options.quarantine else ():
+        warehouse.open(RunTable, quarantine_spec(entity)).add_run(rejected(raw.written_at(run), entity), run, redo=True)
+    if options.store_cleaned:
+        warehouse.database.save_as(cleaned(raw.state(now), entity), cleaned_name(entity), replace=True)
+    return merge_delivery(warehouse, entity, raw.rows(since, now), now, strict=options.strict)
 
 
-def upsert_newer(warehouse: Warehouse, entity: Entity, offers: DataFrame, committed_at: datetime) -> None:
+def upsert_newer(warehouse: Warehouse, entity: Entity, offers: DataFrame, committed_at: datetime) -> MergeReport:
     """Upsert rows that are already clean and complete, one per key: new keys enter, and later versions replace."""
     clean = warehouse.clean(entity)
-    clean.commit(written_rows(decide(clean.in_buckets(offers), clean.rows(), entity), entity), committed_at)
+    report = MergeReport(decide(clean.in_buckets(offers), clean.rows(until=committed_at - TICK), entity))
+    clean.commit(written_rows(report.decisions, entity), committed_at)
+    return report
 
 
 def quarantine(warehouse: Warehouse, entity: Entity, raw: DataFrame, *, flag_lost: bool = False) -> RunTable:

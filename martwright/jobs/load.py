@@ -10,13 +10,12 @@ or when the load is given other options.
 from __future__ import annotations
 
 import logging
-from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 from functools import reduce
-from itertools import accumulate
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,15 +25,17 @@ from martwright.errors import MalformedFiles
 from martwright.functions.clock import timestamp
 from martwright.functions.file_names import CSV_SUFFIX
 from martwright.operators.routing import route_files
-from martwright.session import checkpointed, materialized, side_by_side, together
+from martwright.session import checkpointed, gathered, materialized, side_by_side, together
 from martwright.sources.csv_lines import PLAIN_CSV, CsvFormat, numbered_data_lines, parse_lines, tally_blocks
-from martwright.sources.landing import list_landing, many_small_files, read_lines
+from martwright.sources.landing import in_batches, list_landing, many_small_files, read_lines
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.specs import rejected_lines_spec
 from martwright.warehouse.tables import RunTable
 
 logger = logging.getLogger(__name__)
 
+OUTCOMES = "file_name STRING, status STRING, target_table STRING, rows_loaded BIGINT, rows_rejected BIGINT"
+
 
 class OnError(Enum):
     """What a malformed line keeps from being loaded."""
@@ -62,7 +63,7 @@ class LoadOptions:
     csv_format: CsvFormat = PLAIN_CSV
     suffix: str = CSV_SUFFIX
     files_per_batch: int = 20_000
-    bytes_per_batch: int = 1 << 40
+    bytes_per_batch: int = 128 << 30
 
     @property
     def read_as(self) -> str:
@@ -108,18 +109,20 @@ def load_files(
     # Fixed here, because the tables that it depends on are about to grow.
     routed = checkpointed(_select_files(warehouse, files, options))
 
-    skipped = routed.where("NOT selected")
     unread = ("0L AS rows_loaded", "coalesce(rejected_before, 0) AS rows_rejected")
-    reports = [skipped.selectExpr("file_name", "status", "target_table", *unread)]
-    for batch, names in _batches(routed.where("selected"), options):
+    skipped = routed.where("NOT selected").selectExpr("file_name", "status", "target_table", *unread)
+
+    def load_batch(batch: DataFrame, names: list[Row]) -> DataFrame:
         outcomes = file_outcomes(batch, _append_batch(warehouse, names, load_time, options))
         before_logging()
         record_outcomes(warehouse, outcomes.withColumn("read_as", F.lit(options.read_as)), load_time)
-        reports.append(outcomes.select(reports[0].columns))
-    none_found = len(reports) == 1 and skipped.where("status != 'ignored'").isEmpty()
-    status = "no_csv_files" if none_found else "success"
+        return outcomes.select(skipped.columns)
+
+    batches = in_batches(routed.where("selected"), options.files_per_batch, options.bytes_per_batch)
+    read = gathered(warehouse.spark, starmap(load_batch, batches), OUTCOMES)
+    status = "no_csv_files" if routed.where("status != 'ignored'").isEmpty() else "success"
     logger.info("load from %s: %s", warehouse.landing_folder, status)
-    return LoadReport(status, reduce(DataFrame.union, reports))
+    return LoadReport(status, skipped.union(read))
 
 
 def _select_files(warehouse: Warehouse, files: DataFrame, options: LoadOptions) -> DataFrame:

@@ -1,22 +1,24 @@
 """The main job: load, clean and mart, in that order.
 
 Each step works out from the stored tables what is left for it to do. After a stop anywhere, running
-the job again ends with the clean tables and the mart of an unbroken run.
+the job again, at the same time or a later one, ends with the clean tables and the mart of an unbroken run.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from martwright.entities import ENTITIES
+from martwright.errors import OutOfOrderRun
 from martwright.functions.clock import now_after
-from martwright.jobs.clean import MergeReport, merge_pending
+from martwright.jobs.clean import DEFAULT_CLEANING, CleanOptions, MergeReport, merge_pending
 from martwright.jobs.load import DEFAULT_OPTIONS, LoadOptions, LoadReport, load_files
-from martwright.jobs.mart import merge_mart, report_total
+from martwright.jobs.mart import merge_mart
+from martwright.jobs.run_log import Written, log_run
 from martwright.warehouse.catalog import Warehouse
+from martwright.warehouse.specs import MART
 
 logger = logging.getLogger(__name__)
 
@@ -25,41 +27,51 @@ STEPS = ("raw_tables", "file_load_log", "sales_clean", "customers_clean", "sales
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did. ``merges`` has an entry for each clean table that had raw rows waiting."""
+    """What a run did. ``merges`` has those that this attempt carried out, and ``written`` covers all its attempts."""
 
     load: LoadReport
     merges: Mapping[str, MergeReport]
-    total_count: int
+    written: Mapping[str, Written]
+
+    @property
+    def total_count(self) -> int:
+        """The number of rows in the mart."""
+        return self.written[MART.name].total_count
 
 
 def run(
     warehouse: Warehouse,
     now: datetime | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
+    cleaning: CleanOptions = DEFAULT_CLEANING,
     *,
-    strict: bool = False,
     after_step: Callable[[str], None] = lambda step: logger.info("finished with %s", step),
 ) -> RunReport:
     """Take the landed files all the way to the mart. The later steps run even if there is no file to load.
 
     Args:
-        now: The run's load and commit time. It must be later than that of every earlier run.
-        strict: Fail, rather than set rows aside, if a merge meets a null in a required column.
+        now: The run's load and commit time: later than every earlier run, or that of the last if it did not finish.
         after_step: Called with each of :data:`STEPS` once it is written. If it raises, the run stops there.
     """
-    now = now or now_after(*(table.last_run() for table in warehouse.versioned_tables()))
-    for table in warehouse.versioned_tables():
-        table.check_next_run(now)
+    finished = warehouse.run_log.last_run() or datetime.min
+    committed = max(table.last_run() or datetime.min for table in warehouse.versioned_tables())
+    now = now or now_after(finished, committed)
+    if now <= finished or now < committed:
+        raise OutOfOrderRun(f"a run took place at {max(finished, committed)}, so none can at {now}")
+    if now == committed:
+        # The merges of this run have begun, so files that have landed since must wait for the next.
+        options = replace(options, entities=())
 
     load = load_files(warehouse, now, options, before_logging=lambda: after_step("raw_tables"))
     after_step("file_load_log")
 
     merges = {}
-    for entity in ENTITIES:
-        if merge := merge_pending(warehouse, entity, now, strict=strict):
+    for entity in cleaning.entities:
+        if merge := merge_pending(warehouse, entity, now, cleaning):
             merges[entity.clean_table] = merge
         after_step(entity.clean_table)
 
-    merge_mart(warehouse, now)
-    after_step("sales_customers_mart")
-    return RunReport(load, merges, report_total(warehouse))
+    if merge := merge_mart(warehouse, now):
+        merges[MART.name] = merge
+    after_step(MART.name)
+    return RunReport(load, merges, log_run(warehouse, now))

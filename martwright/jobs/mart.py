@@ -7,37 +7,64 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martwright.entities import CUSTOMERS, ENTITIES, SALES, Entity
-from martwright.functions.clock import timestamp
+from martwright.jobs.clean import MergeReport
+from martwright.operators.history import last_versions
 from martwright.operators.joins import lookup_join
-from martwright.operators.mart import mart_changes, mart_rows
+from martwright.operators.mart import FROM_CUSTOMER, mart_changes, mart_rows
 from martwright.operators.row_policy import ADMIN_ROLE
-from martwright.session import together
+from martwright.session import materialized, together
 from martwright.warehouse.access import read_mart
 from martwright.warehouse.catalog import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def merge_mart(warehouse: Warehouse, committed_at: datetime) -> None:
-    """Bring the mart up to the state that the clean tables have at ``committed_at``.
+def merge_mart(warehouse: Warehouse, committed_at: datetime) -> MergeReport | None:
+    """Bring the mart up to the state that the clean tables have at ``committed_at``, if they have moved on.
 
-    A mart row can change only if its sale or its customer has changed since the mart's last commit,
-    so only those sales are joined with the customers.
+    The report holds the inserts and updates as they were stored.
     """
-    mart, sales, customers = warehouse.mart, warehouse.clean(SALES), warehouse.clean(CUSTOMERS)
+    mart = warehouse.mart
     since = mart.last_run()
-    if not sales.runs(since, committed_at) and not customers.runs(since, committed_at):
-        return
-    affected, all_sales = sales.state(committed_at), sales.rows(until=committed_at)
-    if since is not None:
-        changed = customers.rows(since, committed_at).selectExpr("customer_id", "TRUE AS customer_changed").distinct()
-        affected = lookup_join(affected, changed, ["customer_id"], "left", hot_in=all_sales)
-        affected = affected.where(F.col("customer_changed") | (F.col("committed_at") > timestamp(since)))
-    offers = mart.in_buckets(mart_rows(affected, customers.state(committed_at), all_sales))
-    mart.commit(mart_changes(offers, mart.state()), committed_at)
+    if not any(warehouse.clean(entity).runs(since, committed_at) for entity in ENTITIES):
+        return None
+    mart.commit(pending_changes(warehouse, since, committed_at), committed_at)
+    return MergeReport(mart.written_at(committed_at))
+
+
+def pending_changes(warehouse: Warehouse, since: datetime | None, until: datetime) -> DataFrame:
+    """What the commits to the clean tables in that time change in the mart.
+
+    Each history is cut down to the affected keys before its last versions are picked. Sales from before ``since`` are
+    read only if a customer is new, or has another name or country.
+    """
+    mart, sales, customers = warehouse.mart, warehouse.clean(SALES), warehouse.clean(CUSTOMERS)
+    if since is None:
+        offers = mart_rows(sales.state(until), customers.state(until), sales.rows(until=until))
+        return mart_changes(mart.in_buckets(offers), mart.state())
+    affected = sales.rows(since, until).select("sale_id", "customer_id")
+    if customers.runs(since, until) and not (changed := _changed_customers(warehouse, since, until)).isEmpty():
+        earlier = lookup_join(sales.rows(until=since).select(affected.columns), changed, ["customer_id"], "left_semi")
+        affected = affected.unionByName(materialized(earlier))
+        current = sales.state(until, only=affected)
+    else:
+        current = last_versions(sales.rows(since, until), [SALES.key])
+    # A sale that was once a changed customer's may since have moved on. It then finds no customer here, and stays.
+    offers = mart_rows(current, customers.state(until, only=affected), affected)
+    return mart_changes(mart.in_buckets(offers), mart.state(only=affected))
+
+
+def _changed_customers(warehouse: Warehouse, since: datetime, until: datetime) -> DataFrame:
+    customers = warehouse.clean(CUSTOMERS)
+    written = customers.rows(since, until)
+    new, old = (
+        last_versions(versions, [CUSTOMERS.key]).select(FROM_CUSTOMER)
+        for versions in (written, customers.restricted(customers.rows(until=since), written))
+    )
+    return materialized(new.exceptAll(old).select(CUSTOMERS.key))
 
 
 def merge_runs(

@@ -1,4 +1,4 @@
-"""Jobs on past states: snapshot, restore, backing out a run, and expiry."""
+"""Jobs on past states: snapshot, restore, recovery from clones, backing out a run, and expiry."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES, Entity
-from martwright.errors import TableExists
-from martwright.functions.clock import TICK, timestamp
-from martwright.jobs.rebuild import replay_clean
+from martwright.errors import TableExists, TableMissing
+from martwright.functions.clock import TICK, now_after, timestamp
+from martwright.jobs.rebuild import build_at_once, replay_clean
 from martwright.session import side_by_side
 from martwright.sources.export import run_times
 from martwright.warehouse.catalog import Warehouse
-from martwright.warehouse.specs import restored_name
+from martwright.warehouse.specs import clone_name, restored_name
 from martwright.warehouse.tables import RETENTION, VersionedTable
 
 LOOK_BACK = timedelta(seconds=3600)
@@ -26,10 +26,7 @@ def snapshot(warehouse: Warehouse, now: datetime, look_back: timedelta = LOOK_BA
 
     The names carry the time of this job, not the cutoff. If either is taken, neither clone is written.
     """
-    clones = {
-        f"{entity.clean_table.upper()}_CLONE_{now:%Y%m%d_%H%M%S}": warehouse.clean(entity).ago(look_back, now)
-        for entity in ENTITIES
-    }
+    clones = {clone_name(entity, now): warehouse.clean(entity).ago(look_back, now) for entity in ENTITIES}
     if taken := [name for name in clones if warehouse.database.has(name)]:
         raise TableExists(f"a snapshot never overwrites, and {' and '.join(taken)} already exists")
     side_by_side(warehouse.spark, lambda name: warehouse.database.save_as(clones[name], name), clones)
@@ -43,6 +40,28 @@ def restore(warehouse: Warehouse, entity: Entity, now: datetime, look_back: time
     return name
 
 
+def recover(warehouse: Warehouse, snapshot_at: datetime, now: datetime | None = None) -> datetime:
+    """Start the clean tables anew from the clones of the snapshot job at ``snapshot_at``, and the mart from nothing.
+
+    One run over all raw rows then catches up; its time is returned. The main job can go on from there, with a new run
+    log. If a clone is missing, nothing is written.
+    """
+    clones = {entity.name: clone_name(entity, snapshot_at) for entity in ENTITIES}
+    if missing := [name for name in clones.values() if not warehouse.database.has(name)]:
+        raise TableMissing(f"there is no {' and no '.join(missing)} to recover from")
+    now = now or now_after(*(warehouse.raw(entity).last_run() for entity in ENTITIES))
+    for table in (*warehouse.versioned_tables(), *map(warehouse.refused, ENTITIES), warehouse.run_log):
+        table.recreate()
+
+    def start_from_clone(entity: Entity) -> None:
+        cloned = warehouse.database.read(clones[entity.name]).withColumn("action", F.lit("insert"))
+        warehouse.clean(entity).commit(cloned, now - TICK)
+
+    side_by_side(warehouse.spark, start_from_clone, ENTITIES)
+    build_at_once(warehouse, lambda entity: warehouse.raw(entity).state(now), now)
+    return now
+
+
 def back_out_run(warehouse: Warehouse, entity: Entity, raw: DataFrame, bad_run: datetime) -> VersionedTable:
     """Build, beside the clean table, the table that the runs give without the rows loaded at ``bad_run``.
 

@@ -10,7 +10,7 @@ from martwright.entities import ENTITIES
 from martwright.sources.storage import make_folder
 from martwright.warehouse.access import create_mart_views
 from martwright.warehouse.catalog import Warehouse
-from martwright.warehouse.specs import ROLE_MAP
+from martwright.warehouse.specs import ROLE_MAP, RUN_LOG
 
 # The roles that a new warehouse starts with, and the region that each may see.
 INITIAL_GRANTS = (("ASIA", "Asia"), ("NORTH AMERICA", "North America"), ("EUROPE", "Europe"))
@@ -28,6 +28,8 @@ def set_up(warehouse: Warehouse, *, replace: bool = False) -> None:
         for table in tables:
             if table is not warehouse.load_log:
                 table.recreate()
+        if warehouse.database.has(RUN_LOG.name):
+            warehouse.run_log.recreate()
     if warehouse.role_map.read().isEmpty():
         grant(warehouse, INITIAL_GRANTS)
     for clean in map(warehouse.clean, ENTITIES):

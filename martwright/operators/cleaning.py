@@ -11,14 +11,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
+from martwright.entities import LENIENT_CUSTOMERS, LENIENT_SALES, PLACEHOLDER_EMAIL, SALES, VERSION, Entity
 from martwright.functions.scalars import clamp_negative, names_where, title_case
 from martwright.operators.constraints import conform
 from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import greatest_per_key
 
-PLACEHOLDER_EMAIL = "unknown@example.invalid"
-
 
 def _rules(entity: Entity) -> dict[str, str]:
     """The SQL condition that each checked column must meet."""
@@ -40,15 +38,19 @@ def valid_rows(raw: DataFrame, entity: Entity, *extra: str) -> DataFrame:
     return raw.where(is_valid(entity)).selectExpr(*entity.columns, *extra)
 
 
-def clamp(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Turn the negative values of the entity's clamped columns into zero."""
-    return rows.withColumns({name: clamp_negative(name, entity.columns[name]) for name in entity.clamped})
+def as_stored(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Clamp, capitalize and fill the columns for which the entity asks it."""
+    return rows.withColumns(
+        {name: clamp_negative(name, entity.columns[name]) for name in entity.clamped}
+        | {name: title_case(name) for name in entity.capitalized}
+        | {name: F.coalesce(name, F.lit(text)) for name, text in entity.filled.items()}
+    )
 
 
 def cleaned(raw: DataFrame, entity: Entity) -> DataFrame:
     """The newest valid version of each record, clamped. One shuffle."""
     newest = greatest_per_key(valid_rows(raw, entity), [entity.key], version_rank(entity))
-    return clamp(conform(newest, entity.columns), entity)
+    return as_stored(conform(newest, entity.columns), entity)
 
 
 def storable(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -71,22 +73,15 @@ def with_valid_version_flag(rejects: DataFrame, raw: DataFrame, entity: Entity)
 
 def standardized_customers(raw: DataFrame, placeholder: str = PLACEHOLDER_EMAIL) -> DataFrame:
     """Lenient customer cleaning: a missing email gets a placeholder, and names are put in title case."""
-    lenient = replace(CUSTOMERS, needed=tuple(name for name in CUSTOMERS.needed if name != "email"))
-    return cleaned(raw, lenient).withColumns(
-        {
-            "first_name": title_case("first_name"),
-            "last_name": title_case("last_name"),
-            "email": F.coalesce("email", F.lit(placeholder)),
-        }
-    )
+    return cleaned(raw, replace(LENIENT_CUSTOMERS, filled={"email": placeholder}))
 
 
 def sales_with_any_discount(raw: DataFrame) -> DataFrame:
     """Lenient sales cleaning. ``lost_by_filter`` marks the sales that the discount rule drops entirely."""
     newest = (
-        valid_rows(raw, replace(SALES, positive=()))
+        valid_rows(raw, LENIENT_SALES)
         .groupBy(SALES.key)
         .agg(F.max(version_rank(SALES)).alias("newest"), (F.count_if(is_valid(SALES)) == 0).alias("lost_by_filter"))
         .select(SALES.key, "newest.*", "lost_by_filter")
     )
-    return clamp(newest, SALES).select(*SALES.columns, "lost_by_filter")
+    return as_stored(newest, SALES).select(*SALES.columns, "lost_by_filter")

@@ -13,6 +13,7 @@ from martwright.entities import CUSTOMERS, SALES
 from martwright.operators.cleaning import storable
 from martwright.operators.history import with_replaced, with_validity
 from martwright.operators.joins import lookup_join
+from martwright.session import materialized
 
 MART_COLUMNS = (
     "sale_id",
@@ -26,12 +27,12 @@ MART_COLUMNS = (
 )
 _VALUES = MART_COLUMNS[1:]
 _FROM_SALE = [name for name in MART_COLUMNS if name in SALES.columns]
-_FROM_CUSTOMER = [name for name in MART_COLUMNS if name in CUSTOMERS.columns]
+FROM_CUSTOMER = [name for name in MART_COLUMNS if name in CUSTOMERS.columns]
 
 
 def mart_rows(sales: DataFrame, customers: DataFrame, all_sales: DataFrame | None = None) -> DataFrame:
     """Join clean sales, which may be a selection from ``all_sales``, with clean customers."""
-    joined = lookup_join(sales.select(_FROM_SALE), customers.select(_FROM_CUSTOMER), ["customer_id"], hot_in=all_sales)
+    joined = lookup_join(sales.select(_FROM_SALE), customers.select(FROM_CUSTOMER), ["customer_id"], hot_in=all_sales)
     return joined.select(*MART_COLUMNS)
 
 
@@ -47,17 +48,24 @@ def mart_changes(offers: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def mart_spans(sales_history: DataFrame, customers_history: DataFrame) -> DataFrame:
-    """The join of the two clean tables over time: one row for each span in which both versions were current."""
+    """The join of the two clean tables over time: one row for each span in which a sale's mart row stood.
+
+    A customer's versions are matched with the distinct spans of their sales, which are few however many the sales,
+    so each sale meets only the versions that it overlaps. Versions that change nothing in the mart are merged first.
+    """
     sales = with_validity(sales_history.select(*_FROM_SALE, "committed_at"), [SALES.key])
-    customers = with_validity(customers_history.select(*_FROM_CUSTOMER, "committed_at"), [CUSTOMERS.key])
-    customers = customers.withColumnsRenamed({"valid_from": "known_from", "valid_to": "known_to"})
-    return (
-        lookup_join(sales, customers, ["customer_id"])
-        .selectExpr(
-            *MART_COLUMNS, "greatest(valid_from, known_from) AS valid_from", "least(valid_to, known_to) AS valid_to"
-        )
-        .where("valid_to IS NULL OR valid_from < valid_to")
+    sales = sales.select(*_FROM_SALE, F.struct("valid_from", "valid_to").alias("span"))
+    versions = with_replaced(customers_history.select(*FROM_CUSTOMER, "committed_at"), [CUSTOMERS.key], FROM_CUSTOMER)
+    customers = with_validity(versions.where(~F.struct(*FROM_CUSTOMER).eqNullSafe(F.col("replaced"))), [CUSTOMERS.key])
+    spans = materialized(sales.select("customer_id", "span").distinct())
+    overlaps = lookup_join(spans, customers.drop("replaced"), ["customer_id"]).selectExpr(
+        *FROM_CUSTOMER,
+        "span",
+        "greatest(valid_from, span.valid_from) AS valid_from",
+        "least(valid_to, span.valid_to) AS valid_to",
     )
+    overlaps = overlaps.where("valid_to IS NULL OR valid_from < valid_to")
+    return lookup_join(sales, overlaps, ["customer_id", "span"]).select(*MART_COLUMNS, "valid_from", "valid_to")
 
 
 def mart_history(spans: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.entities import VERSION, Entity
 from martwright.functions.scalars import all_present, names_where
-from martwright.operators.cleaning import clamp, valid_rows, version_rank
+from martwright.operators.cleaning import as_stored, valid_rows, version_rank
 from martwright.operators.ordering import greatest_per_key
 
 IS_WRITTEN = "action IN ('insert', 'update')"
@@ -28,7 +28,7 @@ IS_HELD_BACK = "action IN ('refused', 'blocked')"
 
 def _action(entity: Entity) -> Column:
     """The action for an offer, given ``is_stored`` and the stored row's ``previous_updated``."""
-    written = F.when(~all_present(entity.required), "refused").otherwise(F.expr("IF(is_stored, 'update', 'insert')"))
+    written = F.when(~all_present(entity.indispensable), "refused").otherwise(F.expr("IF(is_stored, 'update', 'insert')"))
     left_alone = F.expr(f"IF({VERSION} IS NULL AND previous_updated IS NOT NULL, 'blocked', 'unchanged')")
     return F.when(F.expr(f"is_stored IS NULL OR {VERSION} > previous_updated"), written).otherwise(left_alone)
 
@@ -49,11 +49,18 @@ def delivery_offers(delivery: DataFrame, held_back: DataFrame, entity: Entity) -
 
     An earlier row can outrank a new one in two ways only: it is stored, or it was refused or blocked.
     Letting those ``held_back`` rows compete therefore changes the table as ranking all rows so far
-    would. ``is_repeat`` marks a held-back row that still leads.
+    would. ``is_repeat`` marks a held-back row that still leads, and ``is_delivered`` the records of the delivery.
     """
     rivals = held_back.selectExpr(*entity.columns, "TRUE AS is_repeat")
     candidates = valid_rows(delivery, entity, "FALSE AS is_repeat").union(rivals)
-    return greatest_per_key(candidates, [entity.key], version_rank(entity, "is_repeat")).drop("undated")
+    ranked = candidates.select(entity.key, "is_repeat", version_rank(entity, "is_repeat").alias("rank"))
+    leaders = ranked.groupBy(entity.key).agg(F.max("rank").alias("rank"), (~F.min("is_repeat")).alias("is_delivered"))
+    return leaders.select(entity.key, "rank.*", "is_delivered").drop("undated")
+
+
+def without_settled(decisions: DataFrame) -> DataFrame:
+    """Leave out the records that only a held-back row offers, if a later version has been stored since."""
+    return decisions.where("is_delivered OR action != 'unchanged'")
 
 
 def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -67,7 +74,7 @@ def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
     earlier = Window.partitionBy(entity.key).orderBy("committed_at").rowsBetween(Window.unboundedPreceding, -1)
     leaders = per_run.withColumn("_lead", F.max(rank).over(earlier)).where(F.isnull("_lead") | (rank > F.col("_lead")))
     # A leader with all required columns was either written or has the time of the row that was.
-    complete = all_present(entity.required)
+    complete = all_present(entity.indispensable)
     stored = {
         "is_stored": F.max(F.when(complete, True)).over(earlier),
         "previous_updated": F.max(F.when(complete, F.col(VERSION))).over(earlier),
@@ -77,12 +84,12 @@ def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def written_rows(decisions: DataFrame, entity: Entity) -> DataFrame:
     """The inserts and updates among ``decisions``, with the values that get stored."""
-    return clamp(decisions.where(IS_WRITTEN), entity)
+    return as_stored(decisions.where(IS_WRITTEN), entity)
 
 
 def held_back_rows(decisions: DataFrame, entity: Entity) -> DataFrame:
     """The refused and blocked rows as they were delivered, with the missing columns in ``reasons``."""
-    missing = names_where({name: f"{name} IS NULL" for name in (*entity.required, VERSION)})
+    missing = names_where({name: f"{name} IS NULL" for name in (*entity.indispensable, VERSION)})
     return decisions.where(IS_HELD_BACK).withColumn("reasons", missing)
 
 

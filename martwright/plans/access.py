@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.mart import rebuilt_mart
 from martwright.operators.row_policy import known_roles
-from martwright.plans.scratch import scratch_warehouse
+from martwright.plans.scratch import REPORT_TIME, scratch_warehouse
 from martwright.reports import roles
 from martwright.reports.inspection import stacked
 from martwright.session import together
@@ -27,9 +27,9 @@ def secure_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     together(
         spark,
         lambda: warehouse.role_map.append(export.grants),
-        lambda: warehouse.database.save_as(_mart(export), "rebuilt_mart"),
+        lambda: warehouse.mart.commit(_mart(export).selectExpr("*", "'insert' AS action"), REPORT_TIME),
     )
-    create_mart_views(warehouse, "rebuilt_mart")
+    create_mart_views(warehouse)
 
     def view_as(role: str) -> DataFrame:
         use_role(spark, role)

@@ -16,7 +16,7 @@ from martwright.operators.merging import replayed_history
 from martwright.plans.scratch import REPORT_TIME, scratch_warehouse
 from martwright.reports.inspection import stacked
 from martwright.session import side_by_side
-from martwright.sources.export import Export
+from martwright.sources.export import Export, run_times
 from martwright.warehouse.access import read_mart
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.tables import RETENTION
@@ -58,8 +58,13 @@ def mart_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def sales_as_of_timestamp(
     spark: SparkSession, folder: str, now: datetime = REPORT_TIME, look_back: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
-    """``sales_clean`` as it stood ten minutes ago."""
-    return _backfilled(Export(spark, folder), SALES, now=now).clean(SALES).as_of(now - look_back, now)
+    """``sales_clean`` as it stood ten minutes ago. It exists from the first run on, and an earlier time is refused."""
+    export, moment = Export(spark, folder), now - look_back
+    sales = _backfilled(export, SALES).clean(SALES)
+    if moment < sales.exists_since():
+        # A run that stored nothing has left no trace in the table.
+        sales.date_back(min(run_times(export.sales), default=now))
+    return sales.as_of(moment, now)
 
 
 def secure_mart_as_of(spark: SparkSession, folder: str, now: datetime = REPORT_TIME, role: str = "EUROPE") -> DataFrame:

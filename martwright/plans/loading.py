@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 
@@ -52,15 +51,18 @@ def files_to_mart_next_run(spark: SparkSession, folder: str, now: datetime = LOA
 
 
 class _DrillStop(Exception):
-    """Ends a run of the restart drill."""
+    """Ends a run of a drill."""
 
 
-def _stop_after(last_step: str) -> Callable[[str], None]:
+def run_and_stop(warehouse: Warehouse, last_step: str, now: datetime | None = None) -> None:
+    """Run the main job as far as ``last_step``, and break it off there."""
+
     def after_step(step: str) -> None:
         if step == last_step:
             raise _DrillStop(step)
 
-    return after_step
+    with suppress(_DrillStop):
+        main.run(warehouse.reopened(), now, after_step=after_step)
 
 
 def files_to_mart_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +72,7 @@ def files_to_mart_restart(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = landed_warehouse(Export(spark, folder))
     for last_step in ("raw_tables", "sales_clean", "customers_clean"):
-        with suppress(_DrillStop):
-            main.run(warehouse.reopened(), after_step=_stop_after(last_step))
+        run_and_stop(warehouse, last_step)
     main.run(warehouse.reopened())
     main.run(warehouse.reopened())
     in_mart = warehouse.mart.read().selectExpr("sale_id", "TRUE AS in_mart")

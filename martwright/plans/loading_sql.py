@@ -40,7 +40,9 @@ if(
 )"""
 
 
-def parsed_files(counting_upload: str = "landed_at DESC, upload_id DESC", fields: str = _PLAIN_FIELDS) -> str:
+def parsed_files(
+    counting_upload: str = "landed_at DESC, upload_id DESC", fields: str = _PLAIN_FIELDS, journal: str = "landing_files"
+) -> str:
     """Common table expressions from the uploads to the rows that a load of the new files appends."""
     return rf"""
     uploads AS (
@@ -51,7 +53,7 @@ def parsed_files(counting_upload: str = "landed_at DESC, upload_id DESC", fields
                  WHEN file_name ILIKE '%customers%' THEN 'raw_customers' END AS target_table,
             file_name IN (SELECT file_name FROM file_load_log) AS is_logged,
             row_number() OVER (PARTITION BY file_name ORDER BY {counting_upload}) = 1 AS counts
-        FROM landing_files
+        FROM {journal}
     ),
     files AS (FROM uploads WHERE counts),
     split_lines AS MATERIALIZED (

@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
-from martwright.functions.clock import TICK, timestamp
+from martwright.entities import CUSTOMERS, SALES, Entity
+from martwright.functions.clock import TICK
 from martwright.jobs.clean import upsert_newer
 from martwright.jobs.rebuild import build_at_once, loaded_between, replay_clean, replay_runs, replay_strictly
 from martwright.jobs.setup import set_up
 from martwright.operators.cleaning import storable
-from martwright.operators.history import with_replaced
+from martwright.operators.merging import written_rows
 from martwright.plans.scratch import REPORT_TIME, scratch_warehouse
 from martwright.reports import runs
 from martwright.reports.inspection import row_counts, stacked
@@ -84,12 +84,8 @@ def merge_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = scratch_warehouse(raw)
     latest = max(run_times(raw), default=REPORT_TIME)
     upsert_newer(warehouse, SALES, storable(loaded_between(raw, None, latest - TICK), SALES), latest - TICK)
-    upsert_newer(warehouse, SALES, storable(loaded_between(raw, latest - TICK, latest), SALES), latest)
-    return (
-        with_replaced(warehouse.clean(SALES).rows(), [SALES.key], [VERSION])
-        .where(F.col("committed_at") == timestamp(latest))
-        .selectExpr(*SALES.columns, "action", f"replaced.{VERSION} AS previous_updated")
-    )
+    merge = upsert_newer(warehouse, SALES, storable(loaded_between(raw, latest - TICK, latest), SALES), latest)
+    return written_rows(merge.decisions, SALES).select(*SALES.columns, "action", "previous_updated")
 
 
 def strict_sales_merge(spark: SparkSession, folder: str) -> DataFrame:

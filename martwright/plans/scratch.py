@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.session import estimated_bytes, scratch_folder, together, unique_name
+from martwright.session import estimated_bytes, scratch_folder, shuffle_partitions, together, unique_name
 from martwright.sources.export import Export
 from martwright.sources.uploads import land, latest_uploads
 from martwright.warehouse.catalog import Warehouse
@@ -15,16 +16,33 @@ from martwright.warehouse.catalog import Warehouse
 REPORT_TIME = datetime(2025, 3, 20, 12)
 LOAD_TIME = datetime(2025, 7, 1, 6)
 
-BYTES_PER_BUCKET = 1 << 30
+# Buckets hold a gigabyte each up to this number. From there on they grow in size as fast as in number.
+GIGABYTE_BUCKETS = 256
 
 _made_here: list[Warehouse] = []
 
 
-def scratch_warehouse(largest_input: DataFrame) -> Warehouse:
+def buckets_for(size_bytes: int) -> int:
+    """The buckets for a table of this size: 5,120 for 100 TiB. Each run writes up to one file per bucket."""
+    gigabytes = size_bytes >> 30
+    return max(1, min(gigabytes, math.isqrt(GIGABYTE_BUCKETS * gigabytes)))
+
+
+def scratch_warehouse(largest_input: DataFrame, *, disposable: bool = True) -> Warehouse:
     """A new, empty warehouse with enough buckets for its input and for the cluster's cores."""
     spark = largest_input.sparkSession
-    buckets = max(spark.sparkContext.defaultParallelism, estimated_bytes(largest_input) // BYTES_PER_BUCKET)
-    warehouse = Warehouse(spark, unique_name("scratch"), scratch_folder(spark, "warehouse"), buckets, disposable=True)
+    buckets = max(spark.sparkContext.defaultParallelism, buckets_for(estimated_bytes(largest_input)))
+    location = scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, unique_name("scratch"), location, buckets, disposable=disposable)
+    _made_here.append(warehouse)
+    return warehouse
+
+
+def in_new_session(lasting: Warehouse) -> Warehouse:
+    """A warehouse as another process opens it: in a new session, and with nothing but its folder to go by."""
+    session = lasting.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(lasting.spark))
+    warehouse = Warehouse(session, unique_name("scratch"), lasting.location)
     _made_here.append(warehouse)
     return warehouse
 

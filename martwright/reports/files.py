@@ -46,6 +46,11 @@ def header_drift(uploads: DataFrame) -> DataFrame:
     first_line = F.regexp_extract("csv_text", r"\A\ufeff?([^\n]*?)(?:\r?\n|\z)", 1)
     routed = uploads.where(is_discovered() & target_table().isNotNull())
     headers = routed.select("file_name", *UPLOAD_ORDER, F.when(F.col("csv_text") != "", first_line).alias("header"))
+    return header_verdicts(latest_uploads(headers))
+
+
+def header_verdicts(headers: DataFrame) -> DataFrame:
+    """Judge the ``header`` of each routed ``file_name``. That of an empty file is null."""
     names = F.transform(F.split(F.lower("header"), ","), lambda name: F.trim(name))
     expected = F.coalesce(*(F.when(target_table() == each.raw_table, F.lit(list(each.columns))) for each in ENTITIES))
     verdict = """
@@ -53,15 +58,8 @@ def header_drift(uploads: DataFrame) -> DataFrame:
              WHEN names = expected THEN 'match'
              WHEN sort_array(names) = sort_array(expected) THEN 'reordered'
              ELSE 'different' END AS verdict"""
-    return (
-        latest_uploads(headers)
-        .withColumns({"names": F.coalesce(names, F.array()), "expected": expected})
-        .selectExpr(
-            "file_name",
-            "size(names) AS header_fields",
-            "size(array_except(expected, names)) AS missing_columns",
-            verdict,
-        )
+    return headers.withColumns({"names": F.coalesce(names, F.array()), "expected": expected}).selectExpr(
+        "file_name", "size(names) AS header_fields", "size(array_except(expected, names)) AS missing_columns", verdict
     )
 
 

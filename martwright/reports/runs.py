@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
 from martwright.functions.scalars import all_present
-from martwright.operators.cleaning import clamp, is_valid
+from martwright.operators.cleaning import as_stored, is_valid
 from martwright.operators.history import last_versions, timeline, with_validity
 from martwright.operators.joins import lookup_join
 from martwright.operators.mart import mart_history, mart_spans
@@ -120,7 +120,7 @@ def rebuild_drift(raw: DataFrame, entity: Entity) -> DataFrame:
     values = F.struct(*entity.columns)
     so_far = timeline([entity.key]).rowsBetween(Window.unboundedPreceding, 0)
     last_written = F.last(F.when(F.expr(IS_WRITTEN), values), ignorenulls=True).over(so_far)
-    leaders = clamp(decide_all_runs(raw, entity), entity).withColumn("stored", last_written)
+    leaders = as_stored(decide_all_runs(raw, entity), entity).withColumn("stored", last_written)
     cause = F.when(~all_present(entity.required), "refused").when(F.isnull(VERSION), "undated").otherwise("tie")
     return (
         with_validity(leaders, [entity.key])

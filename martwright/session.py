@@ -79,6 +79,15 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def gathered(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The union of any number of parts. Each is written out before the next is made, so the plan stays one scan."""
+    folder, is_empty = scratch_folder(spark, "parts"), True
+    for part in parts:
+        part.write.mode("append").parquet(folder)
+        is_empty = False
+    return spark.createDataFrame([], schema) if is_empty else spark.read.schema(schema).parquet(folder)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

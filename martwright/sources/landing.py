@@ -7,17 +7,30 @@ are read from a copy under an escaped name.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import batched, chain, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from martwright.functions.file_names import CSV_SUFFIX
-from martwright.session import scratch_folder, session_defaults
-from martwright.sources.storage import copy_files, list_files, make_folder
+from martwright.functions.file_names import CSV_SUFFIX, GZIP_SUFFIX
+from martwright.operators.joins import lookup_join
+from martwright.session import gathered, materialized, scratch_folder, session_defaults
+from martwright.sources.storage import ListedFile, copy_files, examine_files, list_files, make_folder
+
+# Tasks get these functions with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NAMES_PER_PAGE = 100_000
+BYTES_PER_READ = 1 << 20
+LISTING = "file_name STRING, size_bytes BIGINT, landed_at TIMESTAMP_NTZ"
 
 _UNREADABLE_NAME = re.compile(r"^[_.]|:")
 _TO_ESCAPE = re.compile(r"^[_.]|[:%]")
@@ -25,15 +38,48 @@ _SCHEME_AND_HOST = r"\A[^/]++(//[^/]*+)?+"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``size_bytes`` and ``landed_at`` of the files directly in ``folder``. Opens none of them."""
-    files = list_files(folder)
-    listing = {
-        "file_name": pa.array((file.base_name for file in files), pa.string()),
-        "size_bytes": pa.array((file.size for file in files), pa.int64()),
-        "landed_at": pa.array((file.mtime_ns // 1000 for file in files), pa.timestamp("us")),
-    }
-    return spark.createDataFrame(pa.table(listing), "file_name STRING, size_bytes BIGINT, landed_at TIMESTAMP_NTZ")
+def list_landing(spark: SparkSession, folder: str, page_size: int = NAMES_PER_PAGE) -> DataFrame:
+    """``file_name``, ``size_bytes`` and ``landed_at`` of the files directly in ``folder``. Opens none of them.
+
+    A listing of more than one page goes to the shared scratch space page by page.
+    """
+
+    def as_rows(page: Sequence[ListedFile]) -> DataFrame:
+        columns = pa.struct({"file_name": pa.string(), "size_bytes": pa.int64(), "landed_at": pa.timestamp("us")})
+        return spark.createDataFrame(pa.Table.from_struct_array(pa.array(page, columns)), LISTING)
+
+    files = list_files(spark, folder)
+    first_page = list(islice(files, page_size))
+    if len(first_page) < page_size:
+        return as_rows(first_page)
+    return gathered(spark, map(as_rows, chain([first_page], batched(files, page_size))), LISTING)
+
+
+def in_batches(files: DataFrame, max_files: int, max_bytes: int) -> Iterator[tuple[DataFrame, list[Row]]]:
+    """Go through listed files in order of name. Each batch also comes as a list, which Spark's reader needs."""
+
+    def closed(batch: list[Row]) -> tuple[DataFrame, list[Row]]:
+        return files.where(F.col("file_name").between(batch[0].file_name, batch[-1].file_name)), batch
+
+    batch, size = [], 0
+    for file in files.orderBy("file_name").toLocalIterator():
+        if batch and (len(batch) == max_files or size + file.size_bytes > max_bytes):
+            yield closed(batch)
+            batch, size = [], 0
+        batch.append(file)
+        size += file.size_bytes
+    if batch:
+        yield closed(batch)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age. Spark's default skips those dated a week before the newest that it saw."""
+    return spark.readStream.option("maxFileAge", "100000d")
+
+
+def checksums(files: DataFrame, folder: str) -> DataFrame:
+    """Each ``file_name`` with the ``md5`` of its bytes."""
+    return examine_files(files, folder, lambda _, file: hashlib.file_digest(file, "md5").hexdigest(), "md5", pa.string())
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -55,7 +101,32 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFr
     escaped = copy_unreadable(spark, folder, copies, names)
     paths = [f"{copies}/{escaped[name]}" if name in escaped else f"{folder}/{name}" for name in names]
     text = spark.read.text([_literal(path) for path in paths], lineSep="\n")
-    return with_line_ids(_named_lines(text, F.col("_metadata.file_path").contains(copies.rpartition("/")[2])))
+    lines = with_line_ids(_named_lines(text, F.col("_metadata.file_path").contains(copies.rpartition("/")[2])))
+    return with_final_returns(lines, spark.createDataFrame(pa.table({"file_name": names})), folder)
+
+
+def with_final_returns(lines: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Give a file that ends in a carriage return that character back: without a line feed it is text.
+
+    The text source does not say whether a line feed followed a file's last line, so tasks look at the files' ends.
+    """
+    cut_short = examine_files(files, folder, _ends_in_return, "is_cut_short", pa.bool_()).where("is_cut_short")
+    if not cut_short.count():
+        return lines
+    place = F.max(F.struct("block_start", "line_id")).alias("place")
+    ends = lines.groupBy("file_name").agg(place).join(cut_short, "file_name")
+    ends = materialized(ends.select("file_name", "place.*", "is_cut_short"))
+    marked = lookup_join(lines, ends, ["file_name", "block_start", "line_id"], "left")
+    return marked.withColumn("line_text", F.expr(r"line_text || IF(is_cut_short, '\r', '')")).select(lines.columns)
+
+
+def _ends_in_return(name: str, file: pa.NativeFile) -> bool:
+    if not name.endswith(GZIP_SUFFIX):
+        return file.read_at(1, max(file.size() - 1, 0)) == b"\r"
+    unpacked, last = pa.CompressedInputStream(file, "gzip"), b""
+    while part := unpacked.read(BYTES_PER_READ):
+        last = part
+    return last.endswith(b"\r")
 
 
 def stream_lines(spark: SparkSession, folder: str, copies: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -64,7 +135,7 @@ def stream_lines(spark: SparkSession, folder: str, copies: str, bytes_per_batch:
     def follow(path: str, is_copy: bool) -> DataFrame:
         path = make_folder(spark, path)
         # Without the recursive lookup, Spark would take a subfolder such as day=1 for a partition of a table.
-        reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+        reader = file_stream(spark).options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         depth = re.sub(_SCHEME_AND_HOST, "", path).count("/")
@@ -90,8 +161,7 @@ def copy_unreadable(spark: SparkSession, folder: str, copies: str, names: Iterab
         for name in names
         if _UNREADABLE_NAME.search(name)
     }
-    present = {file.base_name for file in list_files(copies)}
-    copy_files(spark, folder, copies, {name: copy for name, copy in escaped.items() if copy not in present})
+    copy_files(spark, folder, copies, escaped)
     return escaped
 
 

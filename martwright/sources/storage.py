@@ -1,24 +1,26 @@
 """The few file operations that Spark's readers and writers lack: a full listing, and files of a given name.
 
-Folders are handled through Hadoop, like all tables. Listing and writing single files goes through Arrow,
+Folders are handled through Hadoop, like all tables. Reading and writing single files goes through Arrow,
 which tasks can use too, so a landing folder must lie on ``file:``, ``hdfs:``, ``s3a:``, ``gs:`` or ``abfss:``.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from martwright.session import scratch_folder
 
@@ -59,10 +61,47 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
 
-def list_files(folder: str) -> list[fs.FileInfo]:
-    """The files directly in a folder, including the empty and hidden ones that Spark's listing leaves out."""
-    system, path = _in_arrow(folder)
-    return [entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file]
+class ListedFile(NamedTuple):
+    """A file's name, size and time of modification in microseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
+def list_files(spark: SparkSession, folder: str) -> Iterator[ListedFile]:
+    """The files directly in a folder, one by one, with the empty and hidden ones that Spark's listing leaves out."""
+    system, path = _in_hadoop(spark, folder)
+    if not system.exists(path):
+        return
+    if system.getScheme() == "file":
+        # Hadoop would read a mounted folder in one piece, and fail on a name with a colon.
+        with os.scandir(path.toUri().getPath()) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                yield ListedFile(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000)
+        return
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield ListedFile(entry.getPath().getName(), entry.getLen(), entry.getModificationTime() * 1000)
+
+
+def examine_files(
+    files: DataFrame, folder: str, examine: Callable[[str, pa.NativeFile], Any], name: str, kind: pa.DataType
+) -> DataFrame:
+    """Each ``file_name`` with what ``examine`` makes of that name and the open file, on the executors."""
+
+    def examine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _in_arrow(folder)
+        for batch in batches:
+            findings = []
+            for file_name in batch["file_name"].to_pylist():
+                with system.open_input_file(_below(root, file_name)) as file:
+                    findings.append(examine(file_name, file))
+            yield batch.append_column(name, pa.array(findings, kind))
+
+    names = files.select("file_name")
+    return names.mapInArrow(examine_batches, f"file_name STRING, {name} {from_arrow_type(kind).simpleString()}")
 
 
 def write_files(files: DataFrame, folder: str, compression: str | None = None) -> None:
@@ -78,11 +117,13 @@ def write_files(files: DataFrame, folder: str, compression: str | None = None) -
 
 
 def copy_files(spark: SparkSession, source_folder: str, target_folder: str, new_names: dict[str, str]) -> None:
-    """Copy files under new names, spread over the executors."""
+    """Copy files under new names, spread over the executors. A copy that exists stays as it is."""
 
     def copy(pairs: Iterable[Row]) -> None:
         (source_system, source_root), (system, root) = _in_arrow(source_folder), _in_arrow(target_folder)
         for name, new_name in pairs:
+            if system.get_file_info(_below(root, new_name)).is_file:
+                continue
             source = source_system.open_input_stream(_below(source_root, name), compression=None)
             with source, _published(system, _below(root, new_name), None) as target:
                 target.upload(source)

@@ -9,18 +9,28 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities import ENTITIES, Entity
-from martwright.functions.clock import TICK, UTC_NOW_SQL, timestamp, utc_now
+from martwright.functions.clock import UTC_NOW_SQL, timestamp, utc_now
 from martwright.functions.file_names import CSV_SUFFIX, target_table
 from martwright.jobs.load import append_lines, file_outcomes, log_files, record_outcomes
 from martwright.operators.joins import lookup_join
 from martwright.operators.routing import route_files
 from martwright.session import materialized, side_by_side
-from martwright.sources.landing import copy_unreadable, list_landing, many_small_files, stream_lines, with_line_ids
+from martwright.sources.landing import (
+    NAMES_PER_PAGE,
+    copy_unreadable,
+    file_stream,
+    list_landing,
+    many_small_files,
+    stream_lines,
+    with_final_returns,
+    with_line_ids,
+)
 from martwright.sources.storage import list_files
 from martwright.sources.uploads import UPLOAD_ORDER, UPLOADS, upload_lines
 from martwright.streaming.runner import drain, progress_folder
@@ -36,7 +46,7 @@ UPLOAD_RECEIPTS = TableSpec(
 
 def follow_uploads(warehouse: Warehouse) -> DataFrame:
     """Load what the upload journal has gained, and return the receipts of all uploads so far."""
-    journal = warehouse.spark.readStream.table(warehouse.open(Table, UPLOADS).name)
+    journal = file_stream(warehouse.spark).table(warehouse.open(Table, UPLOADS).name)
     drain(warehouse, UPLOADS.name, _with_batch_time(journal), lambda batch, _id: ingest_uploads(warehouse, batch))
     return warehouse.open(RunTable, UPLOAD_RECEIPTS).read()
 
@@ -74,9 +84,11 @@ def follow_landing_folder(warehouse: Warehouse, bytes_per_batch: int | None = No
     """
     spark, folder = warehouse.spark, warehouse.landing_folder
     copies = progress_folder(warehouse, "escaped_names")
-    landed = [file for file in list_files(folder) if file.base_name.endswith(CSV_SUFFIX)]
-    copy_unreadable(spark, folder, copies, (file.base_name for file in landed))
-    if any(file.size == 0 for file in landed):
+    has_empty_files = False
+    for page in batched((file for file in list_files(spark, folder) if file.name.endswith(CSV_SUFFIX)), NAMES_PER_PAGE):
+        copy_unreadable(spark, folder, copies, (file.name for file in page))
+        has_empty_files |= any(file.size == 0 for file in page)
+    if has_empty_files:
         # An empty file has no line by which a batch could know of it.
         empty = route_files(list_landing(spark, folder).where("size_bytes = 0"), warehouse.load_log.read())
         log_files(warehouse, empty.where("status = 'pending'"), utc_now())
@@ -95,10 +107,11 @@ def lines_to_mart(warehouse: Warehouse, batch: DataFrame) -> None:
     try:
         routed = route_files(lines.select("file_name").distinct(), _log_without(warehouse, load_time))
         pending = materialized(routed.where("status = 'pending'").select("file_name"))
-        _load(warehouse, pending, lookup_join(lines, pending, ["file_name"], "left_semi"), load_time)
+        wanted = lookup_join(lines, pending, ["file_name"], "left_semi")
+        _load(warehouse, pending, with_final_returns(wanted, pending, warehouse.landing_folder), load_time)
     finally:
         lines.unpersist()
-    upsert_runs(warehouse, [load_time], lambda entity, run: warehouse.raw(entity).rows(run - TICK, run))
+    upsert_runs(warehouse, [load_time], lambda entity, run: warehouse.raw(entity).written_at(run))
 
 
 def _load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, load_time: datetime) -> DataFrame:

@@ -106,7 +106,8 @@ def follow_region_revenue(warehouse: Warehouse, files_per_batch: int | None = No
     def apply(batch: DataFrame, _batch_id: int) -> None:
         committed_at = now_after(warehouse.clean(SALES).last_run(), totals.last_run())
         upsert_batch(warehouse, SALES, batch, committed_at)
-        deltas = revenue_deltas(warehouse.clean(SALES).rows(), totals.last_run())
+        sales, since = warehouse.clean(SALES), totals.last_run()
+        deltas = revenue_deltas(sales.restricted(sales.rows(), sales.rows(since)), since)
         totals.commit(_new_totals(totals.read(), deltas), committed_at)
 
     drain(warehouse, REGION_REVENUE.name, follow_raw(warehouse, SALES, files_per_batch), apply)

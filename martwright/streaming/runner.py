@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from martwright.entities import Entity
+from martwright.sources.landing import file_stream
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.specs import PROVENANCE
 
@@ -18,7 +19,7 @@ def progress_folder(warehouse: Warehouse, job: str) -> str:
 
 def follow_raw(warehouse: Warehouse, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
     """The rows appended to a raw table, as a stream. Without ``files_per_batch``, a batch holds whole runs."""
-    reader = warehouse.spark.readStream
+    reader = file_stream(warehouse.spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.table(warehouse.raw(entity).name).selectExpr(*entity.columns, *PROVENANCE)

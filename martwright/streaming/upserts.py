@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martwright.entities import ENTITIES, VERSION, Entity
 from martwright.functions.clock import TICK, now_after, timestamp
 from martwright.jobs.mart import merge_runs
-from martwright.operators.cleaning import clamp, rejected, valid_rows
+from martwright.operators.cleaning import as_stored, rejected, valid_rows
 from martwright.operators.ordering import greatest_per_key
 from martwright.session import together
 from martwright.sources.export import run_times
@@ -47,12 +47,12 @@ def upsert_batch(warehouse: Warehouse, entity: Entity, batch: DataFrame, committ
     clean, rank = warehouse.clean(entity), _rank(entity.attributes)
     offers = greatest_per_key(valid_rows(batch, stream_rules(entity), "load_time"), [entity.key], rank)
     unclamped = {name: F.coalesce(f"delivered_{name}", name) for name in entity.clamped}
-    rivals = clean.state().withColumns(unclamped).select(entity.key, rank.alias("rival"))
+    rivals = clean.state(only=batch).withColumns(unclamped).select(entity.key, rank.alias("rival"))
     compared = clean.in_buckets(offers).join(rivals.hint("merge"), entity.key, "left")
     winners = compared.where(F.isnull("rival") | (rank > F.col("rival")))
     bookkeeping = {f"delivered_{name}": F.col(name) for name in entity.clamped}
     bookkeeping["action"] = F.expr("IF(rival IS NULL, 'insert', 'update')")
-    clean.commit(clamp(winners.withColumns(bookkeeping), entity), committed_at)
+    clean.commit(as_stored(winners.withColumns(bookkeeping), entity), committed_at)
 
 
 def upsert_runs(warehouse: Warehouse, runs: Sequence[datetime], rows: Callable[[Entity, datetime], DataFrame]) -> None:

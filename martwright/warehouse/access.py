@@ -1,19 +1,22 @@
 """Reading the mart as a role.
 
 Spark has no notion of roles, so the active role is a session variable and the views that use it are
-temporary: call :func:`create_mart_views` in each session. Until a role is set they show nothing.
+temporary. Setting a warehouse up or opening it makes them, and until a role is then set they show nothing.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.row_policy import ADMIN_ROLE, visible_to
-from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.specs import MART
 
+if TYPE_CHECKING:
+    from martwright.warehouse.catalog import Warehouse
+
 SECURE_VIEW = "secure_sales_mart"
 ACTIVE_ROLE = "session.active_role"
 
@@ -23,18 +26,14 @@ def use_role(spark: SparkSession, role: str | None) -> None:
     spark.sql(f"DECLARE OR REPLACE VARIABLE {ACTIVE_ROLE} STRING DEFAULT :role", {"role": role})
 
 
-def create_mart_views(warehouse: Warehouse, copy: str | None = None) -> None:
-    """Offer the mart under its own name and as ``secure_sales_mart``, both filtered for the active role.
-
-    With ``copy``, the views show that saved table of the warehouse in place of the maintained mart.
-    """
-    spark = warehouse.spark
+def create_mart_views(warehouse: Warehouse) -> None:
+    """Offer the mart under its own name and as ``secure_sales_mart``, both filtered for the active role."""
+    spark, mart = warehouse.spark, warehouse.mart.current_sql()
     use_role(spark, None)
-    mart = warehouse.database.name_of(copy) if copy else f"({warehouse.mart.current_sql()})"
     granted = f"SELECT allowed_region FROM {warehouse.role_map.name} WHERE role_name = {ACTIVE_ROLE}"
     policy = f"{ACTIVE_ROLE} = '{ADMIN_ROLE}' OR region IN ({granted})"
     for view in (MART.name, SECURE_VIEW):
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM {mart} WHERE {policy}")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT * FROM ({mart}) WHERE {policy}")
 
 
 def read_mart(warehouse: Warehouse, role: str, as_of: datetime | None = None, now: datetime | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from martwright.entities import ENTITIES, Entity
 from martwright.session import shuffle_partitions
 from martwright.sources.storage import make_folder
 from martwright.warehouse import specs
+from martwright.warehouse.access import create_mart_views
 from martwright.warehouse.database import Database
 from martwright.warehouse.specs import TableSpec
 from martwright.warehouse.tables import RunTable, Table, VersionedTable
@@ -23,6 +24,7 @@ class Warehouse:
     """Opens a warehouse, creating its database now and each table when a job first asks for it.
 
     All state lies in the tables, so a new object on the same database goes on where an old one stopped.
+    If the mart and the grants exist, the session gets the filtered views of :mod:`.access`.
 
     Args:
         database: The Spark database.
@@ -42,6 +44,8 @@ class Warehouse:
         self.database.create()
         self._opened: dict[str, Table] = {}
         self._opening = threading.Lock()
+        if not disposable and all(map(self.database.has, (f"{specs.MART.name}_history", specs.ROLE_MAP.name))):
+            create_mart_views(self)
 
     def reopened(self) -> Warehouse:
         """The same warehouse as a restarted job finds it: with no table opened yet."""
@@ -83,6 +87,11 @@ class Warehouse:
         """One entry per upload that a load could take nothing from."""
         return self.open(RunTable, specs.REFUSED_FILES)
 
+    @property
+    def run_log(self) -> RunTable:
+        """What each finished run of the main job wrote to each table."""
+        return self.open(RunTable, specs.RUN_LOG)
+
     @property
     def role_map(self) -> Table:
         """The regions granted to each role."""
@@ -99,6 +108,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and expired runs. Nothing reads them, and deleting them frees their space."""
         tables = [*self.main_tables(), *map(self.refused, ENTITIES)]
-        names = [table.storage_name for table in tables] + [specs.restored_name(entity) for entity in ENTITIES]
+        names = [table.storage_name for table in tables] + [specs.RUN_LOG.name]
+        names += [name(entity) for name in (specs.restored_name, specs.cleaned_name) for entity in ENTITIES]
         replaced = [folder for name in names for folder in self.database.folders_of(name)[:-1]]
         return replaced + [folder for table in self.versioned_tables() for folder in table.expired_folders()]

@@ -8,7 +8,8 @@ mistaken replacement can thus be undone, and a session without a metastore can f
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,7 @@ class Database:
     location: str
     buckets: int
     disposable: bool
+    opened_at: datetime = field(default_factory=utc_now)
 
     def create(self) -> None:
         """Create the database unless the catalog knows it. A disposable one has to be new."""
@@ -68,6 +70,12 @@ class Database:
         """The number of buckets with which the table in ``folder`` was created."""
         return self.buckets if folder is None else int(folder.rpartition("_")[2])
 
+    def created_at(self, folder: str | None) -> datetime:
+        """When the table in ``folder`` was created. Those of a disposable database are as old as it is."""
+        if folder is None:
+            return self.opened_at
+        return datetime.fromisoformat(folder.rpartition("/")[2].partition("_")[0])
+
     def unlist(self, table: str) -> None:
         """Take a table out of the catalog."""
         self._check_replaceable(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from martwright.entities import CUSTOMERS, SALES, Entity
 from martwright.functions.clock import UTC_NOW_SQL
@@ -53,6 +54,10 @@ REFUSED_FILES = TableSpec(
     bookkeeping={"size_bytes": "BIGINT", "landed_at": "TIMESTAMP_NTZ", "read_as": "STRING"},
 )
 
+RUN_LOG = TableSpec(
+    "run_log", {"table_name": "STRING", "inserted": "BIGINT", "updated": "BIGINT", "total_count": "BIGINT"}
+)
+
 ROLE_MAP = TableSpec("role_region_map", {"role_name": "STRING", "allowed_region": "STRING"})
 
 MART = TableSpec(
@@ -108,3 +113,13 @@ def rejected_lines_spec(entity: Entity) -> TableSpec:
 def restored_name(entity: Entity) -> str:
     """The table into which a past state of the clean table is restored."""
     return f"{entity.clean_table}_restored"
+
+
+def cleaned_name(entity: Entity) -> str:
+    """The layer between raw and clean: the newest valid version of each record."""
+    return f"cleaned_{entity.name}"
+
+
+def clone_name(entity: Entity, taken_at: datetime) -> str:
+    """The clone that the snapshot job at ``taken_at`` makes of the clean table."""
+    return f"{entity.clean_table.upper()}_CLONE_{taken_at:%Y%m%d_%H%M%S}"

@@ -19,6 +19,7 @@ from martwright.errors import HistoryUnavailable, OutOfOrderRun
 from martwright.functions.clock import TICK, run_id, run_id_of, timestamp, utc_now
 from martwright.operators.constraints import require_not_null
 from martwright.operators.history import last_versions
+from martwright.session import estimated_bytes, fits_broadcast
 from martwright.sources.storage import list_folders
 from martwright.warehouse.database import Database
 from martwright.warehouse.specs import TableSpec
@@ -28,6 +29,9 @@ RETENTION = timedelta(days=7)
 # Ends the name of the partition into which expiry folds all runs up to that one.
 FOLDED = "-folded"
 
+# The keys that one task may hold in a hash table.
+KEY_BYTES_PER_BUCKET = 64 << 20
+
 
 class Table:
     """A table without partitions. Making a handle creates the table, or lists it again if only its files exist."""
@@ -134,6 +138,14 @@ class RunTable(Table):
         """The time of the latest stored run."""
         return max(self.runs(), default=None)
 
+    def exists_since(self) -> datetime:
+        """When the table was created, or the time of its first run if that is dated earlier."""
+        return min([self.database.created_at(self.folder), *self.runs()])
+
+    def written_at(self, moment: datetime) -> DataFrame:
+        """What the run at ``moment`` stored."""
+        return self.rows(moment - TICK, moment)
+
     def rows(self, after: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """What was stored by the runs later than ``after`` and no later than ``until``."""
         rows = super().rows()
@@ -155,7 +167,7 @@ class RunTable(Table):
         now = now or utc_now()
         if not now - RETENTION <= moment <= now:
             raise HistoryUnavailable(f"{moment} is not within the {RETENTION.days} days before {now}")
-        if moment < min(self.runs(), default=moment):
+        if moment < self.exists_since():
             raise HistoryUnavailable(f"{self.name} keeps no state as early as {moment}")
         return self.state(moment).selectExpr(*self.spec.columns)
 
@@ -175,7 +187,7 @@ class RunTable(Table):
 
     def date_back(self, moment: datetime) -> None:
         """Record that the table already existed at ``moment``, empty, if its first run is later."""
-        if moment < min(self.runs(), default=moment):
+        if moment < self.exists_since():
             self._list_partition(run_id(moment))
 
     def _write_partition(self, rows: DataFrame, partition: str, redo: bool) -> None:
@@ -203,15 +215,31 @@ class VersionedTable(RunTable):
     def storage_name(self) -> str:
         return f"{self.spec.name}_history"
 
-    def state(self, moment: datetime | None = None) -> DataFrame:
-        """The last version of each key. The result is tied to the runs stored now, so later ones do not alter it."""
+    def state(self, moment: datetime | None = None, *, only: DataFrame | None = None) -> DataFrame:
+        """The last version of each key, or of those in ``only``. Runs that are stored later do not alter the result."""
         partitions = self._partitions()
         visible = [partition for partition in partitions if moment is None or _run_time(partition) <= moment]
         if any(partition.endswith(FOLDED) for partition in partitions[len(visible) :]):
             raise HistoryUnavailable(f"the state of {self.name} at {moment} has expired")
         rows = self.rows(until=_run_time(visible[-1]) if visible else datetime.min)
+        rows = rows if only is None else self.restricted(rows, only)
         return last_versions(rows, self.spec.key) if len(visible) > 1 else rows
 
+    def restricted(self, versions: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored ``versions`` of the given ``keys``. Unless these are very many, the versions are not sorted."""
+        keys = keys.select(*self.spec.key)
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        elif estimated_bytes(keys) <= KEY_BYTES_PER_BUCKET * self.database.buckets_in(self.folder):
+            keys = self.in_buckets(keys.distinct()).hint("shuffle_hash")
+        else:
+            keys = keys.distinct()
+        return versions.join(keys, list(self.spec.key), "left_semi")
+
+    def keeps_runs_after(self, moment: datetime) -> bool:
+        """Whether expiry has folded none of the runs later than ``moment``."""
+        return not any(name.endswith(FOLDED) and _run_time(name) > moment for name in self._partitions())
+
     def versions(self) -> DataFrame:
         """Each kept version once, even while a stopped expiry has left some in two partitions."""
         return last_versions(self.rows(), [*self.spec.key, self.time_column])

@@ -74,11 +74,15 @@ def test_the_command_line_from_set_up_to_restore(command, landing):
     assert command(4, "mart", "--role", "ASIA").count("Reed, Jr.") == 1
     assert command(4, "mart", "--role", "ACCOUNTADMIN", "--as-of", hour(2).isoformat()).count("Stone") == 2
     assert "customers_2.csv" in command(4, "check", "--role", "EUROPE")
+    assert "field_count" in command(4, "dry-run")
+    assert "ASIA\tsecure_sales_mart\t1\t5.00" in command(4, "totals")
+    assert "Stone" in command(4, "past", "customers", "--seconds-ago", "7200")
     assert "SALES_CLEAN_CLONE_20250101_040000" in command(4, "snapshot")
     assert "already exists" in command(4, "snapshot", status=1)
     assert "sales_clean_restored" in command(4, "restore", "sales")
     assert "sales_clean_restored" in command(5, "restore", "sales")
     assert "customers_clean_history" in command(999, "expire")
+    assert "total_count: 2" in command(1000, "recover", hour(4).isoformat())
 
 
 def test_the_command_line_streams_on_from_a_backfill(command, landing, tmp_path):

@@ -15,7 +15,7 @@ from martwright.plans.scratch import drop_scratch_warehouses
 from tests.odd_export import write_odd_export
 from tests.support import AS_IF_LARGE, assert_matches_sql, sql_settings
 
-AREAS = ("streams", "loading", "merging", "history", "learning", "access", "reporting", "checks", "cleaning")
+AREAS = "operations streams loading merging history learning access reporting checks cleaning".split()
 
 PLANS = {
     name: (plan, sql)
