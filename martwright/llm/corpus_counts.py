@@ -17,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import changes, packed, run_bounds, to_lists, unpacked, whole
+from martwright.llm.arrays import bounds_of, changes, packed, run_bounds, to_lists, unpacked, whole
 from martwright.llm.tasks import Store, map_texts
 from martwright.llm.words import Words
 from martwright.session import shuffle_partitions
 
 NGRAMS_PER_SHARD = 500_000
+# Totals travel as one byte each. The few that reach this value are also listed in full.
+LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class BlockedCorpus:
         questions = self._blocks.mapInArrow(
             partial(_ask, tally=tally, shards=self._shards), "block BIGINT, shard BIGINT, ngrams BINARY, counts BINARY"
         )
-        schema = "block BIGINT, shard BIGINT, totals BINARY, distinct_in_shard BIGINT"
+        schema = "block BIGINT, shard BIGINT, totals BINARY, large_totals BINARY, distinct_in_shard BIGINT"
         return self._store(questions.groupBy("shard").applyInArrow(_answer, schema))
 
     def map_blocks(
@@ -72,8 +74,7 @@ class BlockedCorpus:
         def with_totals(block: pa.Table, answered: pa.Table) -> pa.Table:
             answered = answered.sort_by("shard")
             kind_of = answered["kind"].to_numpy()
-            totals = [unpacked(answered["totals"].filter(kind_of == kind), np.int64)[0] for kind in kinds]
-            return pa.table(compute(_decode(block), totals))
+            return pa.table(compute(_decode(block), [_totals(answered.filter(kind_of == kind)) for kind in kinds]))
 
         return self._blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(with_totals, schema)
 
@@ -120,5 +121,19 @@ def _answer(questions: pa.Table) -> pa.Table:
     ngrams, bounds = unpacked(questions["ngrams"], np.int64)
     slots = pa.array(ngrams).dictionary_encode().indices.to_numpy()
     totals = np.bincount(slots, unpacked(questions["counts"], np.int32)[0]).astype(np.int64)
-    answers = questions.select(["block", "shard"]).append_column("totals", packed(totals[slots], bounds))
-    return answers.append_column("distinct_in_shard", pa.repeat(int(np.count_nonzero(totals)), len(answers)))
+    asked = totals[slots]
+    return pa.table(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "totals": packed(np.minimum(asked, LARGE).astype(np.uint8), bounds),
+            "large_totals": packed(asked[asked >= LARGE], bounds_of(asked >= LARGE)[bounds]),
+            "distinct_in_shard": np.full(len(questions), np.count_nonzero(totals)),
+        }
+    )
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    totals = unpacked(answers["totals"], np.uint8)[0].astype(np.int64)
+    totals[totals == LARGE] = unpacked(answers["large_totals"], np.int64)[0]
+    return totals

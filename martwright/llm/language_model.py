@@ -95,7 +95,7 @@ def _learn_weights(events: DataFrame, order: int, size: TrainingSize) -> np.ndar
         return pa.table({"bucket": bucket[:1], "weights": [mixture]})
 
     # The levels bound the rows of a bucket, and there are at most BUCKETS_PER_ORDER * (order + 1) buckets.
-    counted = events.groupBy("event").agg(F.sum("times").alias("times"))
+    counted = stored(events.groupBy("event").agg(F.sum("times").alias("times")))
     buckets = counted.withColumn("bucket", F.shiftright("event", 8 * order)).groupBy("bucket")
     for bucket, learned in buckets.applyInArrow(fit, "bucket BIGINT, weights ARRAY<DOUBLE>").collect():
         weights[bucket, : len(learned)] = learned
