@@ -96,8 +96,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     not counted here, so a large group of near copies costs in proportion to its size.
     """
     later = _grouped(docs, similarity, count_links=False).where("row_key != first.row_key")
-    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key")), F.struct("*"))
-    once = keyed.toDF("key", "row").dropDuplicates(["key"])
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"))
+    once = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return once.join(later.select(F.struct("doc_id", "row_key").alias("key")), "key", "left_anti").select("row.*")
 
 
@@ -263,7 +263,8 @@ def _candidates(tile: pa.Table, earlier: _TokenLists, similarity: Similarity) ->
     rest, opposite = shared - position, np.flatnonzero(block == high)
     for member in np.flatnonzero(block == low):
         others = opposite[opposite > member] if low[0] == high[0] else opposite
-        others = others[(part + total) * np.minimum(rest[others], rest[member]) >= part * (sizes[others] + sizes[member])]
+        at_most = np.minimum(rest[others], rest[member])
+        others = others[(part + total) * at_most >= part * (sizes[others] + sizes[member])]
         if len(others) and position[member]:
             others = others[earlier.common(member, others) == 0]
         if len(others):

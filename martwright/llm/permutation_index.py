@@ -43,7 +43,9 @@ class PermutationIndex:
     shard_size: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 1024, depth: int = 128, shard_size: int = 8192) -> PermutationIndex:
+    def build(
+        cls, vectors: DataFrame, pivots: int = 1024, depth: int = 128, shard_size: int = 8192
+    ) -> PermutationIndex:
         """Index every vector by its ``depth`` nearest pivots, which are a sample of at most ``pivots`` vectors."""
         sample = sample_matrix(vectors, pivots)
         shards = vectors.count() // shard_size + 1

@@ -1,8 +1,8 @@
 """The main text of web pages, by removing each site's template.
 
-Every page is read once into blocks of text and hashed subtrees. Spark counts the subtrees per host, and those that recur
-on many of its pages are deleted from all of them. That finds what no tag or class name gives away. Menus and adverts
-that change from page to page never recur, so what the markup itself calls furniture goes too.
+Every page is read once into blocks of text and hashed subtrees. Spark counts the subtrees per host, and those that
+recur on many of its pages are deleted from all of them. That finds what no tag or class name gives away. Menus and
+adverts that change from page to page never recur, so what the markup itself calls furniture goes too.
 """
 
 from __future__ import annotations

@@ -78,7 +78,7 @@ class ToxicityModel:
 
         At most ``max_examples`` of them, picked by a hash of the id, and ``max_terms`` terms bound the model, which
         every task gets. Document frequencies are counted over all documents. Null ids and labels are ignored, and an
-        id with both labels is toxic. Without examples every score is 0.5; without telling terms it is their toxic share.
+        id with both labels is toxic. Without examples all scores are 0.5, and without telling terms the toxic share.
         """
         spark = docs.sparkSession
         with staging(spark) as stage:
@@ -115,7 +115,7 @@ class ToxicityModel:
 
 
 def logistic_curve(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt's calibration, whose softened labels keep them finite if the classes separate."""
+    """The slope and intercept of Platt's calibration, whose softened labels keep them finite if classes separate."""
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     features, curve, ridge = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2), 1e-3
     for _ in range(NEWTON_STEPS):

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from tests.support import bag
 
 # Names that the operators use themselves, for extra columns that must do no harm.
-CLASHING = """row key size source_size target copies origin weight position range anchors spans cut n_words row_key set_id
-    block shard first score toxic training family serial length piece host page template vector pivot rank _salt""".split()
+CLASHING = """row key size source_size target copies origin weight position range anchors spans cut n_words row_key
+    set_id block shard first score toxic training family serial length piece host page template vector pivot rank
+    _salt""".split()
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

@@ -18,7 +18,8 @@ from martwright.llm.vocabularies import read_tokenizer
 from tests.llm.support import documents, table, with_clashing_columns
 from tests.support import values
 
-ODD_TEXTS = [None, "", " \n", "It's <|endoftext|> ΟΔΟΣ,\x0b漢\xa0字 12", "a'S!'s <|ENDOFTEXT|>.", "x" * 900, "Word, " * 5000]
+ODD_TEXTS = [None, "", " \n", "It's <|endoftext|> ΟΔΟΣ,\x0b漢\xa0字 12", "a'S!'s <|ENDOFTEXT|>."]
+ODD_TEXTS += ["x" * 900, "Word, " * 5000]
 
 
 def expected_pieces(rows, tokenizer, capacity):

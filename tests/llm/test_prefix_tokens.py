@@ -48,7 +48,8 @@ def test_every_prefix_has_the_count_of_its_own_encoding(library, counter, text):
 
 def test_the_own_splitter_agrees_with_the_library_on_all_characters_that_it_gets(library):
     text = "".join(f"a{c}1{c}!{c} {c}" for c in map(chr, range(0x2C00)) if not STILL_GROWING_BLOCKS.match(c))
-    assert [m.span() for m in PIECE.finditer(text)] == [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+    expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert [piece.span() for piece in PIECE.finditer(text)] == expected
 
 
 def test_stored_counts_answer_questions_about_budgets(spark, library, tmp_path):

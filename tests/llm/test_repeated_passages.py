@@ -44,7 +44,7 @@ def test_texts_that_overlap_in_every_way(spark, as_if_large, monkeypatch, width,
 def test_fifty_words_repeat_but_forty_nine_do_not_even_in_very_long_texts(spark):
     rng = random.Random(0)
     long, giant_word = random_words(rng, 30_000), "é" * 300_000
-    excerpts = [long[start : start + length] for start, length in [(0, 49), (7, 50), (30, 51), (29_900, 100), (60, 400)]]
+    excerpts = [long[at : at + length] for at, length in [(0, 49), (7, 50), (30, 51), (29_900, 100), (60, 400)]]
     texts = [long, *(random_words(rng, 9) + excerpt + random_words(rng, 9) for excerpt in excerpts)]
     texts += [["la"] * 500, ["la"] * 60, random_words(rng, 60) * 2, *[[*long[500:530], giant_word, *long[:30]]] * 2]
     assert_as_brute_force(spark, [(number, " ".join(text)) for number, text in enumerate(texts)], 50)

@@ -24,7 +24,7 @@ SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<", ">",
     [
         ("<p>Fish &amp;\n chips&#33; <b>Ho</b>t<p>Next<br>line", ["Fish & chips! Hot", "Next line"]),
         ('<title>T</title><script>var t="</p>";</script><style>p{}</style><!-- c -->Bare', ["Bare"]),
-        ("<header>Site</header><article><header><h1>Head</h1></header>Body<footer>F</footer></article>", ["Head", "Body"]),
+        ("<header>Site</header><article><header><h1>A</h1></header>B<footer>C</footer></article>", ["A", "B"]),
         ("<div>Teaser</div><main><p>A</p><aside>B</aside><form>C</form></main>", ["A"]),
         ('<p>A <span class="ad">buy <span>it</span> now</span>B</p><div id="cookieNotice">C</div>', ["A B"]),
         ('<article>A</article><section class="comments"><article>First!</article></section>', ["A"]),
@@ -53,7 +53,8 @@ def test_subtrees_that_recur_on_a_host_go_although_nothing_marks_them(spark, as_
     rows += [(30 + n, "https://mirror.example/", "<p>One story</p>") for n in range(4)]
     rows += [(40 + n, "//blog.example", f"<article>Post {n}{quote * (n < 4)}<p>Follow me</article>") for n in range(6)]
     expected = {n: f"Story {n}" + "\nA popular quote" * (n < 3) for n in range(9)}
-    expected |= dict.fromkeys((20, 21, 22), "Welcome to the shop\nSince 1901") | dict.fromkeys(range(30, 34), "One story")
+    expected |= dict.fromkeys((20, 21, 22), "Welcome to the shop\nSince 1901")
+    expected |= dict.fromkeys(range(30, 34), "One story")
     expected |= {40 + n: f"Post {n}" + "\nA popular quote" * (n < 4) for n in range(6)}
     assert dict(values(main_text(with_clashing_columns(table(spark, SCHEMA, rows))), "page_id", "text")) == expected
 

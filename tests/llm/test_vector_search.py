@@ -77,7 +77,7 @@ def test_blocks_that_cannot_improve_the_result_stay_closed():
 
 def test_footrule_from_postings_is_the_sum_of_rank_differences():
     permutations = np.array([np.random.default_rng(seed).permutation(12)[:5] for seed in range(30)])
-    ranks = np.array([[row.index(pivot) if pivot in row else 5 for pivot in range(12)] for row in permutations.tolist()])
+    ranks = np.array([[row.index(n) if n in row else 5 for n in range(12)] for row in permutations.tolist()])
     assert InvertedFiles(permutations, 12).footrule(permutations[0]).tolist() == abs(ranks - ranks[0]).sum(1).tolist()
 
 
