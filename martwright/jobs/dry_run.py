@@ -58,7 +58,8 @@ def dry_run(folder: str, log: DataFrame, options: LoadOptions = DEFAULT_OPTIONS)
     )
     validation = "header_verdict", "data_lines", "bad_lines", "first_bad_line", "first_problem"
     would_load = "status = 'pending' AND bad_lines = 0 AS would_load"
-    return DryRun(files.selectExpr("file_name", "size_bytes", "md5", "target_table", *validation, would_load), malformed)
+    files = files.selectExpr("file_name", "size_bytes", "md5", "target_table", *validation, would_load)
+    return DryRun(files, malformed)
 
 
 def _findings(lines: DataFrame, entity: Entity, options: LoadOptions) -> Iterator[DataFrame]:

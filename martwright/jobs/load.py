@@ -137,18 +137,6 @@ def _select_files(warehouse: Warehouse, files: DataFrame, options: LoadOptions)
     return routed.withColumns({"selected": selected.eqNullSafe(True), "status": status})
 
 
-def _batches(files: DataFrame, options: LoadOptions) -> Iterator[tuple[DataFrame, list[Row]]]:
-    """Go through the files in order of name. Each batch also comes as a list, which Spark's reader needs."""
-    name = F.col("file_name")
-    while page := files.orderBy(name).take(options.files_per_batch):
-        fitting = bisect_right(list(accumulate(file.size_bytes for file in page)), options.bytes_per_batch)
-        listed = page[: max(fitting, 1)]
-        yield files.where(name <= listed[-1].file_name), listed
-        if len(listed) == len(page) < options.files_per_batch:
-            return
-        files = files.where(name > listed[-1].file_name)
-
-
 def _append_batch(warehouse: Warehouse, batch: list[Row], load_time: datetime, options: LoadOptions) -> DataFrame:
     """One scan and one append per raw table, however many files the batch has."""
 

@@ -1,7 +1,7 @@
 """The run log: what each run of the main job wrote to each table, and how large that left it.
 
-The counts are read from the partitions of the run, so they hold however many attempts it took. A total is the one logged
-before plus the rows added since, so older partitions are counted only for a warehouse's first entry.
+The counts are read from the partitions of the run, so they hold however many attempts it took. A total is the one
+logged before plus the rows added since, so older partitions are counted only for a warehouse's first entry.
 """
 
 from __future__ import annotations

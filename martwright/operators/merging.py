@@ -28,7 +28,8 @@ IS_HELD_BACK = "action IN ('refused', 'blocked')"
 
 def _action(entity: Entity) -> Column:
     """The action for an offer, given ``is_stored`` and the stored row's ``previous_updated``."""
-    written = F.when(~all_present(entity.indispensable), "refused").otherwise(F.expr("IF(is_stored, 'update', 'insert')"))
+    is_complete = all_present(entity.indispensable)
+    written = F.when(~is_complete, "refused").otherwise(F.expr("IF(is_stored, 'update', 'insert')"))
     left_alone = F.expr(f"IF({VERSION} IS NULL AND previous_updated IS NOT NULL, 'blocked', 'unchanged')")
     return F.when(F.expr(f"is_stored IS NULL OR {VERSION} > previous_updated"), written).otherwise(left_alone)
 

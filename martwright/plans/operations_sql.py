@@ -33,7 +33,8 @@ new_sales AS (SELECT {SALE}, 1 AS run_no FROM raw_sales
     UNION ALL SELECT {SALE}, run_no FROM sales_lines JOIN loads USING (file_name)),
 new_customers AS (SELECT {CUSTOMER}, 1 AS run_no FROM raw_customers
     UNION ALL SELECT {CUSTOMER}, run_no FROM customers_lines JOIN loads USING (file_name)),
-sales AS (SELECT {SALE}, run_no AS load_time FROM new_sales UNION ALL BY NAME SELECT range AS load_time FROM range(1, 6)),
+sales AS (SELECT {SALE}, run_no AS load_time FROM new_sales
+    UNION ALL BY NAME SELECT range AS load_time FROM range(1, 6)),
 customers AS (SELECT {CUSTOMER}, run_no AS load_time FROM new_customers),
 {RUN_BY_RUN_TABLES},
 writes AS (

@@ -79,7 +79,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def checksums(files: DataFrame, folder: str) -> DataFrame:
     """Each ``file_name`` with the ``md5`` of its bytes."""
-    return examine_files(files, folder, lambda _, file: hashlib.file_digest(file, "md5").hexdigest(), "md5", pa.string())
+
+    def digest(_name: str, file: pa.NativeFile) -> str:
+        return hashlib.file_digest(file, "md5").hexdigest()
+
+    return examine_files(files, folder, digest, "md5", pa.string())
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
