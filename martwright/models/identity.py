@@ -79,6 +79,20 @@ def probable_persons(raw_customers: DataFrame) -> DataFrame:
     return persons.withColumnsRenamed({"group_id": "person_id", "group_size": "account_count"})
 
 
+def returning_signups(signups: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Each new account with its ``person_id``, their ``account_count``, and whether one of these ``is_known``."""
+    persons = materialized(probable_persons(signups.unionByName(raw_customers, allowMissingColumns=True)))
+    known = persons.join(raw_customers.select("customer_id").distinct(), "customer_id")
+    matched = signups.select("customer_id").distinct().join(persons, "customer_id", "left")
+    matched = lookup_join(matched, known.selectExpr("person_id", "TRUE AS is_known").distinct(), ["person_id"], "left")
+    return matched.selectExpr(
+        "customer_id",
+        "nvl(person_id, customer_id) AS person_id",
+        "nvl(account_count, 1) AS account_count",
+        "nvl(is_known, FALSE) AS is_known",
+    )
+
+
 def _is_match() -> str:
     """Whether the spellings ``a`` and ``b`` are of one person, as SQL."""
     is_initial = "least(length(x), length(y)) = 1 AND left(x, 1) = left(y, 1)"

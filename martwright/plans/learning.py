@@ -27,6 +27,12 @@ def match_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
     return identity.probable_persons(Export(spark, folder).customers)
 
 
+def match_counter_signups(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for each account opened at a counter whether its holder probably has another, and which is the first."""
+    export = Export(spark, folder)
+    return identity.returning_signups(export.signups, export.customers)
+
+
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs and triples of products found in at least three baskets and one in ten thousand."""
     return products.bought_together(_sales(spark, folder))

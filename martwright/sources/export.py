@@ -8,10 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.entities import CUSTOMERS, SALES, Entity
+from martwright.entities import CUSTOMERS, SALES, VERSION, Entity
 from martwright.sources.uploads import UPLOADS
 from martwright.warehouse.specs import LOAD_LOG, ROLE_MAP, TableSpec, raw_spec
 
+SIGNUPS = TableSpec("counter_signups", {name: kind for name, kind in CUSTOMERS.columns.items() if name != VERSION})
+
 
 @dataclass(frozen=True)
 class Export:
@@ -35,6 +37,11 @@ class Export:
         """The raw customers."""
         return self.raw(CUSTOMERS)
 
+    @property
+    def signups(self) -> DataFrame:
+        """The account forms typed in at store counters, which no load reads."""
+        return self._read(SIGNUPS)
+
     @property
     def uploads(self) -> DataFrame:
         """The journal of uploads to the landing folder, with their content."""

@@ -9,7 +9,7 @@ import pytest
 from martwright.entities import CUSTOMERS, SALES
 from martwright.models.buyers import repeat_purchase_scores, segment_buyers
 from martwright.models.gaps import AmountModel, RegionModel
-from martwright.models.identity import probable_persons
+from martwright.models.identity import probable_persons, returning_signups
 from martwright.models.products import recommend
 from martwright.plans import learning
 from martwright.plans.cleaning_sql import CLEANED_SALES
@@ -191,3 +191,13 @@ def test_a_very_large_buyer_is_advised_like_any_other(spark, owned):
     sales = [sale(1, customer_id=buyer, product_id=product) for buyer in bought for product in bought[buyer]]
     offers = recommend(raw(spark, SALES, sales)).where("customer_id = 1")
     assert values(offers, "product_id") == list(range(owned, owned + 5))
+
+
+def test_a_signup_is_traced_to_a_known_customer_through_errors_that_add_up(spark):
+    # All of these people are made up.
+    known = [customer(1, email="ada.stone@example.invalid")]
+    forms = [customer(7, email="ada.stne@example.invalid"), customer(8, email="ada.stn@example.invalid")]
+    forms += [customer(9, first_name="Bo", email=None)] * 2
+    signups = raw(spark, CUSTOMERS, forms).drop("last_updated", "file_name", "load_time")
+    found = returning_signups(signups, raw(spark, CUSTOMERS, known))
+    assert values(found, *found.columns) == [(7, 1, 3, True), (8, 1, 3, True), (9, 9, 1, False)]
