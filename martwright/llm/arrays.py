@@ -114,9 +114,11 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.n
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column without nulls into runs of rows that hold about ``size`` bytes."""
+    """Go through a column without nulls in runs of about ``size`` bytes, giving back freed memory after each."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    return (slice(start, stop) for start, stop in pairwise(run_bounds(changes(starts // size)).tolist()))
+    for start, stop in pairwise(run_bounds(changes(starts // size)).tolist()):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def best_first(

@@ -12,19 +12,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martwright.llm.arrays import bounds_of, list_lengths, numbers, packed, ranges, sums, to_lists, to_struct, unpacked
+from martwright.llm.arrays import bounds_of, numbers, packed, ranges, to_lists, to_struct, unpacked
 from martwright.llm.tasks import once_per_worker, stored, text_function
 from martwright.llm.vocabularies import read_tokenizer
+from martwright.llm.words import Words
 
 CAPACITY = 2048
 POOL_SIZE = 10_000
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 700_000
+# A remembered word takes about thirty bytes.
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 2000
 # A tokenizer that gives these words the same ids together as one by one ignores white space.
 PROBE = " One two\tthree\n\n4 ,\x0b\x0c\rfive's "
@@ -125,31 +126,40 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(PROBE) == [token for word in PROBE.split() for token in self._ids(word)]
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each has."""
         if not self._by_word:
             encoded = [np.array(self._ids(text), TOKEN_ID) for text in texts.to_pylist()]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, bounds = unpacked(self._spell(coded.dictionary.to_numpy(False)).take(coded.indices), TOKEN_ID)
-        return ids, sums(np.diff(bounds), bounds_of(list_lengths(words)))
+        words = Words(texts)
+        ids, bounds = unpacked(self._spellings_of(words), TOKEN_ID)
+        return ids, np.diff(bounds[words.bounds])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _spell(self, words: np.ndarray) -> pa.Array:
-        spellings = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.equal(spellings, None)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = dict(zip(words[~unknown], spellings[~unknown]))
-        missing = np.flatnonzero(unknown)
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            some = missing[start : start + WORDS_PER_CALL]
-            found = self._tokenizer.encode(words[some].tolist(), is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            spellings[some] = packed(np.array(found.ids, TOKEN_ID), bounds).to_numpy(False)
-        self._known.update(zip(words[missing], spellings[missing]))
-        return pa.array(spellings, pa.binary())
+    def _forget(self) -> None:
+        """Known words are sorted ``_hashes``, each with its place among the ``_spellings``, which are packed ids."""
+        self._hashes, self._places = np.empty(0, np.int64), np.empty(0, np.int32)
+        self._spellings = pa.array([], pa.binary())
+
+    def _spellings_of(self, words: Words) -> pa.Array:
+        if len(self._hashes) > REMEMBERED_WORDS:
+            self._forget()
+        hashes, slots = np.unique(words.hashes(), return_inverse=True)
+        occurrence = np.empty(len(hashes), np.int64)
+        occurrence[slots] = np.arange(len(slots))
+        at = self._hashes.searchsorted(hashes)
+        new = np.flatnonzero(at == self._hashes.searchsorted(hashes, "right"))
+        unknown = words.phrases(occurrence[new], np.ones_like(new))
+        learned = (self._spell(unknown.slice(start, WORDS_PER_CALL)) for start in range(0, len(new), WORDS_PER_CALL))
+        self._places = np.insert(self._places, at[new], len(self._hashes) + np.arange(len(new)))
+        self._hashes = np.insert(self._hashes, at[new], hashes[new])
+        self._spellings = pa.concat_arrays([self._spellings, *learned])
+        return self._spellings.take(self._places[self._hashes.searchsorted(hashes)][slots])
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        found = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return packed(np.array(found.ids, TOKEN_ID), np.searchsorted(found.word_ids, np.arange(len(words) + 1)))
