@@ -5,8 +5,8 @@ Near vectors see the pivots in much the same order. Each vector is represented b
 posted under each with that pivot's rank. A query reads the postings of its own nearest pivots, ranks the vectors by
 Spearman's footrule between the two orders, and measures the true distance of the best.
 
-The index is sharded by id, so that a cluster of vectors, however large, is spread evenly. Every shard reranks the
-same share of its vectors, which keeps recall from falling as the table grows.
+The index is sharded by id, so that a cluster of vectors, however large, is spread evenly. Every shard reranks at
+least the same share of its vectors, which keeps recall from falling as the table grows.
 """
 
 from __future__ import annotations
@@ -56,10 +56,10 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int = 10, rerank: int = 400) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score``, the Euclidean distance, of the ``k`` nearest found.
 
-        The ``rerank`` best of each shard by footrule are measured. The entry with the query's own id is left out,
-        and ties go to the smaller id. With ``k`` candidates or fewer all are returned; no queries or no entries give
-        no rows. See :func:`~martwright.llm.vectors.usable_vectors` for nulls and repeated rows. Other columns are
-        ignored.
+        The ``rerank`` best of each shard by footrule are measured, and twice as many for as long as the later half
+        holds a hit, as it does within a tight cluster. The entry with the query's own id is left out, and ties go to
+        the smaller id. With ``k`` candidates or fewer all are returned; no queries or no entries give no rows. See
+        :func:`~martwright.llm.vectors.usable_vectors` for nulls and repeated rows. Other columns are ignored.
         """
         asked = queries.select(F.col("vec_id").alias("query_id"), "vector", _permutation(self.pivots, self.depth))
         asked = stored(asked).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
@@ -106,10 +106,14 @@ def _search_tile(entries: pa.Table, asked: pa.Table, pivots: int, k: int, rerank
 
     def nearest(query_id: int, query: np.ndarray, permutation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         others = np.flatnonzero(ids != query_id)
-        rows = np.sort(files.footrule(permutation)[others] * len(ids) + others)[:rerank] % len(ids)
-        away = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-        best = np.lexsort((rows, away))[:k]
-        return ids[rows[best]], away[best]
+        order = np.sort(files.footrule(permutation)[others] * len(ids) + others) % len(ids)
+        rows = order[:rerank]
+        while True:
+            away = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
+            best = np.lexsort((rows, away))[:k]
+            if len(rows) == len(order) or best.max() < len(rows) // 2:
+                return ids[rows[best]], away[best]
+            rows = order[: 2 * len(rows)]
 
     (query_ids,) = numbers(asked, "query_id")
     return hit_columns(query_ids, map(nearest, query_ids, matrix(asked["vector"]), matrix(asked["permutation"])))
