@@ -44,6 +44,16 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows with the lowest hashes of their distinct ``key``, or all.
+
+    Only about twice as many are sorted, where a plain limit would gather ``size`` rows from every partition.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 1)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
+
+
 def once_per_worker(spark: SparkSession, data: Data, build: Callable[[Data], Built]) -> Callable[[], Built]:
     """Broadcast plain ``data`` of bounded size. Tasks call the result for ``build(data)``, which a worker keeps."""
     shared = spark.sparkContext.broadcast({"data": data})

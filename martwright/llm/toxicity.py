@@ -36,7 +36,7 @@ from martwright.llm.arrays import (
     to_struct,
 )
 from martwright.llm.block_max import BlockMaxIndex
-from martwright.llm.tasks import Store, map_texts, once_per_worker, staging, text_function
+from martwright.llm.tasks import Store, hashed_sample, map_texts, once_per_worker, staging, text_function
 from martwright.llm.words import Words, row_key, shingles
 
 NOT_IN_WORDS = r"[^\pL\pM\pN]+"
@@ -153,7 +153,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, stage: Store) -> D
     doc_id = F.col("doc_id").cast("long")
     flags = labels.select(doc_id, F.col("toxic").cast("boolean")).dropna()
     flags = flags.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id), "doc_id", "left_semi")
-    sample = stage(flags.orderBy(F.xxhash64("doc_id")).limit(limit))
+    sample = stage(hashed_sample(stage(flags), "doc_id", limit))
     texts = docs.select(doc_id, "text").join(F.broadcast(sample), "doc_id")
     shape = text_function(_shape, "family BIGINT, n_words BIGINT", "text")
     texts = texts.withColumns({"shape": shape, "row_key": row_key(), "serial": F.monotonically_increasing_id()})

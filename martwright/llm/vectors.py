@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import whole
-from martwright.llm.tasks import stored
+from martwright.llm.tasks import hashed_sample, stored
 from martwright.operators.ordering import top_per_key
 
 QUERIES_PER_TILE = 2048
@@ -35,7 +35,7 @@ def usable_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
 
 def sample_matrix(vectors: DataFrame, size: int) -> np.ndarray:
     """The different vectors among ``size`` rows that a hash of the id picks, as the rows of a matrix."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit("sample"))).limit(size).toArrow()
+    sample = hashed_sample(vectors, "vec_id", size).toArrow()
     return np.unique(matrix(sample["vector"]).astype(np.float64), axis=0) if len(sample) else np.empty((0, 0))
 
 

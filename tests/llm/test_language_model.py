@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import plans
+from martwright.llm import plans, tasks
 from martwright.llm.language_model import mixture_weights, score_corpus
 from tests.llm.support import documents, lower_cased_words, random_words, with_clashing_columns
 from tests.support import values
+from tests.test_lost_executors import lose_executors
 
 TRAINING = "doc_id % 5 != 0"
 
@@ -67,6 +68,21 @@ def test_held_out_texts_score_near_the_entropy_of_their_source(spark):
     assert per_token == pytest.approx(likely * math.log10(likely) + 11 * unlikely * math.log10(unlikely), abs=0.05)
 
 
+def test_scores_survive_the_loss_of_all_executors_after_every_step(spark, monkeypatch):
+    write = tasks._written
+
+    def write_then_lose(rows, folder):
+        written = write(rows, folder)
+        lose_executors(spark)
+        return written
+
+    monkeypatch.setattr(tasks, "_written", write_then_lose)
+    rows = [(number, chain_text(random.Random(number), 30)) for number in range(40)]
+    scored = score_corpus(documents(spark, rows), F.expr(TRAINING), 2)
+    found = values(scored.scores, "doc_id", "n_tokens", "n_known", "base_score", "score")
+    np.testing.assert_allclose(found, sorted(brute_force(rows, scored.weights, 2)), rtol=1e-10)
+
+
 def test_expectation_maximisation_recovers_a_mixture():
     components = np.array([[0.5, 0.0], [0.5, 0.2], [0.0, 0.8]])
     assert mixture_weights(components, components @ [3e5, 7e5]) == pytest.approx([0.3, 0.7], abs=1e-4)

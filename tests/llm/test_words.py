@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import chunks
-from martwright.llm.tasks import probe_shards, staging
+from martwright.llm.tasks import hashed_sample, probe_shards, staging
 from martwright.llm.words import Words
 from martwright.sources.storage import exists
 from tests.llm.support import words
@@ -49,3 +49,8 @@ def test_staged_tables_are_removed_afterwards(spark):
         file = stage(spark.range(3)).inputFiles()[0]
         assert exists(spark, file)
     assert not exists(spark, file)
+
+
+def test_a_sample_has_its_size_and_is_part_of_any_larger_one(spark):
+    small, large, everything = (values(hashed_sample(spark.range(3000), "id", n), "id") for n in (10, 200, 5000))
+    assert (len(small), len(large), len(everything)) == (10, 200, 3000) and set(small) < set(large)
