@@ -34,6 +34,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 # Outside an article, a block with this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.8
+# A top heading with this much text around it is a story rather than the name of a site or a box.
+STORY_CHARACTERS = 500
 
 # How closely the markup points at the main text. Only the blocks with a page's highest standing are kept.
 PAGE, MAIN, ARTICLE = range(3)
@@ -48,8 +50,15 @@ class _Element:
     first_block: int = 0
     first_subtree: int = 0
     holds_main: bool = False
+    holds_headline: bool = False
+    characters: int = 0
     content: list[str] = field(default_factory=list)
 
+    def wraps_main_text(self) -> bool:
+        """Whether this is only a wrapper, like a form or a "sidebar-layout" around the whole page."""
+        holds_story = self.holds_headline and self.characters >= STORY_CHARACTERS and self.tag != "header"
+        return (self.holds_main or holds_story) and (self.tag == "form" or self.tag not in FURNITURE)
+
 
 def outline(html: str) -> dict:
     """``blocks`` of text, ``subtrees`` (``hash``, ``first`` and ``stop`` block) and whether all are ``in_article``."""
@@ -137,6 +146,7 @@ class _Reader(HTMLParser):
         if text and (holder.standing == ARTICLE or self._linked < MENU_LINK_SHARE * (len(text) - text.count(" "))):
             self.blocks.append((holder.standing, text))
             holder.content.append(text)
+            holder.characters += len(text)
         self._text, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -148,11 +158,12 @@ class _Reader(HTMLParser):
             self._end_block()
             self._open_blocks.pop()
             parent = self._open_blocks[-1]
-            # A form or a "sidebar-layout" around the main text is no furniture.
-            if element.furniture and not (element.holds_main and element.tag not in FURNITURE - {"form"}):
+            if element.furniture and not element.wraps_main_text():
                 del self.blocks[element.first_block :], self.subtrees[element.first_subtree :]
             elif element.content:
                 digest = xxhash.xxh3_64_intdigest("\n".join([element.tag, *element.content]).encode()) >> 1
                 self.subtrees.append((digest, element.first_block, len(self.blocks)))
                 parent.content.append(f"\t{digest}")
                 parent.holds_main |= element.holds_main
+                parent.holds_headline |= element.holds_headline or element.tag == "h1"
+                parent.characters += element.characters

@@ -39,6 +39,14 @@ def test_blocks_of_a_single_page(markup, blocks):
     assert outline(markup)["blocks"] == blocks
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="content-sidebar-wrap">{}</div>'])
+def test_a_wrapper_named_like_furniture_keeps_a_story_that_no_tag_marks(wrapper):
+    story = " ".join(["Once more."] * 60)
+    furniture = f'<div id="masthead"><h1>Site</h1></div><header><h1>Site</h1>{story}</header><form>Search</form>'
+    page = f'{furniture}<div><h1>Title</h1><p>{story}</p></div><div class="comments"><p>{story}</p></div>'
+    assert outline(wrapper.format(page))["blocks"] == ["Title", story]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
 def test_any_tag_soup_gives_subtrees_within_its_blocks(markup):
