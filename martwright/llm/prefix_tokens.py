@@ -11,6 +11,7 @@ With the counts stored as an array, questions about budgets and truncation are p
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from itertools import accumulate
 from operator import sub
@@ -27,13 +28,19 @@ from martwright.llm.arrays import bounds_of, to_lists
 from martwright.llm.tasks import once_per_worker, text_function
 from martwright.llm.vocabularies import Memo, read_tokenizer
 
+# Unicode versions differ on which of these characters are letters, so the tokenizer library splits such texts itself.
+STILL_GROWING_BLOCKS = re.compile(r"[\u0530-\u1dff\u1f00-\u1fff\u2070-\u218f\u2c00-\U0010ffff]")
+SETTLED_CHARACTERS = STILL_GROWING_BLOCKS.sub("", "".join(map(chr, range(0x2C00))))
+# Spelled out, the classes suit the standard engine, which knows no Unicode properties but is twice as fast.
+LETTER, NUMBER, SPACE = ("".join(regex.findall(kind, SETTLED_CHARACTERS)) for kind in (r"\p{L}", r"\p{N}", r"\s"))
 # How byte-level tokenizers split a text into the pieces that they encode one by one.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECE = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
+    f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
 # Cut short, these pieces fall into an apostrophe and a letter.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 SPACES = regex.compile(r"\s\s+")
-# Unicode versions differ on which of these characters are letters, so the tokenizer library splits such texts itself.
-STILL_GROWING_BLOCKS = regex.compile(r"[\u0530-\u1dff\u1f00-\u1fff\u2070-\u218f\u2c00-\U0010ffff]")
 # The bytes that stand for themselves in a vocabulary file; the others are numbered from U+0100.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -110,7 +117,6 @@ class PrefixCounter:
             self._tokens[left + right] = len(self._halves)
             self._halves.append((self._tokens[left], self._tokens[right]))
         self._merged = {halves: token for token, halves in enumerate(self._halves[256:], 256)}
-        self._longest_ending = {token[-2:]: len(token) for token in sorted(self._tokens, key=len)}
         self._special = special_tokens and regex.compile(r"\L<tokens>", tokens=special_tokens)
         self._may_follow = Memo(self._stay_apart, REMEMBERED_PAIRS)
         self._steps = Memo(self._steps_of, REMEMBERED_PIECES)
@@ -142,14 +148,13 @@ class PrefixCounter:
     def _steps_of(self, piece: str) -> bytes:
         """By how much each character of a piece changes the count, as signed bytes."""
         data = piece.encode()
-        token_of, longest_ending, may_follow = self._tokens.get, self._longest_ending.get, self._may_follow
-        last, counts = [0, data[0]], [0, 1]
+        token_of, may_follow = self._tokens.get, self._may_follow
+        last, counts, start = [0, data[0]], [0, 1], 0
         for end in range(2, len(data) + 1):
-            start = end - longest_ending(data[end - 2 : end], 1)
-            if start < 0:
-                start = 0
+            # Most often the last token just grows by this byte. Failing that, the shortest are the likeliest.
+            tried = end
             while (token := token_of(data[start:end])) is None or start and not may_follow[last[start] << 32 | token]:
-                start += 1
+                start = tried = tried - 1
             last.append(token)
             counts.append(counts[start] + 1)
         if piece in LONG_CONTRACTIONS:
