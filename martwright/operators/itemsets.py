@@ -3,10 +3,10 @@
 MLlib's FP-growth cannot stop at three items: a few baskets with forty items in common would give it
 2**40 sets. This goes level by level instead, and lets only frequent sets grow.
 
-Wide baskets, like the walk-in customer's, are not expanded into all their pairs. They are counted by
-intersecting the lists of those that hold each item. To find the sets that occur nowhere else, it is enough
-to search them with each item taken out of its ``min_count - 1`` widest: a frequent set is still whole in
-the narrowest basket that holds it. This is the prefix filter of set-similarity joins.
+Wide baskets, like the walk-in customer's, are counted by intersecting the lists of those that hold each item.
+To find the sets that occur nowhere else, it is enough to search them with each item taken out of its
+``min_count - 1`` widest: a frequent set is still whole in the narrowest basket that holds it. This is the
+prefix filter of set-similarity joins. What it leaves of a wide basket is expanded into pairs like any other.
 """
 
 from __future__ import annotations

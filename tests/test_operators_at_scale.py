@@ -89,8 +89,9 @@ def test_groups_are_found_through_long_shuffled_chains_and_a_hot_link(spark):
     assert found == sorted((item, min(group), len(group)) for group in groups for item in group)
 
 
-@pytest.mark.parametrize("wide", [5, 1000])
-def test_frequent_sets_equal_a_brute_force_count_whichever_baskets_count_as_wide(spark, wide):
+@pytest.mark.parametrize(("wide", "most"), [(5, 4096), (5, 5), (1000, 4096)])
+def test_frequent_sets_equal_a_brute_force_count_whichever_baskets_count_as_wide(spark, monkeypatch, wide, most):
+    monkeypatch.setattr("martwright.operators.itemsets.MOST_WIDE_BASKETS", most)
     random = Random(9)
     baskets = [random.sample(range(14), random.choice([1, 2, 3, 4, 7])) for _ in range(150)]
     baskets += [[1, 2, 3]] * 5 + [list(range(30))] * 4 + [list(range(60))] * 3
