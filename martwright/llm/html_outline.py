@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import xxhash
 
@@ -37,10 +38,16 @@ MENU_LINK_SHARE = 0.8
 # A top heading with this much text around it is a story rather than the name of a site or a box.
 STORY_CHARACTERS = 500
 
-# How closely the markup points at the main text. Only the blocks with a page's highest standing are kept.
+# How closely the markup points at the main text.
 PAGE, MAIN, ARTICLE = range(3)
 
 
+class _Block(NamedTuple):
+    standing: int
+    text: str
+    is_headline: bool
+
+
 @dataclass
 class _Element:
     tag: str
@@ -66,14 +73,24 @@ def outline(html: str) -> dict:
     # The standard parser refuses some marked sections, which browsers read as comments, and endless numbers.
     reader.feed(ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! [")))
     reader.close()
-    best = max((standing for standing, _ in reader.blocks), default=PAGE)
+    main = _main_standing(reader.blocks)
     blocks, kept_before = [], [0]
-    for standing, text in reader.blocks:
-        if standing == best:
-            blocks.append(text)
+    for block in reader.blocks:
+        if block.standing >= main:
+            blocks.append(block.text)
         kept_before.append(len(blocks))
     spans = ((digest, kept_before[first], kept_before[stop]) for digest, first, stop in reader.subtrees)
-    return {"blocks": blocks, "subtrees": [span for span in spans if span[1] < span[2]], "in_article": best == ARTICLE}
+    return {"blocks": blocks, "subtrees": [span for span in spans if span[1] < span[2]], "in_article": main == ARTICLE}
+
+
+def _main_standing(blocks: list[_Block]) -> int:
+    """The least standing to keep: the highest, unless that marks only a box beside a longer story with the headline."""
+    characters = Counter()
+    for block in blocks:
+        characters[block.standing] += len(block.text)
+    highest = max(characters, default=PAGE)
+    story = max((block.standing for block in blocks if block.is_headline), default=highest)
+    return story if characters[story] >= max(STORY_CHARACTERS, characters[highest]) else highest
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], standing: int) -> bool:
@@ -93,7 +110,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[_Block] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self._open = [_Element("")]
         self._open_blocks = self._open.copy()
@@ -144,7 +161,7 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         text, holder = " ".join("".join(self._text).split()), self._open_blocks[-1]
         if text and (holder.standing == ARTICLE or self._linked < MENU_LINK_SHARE * (len(text) - text.count(" "))):
-            self.blocks.append((holder.standing, text))
+            self.blocks.append(_Block(holder.standing, text, holder.tag == "h1"))
             holder.content.append(text)
             holder.characters += len(text)
         self._text, self._linked = [], 0

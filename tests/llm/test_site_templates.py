@@ -47,6 +47,28 @@ def test_a_wrapper_named_like_furniture_keeps_a_story_that_no_tag_marks(wrapper)
     assert outline(wrapper.format(page))["blocks"] == ["Title", story]
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div>{}</div>"])
+def test_a_boxed_article_does_not_displace_the_story_around_it(wrapper):
+    story = " ".join(["Once more."] * 60)
+    page = outline(wrapper.format(f"<h1>Title</h1><p>{story}</p><article>A quoted post</article><p>The end</p>"))
+    assert (page["blocks"], page["in_article"]) == (["Title", story, "A quoted post", "The end"], False)
+
+
+def test_an_article_with_the_headline_or_most_text_stands_alone():
+    filler = " ".join(["About us."] * 60)
+    around = f"<h1>Site</h1><p>{filler}</p>"
+    assert outline(f"{around}<article><h1>Title</h1>Short</article>")["blocks"] == ["Title", "Short"]
+    assert outline(f"{around}<article><p>{filler}<p>{filler}</article>")["blocks"] == [filler, filler]
+
+
+def test_a_teaser_article_on_every_page_of_a_host_goes_and_the_stories_stay(spark):
+    stories = {n: " ".join([f"Story {n}."] * 70) for n in range(4)}
+    teaser = "<article><h2>Book of the month</h2></article>"
+    rows = [(n, "https://a.example/", f"<h1>Title {n}</h1><p>{story}</p>{teaser}") for n, story in stories.items()]
+    expected = [(n, f"Title {n}\n{story}") for n, story in stories.items()]
+    assert values(main_text(table(spark, SCHEMA, rows)), "page_id", "text") == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
 def test_any_tag_soup_gives_subtrees_within_its_blocks(markup):
