@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from martwright.entities import ENTITIES, Entity
 from martwright.errors import TableExists, TableMissing
 from martwright.functions.clock import TICK, now_after, timestamp
 from martwright.jobs.rebuild import build_at_once, replay_clean
+from martwright.operators.merging import still_held_back
 from martwright.session import side_by_side
 from martwright.sources.export import run_times
 from martwright.warehouse.catalog import Warehouse
@@ -79,6 +81,13 @@ def back_out_run(warehouse: Warehouse, entity: Entity, raw: DataFrame, bad_run:
 
 
 def expire_history(warehouse: Warehouse, now: datetime) -> None:
-    """Limit the clean tables and the mart to seven days of past states. Raw rows are all current and stay."""
+    """Limit the clean tables and the mart to seven days of past states. Raw rows are all current and stay.
+
+    Refusals that were settled before those days leave the side tables, which every merge reads.
+    """
+    horizon = now - RETENTION
     for table in warehouse.versioned_tables():
-        table.expire(now - RETENTION)
+        table.expire(horizon)
+    for entity in ENTITIES:
+        refused, stored = warehouse.refused(entity), warehouse.clean(entity).rows(until=horizon)
+        refused.fold(horizon, partial(still_held_back, refused.state(horizon), stored, entity))

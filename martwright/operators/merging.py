@@ -64,6 +64,11 @@ def without_settled(decisions: DataFrame) -> DataFrame:
     return decisions.where("is_delivered OR action != 'unchanged'")
 
 
+def still_held_back(held_back: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    """The ``held_back`` rows that no ``stored`` version has settled. Only they can affect a later merge."""
+    return decide(held_back, stored, entity).where(IS_HELD_BACK).select(held_back.columns)
+
+
 def decide_all_runs(raw: DataFrame, entity: Entity) -> DataFrame:
     """The decisions of one run per ``load_time``, starting from an empty table, in two shuffles.
 

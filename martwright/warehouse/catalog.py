@@ -111,4 +111,5 @@ class Warehouse:
         names = [table.storage_name for table in tables] + [specs.RUN_LOG.name]
         names += [name(entity) for name in (specs.restored_name, specs.cleaned_name) for entity in ENTITIES]
         replaced = [folder for name in names for folder in self.database.folders_of(name)[:-1]]
-        return replaced + [folder for table in self.versioned_tables() for folder in table.expired_folders()]
+        expiring = [*self.versioned_tables(), *map(self.refused, ENTITIES)]
+        return replaced + [folder for table in expiring for folder in table.expired_folders()]

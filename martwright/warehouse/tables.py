@@ -10,6 +10,7 @@ succeeded, so readers see all of a run or none of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -190,6 +191,34 @@ class RunTable(Table):
         if moment < self.exists_since():
             self._list_partition(run_id(moment))
 
+    def fold(self, horizon: datetime, kept: Callable[[], DataFrame]) -> None:
+        """Replace the runs up to ``horizon``, if there are several, by one partition with the ``kept`` rows.
+
+        That also compacts their files. They are dropped only once the new partition is complete, so a
+        stop loses nothing and the next call finishes the work.
+        """
+        old = [partition for partition in self._partitions() if _run_time(partition) <= horizon]
+        if len(old) < 2:
+            return
+        folded = run_id(_run_time(old[-1])) + FOLDED
+        if folded not in old:
+            self._write_partition(kept(), folded, redo=True)
+        self._drop_folded_runs()
+
+    def expired_folders(self) -> list[str]:
+        """The folders of the runs that expiry has dropped from the table, as far as they still exist."""
+        folders = list_folders(self.spark, self.folder) if self.folder else []
+        return _before_last_fold([folder for folder in folders if folder.startswith(f"{self.folder}/run_id=")])
+
+    def _drop_folded_runs(self) -> None:
+        if folded_runs := _before_last_fold(self._partitions()):
+            clauses = ", ".join(f"PARTITION (run_id = '{partition}')" for partition in folded_runs)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {clauses}")
+
+    def _recover_partitions(self) -> None:
+        super()._recover_partitions()
+        self._drop_folded_runs()
+
     def _write_partition(self, rows: DataFrame, partition: str, redo: bool) -> None:
         if not redo:
             self._insert(rows, f"INTO {self.name} PARTITION (run_id = '{partition}')")
@@ -263,32 +292,8 @@ class VersionedTable(RunTable):
         self.add_run(changes if bucketed else self.in_buckets(changes), moment, redo=True)
 
     def expire(self, horizon: datetime) -> None:
-        """Drop the versions that were replaced at or before ``horizon``. Later states do not change.
-
-        The old runs are folded into one partition, which also compacts their files. They are dropped
-        only once it is complete, so a stop loses nothing and the next call finishes the work.
-        """
-        old = [partition for partition in self._partitions() if _run_time(partition) <= horizon]
-        if len(old) < 2:
-            return
-        folded = run_id(_run_time(old[-1])) + FOLDED
-        if folded not in old:
-            self._write_partition(self.state(horizon), folded, redo=True)
-        self._drop_folded_runs()
-
-    def expired_folders(self) -> list[str]:
-        """The folders of the runs that expiry has dropped from the table, as far as they still exist."""
-        folders = list_folders(self.spark, self.folder) if self.folder else []
-        return _before_last_fold([folder for folder in folders if folder.startswith(f"{self.folder}/run_id=")])
-
-    def _drop_folded_runs(self) -> None:
-        if folded_runs := _before_last_fold(self._partitions()):
-            clauses = ", ".join(f"PARTITION (run_id = '{partition}')" for partition in folded_runs)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {clauses}")
-
-    def _recover_partitions(self) -> None:
-        super()._recover_partitions()
-        self._drop_folded_runs()
+        """Drop the versions that were replaced at or before ``horizon``. Later states do not change."""
+        self.fold(horizon, lambda: self.state(horizon))
 
     def current_sql(self) -> str:
         """:meth:`read` as SQL, for views."""

@@ -11,8 +11,9 @@ from martwright.errors import OutOfOrderRun, RequiredColumnMissing
 from martwright.jobs.clean import merge_delivery, merge_pending, upsert_newer
 from martwright.jobs.mart import merge_mart
 from martwright.jobs.rebuild import backfill
+from martwright.jobs.recovery import expire_history
 from martwright.operators.merging import replayed_history
-from martwright.warehouse.tables import RunTable
+from martwright.warehouse.tables import RETENTION, RunTable
 from tests.odd_export import RUNS, random_sale
 from tests.support import customer, hour, raw, sale, values
 
@@ -69,6 +70,20 @@ def test_a_refused_version_is_set_aside_once_and_lets_no_older_one_step_in(wareh
     assert values(warehouse.clean(SALES).read(), "last_updated") == [hour(6)]
 
 
+def test_expiry_drops_settled_refusals_and_the_open_ones_still_hold(warehouse):
+    merge(warehouse, 1, *(sale(key, 5, amount=None) for key in (1, 2, 3)), sale(4, 1))
+    merge(warehouse, 2, sale(1, 6), sale(4, None))
+    merge(warehouse, 3, sale(3, 6))
+    expire_history(warehouse, hour(2) + RETENTION)
+    # Sale 3 was settled after the horizon, so backing out that run still needs its refusal.
+    kept = [(2, "refused", hour(1)), (3, "refused", hour(1)), (4, "blocked", hour(2))]
+    assert values(warehouse.refused(SALES).rows(), "sale_id", "action", "load_time") == kept
+    assert sum("sales_clean_refused" in folder for folder in warehouse.unused_folders()) == 2
+    merge(warehouse, 4, sale(1, 4), sale(2, 4), sale(4, 9))
+    expected = [(1, hour(6)), (3, hour(6)), (4, hour(1))]
+    assert values(warehouse.clean(SALES).read(), "sale_id", "last_updated") == expected
+
+
 def test_a_strict_merge_writes_everything_or_nothing(warehouse):
     merge(warehouse, 1, sale(1, 2), sale(1, 1, amount=None), strict=True)
     with pytest.raises(RequiredColumnMissing, match="1 of 2 changes"):
