@@ -63,7 +63,8 @@ def plan_mix(
 
     Null is a source like any other. A null text or size counts as 0, and a quality that is null or not positive
     as almost 0. A source without weight or size gets no copies. Rows that repeat an id, null included, and a text
-    draw the same key and are taken together. An empty table gives no rows, and no column's name can clash.
+    draw the same key and are taken together, like one longer document. An empty table gives no rows, and no
+    column's name can clash.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("the budget cannot be negative, and at least one epoch must be allowed")
