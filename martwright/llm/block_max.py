@@ -2,52 +2,90 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
-from martwright.llm.arrays import best_first, changes, ranges, run_bounds
+from martwright.llm.arrays import bounds_of, changes, owners_of, ranges, run_bounds
 
 BLOCK_SIZE = 32
 # Products are rounded to this many decimals, so that ties do not depend on the order of additions.
 DECIMALS = 12
+# So many postings are sorted at a time, which bounds the memory that building takes.
+POSTINGS_PER_SORT = 1 << 20
+# A posting keeps the upper half of its weight's 32 bits. The true weight is at most this many times as great.
+COARSENESS = 1.008
 
 
 class BlockMaxIndex:
-    """The positive ``weights`` of ``terms`` in the numbered ``vectors``.
+    """The positive ``weights`` of ``terms`` in the numbered ``vectors``, which come in ascending order.
 
-    Each term's postings are cut at the same blocks of vectors, and each cut knows its greatest weight. That bounds a
-    query's product with all vectors of a block without reading a posting.
+    Each term's postings run from heavy to light and are read in blocks, so a block's first weight is its greatest.
+    That bounds what all unread postings can add to a product, and the long lists of light terms mostly stay closed.
+    The few vectors that the bounds leave in the running are then multiplied in full.
     """
 
     def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        # Vectors with the same heaviest term share blocks, which keeps the bounds tight.
-        by_weight = np.lexsort((-weights, vectors))
-        heaviest = by_weight[changes(vectors[by_weight])]
-        self._vector_at = vectors[heaviest[np.lexsort((-weights[heaviest], terms[heaviest]))]]
-        places = np.argsort(self._vector_at)[np.searchsorted(vectors[heaviest], vectors)]
-
-        postings = np.lexsort((places, terms))
-        self._places, self._weights = places[postings], weights[postings]
-        bounds = run_bounds(changes(terms[postings], self._places // BLOCK_SIZE))
-        self._cut_starts, self._cut_lengths = bounds[:-1], np.diff(bounds)
-        self._cut_terms = terms[postings][self._cut_starts]
-        self._cut_blocks = self._places[self._cut_starts] // BLOCK_SIZE
-        self._cut_maxima = np.maximum.reduceat(self._weights, self._cut_starts)
+        self._terms, self._weights = terms, weights
+        self._bounds = run_bounds(changes(vectors))
+        self._vectors = vectors[self._bounds[:-1]].astype(np.int64)
+        sizes = np.zeros(int(terms.max(initial=0)) + 1, np.int64)
+        for start in range(0, len(terms), POSTINGS_PER_SORT):
+            sizes += np.bincount(terms[start : start + POSTINGS_PER_SORT], minlength=len(sizes))
+        self._term_bounds, self._query = bounds_of(sizes), np.zeros(len(sizes))
+        self._places = np.empty(len(terms), np.min_scalar_type(len(self._vectors)))
+        self._halves = np.empty(len(terms), np.uint16)
+        for low, high in pairwise(run_bounds(changes(self._term_bounds[:-1] // POSTINGS_PER_SORT)).tolist()):
+            part = np.flatnonzero((terms >= low) & (terms < high))
+            halves = weights[part].astype(np.float32).view(np.uint32) >> 16
+            order = np.argsort((terms[part].astype(np.int64) << 16) - halves)
+            postings = slice(self._term_bounds[low], self._term_bounds[high])
+            self._places[postings] = owners_of(np.diff(part.searchsorted(self._bounds)))[order]
+            self._halves[postings] = halves[order]
+        self._maxima = np.zeros(len(sizes), np.float32)
+        self._maxima[sizes > 0] = self._coarse_weights(self._term_bounds[:-1][sizes > 0])
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors but ``skip`` with the greatest positive products, and these. Ties go to the first."""
-        first = self._cut_terms.searchsorted(terms)
-        counts = self._cut_terms.searchsorted(terms, "right") - first
-        cuts, factors = ranges(first, counts), np.repeat(weights, counts)
-        blocks, block_of = np.unique(self._cut_blocks[cuts], return_inverse=True)
-
-        def products(opened: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            is_open = np.zeros(len(blocks), bool)
-            is_open[opened] = True
-            read = is_open[block_of]
-            lengths = self._cut_lengths[cuts[read]]
-            postings = ranges(self._cut_starts[cuts[read]], lengths)
-            found, slots = np.unique(self._vector_at[self._places[postings]], return_inverse=True)
-            totals = np.bincount(slots, self._weights[postings] * np.repeat(factors[read], lengths))
-            return found[found != skip], totals[found != skip].round(DECIMALS)
-
-        return best_first(np.bincount(block_of, factors * self._cut_maxima[cuts]) + 10.0**-DECIMALS, products, k)
+        indexed = (terms < len(self._maxima)) & (weights > 0)
+        terms, weights = terms[indexed], weights[indexed]
+        places = self._contenders(terms, weights, k, skip)
+        starts, lengths = self._bounds[places], self._bounds[places + 1] - self._bounds[places]
+        entries = ranges(starts, lengths)
+        self._query[terms] = weights
+        parts = self._query.take(self._terms[entries]) * self._weights[entries]
+        self._query[terms] = 0
+        products = np.add.reduceat(parts, lengths.cumsum() - lengths).round(DECIMALS)
+        best = np.argsort(-products, kind="stable")[:k]
+        return self._vectors[places[best]], products[best]
+
+    def _contenders(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int) -> np.ndarray:
+        """Open the blocks with the highest ceilings until the closed ones could lift few vectors into the best k."""
+        unread, stops = self._term_bounds[terms], self._term_bounds[terms + 1]
+        ceilings = weights * self._maxima[terms]
+        totals = np.zeros(len(self._vectors))
+        totals[self._vectors.searchsorted(skip) : self._vectors.searchsorted(skip, "right")] = -np.inf
+        step, level, needed, close = BLOCK_SIZE, ceilings.max(initial=0) / 1000, 0, np.empty(0, np.int64)
+        while ceilings.any():
+            opened = np.flatnonzero(ceilings > level)
+            lengths = np.minimum(stops[opened] - unread[opened], step)
+            # No unseen vector can win any more, and multiplying the close ones is cheaper than reading on.
+            if needed > 0 and (len(close) - 2 * k) * len(self._terms) <= lengths.sum() * len(totals):
+                break
+            postings = ranges(unread[opened], lengths)
+            gains = self._coarse_weights(postings) * weights[opened].repeat(lengths)
+            totals += np.bincount(self._places[postings], gains, len(totals))
+            unread[opened] += lengths
+            ceilings[opened] = 0
+            longer = opened[unread[opened] < stops[opened]]
+            ceilings[longer] = weights[longer] * self._coarse_weights(unread[longer])
+
+            close = close if needed > 0 else np.flatnonzero(totals > 0)
+            floor = np.partition(totals[close], -k)[-k] if len(close) >= k else 0
+            needed = floor / COARSENESS - ceilings.sum() - 2 * 10.0**-DECIMALS
+            close = close[totals[close] >= needed]
+            step, level = min(4 * step, len(totals)), min(ceilings.max() / 8, floor / 50 or np.inf)
+        return close
+
+    def _coarse_weights(self, postings: np.ndarray) -> np.ndarray:
+        return (self._halves[postings].astype(np.uint32) << 16).view(np.float32)

@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that the labels show to matter; over all terms, neighbours would share a topic
-rather than a tone. The rest of a text is one more term that no other text has, so that it only lengthens the vector.
-A block-max index finds the examples with the greatest cosines exactly, and each votes for its label with its cosine,
-that is, one minus its distance.
+Texts are TF-IDF vectors over all terms of the examples. Each term is also weighted by the smoothed toxic share of its
+examples, or neighbours would share a topic rather than a tone. No weight is zero, so weak evidence decides wherever
+there is no stronger. A block-max index finds the examples with the greatest cosines exactly, and each votes for its
+label with its cosine divided by its distance, so that a copy of an example takes that example's label.
 
 The votes that each example gets from the others calibrate the model. They fix the logistic curve that turns a vote
 into a probability, and how much the rest of a text dilutes: some labels count one insult, others only their density.
@@ -11,8 +11,7 @@ into a probability, and how much the rest of a text dilutes: some labels count o
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,31 +20,36 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import (
     bounds_of,
-    changes,
+    chunks,
     list_lengths,
     numbers,
     owners_of,
     ranges,
-    run_bounds,
     to_lists,
     to_struct,
+    whole,
 )
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.tasks import Store, hashed_sample, map_texts, once_per_worker, staging, text_function
-from martwright.llm.words import Words, row_key, shingles
+from martwright.llm.words import Words, row_key, shingles, text_of
 
 NOT_IN_WORDS = r"[^\pL\pM\pN]+"
 # Besides a word, its stems of these lengths are terms, which relates inflected forms in any language.
 STEM_LENGTHS = (4, 5)
-# A term is judged only if so many examples have it.
-MIN_EXAMPLES = 3
+# A term's toxic share is smoothed as if so many more examples, of the overall share, had it.
+PRIOR_EXAMPLES = 1
+# A term weighs its share to this power, so that one sure insult outweighs the hundreds of neutral terms around it.
+SHARPNESS = 8
+# Added to the distance of each voter. It exceeds the error of the single-precision vectors.
+LEAST_DISTANCE = 1e-6
 FAMILY_SHINGLE_WORDS = 5
-# What each word of a text may add to the squared length of its vector.
+# The powers by which a voter may be held further off if its terms are more or less diluted than the text's.
 DILUTIONS = (0, 1, 4, 16)
 NEWTON_STEPS = 50
 VOTES = """margin DOUBLE, terms ARRAY<STRING>,
@@ -60,46 +64,67 @@ class TermCounts(NamedTuple):
     times: np.ndarray
 
 
+class _Vocabulary(NamedTuple):
+    """All ``terms`` of the examples, how many ``examples`` and ``toxic`` ones have each, and the overall share."""
+
+    terms: pa.Array
+    examples: np.ndarray
+    toxic: np.ndarray
+    idf: np.ndarray
+    toxic_share: float
+
+    @classmethod
+    def read(cls, data: tuple[bytes, float]) -> _Vocabulary:
+        """From the compressed columns and the share."""
+        columns, share = _decompressed(data[0]), data[1]
+        return cls(whole(columns["term"]), *numbers(columns, "examples", "toxic", "idf"), share)
+
+
+class _Vectors(NamedTuple):
+    """Unit vectors as lists of ``terms`` with ``weights`` and toxic ``shares``, and each text's weight per word."""
+
+    bounds: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    shares: np.ndarray
+    densities: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen ``terms``, the examples that vote, and the calibration."""
+    """The examples that vote, and the calibration."""
 
-    terms: list[str]
     voters: Callable[[], _Voters]
     dilution: float
     slope: float
     intercept: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, *, k: int = 15, max_examples: int = 50_000, max_terms: int = 5_000
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, *, k: int = 15, max_examples: int = 50_000) -> ToxicityModel:
         """Learn from the documents for which ``labels`` has a ``toxic`` of 0 or 1 under their ``doc_id``.
 
-        At most ``max_examples`` of them, picked by a hash of the id, and ``max_terms`` terms bound the model, which
-        every task gets. Document frequencies are counted over all documents. Null ids and labels are ignored, and an
-        id with both labels is toxic. Without examples all scores are 0.5, and without telling terms the toxic share.
+        At most ``max_examples`` of them, picked by a hash of the id, bound the model, which every task gets with all
+        their terms. Document frequencies are counted over all documents. Null ids and labels are ignored, and an id
+        with both labels is toxic. Without examples all scores are 0.5, and with one label only its smoothed share.
         """
         spark = docs.sparkSession
         with staging(spark) as stage:
             examples = _examples(docs, labels, max_examples, stage)
-            known = examples.drop("text").toArrow().sort_by("doc_id")
-            ids, toxic, lengths = numbers(known, "doc_id", "toxic", "n_words")
-            terms = _telling_terms(examples, float(toxic.mean()), max_terms) if 0 < toxic.sum() < len(toxic) else []
-            schema = "doc_id BIGINT, term BIGINT, times BIGINT"
-            counted = map_texts(examples, partial(_example_terms, terms=terms), schema).toArrow()
-            owners, *counts = numbers(counted.sort_by("term").sort_by("doc_id"), "doc_id", "term", "times")
-            data = terms, _inverse_frequencies(docs, terms), ids, toxic, lengths, (ids.searchsorted(owners), *counts)
-            voters = once_per_worker(spark, data, lambda given: _Voters(*given, k))
+            ids, toxic = numbers(examples.select("doc_id", "toxic").toArrow().sort_by("doc_id"), "doc_id", "toxic")
+            vocabulary = _term_statistics(docs, examples, stage), (toxic.sum() + 1) / (len(toxic) + 2)
+            data = vocabulary, ids, toxic, _example_counts(examples, vocabulary)
+            voters = once_per_worker(spark, data, lambda given: _Voters(_Vocabulary.read(given[0]), *given[1:], k))
             trials = text_function(lambda *given: voters().left_out(*given), "ARRAY<DOUBLE>", "text", F.col("doc_id"))
             margins = examples.select("doc_id", trials.alias("margins")).toArrow().sort_by("doc_id")["margins"]
-        return cls(terms, voters, *_calibration(pc.list_flatten(margins).to_numpy().reshape(-1, len(DILUTIONS)), toxic))
+        margins = pc.list_flatten(margins).to_numpy().reshape(-1, len(DILUTIONS))
+        return cls(voters, *_calibration(margins, toxic))
 
     def assess(self, text: Column | str = "text") -> Column:
-        """A struct of the ``score`` from 0 to 1 and its evidence: the text's ``terms`` and nearest ``neighbours``.
+        """A struct of the ``score`` from 0 to 1 and its evidence: mostly toxic ``terms`` and nearest ``neighbours``.
 
-        It depends on the whole text alone, so repeated rows agree and no column can clash. Equally near examples go by
-        the smaller id. A null or empty text, like any without terms, has no neighbours and the score of a tied vote.
+        All terms count towards the score, named or not. It depends on the whole text alone, so repeated rows agree and
+        no column can clash. Equally near examples go by the smaller id. A null or empty text, like any that shares no
+        word or stem with an example, has no neighbours and the score of a tied vote.
         """
         voters, dilution, slope, intercept = self.voters, self.dilution, self.slope, self.intercept
 
@@ -155,42 +180,108 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, stage: Store) -> D
     flags = flags.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id), "doc_id", "left_semi")
     sample = stage(hashed_sample(stage(flags), "doc_id", limit))
     texts = docs.select(doc_id, "text").join(F.broadcast(sample), "doc_id")
-    shape = text_function(_shape, "family BIGINT, n_words BIGINT", "text")
-    texts = texts.withColumns({"shape": shape, "row_key": row_key(), "serial": F.monotonically_increasing_id()})
-    texts = stage(texts.select("*", "shape.*").drop("shape"))
+    family, serial = text_function(_family, "BIGINT", "text"), F.monotonically_increasing_id()
+    texts = stage(texts.withColumns({"family": family, "row_key": row_key(), "serial": serial}))
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min_by(F.struct("family", "serial"), "row_key").alias("row"))
     chosen = one_per_id.groupBy("row.family", "toxic").agg(F.min_by("row.serial", "doc_id").alias("serial"))
     return texts.join(F.broadcast(stage(chosen.select("serial"))), "serial").drop("serial", "row_key", "family")
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The terms whose examples are mostly toxic, and more so than chance would make any of the terms judged."""
+def _compressed(columns: pa.Table) -> bytes:
+    """A table as Parquet. Each executor keeps a copy of a broadcast on its disk, so the model travels this way."""
+    sink = pa.BufferOutputStream()
+    encodings = {name: "DELTA_BYTE_ARRAY" if name == "term" else "BYTE_STREAM_SPLIT" for name in columns.column_names}
+    pq.write_table(columns, sink, compression="zstd", use_dictionary=False, column_encoding=encodings)
+    return sink.getvalue().to_pybytes()
+
+
+def _decompressed(data: bytes) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
+
+
+def _term_statistics(docs: DataFrame, examples: DataFrame, stage: Store) -> bytes:
+    """The compressed columns of the vocabulary. Common terms come first, so a text's term numbers lie close."""
     tallies = map_texts(examples, _tally_labels, "term STRING, examples BIGINT, toxic BIGINT")
-    judged = tallies.groupBy("term").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    judged = judged.where(F.col("examples") >= MIN_EXAMPLES)
-    share = F.col("toxic") / F.col("examples")
-    clean_part = F.coalesce((1 - share) * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    # By Chernoff's bound, chance gives so toxic a share with a probability of at most exp(-surprise).
-    surprise = F.col("examples") * (share * F.log(share / toxic_share) + clean_part)
-    by_chance = judged.select(F.log(F.count("*"))).scalar()
-    telling = judged.where((share >= 0.5) & (share > toxic_share) & (surprise >= by_chance))
-    return sorted(row.term for row in telling.orderBy(surprise.desc(), "term").limit(limit).collect())
-
-
-def _inverse_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
-    def tally(batch: pa.RecordBatch) -> dict:
-        counts, _ = count_terms(batch["text"], pa.array(terms, pa.string()))
-        return dict(zip(("term", "documents"), np.unique(counts.term, return_counts=True)))
-
-    weights, total = np.ones(len(terms)), docs.count()
-    tallies = map_texts(docs.select("text"), tally, "term BIGINT, documents BIGINT")
-    for term, documents in tallies.groupBy("term").sum("documents").collect() if terms else ():
-        weights[term] += math.log(total / documents)
+    tallies = tallies.groupBy("term").agg(*(F.sum(name).cast("int").alias(name) for name in ("examples", "toxic")))
+    tallies = stage(tallies).toArrow().sort_by([("examples", "descending"), ("term", "ascending")])
+    return _compressed(tallies.append_column("idf", [_inverse_frequencies(docs, tallies.select(["term"]), stage)]))
+
+
+def _inverse_frequencies(docs: DataFrame, terms: pa.Table, stage: Store) -> np.ndarray:
+    shared = once_per_worker(docs.sparkSession, _compressed(terms), lambda data: whole(_decompressed(data)["term"]))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(len(shared()), np.int64)
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                np.add.at(documents, count_terms(batch["text"][chunk], shared())[0].term, 1)
+        yield pa.record_batch({"term": np.flatnonzero(documents), "documents": documents[documents > 0]})
+
+    tallies = docs.select(text_of("text").alias("text")).mapInArrow(tally, "term BIGINT, documents BIGINT")
+    totals = stage(tallies.groupBy("term").agg(F.sum("documents").alias("documents"))).toArrow()
+    term, documents = numbers(totals, "term", "documents")
+    weights = np.ones(len(terms))
+    weights[term] += np.log(docs.count() / documents)
     return weights
 
 
+def _vectors(texts: pa.Array, vocabulary: _Vocabulary, own_labels: np.ndarray | None = None) -> _Vectors:
+    """The texts' vectors. Examples that come with their ``own_labels`` are weighted as if they had not been seen."""
+    return _weighted(count_terms(texts, vocabulary.terms)[0], Words(texts).counts, vocabulary, own_labels)
+
+
+def _weighted(
+    counts: TermCounts, lengths: np.ndarray, vocabulary: _Vocabulary, own_labels: np.ndarray | None = None
+) -> _Vectors:
+    text, term, times = counts
+    examples, toxic = vocabulary.examples[term], vocabulary.toxic[term]
+    if own_labels is not None:
+        examples, toxic = examples - 1, toxic - own_labels[text]
+        text, term, times, examples, toxic = [column[examples > 0] for column in (text, term, times, examples, toxic)]
+    shares = (toxic + PRIOR_EXAMPLES * vocabulary.toxic_share) / (examples + PRIOR_EXAMPLES)
+    weights = (1 + np.log(times)) * vocabulary.idf[term] * shares**SHARPNESS
+    squares = np.bincount(text, weights**2, len(lengths))
+    bounds = bounds_of(np.bincount(text, minlength=len(lengths)))
+    return _Vectors(bounds, term, weights / np.sqrt(squares)[text], shares, squares / np.maximum(lengths, 1))
+
+
+def _example_counts(examples: DataFrame, vocabulary: tuple[bytes, float]) -> list[tuple]:
+    """For each chunk of examples their ids, their numbers of words and of terms, and their compressed term counts."""
+    shared = once_per_worker(examples.sparkSession, vocabulary, _Vocabulary.read)
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        counts, _ = count_terms(batch["text"], shared().terms)
+        gaps = np.diff(counts.term, prepend=0).astype(np.int32)
+        return {
+            "ids": [batch["doc_id"].to_numpy()],
+            "lengths": [Words(batch["text"]).counts],
+            "sizes": [np.bincount(counts.text, minlength=len(batch))],
+            "counts": [_compressed(pa.table({"gap": gaps, "times": counts.times.astype(np.int32)}))],
+        }
+
+    schema = "ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, sizes ARRAY<BIGINT>, counts BINARY"
+    return [tuple(row) for row in map_texts(examples, encode, schema).collect()]
+
+
+def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple]) -> tuple[BlockMaxIndex, np.ndarray]:
+    """The index of the examples' vectors, and their densities, both in the order of ``ids``."""
+    sizes, densities = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+    for own_ids, _, own_sizes, _ in counted:
+        sizes[ids.searchsorted(own_ids)] = own_sizes
+    bounds, terms, weights = bounds_of(sizes), np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.float32)
+    for own_ids, lengths, _, counts in counted:
+        own, (gaps, times) = ids.searchsorted(own_ids), numbers(_decompressed(counts), "gap", "times")
+        vectors = _weighted(TermCounts(owners_of(sizes[own]), gaps.cumsum(), times), np.array(lengths), vocabulary)
+        entries = ranges(bounds[own], sizes[own])
+        terms[entries], weights[entries], densities[own] = vectors.terms, vectors.weights, vectors.densities
+    owners = np.arange(len(ids), dtype=np.min_scalar_type(len(ids))).repeat(sizes)
+    return BlockMaxIndex(owners, terms, weights), densities
+
+
 def _calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """The dilution, slope and intercept under which the examples' labels are likeliest."""
+    if toxic.all() or not toxic.any():
+        margins = np.zeros_like(margins)
     trials = []
     for dilution, margin in zip(DILUTIONS, margins.T):
         slope, intercept = logistic_curve(margin, toxic)
@@ -199,13 +290,13 @@ def _calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
     return min(trials)[1:]
 
 
-def _shape(texts: pa.Array) -> pa.StructArray:
-    """Each text's length, and its least shingle, which near copies mostly share."""
+def _family(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle, which near copies mostly share."""
     words = Words(texts)
     hashes, owners = shingles(words.hashes(), words.counts, FAMILY_SHINGLE_WORDS)
     least = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(least, owners, hashes)
-    return to_struct(family=least, n_words=words.counts)
+    return pa.array(least)
 
 
 def _tally_labels(examples: pa.RecordBatch) -> dict:
@@ -215,73 +306,54 @@ def _tally_labels(examples: pa.RecordBatch) -> dict:
     return {"term": terms, "examples": tally(counts.term), "toxic": tally(in_toxic)}
 
 
-def _example_terms(examples: pa.RecordBatch, terms: list[str]) -> dict:
-    counts, _ = count_terms(examples["text"], pa.array(terms, pa.string()))
-    return {"doc_id": examples["doc_id"].take(counts.text), "term": counts.term, "times": counts.times}
-
-
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
 class _Voters:
-    """The examples in a task, with an index for each dilution in use."""
+    """The examples in a task, with their index."""
 
     def __init__(
-        self,
-        terms: list[str],
-        idf: np.ndarray,
-        ids: np.ndarray,
-        toxic: np.ndarray,
-        lengths: np.ndarray,
-        counts: tuple[np.ndarray, ...],
-        k: int,
+        self, vocabulary: _Vocabulary, ids: np.ndarray, toxic: np.ndarray, counted: list[tuple], k: int
     ) -> None:
-        self._terms, self._idf, self._k = pa.array(terms, pa.string()), idf, k
-        self._ids, self._toxic, self._lengths, self._counts = ids, toxic, lengths, TermCounts(*counts)
-        self._indexes: dict[float, BlockMaxIndex] = {}
+        self._vocabulary, self._ids, self._toxic, self._k = vocabulary, ids, toxic, k
+        self._index, self._densities = _example_index(vocabulary, ids, counted)
 
     def vote(self, texts: pa.Array, dilution: float) -> pa.StructArray:
         """Each text's margin, and the evidence."""
-        counts, _ = count_terms(texts, self._terms)
-        nearest, cosines = self._neighbours(counts, Words(texts).counts, dilution, np.full(len(texts), -1))
-        voting = cosines > 0
-        voters = nearest[voting]
-        neighbours = to_struct(doc_id=self._ids[voters], toxic=self._toxic[voters], cosine=cosines[voting])
+        vectors = _vectors(texts, self._vocabulary)
+        text, voters, cosines = found = self._neighbours(vectors, np.full(len(texts), -1))
+        neighbours = to_struct(doc_id=self._ids[voters], toxic=self._toxic[voters], cosine=cosines)
+        named = vectors.shares > (1 + self._vocabulary.toxic_share) / 2
         return to_struct(
-            margin=self._margins(nearest, cosines),
-            terms=to_lists(self._terms.take(counts.term), bounds_of(np.bincount(counts.text, minlength=len(texts)))),
-            neighbours=to_lists(neighbours, bounds_of(voting.sum(axis=1))),
+            margin=self._margins(vectors.densities, *found, dilution),
+            terms=to_lists(self._vocabulary.terms.take(vectors.terms[named]), bounds_of(named)[vectors.bounds]),
+            neighbours=to_lists(neighbours, bounds_of(np.bincount(text, minlength=len(texts)))),
         )
 
     def left_out(self, texts: pa.Array, ids: pa.Array) -> pa.ListArray:
         """For each of some examples, the margin that the others give it under each dilution."""
-        (counts, _), lengths, own = count_terms(texts, self._terms), Words(texts).counts, self._ids.searchsorted(ids)
-        margins = [self._margins(*self._neighbours(counts, lengths, dilution, own)) for dilution in DILUTIONS]
+        own = self._ids.searchsorted(ids)
+        vectors = _vectors(texts, self._vocabulary, self._toxic[own])
+        found = self._neighbours(vectors, own)
+        margins = [self._margins(vectors.densities, *found, dilution) for dilution in DILUTIONS]
         return to_lists(np.column_stack(margins).ravel(), np.arange(len(texts) + 1) * len(DILUTIONS))
 
-    def _margins(self, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    def _margins(
+        self, densities: np.ndarray, text: np.ndarray, voters: np.ndarray, cosines: np.ndarray, dilution: float
+    ) -> np.ndarray:
         """The lead of the toxic votes, from -1 to 1. One abstention damps the lead of faint votes."""
-        signed = cosines.copy()
-        signed[cosines > 0] *= np.where(self._toxic[nearest[cosines > 0]], 1, -1)
-        return signed.sum(axis=1) / (cosines.sum(axis=1) + 1)
-
-    def _neighbours(
-        self, counts: TermCounts, lengths: np.ndarray, dilution: float, skipped: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's nearest examples and their cosines, filled up with zeros."""
-        if dilution not in self._indexes:
-            weights = self._unit_weights(self._counts, self._lengths, dilution)
-            self._indexes[dilution] = BlockMaxIndex(self._counts.text, self._counts.term, weights)
-        index, weights = self._indexes[dilution], self._unit_weights(counts, lengths, dilution)
-        nearest, cosines = np.zeros((len(lengths), self._k), np.int64), np.zeros((len(lengths), self._k))
-        for start, stop in pairwise(run_bounds(changes(counts.text))):
-            text = counts.text[start]
-            found, products = index.nearest(counts.term[start:stop], weights[start:stop], self._k, skipped[text])
+        own, others = densities[text], self._densities[voters]
+        nearness = np.minimum(cosines, 1) * (np.minimum(own, others) / np.maximum(own, others)) ** dilution
+        votes = nearness / (1 - nearness + LEAST_DISTANCE)
+        total = partial(np.bincount, text, minlength=len(densities))
+        return total(np.where(self._toxic[voters], votes, -votes)) / (total(votes) + 1)
+
+    def _neighbours(self, vectors: _Vectors, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the example and their cosine, for the nearest examples of each text in turn."""
+        nearest, cosines = np.full((len(skipped), self._k), -1), np.zeros((len(skipped), self._k))
+        for text, (start, stop) in enumerate(pairwise(vectors.bounds)):
+            terms, weights = vectors.terms[start:stop], vectors.weights[start:stop]
+            found, products = self._index.nearest(terms, weights, self._k, skipped[text])
             nearest[text, : len(found)], cosines[text, : len(found)] = found, products
-        return nearest, cosines
-
-    def _unit_weights(self, counts: TermCounts, lengths: np.ndarray, dilution: float) -> np.ndarray:
-        weights = (1 + np.log(counts.times)) * self._idf[counts.term]
-        squares = np.bincount(counts.text, weights**2, len(lengths)) + dilution * lengths
-        return weights / np.sqrt(squares)[counts.text]
+        return np.nonzero(nearest >= 0)[0], nearest[nearest >= 0], cosines[nearest >= 0]

@@ -43,6 +43,17 @@ def test_the_index_finds_the_greatest_products_with_ties_to_the_first():
         assert list(zip(-scores, found)) == sorted(products)[:7]
 
 
+def test_the_index_is_exact_when_weights_span_many_magnitudes():
+    rng = np.random.default_rng(0)
+    commonness = np.geomspace(0.001, 0.9, 200)
+    dense = rng.random((2000, 200)) * (rng.random((2000, 200)) < commonness) / commonness**2
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0])
+    for number, query in enumerate(dense[:200]):
+        _, scores = index.nearest(np.flatnonzero(query), query[query > 0], 15, skip=number)
+        assert scores == pytest.approx(np.sort(np.delete(dense @ query, number))[:-16:-1], rel=0, abs=1e-11)
+
+
 def test_terms_are_lower_cased_words_and_their_stems():
     counts, terms = count_terms(pa.array(["", "Größere,größere! ..."]))
     assert sorted(zip(counts.text, terms.take(counts.term).to_pylist(), counts.times)) == [
@@ -75,6 +86,29 @@ def test_the_evidence_names_terms_and_nearest_examples(spark, model):
     assert found.neighbours[0].cosine == pytest.approx(1)
 
 
+def test_a_text_of_neutral_words_has_nearest_examples_too(spark, model):
+    (found,) = documents(spark, [(1, "w1 w2 w3")]).select(model.assess()).first()
+    assert found.score < 0.5 and len(found.neighbours) == 15
+
+
+def test_a_copy_of_the_only_example_with_an_insult_is_toxic(spark):
+    rng = random.Random(0)
+    insults = dict.fromkeys(range(1, 10), INSULTS[0]) | {0: INSULTS[1]}
+    rows = [(n, " ".join([*random_words(rng, 60, 400), insults.get(n, "")])) for n in range(80)]
+    model = ToxicityModel.fit(documents(spark, rows), labels_of(spark, [(n, int(n in insults)) for n in range(80)]))
+    assert values(model.keep_clean(documents(spark, [(100, rows[0][1]), (101, rows[50][1])])), "doc_id") == [101]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_few_labels_lose_no_language_and_raise_few_false_alarms(spark, data_dir, size):
+    folder = str(data_dir / size)
+    scores = plans.toxicity_scores(spark, folder).join(plans.table(spark, folder, "labels"), "doc_id")
+    scores = scores.join(plans.table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
+    scores = scores.toArrow().to_pandas()
+    assert (scores[scores.toxic == 1].groupby("lang").predicted.mean() >= 0.75).all()
+    assert (scores[scores.toxic == 0].groupby("held_out").predicted.sum() <= 1).all()
+
+
 def test_without_anything_to_learn_scores_are_the_prior(spark):
     docs = documents(spark, [(number, f"text {number}") for number in range(8)])
     unlabelled = ToxicityModel.fit(documents(spark, []), labels_of(spark, []))
