@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_groups, linked_groups
 from martwright.operators.joins import lookup_join
-from martwright.operators.ordering import with_previous
 from martwright.session import materialized
 
 # Two accounts link only if fewer strangers than this are expected to match as well by chance.
@@ -21,15 +20,8 @@ NEAR_MISS_CHANCE = 0.015
 # Added to the accounts at hand, since a small table says little about how common a name is.
 UNSEEN_ACCOUNTS = 1000
 
-# The orders in which spellings are laid out, each as what neighbours must share and what then sorts them.
-_PASSES = (
-    ("address", "given || ',' || family"),
-    ("address", "family || ',' || given"),
-    ("address", "name"),
-    ("IF(is_in_address, address, NULL)", "name"),
-    ("IF(is_whole, name || digits, NULL)", "address"),
-    ("IF(is_whole, name || digits, NULL)", "reverse(address)"),
-)
+# Accounts that agree in these columns have one spelling, and so match the same others.
+_SPELLING = ["name", "address", "is_whole", "is_in_address"]
 
 # Latin letters with an accent or a stroke, and their plain forms.
 _PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ı": "i"} | {
@@ -64,17 +56,18 @@ def probable_persons(raw_customers: DataFrame) -> DataFrame:
       same digits.
 
     An address alone is not enough, since households share one. And a match counts for less the more names its address
-    has and the commoner its name is, so namesakes on a stand-in address stay apart. Only spellings that are neighbours
-    in one of several sort orders are compared, which keeps the work linear.
+    has and the commoner its name is, so namesakes on a stand-in address stay apart. Every matching pair is found: the
+    distinct spellings are joined on signatures, of which any two that match share at least one.
     """
-    spellings = _spellings(raw_customers)
-    passes = ", ".join(
-        f"struct(xxhash64({number}, {key}) AS block, {order} AS place, isnotnull({key}) AS takes_part)"
-        for number, (key, order) in enumerate(_PASSES)
-    )
-    laid_out = spellings.selectExpr(f"inline(array({passes}))", "struct(*) AS a")
-    pairs = with_previous(laid_out.where("takes_part"), "block", ["place", "a.customer_id", "a.name"], "a", "b")
-    links = pairs.where(_is_match()).selectExpr("a.customer_id AS a", "b.customer_id AS b")
+    accounts = _spellings(raw_customers)
+    spellings = accounts.groupBy(*_SPELLING, "words", "digits", "names_on_address", "name_share")
+    spellings = spellings.agg(F.min("customer_id").alias("first_account"))
+    spellings = materialized(spellings.withColumn("spelling_id", F.monotonically_increasing_id()))
+    matches = materialized(_candidates(spellings).where(_is_match()))
+    # A spelling may match only itself, or only others. Either way its first account can stand for all that have it.
+    matched = matches.selectExpr("inline(array(a, b))").select(*_SPELLING, "first_account").distinct()
+    links = lookup_join(accounts, matched, _SPELLING).selectExpr("customer_id AS a", "first_account AS b")
+    links = links.union(matches.select("a.first_account", "b.first_account"))
     persons = connected_groups(links, "customer_id")
     return persons.withColumnsRenamed({"group_id": "person_id", "group_size": "account_count"})
 
@@ -93,6 +86,35 @@ def returning_signups(signups: DataFrame, raw_customers: DataFrame) -> DataFrame
     )
 
 
+def _candidates(spellings: DataFrame) -> DataFrame:
+    """The pairs of spellings ``a`` and ``b`` that share a signature, each spelling with itself included."""
+    signed = materialized(spellings.selectExpr("spelling_id AS a_id", f"explode({_signatures()}) AS signature"))
+    pairs = lookup_join(signed, signed.withColumnRenamed("a_id", "b_id"), ["signature"])
+    pairs = ids = materialized(pairs.where("a_id <= b_id").select("a_id", "b_id").distinct())
+    for side in "ab":
+        named = spellings.selectExpr(f"spelling_id AS {side}_id", f"struct(*) AS {side}")
+        pairs = lookup_join(pairs, named, [f"{side}_id"], hot_in=ids)
+    return pairs.select("a", "b")
+
+
+def _signatures() -> str:
+    """The hashes of which a spelling shares one with every spelling that it matches, as SQL.
+
+    On one address, different names can match only while it has so few that a near miss is no coincidence. These all
+    meet, and elsewhere equal names do. Addresses one error apart are equal once each loses at most one character,
+    unless two characters changed places, and then they are equal when sorted.
+    """
+    has_few_names = f"(names_on_address - 2) * {NEAR_MISS_CHANCE} < {MAX_COINCIDENCES}"
+    own_address = f"array(xxhash64(address, IF({has_few_names}, '', name)))"
+    hashed = "xxhash64(name, digits, {})".format
+    shortened = hashed("left(address, place) || substr(address, place + 2)")
+    # The last place lies past the end, which leaves the address whole.
+    variants = f"transform(sequence(0, length(address)), place -> {shortened})"
+    in_order = hashed("sort_array(split(address, ''))")
+    # A name has a share of zero if it occurs on no other address.
+    return f"IF(name_share > 0, array_distinct({own_address} || {variants} || array({in_order})), {own_address})"
+
+
 def _is_match() -> str:
     """Whether the spellings ``a`` and ``b`` are of one person, as SQL."""
     is_initial = "least(length(x), length(y)) = 1 AND left(x, 1) = left(y, 1)"
