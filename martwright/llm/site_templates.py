@@ -7,6 +7,7 @@ adverts that change from page to page never recur, so what the markup itself cal
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,28 +22,35 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+
 OUTLINE = "blocks ARRAY<STRING>, subtrees ARRAY<STRUCT<hash: BIGINT, first: INT, stop: INT>>, in_article BOOLEAN"
 SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "stop": pa.int32()})
 ARROW_OUTLINE = pa.struct({"blocks": pa.list_(pa.string()), "subtrees": pa.list_(SUBTREE), "in_article": pa.bool_()})
+PAGE_KIND = ("host", "in_article")
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if at least so many of a host's different ``pages`` have it, and such a ``share``."""
+    """A subtree is template if at least so many of a host's different ``pages`` have it, and such a ``share``.
+
+    Where ``plenty`` is given, so many pages are enough at any share, since a large host has several layouts.
+    """
 
     pages: int
     share: float
+    plenty: float = math.inf
 
     def reached(self) -> Column:
         """Whether a subtree's ``pages`` of its ``host_pages`` are enough."""
-        return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col("host_pages"))
+        pages = F.col("pages")
+        return (pages >= self.pages) & ((pages >= self.share * F.col("host_pages")) | (pages >= self.plenty))
 
 
 def main_text(
-    pages: DataFrame, template: Recurrence = Recurrence(3, 0.5), in_article: Recurrence = Recurrence(6, 0.9)
+    pages: DataFrame, template: Recurrence = Recurrence(3, 0.5, plenty=50), in_article: Recurrence = Recurrence(6, 0.9)
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each ``html``: its blocks in order, one per line.
 
     Character references are decoded, and white space within a block becomes one space. Within an ``<article>``
-    a subtree must meet the stricter rule, since articles quote each other. Pages with equal text count once, so copies
-    of a page, or repeated rows, do not make it a template; each still gets its row.
+    a subtree must meet the stricter rule, since articles quote each other. A host's pages with and without an article
+    are counted apart. Pages with equal text count once, so copies of a page, or repeated rows, do not make it a
+    template; each still gets its row.
 
     A null, empty or textless page gives an empty text, and broken markup of any length or depth is read as far as it
     goes. A page whose ``url`` is null or names no host has no template. Null ids are passed on, an empty table gives
@@ -57,19 +65,20 @@ def main_text(
     deleted_blocks = F.flatten(F.transform(deleted, lambda subtree: F.sequence(subtree["first"], subtree["stop"] - 1)))
     kept = F.array_except(F.transform("blocks", lambda _, place: place), deleted_blocks)
     text = F.array_join(F.transform(kept, lambda place: F.get("blocks", place)), "\n")
-    with_templates = lookup_join(outlines, templates, ["host", "in_article"], "left", spread_by=["page_id", "url"])
+    with_templates = lookup_join(outlines, templates, [*PAGE_KIND, "content"], "left", spread_by=["page_id", "url"])
     return with_templates.select("page_id", "url", text.alias("text"))
 
 
 def _templates(outlines: DataFrame, template: Recurrence, in_article: Recurrence) -> DataFrame:
-    """Each host's ``template`` hashes. They number at most the subtrees of its average page divided by the share."""
-    hosts = outlines.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    subtrees = outlines.select("host", "in_article", "content", F.explode("subtrees.hash").alias("hash"))
-    counted = subtrees.groupBy("host", "in_article", "hash").agg(F.count_distinct("content").alias("pages"))
+    """The ``template`` hashes within each ``content``, so that no list grows with the number of a host's layouts."""
+    hosts = outlines.groupBy(*PAGE_KIND).agg(F.count_distinct("content").alias("host_pages"))
+    subtrees = outlines.select(*PAGE_KIND, "content", F.explode("subtrees.hash").alias("hash"))
+    counted = subtrees.groupBy(*PAGE_KIND, "hash").agg(F.count_distinct("content").alias("pages"))
     recurring = stored(counted.where(F.col("pages") >= min(template.pages, in_article.pages)))
     is_template = F.when(F.col("in_article"), in_article.reached()).otherwise(template.reached())
-    chosen = lookup_join(recurring, stored(hosts), ["host"]).where(is_template)
-    return chosen.groupBy("host", "in_article").agg(F.collect_list("hash").alias("template"))
+    chosen = stored(lookup_join(recurring, stored(hosts), PAGE_KIND).where(is_template).select(*PAGE_KIND, "hash"))
+    found = lookup_join(subtrees, chosen, [*PAGE_KIND, "hash"], "left_semi")
+    return found.groupBy(*PAGE_KIND, "content").agg(F.collect_set("hash").alias("template"))
 
 
 def _outlines(pages: pa.Array) -> pa.Array:

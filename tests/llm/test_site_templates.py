@@ -89,6 +89,13 @@ def test_subtrees_that_recur_on_a_host_go_although_nothing_marks_them(spark, as_
     assert dict(values(main_text(with_clashing_columns(table(spark, SCHEMA, rows))), "page_id", "text")) == expected
 
 
+def test_each_layout_of_a_mixed_host_loses_its_template(spark):
+    rows = [(n, "//mixed.example", f"<article><p>Story {n}<p>Follow me</article>") for n in range(12)]
+    rows += [(n, "//mixed.example", f"<p>Welcome</p><p>Story {n}</p>") for n in range(12, 20)]
+    rows += [(n, "//large.example", f"<p>Section {n % 3}</p><p>Story {n}</p>") for n in range(20, 170)]
+    assert values(main_text(table(spark, SCHEMA, rows)), "page_id", "text") == [(n, f"Story {n}") for n in range(170)]
+
+
 def test_odd_pages_each_get_a_row(spark):
     url = "http://a.example/"
     rows = [(None, url, None), (1, url, ""), (2, url, "x"), (2, url, "x"), (3, url, "<div>" * 20_000 + "deep")]
