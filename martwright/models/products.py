@@ -21,6 +21,9 @@ DOUBT = 150
 # A long range of positions is made in parts of this length, so that no array grows with a buyer's history.
 POSITIONS_PER_ARRAY = 10_000
 
+# Counts are graded by their logarithm, in so many steps to each doubling.
+GRADES_PER_DOUBLING = 8
+
 
 def bought_together(sales: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 10_000)) -> DataFrame:
     """The frequent pairs and triples of products. A basket is what one customer bought in one store on one day."""
@@ -35,8 +38,8 @@ def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
 
     Buyers are clustered by min-hashes of all that they bought (Das et al., "Google News personalization", 2007): each
     hash function puts two buyers into one *circle* with a probability equal to the overlap of their histories. A circle
-    votes for products by their share of its members' purchases. Every purchase counts in each of its buyer's circles,
-    so the work is linear in the purchases, whatever the size of a buyer.
+    votes for products by their share of its members' purchases. The best products are exactly those with the greatest
+    sums of votes over all of the buyer's circles.
 
     Best sellers fill any places left, so a buyer gets fewer than ``k`` only if there are no more products.
     """
@@ -44,8 +47,9 @@ def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
     least = (F.min_by("product_id", F.xxhash64("product_id", F.lit(seed))) for seed in range(HASHES))
     circles = F.array_distinct(F.array(*least)).alias("circles")
     buyers = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), circles))
+    members = buyers.selectExpr("customer_id", "owned", "size(circles) AS circle_count", "explode(circles) AS circle")
     candidates = (
-        _votes(purchases, buyers.select("customer_id", "owned", F.explode("circles").alias("circle")), k)
+        _votes(purchases, members, k)
         .unionByName(_best_sellers(purchases, buyers, k), allowMissingColumns=True)
         .unionByName(purchases.selectExpr("customer_id", "product_id", "TRUE AS is_owned"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
@@ -57,14 +61,41 @@ def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _votes(purchases: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each member of a circle its leading products, with their ``share``. One chart holds all circles in turn."""
-    counts = lookup_join(purchases, members.drop("owned"), ["customer_id"]).groupBy("circle", "product_id").count()
+    """Every vote, as a ``share``, for the products that can be among a buyer's best. One chart holds all circles.
+
+    The votes for the leading products give a score that k new products are sure to reach. To reach it too, a product
+    must get at least an even part of it from one circle, so each circle's chart is read down to that share.
+    """
+    circles = members.select("customer_id", "circle")
+    counts = lookup_join(purchases, circles, ["customer_id"]).groupBy("circle", "product_id").count()
     chart = materialized(with_position(counts, ["circle", F.desc("count"), "product_id"]))
     extent = F.min("position").alias("first"), F.max("position").alias("last"), F.sum("count").alias("total")
     placed = materialized(lookup_join(members, chart.groupBy("circle").agg(*extent), ["circle"]))
     # Decimals add up to the same score in any order.
     share = f"CAST(count / (total + {DOUBT}) AS DECIMAL(18, 17)) AS share"
-    return _leaders(placed, chart.drop("circle"), k).selectExpr("customer_id", "product_id", share)
+    leading = _leaders(placed, chart.drop("circle"), k).selectExpr("customer_id", "product_id", share)
+
+    grade = f"floor({GRADES_PER_DOUBLING} * log2({{}}))".format
+    # The slack keeps rounding from shutting out a tie.
+    least_count = f"greatest(1, ceil(0.999999D * sure_score / circle_count * (total + {DOUBT})))"
+    graded = chart.groupBy("circle", F.expr(grade("count")).alias("grade")).agg(F.max("position").alias("last"))
+    graded = graded.selectExpr("circle", "explode(sequence(0L, grade)) AS grade", "last")
+    depths = graded.groupBy("circle", "grade").agg(F.max("last").alias("last"))
+    asked = lookup_join(placed.drop("last"), _sure_scores(leading, purchases, k), ["customer_id"], "left")
+    asked = materialized(asked.selectExpr("customer_id", "circle", "first", f"{grade(least_count)} AS grade"))
+    read = _entries(materialized(lookup_join(asked, depths, ["circle", "grade"])), chart.drop("circle"), "last")
+    contenders = materialized(read.select("customer_id", "product_id").distinct())
+    ballots = lookup_join(contenders, placed.select("customer_id", "circle", "total"), ["customer_id"])
+    votes = lookup_join(ballots, chart.drop("position"), ["circle", "product_id"])
+    return votes.selectExpr("customer_id", "product_id", share)
+
+
+def _sure_scores(votes: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
+    """The k-th greatest sum of ``votes`` for products new to a buyer, if there are so many."""
+    scores = votes.groupBy("customer_id", "product_id").agg(F.sum("share").alias("sure_score"))
+    new = scores.join(purchases, ["customer_id", "product_id"], "left_anti")
+    best = top_per_key(new, ["customer_id"], [F.desc("sure_score")], k)
+    return materialized(best.where(f"position = {k}").select("customer_id", "sure_score"))
 
 
 def _best_sellers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
@@ -75,7 +106,11 @@ def _best_sellers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
 
 def _leaders(buyers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """For a buyer who owns n products, n + k chart entries from ``first`` to at most ``last``: k are new to them."""
-    last = f"least(first + owned + {k - 1}, last)"
+    return _entries(buyers, chart, f"least(first + owned + {k - 1}, last)")
+
+
+def _entries(buyers: DataFrame, chart: DataFrame, last: str) -> DataFrame:
+    """For each row the chart entries from ``first`` to the SQL expression ``last``."""
     starts = buyers.selectExpr("*", f"explode(sequence(first, {last}, {POSITIONS_PER_ARRAY})) AS start")
     positions = F.expr(f"explode(sequence(start, least(start + {POSITIONS_PER_ARRAY - 1}, {last})))")
     return lookup_join(starts.withColumn("position", positions), chart, ["position"])
