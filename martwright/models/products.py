@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from martwright.models.charts import best_offers, packed_chart
 from martwright.operators.itemsets import frequent_sets
 from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import top_per_key, with_position
@@ -21,8 +23,12 @@ DOUBT = 150
 # A long range of positions is made in parts of this length, so that no array grows with a buyer's history.
 POSITIONS_PER_ARRAY = 10_000
 
-# Counts are graded by their logarithm, in so many steps to each doubling.
-GRADES_PER_DOUBLING = 8
+# The circles' charts are cut by product into slices of about so many entries. A task unpacks one at a time.
+ENTRIES_PER_SLICE = 3_000_000
+
+# A task holds at most so many packed slices, and about so many buyers.
+SLICES_PER_TILE = 32
+BUYERS_PER_TILE = 1_000_000
 
 
 def bought_together(sales: DataFrame, min_baskets: int = 3, min_support: Fraction = Fraction(1, 10_000)) -> DataFrame:
@@ -43,74 +49,86 @@ def recommend(sales: DataFrame, k: int = 5) -> DataFrame:
 
     Best sellers fill any places left, so a buyer gets fewer than ``k`` only if there are no more products.
     """
-    purchases = materialized(sales.dropna(subset="product_id").select("customer_id", "product_id").distinct())
-    least = (F.min_by("product_id", F.xxhash64("product_id", F.lit(seed))) for seed in range(HASHES))
-    circles = F.array_distinct(F.array(*least)).alias("circles")
-    buyers = materialized(purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), circles))
-    members = buyers.selectExpr("customer_id", "owned", "size(circles) AS circle_count", "explode(circles) AS circle")
-    candidates = (
-        _votes(purchases, members, k)
-        .unionByName(_best_sellers(purchases, buyers, k), allowMissingColumns=True)
-        .unionByName(purchases.selectExpr("customer_id", "product_id", "TRUE AS is_owned"), allowMissingColumns=True)
+    bought = materialized(sales.dropna(subset="product_id").select("customer_id", "product_id").distinct())
+    ranks = with_position(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
+    ranks = materialized(ranks.selectExpr("product_id", "position AS sales_rank"))
+    purchases = materialized(lookup_join(bought, ranks, ["product_id"]))
+    buyers = materialized(_buyers(purchases))
+    order = [F.desc("score"), F.asc_nulls_last("sales_rank"), "product_id"]
+    voted = materialized(top_per_key(_voted_offers(purchases, buyers, k), ["customer_id"], order, k))
+
+    short = buyers.join(voted.where(f"position = {k}"), "customer_id", "left_anti")
+    short = materialized(short.select("customer_id", "owned"))
+    taken = voted.select("customer_id", "product_id").union(bought)
+    taken = lookup_join(taken, short, ["customer_id"], "left_semi").union(bought.where("customer_id IS NULL"))
+    fillers = (
+        _best_sellers(short, ranks, k)
+        .union(taken.selectExpr("*", "0 AS sales_rank"))
         .groupBy("customer_id", "product_id")
-        .agg(*map(F.expr, ["sum(share) AS score", "min(sales_rank) AS sales_rank", "max(is_owned) AS is_owned"]))
-        .where("is_owned IS NULL")
+        .agg(F.min("sales_rank").alias("sales_rank"))
+        .where("sales_rank > 0")
+    )
+    offers = lookup_join(voted.drop("position"), short, ["customer_id"], "left_semi")
+    filled = top_per_key(offers.unionByName(fillers, allowMissingColumns=True), ["customer_id"], order, k)
+    return voted.unionByName(filled.where("score IS NULL")).select("customer_id", "position", "product_id")
+
+
+def _buyers(purchases: DataFrame) -> DataFrame:
+    """The number of products ``owned`` by each buyer, and their ``circles`` with each one's ``total`` of purchases."""
+    least = (F.min_by("sales_rank", F.xxhash64("product_id", F.lit(seed))) for seed in range(HASHES))
+    circles = F.array_distinct(F.array(*least)).alias("circles")
+    # A purchase is far shorter than a partial aggregate, and no buyer has more of them than there are products.
+    buyers = purchases.repartition("customer_id").groupBy("customer_id").agg(F.count("*").alias("owned"), circles)
+    members = materialized(buyers.selectExpr("customer_id", "owned", "explode(circles) AS circle"))
+    totals = materialized(members.groupBy("circle").agg(F.sum("owned").alias("total")))
+    sized = lookup_join(members, totals, ["circle"]).groupBy("customer_id", "owned")
+    return sized.agg(F.collect_list(F.struct("circle", "total")).alias("circles"))
+
+
+def _charts(purchases: DataFrame, buyers: DataFrame, slices: int) -> DataFrame:
+    """The share that each circle gives each product, in units of 1e-17, as one packed row per ``slice``."""
+    votes = lookup_join(purchases, buyers.drop("owned"), ["customer_id"]).drop("customer_id")
+    return (
+        votes.repartitionById(slices, "slice")
+        .selectExpr("slice", "sales_rank", "product_id", "inline(circles)")
+        .groupBy("slice", "sales_rank", "product_id", "circle", "total")
+        .agg(F.expr(f"BIGINT(CAST(count(*) / (total + {DOUBT}) AS DECIMAL(18, 17)) * {10**17}BD) AS share"))
+        .drop("total")
+        .groupBy("slice")
+        .applyInArrow(packed_chart, "slice INT, ranks ARRAY<BIGINT>, products ARRAY<BIGINT>, entries BINARY")
     )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), F.asc_nulls_last("sales_rank"), "product_id"], k)
-    return best.select("customer_id", "position", "product_id")
 
 
-def _votes(purchases: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Every vote, as a ``share``, for the products that can be among a buyer's best. One chart holds all circles.
+def _voted_offers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
+    """Each buyer's ``k`` best new products of every shelf, with the sums of all their votes as ``score``.
 
-    The votes for the leading products give a score that k new products are sure to reach. To reach it too, a product
-    must get at least an even part of it from one circle, so each circle's chart is read down to that share.
+    Products are dealt onto *shelves* and buyers into *blocks*, and each shelf meets each block in a tile of its own.
+    All votes of a buyer for a product are then in one task, and none has to be shuffled as a row.
     """
-    circles = members.select("customer_id", "circle")
-    counts = lookup_join(purchases, circles, ["customer_id"]).groupBy("circle", "product_id").count()
-    chart = materialized(with_position(counts, ["circle", F.desc("count"), "product_id"]))
-    extent = F.min("position").alias("first"), F.max("position").alias("last"), F.sum("count").alias("total")
-    placed = materialized(lookup_join(members, chart.groupBy("circle").agg(*extent), ["circle"]))
-    # Decimals add up to the same score in any order.
-    share = f"CAST(count / (total + {DOUBT}) AS DECIMAL(18, 17)) AS share"
-    leading = _leaders(placed, chart.drop("circle"), k).selectExpr("customer_id", "product_id", share)
-
-    grade = f"floor({GRADES_PER_DOUBLING} * log2({{}}))".format
-    # The slack keeps rounding from shutting out a tie.
-    least_count = f"greatest(1, ceil(0.999999D * sure_score / circle_count * (total + {DOUBT})))"
-    graded = chart.groupBy("circle", F.expr(grade("count")).alias("grade")).agg(F.max("position").alias("last"))
-    graded = graded.selectExpr("circle", "explode(sequence(0L, grade)) AS grade", "last")
-    depths = graded.groupBy("circle", "grade").agg(F.max("last").alias("last"))
-    asked = lookup_join(placed.drop("last"), _sure_scores(leading, purchases, k), ["customer_id"], "left")
-    asked = materialized(asked.selectExpr("customer_id", "circle", "first", f"{grade(least_count)} AS grade"))
-    read = _entries(materialized(lookup_join(asked, depths, ["circle", "grade"])), chart.drop("circle"), "last")
-    contenders = materialized(read.select("customer_id", "product_id").distinct())
-    ballots = lookup_join(contenders, placed.select("customer_id", "circle", "total"), ["customer_id"])
-    votes = lookup_join(ballots, chart.drop("position"), ["circle", "product_id"])
-    return votes.selectExpr("customer_id", "product_id", share)
-
-
-def _sure_scores(votes: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
-    """The k-th greatest sum of ``votes`` for products new to a buyer, if there are so many."""
-    scores = votes.groupBy("customer_id", "product_id").agg(F.sum("share").alias("sure_score"))
-    new = scores.join(purchases, ["customer_id", "product_id"], "left_anti")
-    best = top_per_key(new, ["customer_id"], [F.desc("sure_score")], k)
-    return materialized(best.where(f"position = {k}").select("customer_id", "sure_score"))
-
-
-def _best_sellers(purchases: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
-    chart = materialized(with_position(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"]))
-    leaders = _leaders(buyers.selectExpr("customer_id", "owned", "1L AS first", "NULL AS last"), chart, k)
-    return leaders.selectExpr("customer_id", "product_id", "position AS sales_rank")
-
-
-def _leaders(buyers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For a buyer who owns n products, n + k chart entries from ``first`` to at most ``last``: k are new to them."""
-    return _entries(buyers, chart, f"least(first + owned + {k - 1}, last)")
-
-
-def _entries(buyers: DataFrame, chart: DataFrame, last: str) -> DataFrame:
-    """For each row the chart entries from ``first`` to the SQL expression ``last``."""
-    starts = buyers.selectExpr("*", f"explode(sequence(first, {last}, {POSITIONS_PER_ARRAY})) AS start")
-    positions = F.expr(f"explode(sequence(start, least(start + {POSITIONS_PER_ARRAY - 1}, {last})))")
-    return lookup_join(starts.withColumn("position", positions), chart, ["position"])
+    buyers, purchases = buyers.dropna(subset="customer_id"), purchases.dropna(subset="customer_id")
+    buyer_count, entries = buyers.selectExpr("count(*)", "nvl(sum(owned * size(circles)), 0)").first()
+    cores = buyers.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores, math.ceil(entries / ENTRIES_PER_SLICE))
+    shelves = math.ceil(slices / SLICES_PER_TILE)
+    blocks = max(math.ceil(cores / shelves), math.ceil(buyer_count / BUYERS_PER_TILE))
+    purchases = purchases.withColumn("slice", F.expr(f"INT((sales_rank - 1) % {slices})"))
+
+    def in_tiles(rows: DataFrame) -> GroupedData:
+        tiled = rows.withColumn("tile", F.expr(f"INT(shelf * {blocks} + block)")).drop("shelf", "block")
+        return tiled.repartitionById(shelves * blocks, "tile").groupBy("tile")
+
+    shelf, block = f"slice % {shelves} AS shelf", f"pmod(hash(customer_id), {blocks}) AS block"
+    charts = _charts(purchases, buyers, slices).selectExpr("*", shelf, f"explode(sequence(0, {blocks - 1})) AS block")
+    every_shelf = f"explode(sequence(0, {shelves - 1})) AS shelf"
+    rows = buyers.selectExpr("customer_id", "owned", "circles.circle AS circles", every_shelf, block)
+    rows = rows.unionByName(purchases.selectExpr("customer_id", "sales_rank", shelf, block), allowMissingColumns=True)
+    schema = "customer_id BIGINT, product_id BIGINT, score BIGINT, sales_rank BIGINT"
+    return in_tiles(charts).cogroup(in_tiles(rows)).applyInArrow(lambda a, b: best_offers(a, b, k), schema)
+
+
+def _best_sellers(buyers: DataFrame, ranks: DataFrame, k: int) -> DataFrame:
+    """For a buyer who owns n products, the n + k best sellers: k are new to them."""
+    starts = buyers.selectExpr("*", f"explode(sequence(1L, owned + {k}, {POSITIONS_PER_ARRAY})) AS start")
+    places = f"explode(sequence(start, least(start + {POSITIONS_PER_ARRAY - 1}, owned + {k}))) AS sales_rank"
+    leaders = lookup_join(starts.selectExpr("customer_id", places), ranks, ["sales_rank"])
+    return leaders.select("customer_id", "product_id", "sales_rank")

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.models.products import DOUBT, HASHES, recommend
 
@@ -27,3 +28,24 @@ def test_offers_have_the_greatest_sums_of_all_votes(spark):
     for buyer, position, product in offers:
         scores = sorted(score(buyer, other) for other in range(40) if other not in owned[buyer])
         assert product not in owned[buyer] and score(buyer, product) == pytest.approx(scores[-position])
+
+
+def random_purchases(spark, buyers, catalogue):
+    rng = random.Random(1)
+    rows = [(buyer, product) for buyer in range(buyers) for product in rng.sample(range(catalogue), rng.randint(1, 9))]
+    return spark.createDataFrame(rows, "customer_id BIGINT, product_id BIGINT")
+
+
+def test_no_table_longer_than_the_purchases_is_broadcast(spark, monkeypatch):
+    purchases, sizes, broadcast = random_purchases(spark, 200, 300), [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    assert recommend(purchases).count() == 5 * 200
+    assert max(sizes) <= purchases.count()
+
+
+def test_offers_do_not_depend_on_the_size_of_the_tiles(spark, monkeypatch):
+    purchases = random_purchases(spark, 200, 300)
+    in_large_tiles = sorted(recommend(purchases).collect())
+    for name, size in {"ENTRIES_PER_SLICE": 1000, "SLICES_PER_TILE": 3, "BUYERS_PER_TILE": 70}.items():
+        monkeypatch.setattr(f"martwright.models.products.{name}", size)
+    assert sorted(recommend(purchases).collect()) == in_large_tiles
