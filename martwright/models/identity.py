@@ -20,8 +20,12 @@ NEAR_MISS_CHANCE = 0.015
 # Added to the accounts at hand, since a small table says little about how common a name is.
 UNSEEN_ACCOUNTS = 1000
 
+# Up to so many spellings with one name and the same digits are all compared, which costs less than their variants.
+FEW_NAMESAKES = 8
+
 # Accounts that agree in these columns have one spelling, and so match the same others.
 _SPELLING = ["name", "address", "is_whole", "is_in_address"]
+_COMPARED = [*_SPELLING, "names_on_address", "name_share", "first_account"]
 
 # Latin letters with an accent or a stroke, and their plain forms.
 _PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ı": "i"} | {
@@ -60,12 +64,13 @@ def probable_persons(raw_customers: DataFrame) -> DataFrame:
     distinct spellings are joined on signatures, of which any two that match share at least one.
     """
     accounts = _spellings(raw_customers)
-    spellings = accounts.groupBy(*_SPELLING, "words", "digits", "names_on_address", "name_share")
-    spellings = spellings.agg(F.min("customer_id").alias("first_account"))
+    ends = F.min("customer_id").alias("first_account"), F.expr("min(customer_id) < max(customer_id) AS is_shared")
+    spellings = accounts.groupBy(*_SPELLING, "names_on_address", "name_share").agg(*ends)
     spellings = materialized(spellings.withColumn("spelling_id", F.monotonically_increasing_id()))
-    matches = materialized(_candidates(spellings).where(_is_match()))
+    sides = [f"struct({', '.join(f'{side}.{name}' for name in _SPELLING)}, {side}.first_account)" for side in "ab"]
+    matches = materialized(_candidates(spellings).where(_is_match()).selectExpr(*sides).toDF("a", "b"))
     # A spelling may match only itself, or only others. Either way its first account can stand for all that have it.
-    matched = matches.selectExpr("inline(array(a, b))").select(*_SPELLING, "first_account").distinct()
+    matched = matches.selectExpr("inline(array(a, b))").distinct()
     links = lookup_join(accounts, matched, _SPELLING).selectExpr("customer_id AS a", "first_account AS b")
     links = links.union(matches.select("a.first_account", "b.first_account"))
     persons = connected_groups(links, "customer_id")
@@ -87,22 +92,34 @@ def returning_signups(signups: DataFrame, raw_customers: DataFrame) -> DataFrame
 
 
 def _candidates(spellings: DataFrame) -> DataFrame:
-    """The pairs of spellings ``a`` and ``b`` that share a signature, each spelling with itself included."""
-    signed = materialized(spellings.selectExpr("spelling_id AS a_id", f"explode({_signatures()}) AS signature"))
-    pairs = lookup_join(signed, signed.withColumnRenamed("a_id", "b_id"), ["signature"])
-    pairs = ids = materialized(pairs.where("a_id <= b_id").select("a_id", "b_id").distinct())
+    """The pairs of spellings ``a`` and ``b`` that share a signature, and each of several accounts with itself."""
+    shared = _signed(spellings).withColumn("holders", F.expr("count(*) OVER (PARTITION BY signature)"))
+    shared = materialized(shared.where("holders > 1").selectExpr("spelling_id AS a_id", "signature"))
+    pairs = lookup_join(shared, shared.withColumnRenamed("a_id", "b_id"), ["signature"]).where("a_id < b_id")
+    alone = spellings.where("is_shared").selectExpr("spelling_id AS a_id", "spelling_id AS b_id")
+    pairs = ids = materialized(pairs.select("a_id", "b_id").distinct().union(alone))
     for side in "ab":
-        named = spellings.selectExpr(f"spelling_id AS {side}_id", f"struct(*) AS {side}")
+        named = spellings.select(F.col("spelling_id").alias(f"{side}_id"), F.struct(*_COMPARED).alias(side))
         pairs = lookup_join(pairs, named, [f"{side}_id"], hot_in=ids)
-    return pairs.select("a", "b")
+    return pairs.select(*(F.struct(f"{side}.*", *_derived(f"{side}.")).alias(side) for side in "ab"))
+
+
+def _signed(spellings: DataFrame) -> DataFrame:
+    """Each ``spelling_id`` with each ``signature`` of it."""
+    spellings = spellings.select("*", *_derived()).withColumn("namesakes", F.xxhash64("name", "digits"))
+    crowds = spellings.where("name_share > 0").groupBy("namesakes").count().where(f"count > {FEW_NAMESAKES}")
+    crowds = materialized(crowds.selectExpr("namesakes", "TRUE AS is_crowded"))
+    marked = lookup_join(spellings.drop("words"), crowds, ["namesakes"], "left")
+    return marked.selectExpr("spelling_id", f"explode({_signatures()}) AS signature")
 
 
 def _signatures() -> str:
     """The hashes of which a spelling shares one with every spelling that it matches, as SQL.
 
     On one address, different names can match only while it has so few that a near miss is no coincidence. These all
-    meet, and elsewhere equal names do. Addresses one error apart are equal once each loses at most one character,
-    unless two characters changed places, and then they are equal when sorted.
+    meet, and elsewhere equal names do. Different addresses match only among namesakes with the same digits, who all
+    meet while they are few. In a crowd of them, addresses one error apart are equal once each loses at most one
+    character, unless two characters changed places, and then they are equal when sorted.
     """
     has_few_names = f"(names_on_address - 2) * {NEAR_MISS_CHANCE} < {MAX_COINCIDENCES}"
     own_address = f"array(xxhash64(address, IF({has_few_names}, '', name)))"
@@ -111,8 +128,9 @@ def _signatures() -> str:
     # The last place lies past the end, which leaves the address whole.
     variants = f"transform(sequence(0, length(address)), place -> {shortened})"
     in_order = hashed("sort_array(split(address, ''))")
+    others = f"IF(is_crowded, array_distinct({variants} || array({in_order})), array(namesakes))"
     # A name has a share of zero if it occurs on no other address.
-    return f"IF(name_share > 0, array_distinct({own_address} || {variants} || array({in_order})), {own_address})"
+    return f"IF(name_share > 0, {own_address} || {others}, {own_address})"
 
 
 def _is_match() -> str:
@@ -145,18 +163,27 @@ def _spellings(raw_customers: DataFrame) -> DataFrame:
     plain = plain.where("customer_id IS NOT NULL AND address != '' AND given || family != ''").distinct()
     forms = materialized(
         plain.selectExpr(
-            "*",
-            "sort_array(split(trim(given || ' ' || family), ' ')) AS words",
-            "array_join(words, ' ') AS name",
-            "regexp_replace(address, '[^0-9]', '') AS digits",
+            "customer_id",
+            "address",
+            "array_join(sort_array(split(trim(given || ' ' || family), ' ')), ' ') AS name",
             "given != '' AND family != '' AS is_whole",
             "exists(split(IF(given = '', family, given), ' '), word -> contains(address, word)) AS is_in_address",
         )
     )
-    addresses = forms.groupBy("address").agg(F.count_distinct("name").alias("names_on_address"))
-    elsewhere = (F.count_distinct("address") - 1) / (forms.count() + UNSEEN_ACCOUNTS)
-    names = forms.groupBy("name").agg(elsewhere.alias("name_share"))
-    return materialized(lookup_join(lookup_join(forms, addresses, ["address"]), names, ["name"], hot_in=forms))
+    # Most addresses have one name and many names one address, so only the others are looked up.
+    uses = forms.select("name", "address").distinct()
+    counted = forms
+    for key, name in (("address", "names_on_address"), ("name", "addresses")):
+        several = uses.groupBy(key).agg(F.count("*").alias(name)).where(f"{name} > 1")
+        counted = lookup_join(counted, several, [key], "left", hot_in=forms).fillna({name: 1})
+    elsewhere = (F.col("addresses") - 1) / (forms.count() + UNSEEN_ACCOUNTS)
+    return materialized(counted.withColumn("name_share", elsewhere).drop("addresses")).select("*", *_derived())
+
+
+def _derived(prefix: str = "") -> list[Column]:
+    """The ``words`` of a name and the ``digits`` of an address, which are cheaper to work out again than to move."""
+    digits = F.regexp_replace(f"{prefix}address", "[^0-9]+", "")
+    return [F.split(f"{prefix}name", " ").alias("words"), digits.alias("digits")]
 
 
 def _words(name: str) -> Column:

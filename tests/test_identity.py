@@ -3,7 +3,9 @@
 import random
 
 from martwright.entities import CUSTOMERS
+from martwright.models import identity
 from martwright.models.identity import _is_match, _spellings, probable_persons
+from martwright.session import materialized
 from tests.support import customer, raw, values
 
 
@@ -36,3 +38,12 @@ def test_persons_are_those_of_all_matching_pairs_whatever_sorts_between_them(spa
     assert (groups[0], groups[3], groups[6]) == ({0, 2}, {3, 5}, {6, 7})
     expected = [(key, min(group), len(group)) for key, group in groups.items() if len(group) > 1]
     assert values(probable_persons(customers), "customer_id", "person_id", "account_count") == expected
+
+
+def test_namesakes_with_other_digits_are_not_expanded_into_variants(spark, monkeypatch):
+    rows = [customer(key, email=f"mira.stone.{key % 100}@example.invalid") for key in range(101)]
+    stored = []
+    monkeypatch.setattr(identity, "materialized", lambda rows: stored.append(materialized(rows)) or stored[-1])
+    signups = identity.returning_signups(raw(spark, CUSTOMERS, rows[99:]), raw(spark, CUSTOMERS, rows[:99]))
+    assert values(signups, "customer_id", "person_id", "is_known") == [(99, 99, False), (100, 0, True)]
+    assert max(table.count() for table in stored) <= len(rows)
