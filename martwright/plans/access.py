@@ -33,7 +33,8 @@ def secure_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
 
     def view_as(role: str) -> DataFrame:
         use_role(spark, role)
-        return spark.table(SECURE_VIEW)
+        # Spark unites reads that it knows to be bucketed alike in one task per bucket, which then sorts for all roles.
+        return spark.table(SECURE_VIEW).coalesce(warehouse.database.buckets)
 
     # A session has one role at a time, so the names of the roles are needed here.
     views = {role: view_as(role) for (role,) in known_roles(export.grants, OUTSIDER).collect()}

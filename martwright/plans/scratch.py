@@ -19,6 +19,9 @@ LOAD_TIME = datetime(2025, 7, 1, 6)
 # Buckets hold a gigabyte each up to this number. From there on they grow in size as fast as in number.
 GIGABYTE_BUCKETS = 256
 
+# A task sorts a whole bucket, which is several times its compressed size. Up to that number, scratch buckets are small.
+SCRATCH_BUCKET_BYTES = 32 << 20
+
 _made_here: list[Warehouse] = []
 
 
@@ -31,7 +34,11 @@ def buckets_for(size_bytes: int) -> int:
 def scratch_warehouse(largest_input: DataFrame, *, disposable: bool = True) -> Warehouse:
     """A new, empty warehouse with enough buckets for its input and for the cluster's cores."""
     spark = largest_input.sparkSession
-    buckets = max(spark.sparkContext.defaultParallelism, buckets_for(estimated_bytes(largest_input)))
+    size = estimated_bytes(largest_input)
+    small_buckets = min(size // SCRATCH_BUCKET_BYTES, GIGABYTE_BUCKETS)
+    cores = spark.sparkContext.defaultParallelism
+    # Whole waves of tasks leave no core idle.
+    buckets = max(cores, cores * math.ceil(small_buckets / cores), buckets_for(size))
     location = scratch_folder(spark, "warehouse")
     warehouse = Warehouse(spark, unique_name("scratch"), location, buckets, disposable=disposable)
     _made_here.append(warehouse)
