@@ -47,3 +47,13 @@ def test_namesakes_with_other_digits_are_not_expanded_into_variants(spark, monke
     signups = identity.returning_signups(raw(spark, CUSTOMERS, rows[99:]), raw(spark, CUSTOMERS, rows[:99]))
     assert values(signups, "customer_id", "person_id", "is_known") == [(99, 99, False), (100, 0, True)]
     assert max(table.count() for table in stored) <= len(rows)
+
+
+def test_typing_errors_are_found_in_a_crowd_of_namesakes_without_storing_lone_variants(spark, monkeypatch):
+    boxes = ["abcdef", "abdef", "ghijkl", "lhijkg", "mnopqr", "mnoxqr", *(letter * 6 for letter in "stuvwxyz")]
+    rows = [customer(key, email=f"{box}@example.invalid") for key, box in enumerate(boxes)]
+    stored = []
+    monkeypatch.setattr(identity, "materialized", lambda rows: stored.append(materialized(rows)) or stored[-1])
+    persons = probable_persons(raw(spark, CUSTOMERS, rows))
+    assert values(persons, "customer_id", "person_id") == [(key, key - key % 2) for key in range(6)]
+    assert max(table.count() for table in stored) <= len(rows)
