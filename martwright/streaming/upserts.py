@@ -96,5 +96,6 @@ def follow_into_mart(warehouse: Warehouse) -> DataFrame:
 
     streams = [follow_raw(warehouse, entity).withColumn("entity", F.lit(entity.name)) for entity in ENTITIES]
     both = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-    drain(warehouse, warehouse.mart.spec.name, both, apply)
+    with warehouse.shuffling_into_buckets():
+        drain(warehouse, warehouse.mart.spec.name, both, apply)
     return warehouse.mart.read()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
 from typing import TypeVar
 
@@ -53,6 +55,23 @@ class Warehouse:
         fresh._opened = {}
         return fresh
 
+    @contextmanager
+    def shuffling_into_buckets(self) -> Iterator[None]:
+        """Give the session one shuffle partition per bucket for the length of a block.
+
+        Rows that are grouped by a table's key then lie in its buckets, and need no second shuffle to get there.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(setting, None)
+        self.spark.conf.set(setting, self.database.buckets)
+        try:
+            yield
+        finally:
+            if before is None:
+                self.spark.conf.unset(setting)
+            else:
+                self.spark.conf.set(setting, before)
+
     def open(self, kind: type[Handle], spec: TableSpec) -> Handle:
         """A handle on the declared table, which is created if it is missing."""
         with self._opening:

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES
-from martwright.plans import access, scratch
+from martwright.plans import access, scratch, streams
+from martwright.streaming import upserts
 from martwright.warehouse.specs import ROLE_MAP
-from tests.support import customer, raw, sale
+from tests.support import customer, raw, sale, sql_settings, values
 
 
 @pytest.fixture
@@ -30,3 +31,16 @@ def test_no_task_reads_the_secure_view_for_several_roles(spark, export):
 def test_scratch_buckets_grow_in_number_with_the_input(spark):
     small, large = (scratch.scratch_warehouse(spark.range(size // 8)) for size in (1 << 30, 6 << 30))
     assert large.database.buckets == 6 * small.database.buckets
+
+
+def test_the_mart_stream_shuffles_straight_into_buckets_and_restores_the_session(spark, export, monkeypatch):
+    setting, upsert_batch, excess = "spark.sql.shuffle.partitions", upserts.upsert_batch, set()
+
+    def watched(warehouse, entity, batch, committed_at):
+        excess.add(int(batch.sparkSession.conf.get(setting)) - warehouse.database.buckets)
+        upsert_batch(warehouse, entity, batch, committed_at)
+
+    monkeypatch.setattr(upserts, "upsert_batch", watched)
+    with sql_settings(spark, {setting: "7"}):
+        assert values(streams.stream_mart_refresh(spark, export), "sale_id") == list(range(20))
+        assert (excess, spark.conf.get(setting)) == ({0}, "7")
