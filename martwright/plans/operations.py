@@ -90,15 +90,22 @@ def recover_from_clones(spark: SparkSession, folder: str, snapshot_at: datetime
         warehouse.raw(entity).append(export.raw(entity))
         backfill_clean(warehouse, entity, export.raw(entity)).date_back(snapshot_at - RETENTION)
 
-    side_by_side(spark, fill, ENTITIES)
+    with warehouse.shuffling_into_buckets():
+        side_by_side(spark, fill, ENTITIES)
     snapshot(warehouse, snapshot_at)
     for table in warehouse.versioned_tables():
         warehouse.database.unlist(table.storage_name)
     warehouse = warehouse.reopened()
     caught_up_at = recover(warehouse, snapshot_at)
 
-    marked = mart = warehouse.mart.read()
-    for entity in ENTITIES:
-        written = warehouse.clean(entity).written_at(caught_up_at).selectExpr(entity.key, f"TRUE AS {entity.name}")
-        marked = lookup_join(marked, written, [entity.key], "left", hot_in=mart)
+    sales, customers = (
+        warehouse.clean(entity).written_at(caught_up_at).selectExpr(entity.key, f"TRUE AS {entity.name}")
+        for entity in (SALES, CUSTOMERS)
+    )
+    # Only ids travel to the customers. The mart stays in its buckets, which the clean sales share.
+    mart = warehouse.mart.read()
+    by_customer = lookup_join(mart.select(SALES.key, CUSTOMERS.key), customers, [CUSTOMERS.key]).drop(CUSTOMERS.key)
+    marked = mart
+    for marks in (sales, warehouse.mart.in_buckets(by_customer)):
+        marked = marked.join(marks.hint("merge"), SALES.key, "left")
     return marked.selectExpr(*MART_COLUMNS, "coalesce(sales, customers, FALSE) AS caught_up")

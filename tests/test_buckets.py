@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES
-from martwright.plans import access, scratch, streams
+from martwright.plans import access, operations, scratch, streams
 from martwright.streaming import upserts
 from martwright.warehouse.specs import ROLE_MAP
 from tests.support import customer, raw, sale, sql_settings, values
@@ -44,3 +44,11 @@ def test_the_mart_stream_shuffles_straight_into_buckets_and_restores_the_session
     with sql_settings(spark, {setting: "7"}):
         assert values(streams.stream_mart_refresh(spark, export), "sale_id") == list(range(20))
         assert (excess, spark.conf.get(setting)) == ({0}, "7")
+
+
+def test_marking_the_recovered_mart_shuffles_only_ids(spark, export, as_if_large):
+    mart = operations.recover_from_clones(spark, export)
+    plan = spark._jvm.PythonSQLUtils.explainString(mart._jdf.queryExecution(), "formatted")
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any("first_name" in step for step in shuffles)
+    assert values(mart, "sale_id", "caught_up") == [(key, False) for key in range(20)]
