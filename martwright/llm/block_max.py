@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,14 +10,58 @@ import numpy as np
 from martwright.llm.arrays import bounds_of, changes, owners_of, ranges, run_bounds
 
 BLOCK_SIZE = 32
+# A search starts with two blocks of so many terms. Whenever a list is opened again, its read part grows by this factor.
+FIRST_TERMS = 128
+GROWTH = 8
+# Reading a posting costs as much as multiplying so many entries, and a pass over the terms as reading so many postings.
+POSTING_COST = 3
+PASS_COST = 5000
 # Products are rounded to this many decimals, so that ties do not depend on the order of additions.
 DECIMALS = 12
-# So many postings are sorted at a time, which bounds the memory that building takes.
-POSTINGS_PER_SORT = 1 << 20
+# So many postings are sorted or read at a time, which bounds the memory that building and searching take.
+POSTINGS_PER_SORT = 1 << 17
+# So many vectors are multiplied with a query at a time, however many nearly tie.
+VECTORS_PER_PRODUCT = 256
+# The best totals of so many groups of vectors bound the k-th best of all from below.
+GROUPS = 1024
 # A posting keeps the upper half of its weight's 32 bits. The true weight is at most this many times as great.
 COARSENESS = 1.008
 
 
+class CodedVectors:
+    """Numbered sparse vectors with the given ``sizes``. An entry is one integer, of a term and a code for its weight.
+
+    ``weigh(vectors, terms, codes)`` gives the weights of entries, so these need not be held.
+    """
+
+    def __init__(self, sizes: np.ndarray, term_count: int, code_count: int, weigh: Callable[..., np.ndarray]) -> None:
+        self.sizes, self.term_count, self._bounds, self._weigh = sizes, term_count, bounds_of(sizes), weigh
+        self._bits = code_count.bit_length()
+        self._entries = np.empty(self._bounds[-1], np.uint32 if term_count << self._bits <= 1 << 32 else np.int64)
+
+    def put(self, vectors: np.ndarray, terms: np.ndarray, codes: np.ndarray) -> None:
+        """Set all entries of some vectors, one after another."""
+        self._entries[ranges(self._bounds[vectors], self.sizes[vectors])] = terms.astype(np.int64) << self._bits | codes
+
+    def get(self, vectors: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many of the ``wanted`` terms each of some vectors has, and these with their weights."""
+        sizes, starts = self.sizes[vectors], self._bounds[vectors]
+        entries = np.concatenate([self._entries[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())])
+        (found,) = wanted.take(entries >> self._bits).nonzero()
+        counts = found.searchsorted(sizes.cumsum())
+        counts[1:] = counts[1:] - counts[:-1]
+        entries = entries.take(found).astype(np.int64)
+        terms = entries >> self._bits
+        return counts, terms, self._weigh(vectors.repeat(counts), terms, entries & (1 << self._bits) - 1)
+
+    def frequencies(self) -> np.ndarray:
+        """The number of vectors that have each term."""
+        counts = np.zeros(self.term_count, np.int64)
+        for start in range(0, len(self._entries), POSTINGS_PER_SORT):
+            np.add.at(counts, self._entries[start : start + POSTINGS_PER_SORT] >> self._bits, 1)
+        return counts
+
+
 class BlockMaxIndex:
     """The positive ``weights`` of ``terms`` in the numbered ``vectors``, which come in ascending order.
 
@@ -26,66 +71,108 @@ class BlockMaxIndex:
     """
 
     def __init__(self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        self._terms, self._weights = terms, weights
-        self._bounds = run_bounds(changes(vectors))
-        self._vectors = vectors[self._bounds[:-1]].astype(np.int64)
-        sizes = np.zeros(int(terms.max(initial=0)) + 1, np.int64)
-        for start in range(0, len(terms), POSTINGS_PER_SORT):
-            sizes += np.bincount(terms[start : start + POSTINGS_PER_SORT], minlength=len(sizes))
-        self._term_bounds, self._query = bounds_of(sizes), np.zeros(len(sizes))
-        self._places = np.empty(len(terms), np.min_scalar_type(len(self._vectors)))
-        self._halves = np.empty(len(terms), np.uint16)
-        for low, high in pairwise(run_bounds(changes(self._term_bounds[:-1] // POSTINGS_PER_SORT)).tolist()):
-            part = np.flatnonzero((terms >= low) & (terms < high))
-            halves = weights[part].astype(np.float32).view(np.uint32) >> 16
-            order = np.argsort((terms[part].astype(np.int64) << 16) - halves)
-            postings = slice(self._term_bounds[low], self._term_bounds[high])
-            self._places[postings] = owners_of(np.diff(part.searchsorted(self._bounds)))[order]
-            self._halves[postings] = halves[order]
-        self._maxima = np.zeros(len(sizes), np.float32)
-        self._maxima[sizes > 0] = self._coarse_weights(self._term_bounds[:-1][sizes > 0])
+        levels, codes = np.unique(weights, return_inverse=True)
+        sizes = np.bincount(vectors)
+        coded = CodedVectors(sizes, int(terms.max(initial=0)) + 1, len(levels), lambda *entries: levels[entries[-1]])
+        coded.put(np.arange(len(sizes)), terms, codes)
+        self._invert(coded)
+
+    @classmethod
+    def of_coded(cls, vectors: CodedVectors) -> BlockMaxIndex:
+        """The index of vectors that are too many to spell out. It takes about eight bytes per entry with them."""
+        index = cls.__new__(cls)
+        index._invert(vectors)
+        return index
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors but ``skip`` with the greatest positive products, and these. Ties go to the first."""
         indexed = (terms < len(self._maxima)) & (weights > 0)
         terms, weights = terms[indexed], weights[indexed]
         places = self._contenders(terms, weights, k, skip)
-        starts, lengths = self._bounds[places], self._bounds[places + 1] - self._bounds[places]
-        entries = ranges(starts, lengths)
-        self._query[terms] = weights
-        parts = self._query.take(self._terms[entries]) * self._weights[entries]
-        self._query[terms] = 0
-        products = np.add.reduceat(parts, lengths.cumsum() - lengths).round(DECIMALS)
-        best = np.argsort(-products, kind="stable")[:k]
-        return self._vectors[places[best]], products[best]
+        products = np.empty(len(places))
+        self._asked[terms], self._query[terms] = True, weights
+        for start in range(0, len(places), VECTORS_PER_PRODUCT):
+            part = slice(start, start + VECTORS_PER_PRODUCT)
+            counts, shared, own_weights = self._vectors.get(places[part], self._asked)
+            products[part] = np.add.reduceat(self._query.take(shared) * own_weights, counts.cumsum() - counts)
+        self._asked[terms] = False
+        products = products.round(DECIMALS)
+        best = (-products).argsort(kind="stable")[:k]
+        return places[best], products[best]
+
+    def _invert(self, vectors: CodedVectors) -> None:
+        sizes = vectors.frequencies()
+        self._vectors, self._mean_size = vectors, sizes.sum() / max(len(vectors.sizes), 1)
+        self._term_bounds = bounds_of(sizes)
+        self._places = np.empty(sizes.sum(), np.min_scalar_type(len(vectors.sizes)))
+        self._halves = np.empty(sizes.sum(), np.uint16)
+        self._deal_postings()
+        self._sort_postings(sizes[sizes > 0])
+        self._maxima = np.zeros(len(sizes), np.float32)
+        self._maxima[sizes > 0] = self._coarse_weights(self._term_bounds[:-1][sizes > 0])
+        self._asked, self._query = np.zeros(len(sizes), bool), np.empty(len(sizes))
+
+    def _deal_postings(self) -> None:
+        """Append the entries of a few vectors at a time to the lists of their terms."""
+        free, every_term = self._term_bounds[:-1].copy(), np.ones(self._vectors.term_count, bool)
+        for low, high in _runs(self._vectors.sizes):
+            counts, terms, weights = self._vectors.get(np.arange(low, high), every_term)
+            keys = np.sort(terms << 32 | np.arange(len(terms)))
+            terms, order = keys >> 32, keys & 0xFFFFFFFF
+            bounds = run_bounds(changes(terms))
+            terms, lengths = terms[bounds[:-1]], np.diff(bounds)
+            postings = ranges(free[terms], lengths)
+            free[terms] += lengths
+            self._places[postings] = np.arange(low, high, dtype=self._places.dtype).repeat(counts)[order]
+            self._halves[postings] = (weights.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)[order]
+
+    def _sort_postings(self, sizes: np.ndarray) -> None:
+        bounds, bits = bounds_of(sizes), len(self._vectors.sizes).bit_length()
+        for low, high in _runs(sizes):
+            part = slice(bounds[low], bounds[high])
+            keys = np.sort((owners_of(sizes[low:high]) << 16 | ~self._halves[part]) << bits | self._places[part])
+            self._places[part], self._halves[part] = keys & (1 << bits) - 1, ~(keys >> bits).astype(np.uint16)
 
     def _contenders(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int) -> np.ndarray:
         """Open the blocks with the highest ceilings until the closed ones could lift few vectors into the best k."""
-        unread, stops = self._term_bounds[terms], self._term_bounds[terms + 1]
-        ceilings = weights * self._maxima[terms]
-        totals = np.zeros(len(self._vectors))
-        totals[self._vectors.searchsorted(skip) : self._vectors.searchsorted(skip, "right")] = -np.inf
-        step, level, needed, close = BLOCK_SIZE, ceilings.max(initial=0) / 1000, 0, np.empty(0, np.int64)
-        while ceilings.any():
-            opened = np.flatnonzero(ceilings > level)
-            lengths = np.minimum(stops[opened] - unread[opened], step)
+        firsts, stops = self._term_bounds.take(terms), self._term_bounds.take(terms + 1)
+        unread, ceilings = firsts.copy(), weights * self._maxima.take(terms)
+        groups = max(GROUPS, 2 * k)
+        totals = np.zeros(-(-len(self._vectors.sizes) // groups) * groups)
+        if 0 <= skip < len(totals):
+            totals[skip] = -np.inf
+        highest = ceilings.max(initial=0)
+        level = np.partition(ceilings, -FIRST_TERMS)[-FIRST_TERMS] if len(terms) > FIRST_TERMS else 0
+        step, close = 2 * BLOCK_SIZE, None
+        while highest > 0:
+            (opened,) = (ceilings > min(level, highest / 2)).nonzero()
+            starts, ends, factors = unread[opened], stops[opened], weights[opened]
+            grown = np.minimum((GROWTH - 1) * (starts - firsts[opened]), POSTINGS_PER_SORT // len(opened))
+            lengths = np.minimum(ends - starts, np.maximum(grown, step))
             # No unseen vector can win any more, and multiplying the close ones is cheaper than reading on.
-            if needed > 0 and (len(close) - 2 * k) * len(self._terms) <= lengths.sum() * len(totals):
+            if close is not None and (len(close) - k) * self._mean_size <= POSTING_COST * (lengths.sum() + PASS_COST):
                 break
-            postings = ranges(unread[opened], lengths)
-            gains = self._coarse_weights(postings) * weights[opened].repeat(lengths)
-            totals += np.bincount(self._places[postings], gains, len(totals))
-            unread[opened] += lengths
-            ceilings[opened] = 0
-            longer = opened[unread[opened] < stops[opened]]
-            ceilings[longer] = weights[longer] * self._coarse_weights(unread[longer])
-
-            close = close if needed > 0 else np.flatnonzero(totals > 0)
-            floor = np.partition(totals[close], -k)[-k] if len(close) >= k else 0
-            needed = floor / COARSENESS - ceilings.sum() - 2 * 10.0**-DECIMALS
-            close = close[totals[close] >= needed]
-            step, level = min(4 * step, len(totals)), min(ceilings.max() / 8, floor / 50 or np.inf)
-        return close
+            postings = ranges(starts, lengths)
+            np.add.at(totals, self._places.take(postings), self._coarse_weights(postings) * factors.repeat(lengths))
+            unread[opened] = starts = starts + lengths
+            ceilings[opened] = factors * self._coarse_weights(starts) * (starts < ends)
+
+            slack = ceilings.sum() + 2 * 10.0**-DECIMALS
+            if close is None:
+                floor = np.partition(totals.reshape(-1, groups).max(axis=0), -k)[-k]
+                if floor / COARSENESS > slack:
+                    (close,) = (totals >= floor / COARSENESS - slack).nonzero()
+            if close is not None:
+                floor = np.partition(reached := totals[close], -k)[-k]
+                close = close[reached >= floor / COARSENESS - slack]
+            highest = ceilings.max()
+            step, level = BLOCK_SIZE // 2, (floor or highest) / 100
+        return np.flatnonzero(totals > 0) if close is None else close
 
     def _coarse_weights(self, postings: np.ndarray) -> np.ndarray:
-        return (self._halves[postings].astype(np.uint32) << 16).view(np.float32)
+        return (self._halves.take(postings, mode="clip").astype(np.uint32) << 16).view(np.float32)
+
+
+def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The bounds of runs of lists that together have about as many postings as are sorted at a time."""
+    return pairwise(run_bounds(changes(bounds_of(sizes)[:-1] // POSTINGS_PER_SORT)).tolist())

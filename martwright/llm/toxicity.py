@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +27,18 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import (
     bounds_of,
+    changes,
     chunks,
     list_lengths,
     numbers,
     owners_of,
     ranges,
+    run_bounds,
     to_lists,
     to_struct,
     whole,
 )
-from martwright.llm.block_max import BlockMaxIndex
+from martwright.llm.block_max import BlockMaxIndex, CodedVectors
 from martwright.llm.tasks import Store, hashed_sample, map_texts, once_per_worker, staging, text_function
 from martwright.llm.words import Words, row_key, shingles, text_of
 
@@ -52,9 +55,15 @@ FAMILY_SHINGLE_WORDS = 5
 # The powers by which a voter may be held further off if its terms are more or less diluted than the text's.
 DILUTIONS = (0, 1, 4, 16)
 NEWTON_STEPS = 50
+# So much of a vocabulary is hashed at a time.
+HASHED_BYTES = 1 << 19
+# A task that holds the index works on so much text at a time.
+VOTED_BYTES = 1 << 21
 VOTES = """margin DOUBLE, terms ARRAY<STRING>,
     neighbours ARRAY<STRUCT<doc_id: BIGINT, toxic: BOOLEAN, cosine: DOUBLE>>"""
 
+_voting = partial(text_function, chunk_bytes=VOTED_BYTES)
+
 
 class TermCounts(NamedTuple):
     """How many ``times`` each text has each term, both by number, in the order of the texts."""
@@ -64,29 +73,48 @@ class TermCounts(NamedTuple):
     times: np.ndarray
 
 
-class _Vocabulary(NamedTuple):
-    """All ``terms`` of the examples, how many ``examples`` and ``toxic`` ones have each, and the overall share."""
+class TermNumbers:
+    """Finds the places of words among distinct ``terms`` by their hashes, at a cost that hardly grows with these."""
 
-    terms: pa.Array
-    examples: np.ndarray
-    toxic: np.ndarray
-    idf: np.ndarray
-    toxic_share: float
+    def __init__(self, terms: pa.Array) -> None:
+        hashes = np.empty(len(terms), np.int64)
+        for chunk in chunks(terms, HASHED_BYTES):
+            hashes[chunk] = Words(terms[chunk]).hashes()
+        order = np.argsort(hashes)
+        self.terms = terms
+        self._hashes = np.append(hashes[order], np.iinfo(np.int64).max)
+        self._places = np.append(order, len(terms)).astype(np.int32)
 
-    @classmethod
-    def read(cls, data: tuple[bytes, float]) -> _Vocabulary:
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, or the number of terms for one that is none of them."""
+        hashes = Words(words).hashes() if len(words) else np.empty(0, np.int64)
+        hashes, repeats = np.unique(hashes, return_inverse=True)
+        found = self._hashes.searchsorted(hashes)
+        return np.where(self._hashes[found] == hashes, self._places[found], len(self.terms))[repeats]
+
+
+class _Vocabulary:
+    """All ``terms`` of the examples, how many ``examples`` and ``toxic`` ones have each, and the overall share."""
+
+    def __init__(self, data: tuple[bytes, float]) -> None:
         """From the compressed columns and the share."""
-        columns, share = _decompressed(data[0]), data[1]
-        return cls(whole(columns["term"]), *numbers(columns, "examples", "toxic", "idf"), share)
+        columns, self.toxic_share = _decompressed(data[0]), data[1]
+        self.terms = whole(columns["term"])
+        self.numbers = TermNumbers(self.terms)
+        self.examples, self.toxic, self.idf = numbers(columns, "examples", "toxic", "idf")
+        self.weights = self.idf * self.shares(self.examples, self.toxic) ** SHARPNESS
+
+    def shares(self, examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """The smoothed toxic shares of terms with these tallies."""
+        return (toxic + PRIOR_EXAMPLES * self.toxic_share) / (examples + PRIOR_EXAMPLES)
 
 
 class _Vectors(NamedTuple):
-    """Unit vectors as lists of ``terms`` with ``weights`` and toxic ``shares``, and each text's weight per word."""
+    """Unit vectors as lists of ``terms`` with ``weights``, and each text's weight per word."""
 
     bounds: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
-    shares: np.ndarray
     densities: np.ndarray
 
 
@@ -113,8 +141,8 @@ class ToxicityModel:
             ids, toxic = numbers(examples.select("doc_id", "toxic").toArrow().sort_by("doc_id"), "doc_id", "toxic")
             vocabulary = _term_statistics(docs, examples, stage), (toxic.sum() + 1) / (len(toxic) + 2)
             data = vocabulary, ids, toxic, _example_counts(examples, vocabulary)
-            voters = once_per_worker(spark, data, lambda given: _Voters(_Vocabulary.read(given[0]), *given[1:], k))
-            trials = text_function(lambda *given: voters().left_out(*given), "ARRAY<DOUBLE>", "text", F.col("doc_id"))
+            voters = once_per_worker(spark, data, lambda given: _Voters(_Vocabulary(given[0]), *given[1:], k))
+            trials = _voting(lambda *given: voters().left_out(*given), "ARRAY<DOUBLE>", "text", F.col("doc_id"))
             margins = examples.select("doc_id", trials.alias("margins")).toArrow().sort_by("doc_id")["margins"]
         margins = pc.list_flatten(margins).to_numpy().reshape(-1, len(DILUTIONS))
         return cls(voters, *_calibration(margins, toxic))
@@ -132,7 +160,7 @@ class ToxicityModel:
             margin, terms, neighbours = voters().vote(texts, dilution).flatten()
             return to_struct(score=_logistic(slope * margin.to_numpy() + intercept), terms=terms, neighbours=neighbours)
 
-        return text_function(calibrated, VOTES.replace("margin", "score"), text)
+        return _voting(calibrated, VOTES.replace("margin", "score"), text)
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, as they are."""
@@ -151,26 +179,50 @@ def logistic_curve(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float
     return float(curve[0]), float(curve[1])
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:
-    """Count the terms of ``vocabulary``, or all, and return it too. Terms are lower-cased words and their stems."""
+def count_terms(texts: pa.Array, known: TermNumbers | None = None) -> tuple[TermCounts, pa.Array]:
+    """Count the ``known`` terms, or all, and return them too. Terms are lower-cased words and their stems."""
+    owners, used, tokens = _tokens(texts)
+    stems = [pc.utf8_slice_codeunits(tokens, 0, size).dictionary_encode() for size in STEM_LENGTHS]
+    kinds = [tokens, *(pc.binary_join_element_wise(stem.dictionary, "*", "") for stem in stems)]
+    found = pa.concat_arrays(kinds)
+    if known is None:
+        coded = found.dictionary_encode()
+        vocabulary, places = coded.dictionary, coded.indices.to_numpy()
+    else:
+        vocabulary, places = known.terms, known.of(found)
+
+    bits = len(vocabulary).bit_length()
+    key_type = np.uint32 if len(texts) << bits <= 1 << 32 else np.int64
+    of_tokens, *of_stems = np.split(places.astype(key_type), bounds_of([len(kind) for kind in kinds])[1:-1])
+    per_token = np.stack([of_tokens, *(own[stem.indices.to_numpy()] for own, stem in zip(of_stems, stems))])
+    pairs = per_token.take(used, axis=1)
+    pairs |= owners.astype(key_type) << bits
+    (pairs := pairs.ravel()).sort()
+    bounds = run_bounds(changes(pairs))
+    pairs = pairs[bounds[:-1]]
+    counted = pairs & (1 << bits) - 1 < len(vocabulary)
+    pairs = pairs[counted].astype(np.int64)
+    return TermCounts(pairs >> bits, pairs & (1 << bits) - 1, np.diff(bounds)[counted]), vocabulary
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each lower-cased word the number of its text and its place in a list of words, and that list."""
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    parts = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary.cast(pa.string())), NOT_IN_WORDS)
+    spellings = pc.ascii_trim(pc.utf8_lower(coded.dictionary.cast(pa.string())), punctuation).dictionary_encode()
+    # Most spellings are one plain word, and need not go through the slow regular expression.
+    plain = pc.ascii_is_alnum(spellings.dictionary)
+    parts = pc.split_pattern_regex(spellings.dictionary.filter(pc.invert(plain)), NOT_IN_WORDS)
     filled = pc.not_equal(parts.flatten(), "")
-    tokens, spellings = parts.flatten().filter(filled), pc.list_parent_indices(parts).filter(filled).to_numpy()
-    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(tokens, 0, size), "*", "") for size in STEM_LENGTHS)
-    found = pa.concat_arrays([tokens, *stems])
-    vocabulary = found.unique() if vocabulary is None else vocabulary
-
-    per_token = pc.index_in(found, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-    terms = per_token[per_token >= 0]
-    per_spelling = np.bincount(np.repeat(spellings, (per_token >= 0).sum(axis=1)), minlength=len(coded.dictionary))
-    spelled = coded.indices.to_numpy()
-    bearing = np.flatnonzero((per_spelling > 0)[spelled])
-    starts, counts = bounds_of(per_spelling)[spelled[bearing]], per_spelling[spelled[bearing]]
-    owners = np.repeat(owners_of(list_lengths(words))[bearing], counts)
-    pairs, times = np.unique(owners << 32 | terms[ranges(starts, counts)], return_counts=True)
-    return TermCounts(pairs >> 32, pairs & 0xFFFFFFFF, times), vocabulary
+    tokens = pa.concat_arrays([spellings.dictionary.filter(plain), parts.flatten().filter(filled)])
+    sizes = np.bincount(pc.list_parent_indices(parts).filter(filled).to_numpy(), minlength=len(parts))
+    sizes = np.append(np.ones(plain.true_count, np.int64), sizes)
+
+    plain = plain.to_numpy(zero_copy_only=False)
+    places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+    spelled = places[spellings.indices.to_numpy()].take(coded.indices.to_numpy())
+    counts = sizes.take(spelled)
+    return owners_of(list_lengths(words)).repeat(counts), ranges(bounds_of(sizes).take(spelled), counts), tokens
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, stage: Store) -> DataFrame:
@@ -208,10 +260,13 @@ def _term_statistics(docs: DataFrame, examples: DataFrame, stage: Store) -> byte
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Table, stage: Store) -> np.ndarray:
-    shared = once_per_worker(docs.sparkSession, _compressed(terms), lambda data: whole(_decompressed(data)["term"]))
+    def read(data: bytes) -> TermNumbers:
+        return TermNumbers(whole(_decompressed(data)["term"]))
+
+    shared = once_per_worker(docs.sparkSession, _compressed(terms), read)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = np.zeros(len(shared()), np.int64)
+        documents = np.zeros(len(shared().terms), np.int64)
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 np.add.at(documents, count_terms(batch["text"][chunk], shared())[0].term, 1)
@@ -227,55 +282,65 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Table, stage: Store) -> np.n
 
 def _vectors(texts: pa.Array, vocabulary: _Vocabulary, own_labels: np.ndarray | None = None) -> _Vectors:
     """The texts' vectors. Examples that come with their ``own_labels`` are weighted as if they had not been seen."""
-    return _weighted(count_terms(texts, vocabulary.terms)[0], Words(texts).counts, vocabulary, own_labels)
+    return _weighted(count_terms(texts, vocabulary.numbers)[0], Words(texts).counts, vocabulary, own_labels)
 
 
 def _weighted(
     counts: TermCounts, lengths: np.ndarray, vocabulary: _Vocabulary, own_labels: np.ndarray | None = None
 ) -> _Vectors:
     text, term, times = counts
-    examples, toxic = vocabulary.examples[term], vocabulary.toxic[term]
-    if own_labels is not None:
-        examples, toxic = examples - 1, toxic - own_labels[text]
+    if own_labels is None:
+        factors = vocabulary.weights.take(term)
+    else:
+        examples, toxic = vocabulary.examples[term] - 1, vocabulary.toxic[term] - own_labels[text]
         text, term, times, examples, toxic = [column[examples > 0] for column in (text, term, times, examples, toxic)]
-    shares = (toxic + PRIOR_EXAMPLES * vocabulary.toxic_share) / (examples + PRIOR_EXAMPLES)
-    weights = (1 + np.log(times)) * vocabulary.idf[term] * shares**SHARPNESS
+        factors = vocabulary.idf[term] * vocabulary.shares(examples, toxic) ** SHARPNESS
+    weights = (1 + np.log(times)) * factors
     squares = np.bincount(text, weights**2, len(lengths))
-    bounds = bounds_of(np.bincount(text, minlength=len(lengths)))
-    return _Vectors(bounds, term, weights / np.sqrt(squares)[text], shares, squares / np.maximum(lengths, 1))
+    bounds = text.searchsorted(np.arange(len(lengths) + 1))
+    return _Vectors(bounds, term, weights / np.sqrt(squares).take(text), squares / np.maximum(lengths, 1))
 
 
 def _example_counts(examples: DataFrame, vocabulary: tuple[bytes, float]) -> list[tuple]:
-    """For each chunk of examples their ids, their numbers of words and of terms, and their compressed term counts."""
-    shared = once_per_worker(examples.sparkSession, vocabulary, _Vocabulary.read)
+    """For each chunk of examples their ids, numbers of words and of terms, and distinct and compressed term counts."""
+    shared = once_per_worker(examples.sparkSession, vocabulary, _Vocabulary)
 
     def encode(batch: pa.RecordBatch) -> dict:
-        counts, _ = count_terms(batch["text"], shared().terms)
+        counts, _ = count_terms(batch["text"], shared().numbers)
         gaps = np.diff(counts.term, prepend=0).astype(np.int32)
         return {
             "ids": [batch["doc_id"].to_numpy()],
             "lengths": [Words(batch["text"]).counts],
             "sizes": [np.bincount(counts.text, minlength=len(batch))],
+            "levels": [np.flatnonzero(np.bincount(counts.times))],
             "counts": [_compressed(pa.table({"gap": gaps, "times": counts.times.astype(np.int32)}))],
         }
 
-    schema = "ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, sizes ARRAY<BIGINT>, counts BINARY"
+    schema = "ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, sizes ARRAY<BIGINT>, levels ARRAY<BIGINT>, counts BINARY"
     return [tuple(row) for row in map_texts(examples, encode, schema).collect()]
 
 
 def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple]) -> tuple[BlockMaxIndex, np.ndarray]:
     """The index of the examples' vectors, and their densities, both in the order of ``ids``."""
-    sizes, densities = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-    for own_ids, _, own_sizes, _ in counted:
-        sizes[ids.searchsorted(own_ids)] = own_sizes
-    bounds, terms, weights = bounds_of(sizes), np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.float32)
-    for own_ids, lengths, _, counts in counted:
+    sizes, (lengths, squares, norms), levels = np.zeros(len(ids), np.int64), np.zeros((3, len(ids))), np.ones(1, int)
+    for own_ids, own_lengths, own_sizes, own_levels, _ in counted:
+        own = ids.searchsorted(own_ids)
+        sizes[own], lengths[own], levels = own_sizes, own_lengths, np.union1d(levels, np.array(own_levels, int))
+    factors = 1 + np.log(levels)
+
+    def weigh(examples: np.ndarray, terms: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return (factors.take(codes) * vocabulary.weights.take(terms) / norms.take(examples)).astype(np.float32)
+
+    vectors = CodedVectors(sizes, len(vocabulary.terms), len(levels), weigh)
+    for own_ids, *_, counts in counted:
         own, (gaps, times) = ids.searchsorted(own_ids), numbers(_decompressed(counts), "gap", "times")
-        vectors = _weighted(TermCounts(owners_of(sizes[own]), gaps.cumsum(), times), np.array(lengths), vocabulary)
-        entries = ranges(bounds[own], sizes[own])
-        terms[entries], weights[entries], densities[own] = vectors.terms, vectors.weights, vectors.densities
-    owners = np.arange(len(ids), dtype=np.min_scalar_type(len(ids))).repeat(sizes)
-    return BlockMaxIndex(owners, terms, weights), densities
+        terms, codes = gaps.cumsum(), levels.searchsorted(times)
+        weights = factors.take(codes) * vocabulary.weights.take(terms)
+        squares[own] = np.bincount(owners_of(sizes[own]), weights**2, len(own))
+        vectors.put(own, terms, codes)
+    np.sqrt(squares, out=norms)
+    pa.default_memory_pool().release_unused()
+    return BlockMaxIndex.of_coded(vectors), squares / np.maximum(lengths, 1)
 
 
 def _calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -317,6 +382,7 @@ class _Voters:
         self, vocabulary: _Vocabulary, ids: np.ndarray, toxic: np.ndarray, counted: list[tuple], k: int
     ) -> None:
         self._vocabulary, self._ids, self._toxic, self._k = vocabulary, ids, toxic, k
+        self._mostly_toxic = vocabulary.shares(vocabulary.examples, vocabulary.toxic) > (1 + vocabulary.toxic_share) / 2
         self._index, self._densities = _example_index(vocabulary, ids, counted)
 
     def vote(self, texts: pa.Array, dilution: float) -> pa.StructArray:
@@ -324,10 +390,10 @@ class _Voters:
         vectors = _vectors(texts, self._vocabulary)
         text, voters, cosines = found = self._neighbours(vectors, np.full(len(texts), -1))
         neighbours = to_struct(doc_id=self._ids[voters], toxic=self._toxic[voters], cosine=cosines)
-        named = vectors.shares > (1 + self._vocabulary.toxic_share) / 2
+        named = np.flatnonzero(self._mostly_toxic.take(vectors.terms))
         return to_struct(
             margin=self._margins(vectors.densities, *found, dilution),
-            terms=to_lists(self._vocabulary.terms.take(vectors.terms[named]), bounds_of(named)[vectors.bounds]),
+            terms=to_lists(self._vocabulary.terms.take(vectors.terms[named]), named.searchsorted(vectors.bounds)),
             neighbours=to_lists(neighbours, bounds_of(np.bincount(text, minlength=len(texts)))),
         )
 
