@@ -61,6 +61,7 @@ def once_per_worker(spark: SparkSession, data: Data, build: Callable[[Data], Bui
     def built() -> Built:
         if "built" not in shared.value:
             shared.value["built"] = build(shared.value["data"])
+            del shared.value["data"]
         return shared.value["built"]
 
     return built
