@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_groups, linked_groups
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import lookup_join, with_distinct_count
 from martwright.session import materialized
 
 # Two accounts link only if fewer strangers than this are expected to match as well by chance.
@@ -23,6 +23,9 @@ UNSEEN_ACCOUNTS = 1000
 # Up to so many spellings with one name and the same digits are all compared, which costs less than their variants.
 FEW_NAMESAKES = 8
 
+# A crowd whose addresses have up to so many characters in all compares their variants in one row, and shuffles none.
+CROWD_CHARACTERS = 100_000
+
 # Accounts that agree in these columns have one spelling, and so match the same others.
 _SPELLING = ["name", "address", "is_whole", "is_in_address"]
 _COMPARED = [*_SPELLING, "names_on_address", "name_share", "first_account"]
@@ -63,7 +66,7 @@ def probable_persons(raw_customers: DataFrame) -> DataFrame:
     has and the commoner its name is, so namesakes on a stand-in address stay apart. Every matching pair is found: the
     distinct spellings are joined on signatures, of which any two that match share at least one.
     """
-    accounts = _spellings(raw_customers)
+    accounts = _spellings(raw_customers, keep_loners=False)
     ends = F.min("customer_id").alias("first_account"), F.expr("min(customer_id) < max(customer_id) AS is_shared")
     spellings = accounts.groupBy(*_SPELLING, "names_on_address", "name_share").agg(*ends)
     spellings = materialized(spellings.withColumn("spelling_id", F.monotonically_increasing_id()))
@@ -105,12 +108,23 @@ def _candidates(spellings: DataFrame) -> DataFrame:
 
 
 def _signed(spellings: DataFrame) -> DataFrame:
-    """Each ``spelling_id`` with each ``signature`` of it."""
+    """Each ``spelling_id`` with each ``signature`` of it that another may share."""
     spellings = spellings.select("*", *_derived()).withColumn("namesakes", F.xxhash64("name", "digits"))
-    crowds = spellings.where("name_share > 0").groupBy("namesakes").count().where(f"count > {FEW_NAMESAKES}")
-    crowds = materialized(crowds.selectExpr("namesakes", "TRUE AS is_crowded"))
-    marked = lookup_join(spellings.drop("words"), crowds, ["namesakes"], "left")
-    return marked.selectExpr("spelling_id", f"explode({_signatures()}) AS signature")
+    sizes = F.count("*").alias("count"), (F.sum(F.length("address")) <= CROWD_CHARACTERS).alias("fits_row")
+    crowds = spellings.where("name_share > 0").groupBy("namesakes").agg(*sizes).where(f"count > {FEW_NAMESAKES}")
+    crowds = materialized(crowds.selectExpr("namesakes", "TRUE AS is_crowded", "fits_row"))
+    marked = lookup_join(spellings.drop("words"), crowds, ["namesakes"], "left", spread_by=["spelling_id"])
+    signed = marked.selectExpr(f"explode({_signatures()}) AS signature", "spelling_id")
+    return signed.union(_shared_variants(marked.where("fits_row")))
+
+
+def _shared_variants(spellings: DataFrame) -> DataFrame:
+    """The ``signature`` and ``spelling_id`` of the variants that several ``namesakes`` have."""
+    crowds = spellings.groupBy("namesakes").agg(F.collect_list(F.struct("spelling_id", "address")).alias("members"))
+    of_one = f"transform({_variants('one.address')}, signature -> struct(signature, one.spelling_id))"
+    in_order = crowds.selectExpr(f"sort_array(flatten(transform(members, one -> {of_one}))) AS variants")
+    is_shared = "own.signature IN (get(variants, place - 1).signature, get(variants, place + 1).signature)"
+    return in_order.selectExpr(f"inline(filter(variants, (own, place) -> {is_shared}))")
 
 
 def _signatures() -> str:
@@ -118,19 +132,25 @@ def _signatures() -> str:
 
     On one address, different names can match only while it has so few that a near miss is no coincidence. These all
     meet, and elsewhere equal names do. Different addresses match only among namesakes with the same digits, who all
-    meet while they are few. In a crowd of them, addresses one error apart are equal once each loses at most one
-    character, unless two characters changed places, and then they are equal when sorted.
+    meet while they are few. A crowd meets on variants, which are left to :func:`_shared_variants` if it fits a row.
     """
     has_few_names = f"(names_on_address - 2) * {NEAR_MISS_CHANCE} < {MAX_COINCIDENCES}"
     own_address = f"array(xxhash64(address, IF({has_few_names}, '', name)))"
-    hashed = "xxhash64(name, digits, {})".format
-    shortened = hashed("left(address, place) || substr(address, place + 2)")
-    # The last place lies past the end, which leaves the address whole.
-    variants = f"transform(sequence(0, length(address)), place -> {shortened})"
-    in_order = hashed("sort_array(split(address, ''))")
-    others = f"IF(is_crowded, array_distinct({variants} || array({in_order})), array(namesakes))"
+    others = f"IF(is_crowded, {_variants('address')}, array(namesakes))"
     # A name has a share of zero if it occurs on no other address.
-    return f"IF(name_share > 0, {own_address} || {others}, {own_address})"
+    return f"IF(name_share > 0 AND fits_row IS NOT TRUE, {own_address} || {others}, {own_address})"
+
+
+def _variants(address: str) -> str:
+    """The hashes of which ``namesakes`` share one if their addresses are one error apart, as SQL.
+
+    These are equal once each loses at most one character, or, if two characters changed places, when sorted.
+    """
+    hashed = "xxhash64(namesakes, {})".format
+    shortened = hashed(f"left({address}, place) || substr({address}, place + 2)")
+    in_order = hashed(f"sort_array(split({address}, ''))")
+    # The last place lies past the end, which leaves the address whole.
+    return f"array_distinct(transform(sequence(0, length({address})), place -> {shortened}) || array({in_order}))"
 
 
 def _is_match() -> str:
@@ -152,8 +172,12 @@ def _one_error_apart(x: str, y: str) -> str:
     return f"CASE levenshtein({x}, {y}, 2) WHEN 1 THEN TRUE WHEN 2 THEN {same_characters} ELSE FALSE END"
 
 
-def _spellings(raw_customers: DataFrame) -> DataFrame:
-    """The distinct plain forms of each account's names and address, with how many others have the same."""
+def _spellings(raw_customers: DataFrame, *, keep_loners: bool = True) -> DataFrame:
+    """The distinct plain forms of each account's names and address, with how many others have the same.
+
+    A loner shares neither its address nor its name and digits with another account, so it can link none. Most forms
+    are loners. They are counted whether they are kept or not.
+    """
     plain = raw_customers.select(
         "customer_id",
         _words("first_name").alias("given"),
@@ -170,14 +194,20 @@ def _spellings(raw_customers: DataFrame) -> DataFrame:
             "exists(split(IF(given = '', family, given), ' '), word -> contains(address, word)) AS is_in_address",
         )
     )
-    # Most addresses have one name and many names one address, so only the others are looked up.
-    uses = forms.select("name", "address").distinct()
-    counted = forms
-    for key, name in (("address", "names_on_address"), ("name", "addresses")):
-        several = uses.groupBy(key).agg(F.count("*").alias(name)).where(f"{name} > 1")
-        counted = lookup_join(counted, several, [key], "left", hot_in=forms).fillna({name: 1})
+    counted = with_distinct_count(forms, "address", "name", "names_on_address", source=forms)
+    counted = counted.withColumn("shares_address", _may_be_shared("address")).drop("slice")
+    counted = with_distinct_count(counted, "name", "address", "addresses", source=forms).select("*", *_derived())
+    counted = counted.withColumn("shares_name", _may_be_shared("name", "digits"))
+    kept = counted if keep_loners else counted.where("shares_address OR shares_name")
     elsewhere = (F.col("addresses") - 1) / (forms.count() + UNSEEN_ACCOUNTS)
-    return materialized(counted.withColumn("name_share", elsewhere).drop("addresses")).select("*", *_derived())
+    kept = materialized(kept.select(*forms.columns, "names_on_address", elsewhere.alias("name_share")))
+    return kept.select("*", *_derived())
+
+
+def _may_be_shared(*keys: str) -> Column:
+    """Whether several accounts have these ``keys``. Where the rows are spread over slices, that is assumed."""
+    holders = Window.partitionBy(keys[0], "slice", *keys[1:])
+    return F.isnotnull("slice") | (F.min("customer_id").over(holders) < F.max("customer_id").over(holders))
 
 
 def _derived(prefix: str = "") -> list[Column]:

@@ -47,6 +47,24 @@ def lookup_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_distinct_count(rows: DataFrame, key: str, column: str, name: str, *, source: DataFrame) -> DataFrame:
+    """Give each row its ``key``'s number of distinct values in ``column`` as ``name``, and a ``slice``.
+
+    Neither column may be null. ``source`` has the same values in both, and is cheap to read again. The rows are
+    shuffled once, by ``key`` and ``slice``, so further windows over these two move nothing. The slice is null but for
+    hot keys, whose rows are spread out and whose values are counted apart.
+    """
+    hashed = F.xxhash64(key).alias("_hash")
+    hot = F.broadcast(_hot_keys(source.select(hashed), ["_hash"]))
+    of_hot = source.select(key, column, hashed).join(hot, "_hash", "left_semi")
+    of_hot = F.broadcast(of_hot.groupBy(key).agg(F.count_distinct(column).alias("_count")))
+    spread = F.pmod(F.hash(*rows.columns), SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    sliced = rows.join(of_hot, key, "left").withColumn("slice", F.when(F.isnotnull("_count"), spread))
+    together = Window.partitionBy(key, "slice")
+    ranked = sliced.withColumn("_rank", F.dense_rank().over(together.orderBy(column)))
+    return ranked.withColumn(name, F.coalesce("_count", F.max("_rank").over(together))).drop("_count", "_rank")
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that fill more than one slice of the table, and how many. There are fewer than slices."""
     slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)

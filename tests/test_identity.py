@@ -1,12 +1,16 @@
 """Account matching against a comparison of all pairs. All people here are made up for the tests."""
 
 import random
+from collections import Counter
+from string import ascii_lowercase
+
+import pytest
 
 from martwright.entities import CUSTOMERS
 from martwright.models import identity
 from martwright.models.identity import _is_match, _spellings, probable_persons
 from martwright.session import materialized
-from tests.support import customer, raw, values
+from tests.support import customer, raw, sql_settings, values
 
 
 def mistyped(rng, word):
@@ -57,3 +61,36 @@ def test_typing_errors_are_found_in_a_crowd_of_namesakes_without_storing_lone_va
     persons = probable_persons(raw(spark, CUSTOMERS, rows))
     assert values(persons, "customer_id", "person_id") == [(key, key - key % 2) for key in range(6)]
     assert max(table.count() for table in stored) <= len(rows)
+
+
+def test_accounts_that_can_match_no_other_are_stored_only_once(spark, monkeypatch):
+    rows = [customer(key, email=f"mira.stone.{key % 100}@example.invalid") for key in range(101)]
+    rows = [row | {"last_name": "s" * (key % 100 + 1)} for key, row in enumerate(rows)]
+    stored = []
+    monkeypatch.setattr(identity, "materialized", lambda rows: stored.append(materialized(rows)) or stored[-1])
+    assert values(probable_persons(raw(spark, CUSTOMERS, rows)), "customer_id", "person_id") == [(0, 0), (100, 0)]
+    assert max(table.count() for table in stored[1:]) == 2
+
+
+def test_hot_and_rare_names_and_addresses_are_counted_exactly(spark):
+    rng = random.Random(0)
+    uses = [tuple(letter * rng.choice([1, rng.randint(2, 60)]) for letter in "na") for _ in range(400)]
+    rows = [customer(key, last_name=name, email=f"{box}@example.invalid") for key, (name, box) in enumerate(uses)]
+    addresses, names = (Counter(side) for side in zip(*set(uses)))
+    accounts = len(uses) + identity.UNSEEN_ACCOUNTS
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = values(_spellings(raw(spark, CUSTOMERS, rows)), "customer_id", "names_on_address", "name_share")
+    assert counted == [(key, names[box], (addresses[name] - 1) / accounts) for key, (name, box) in enumerate(uses)]
+
+
+@pytest.mark.parametrize("fits_row", [True, False])
+def test_a_crowd_shuffles_lone_variants_only_if_it_is_too_large_for_a_row(spark, monkeypatch, fits_row):
+    rng = random.Random(0)
+    boxes = ["abcdef", "abdef", "ghijkl", "lhijkg", "mnopqr", "mnoxqr"]
+    boxes += ["".join(rng.choices(ascii_lowercase, k=40)) for _ in range(20 if fits_row else 2000)]
+    rows = [customer(key, email=f"{box}@example.invalid") for key, box in enumerate(boxes)]
+    sign, signed = identity._signed, []
+    monkeypatch.setattr(identity, "_signed", lambda spellings: signed.append(sign(spellings)) or signed[-1])
+    persons = probable_persons(raw(spark, CUSTOMERS, rows))
+    assert values(persons, "customer_id", "person_id") == [(key, key - key % 2) for key in range(6)]
+    assert (signed[0].count() == len(rows) + 6) == fits_row
