@@ -5,6 +5,8 @@ A list of lists is held as flat ``values`` and ``bounds``: list ``i`` is ``value
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -121,6 +123,13 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Give the system back what Arrow and NumPy have freed. Their allocators would keep it, each for itself."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def best_first(
     ceilings: np.ndarray,
     score_blocks: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],

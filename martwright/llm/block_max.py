@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 from martwright.llm.arrays import bounds_of, changes, owners_of, ranges, run_bounds
 
@@ -26,40 +27,72 @@ VECTORS_PER_PRODUCT = 256
 GROUPS = 1024
 # A posting keeps the upper half of its weight's 32 bits. The true weight is at most this many times as great.
 COARSENESS = 1.008
+# Of an entry that fits into two bytes, so many bits hold the code.
+SHORT_CODE_BITS = 2
+
+
+class _Entries:
+    """Some entries of each vector, as integers that hold a term above the ``bits`` of a code."""
+
+    def __init__(self, sizes: np.ndarray, bits: int, dtype: DTypeLike) -> None:
+        self._starts, self._stops = np.zeros((2, len(sizes)), np.int64)
+        # The room is filled from its start, and the pages that are never written take no memory.
+        self._values, self._filled, self._bits = np.empty(sizes.sum(), dtype), 0, bits
+
+    def put(self, vectors: np.ndarray, sizes: np.ndarray, terms: np.ndarray, codes: np.ndarray) -> None:
+        bounds = self._filled + bounds_of(sizes)
+        self._starts[vectors], self._stops[vectors], self._filled = bounds[:-1], bounds[1:], bounds[-1]
+        self._values[bounds[0] : bounds[-1]] = terms.astype(np.int64) << self._bits | codes
+
+    def get(self, vectors: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many of the ``wanted`` terms each of some vectors has here, and these with their codes."""
+        starts, stops, values = self._starts.take(vectors), self._stops.take(vectors), self._values
+        entries = np.concatenate([values[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
+        (found,) = wanted.take(entries >> self._bits, mode="wrap").nonzero()
+        counts = found.searchsorted((stops - starts).cumsum())
+        counts[1:] = counts[1:] - counts[:-1]
+        entries = entries.take(found, mode="wrap")
+        return counts, (entries >> self._bits).astype(np.int64), (entries & (1 << self._bits) - 1).astype(np.int64)
+
+    def close(self, frequencies: np.ndarray) -> None:
+        """Give back the unused room, and count the terms into ``frequencies``."""
+        self._values.resize(self._filled, refcheck=False)
+        for start in range(0, self._filled, POSTINGS_PER_SORT):
+            np.add.at(frequencies, self._values[start : start + POSTINGS_PER_SORT] >> self._bits, 1)
 
 
 class CodedVectors:
     """Numbered sparse vectors with the given ``sizes``. An entry is one integer, of a term and a code for its weight.
 
-    ``weigh(vectors, terms, codes)`` gives the weights of entries, so these need not be held.
+    ``weigh(vectors, terms, codes)`` gives the weights of entries, so these need not be held. An entry with a low term
+    and a low code takes only two bytes, so the commonest of both should have the lowest numbers.
     """
 
     def __init__(self, sizes: np.ndarray, term_count: int, code_count: int, weigh: Callable[..., np.ndarray]) -> None:
-        self.sizes, self.term_count, self._bounds, self._weigh = sizes, term_count, bounds_of(sizes), weigh
-        self._bits = code_count.bit_length()
-        self._entries = np.empty(self._bounds[-1], np.uint32 if term_count << self._bits <= 1 << 32 else np.int64)
+        self.sizes, self.term_count, self._weigh = sizes, term_count, weigh
+        bits = code_count.bit_length()
+        self._short = _Entries(sizes, SHORT_CODE_BITS, np.uint16)
+        self._long = _Entries(sizes, bits, np.uint32 if term_count << bits <= 1 << 32 else np.int64)
 
     def put(self, vectors: np.ndarray, terms: np.ndarray, codes: np.ndarray) -> None:
-        """Set all entries of some vectors, one after another."""
-        self._entries[ranges(self._bounds[vectors], self.sizes[vectors])] = terms.astype(np.int64) << self._bits | codes
-
-    def get(self, vectors: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many of the ``wanted`` terms each of some vectors has, and these with their weights."""
-        sizes, starts = self.sizes[vectors], self._bounds[vectors]
-        entries = np.concatenate([self._entries[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())])
-        (found,) = wanted.take(entries >> self._bits).nonzero()
-        counts = found.searchsorted(sizes.cumsum())
-        counts[1:] = counts[1:] - counts[:-1]
-        entries = entries.take(found).astype(np.int64)
-        terms = entries >> self._bits
-        return counts, terms, self._weigh(vectors.repeat(counts), terms, entries & (1 << self._bits) - 1)
-
-    def frequencies(self) -> np.ndarray:
-        """The number of vectors that have each term."""
-        counts = np.zeros(self.term_count, np.int64)
-        for start in range(0, len(self._entries), POSTINGS_PER_SORT):
-            np.add.at(counts, self._entries[start : start + POSTINGS_PER_SORT] >> self._bits, 1)
-        return counts
+        """Set all entries of some vectors, one after another. Each vector is set once."""
+        is_short = (terms < 1 << 16 - SHORT_CODE_BITS) & (codes < 1 << SHORT_CODE_BITS)
+        bounds = bounds_of(self.sizes[vectors])
+        for entries, (own,) in ((self._short, is_short.nonzero()), (self._long, (~is_short).nonzero())):
+            entries.put(vectors, np.diff(own.searchsorted(bounds)), terms.take(own), codes.take(own))
+
+    def get(self, vectors: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In two parts: how many of the ``wanted`` terms each of some vectors has, and these with their weights."""
+        for entries in (self._short, self._long):
+            counts, terms, codes = entries.get(vectors, wanted)
+            yield counts, terms, self._weigh(vectors.repeat(counts), terms, codes)
+
+    def close(self) -> np.ndarray:
+        """Take no more entries, and return the number of vectors that have each term."""
+        frequencies = np.zeros(self.term_count, np.int64)
+        for entries in (self._short, self._long):
+            entries.close(frequencies)
+        return frequencies
 
 
 class BlockMaxIndex:
@@ -79,7 +112,7 @@ class BlockMaxIndex:
 
     @classmethod
     def of_coded(cls, vectors: CodedVectors) -> BlockMaxIndex:
-        """The index of vectors that are too many to spell out. It takes about eight bytes per entry with them."""
+        """The index of vectors that are too many to spell out. It takes six to eight bytes per entry with them."""
         index = cls.__new__(cls)
         index._invert(vectors)
         return index
@@ -89,19 +122,21 @@ class BlockMaxIndex:
         indexed = (terms < len(self._maxima)) & (weights > 0)
         terms, weights = terms[indexed], weights[indexed]
         places = self._contenders(terms, weights, k, skip)
-        products = np.empty(len(places))
+        products = np.zeros(len(places))
         self._asked[terms], self._query[terms] = True, weights
         for start in range(0, len(places), VECTORS_PER_PRODUCT):
             part = slice(start, start + VECTORS_PER_PRODUCT)
-            counts, shared, own_weights = self._vectors.get(places[part], self._asked)
-            products[part] = np.add.reduceat(self._query.take(shared) * own_weights, counts.cumsum() - counts)
+            for counts, shared, own_weights in self._vectors.get(places[part], self._asked):
+                (sharing,) = counts.nonzero()
+                firsts = (counts.cumsum() - counts).take(sharing)
+                products[part][sharing] += np.add.reduceat(self._query.take(shared) * own_weights, firsts)
         self._asked[terms] = False
         products = products.round(DECIMALS)
         best = (-products).argsort(kind="stable")[:k]
         return places[best], products[best]
 
     def _invert(self, vectors: CodedVectors) -> None:
-        sizes = vectors.frequencies()
+        sizes = vectors.close()
         self._vectors, self._mean_size = vectors, sizes.sum() / max(len(vectors.sizes), 1)
         self._term_bounds = bounds_of(sizes)
         self._places = np.empty(sizes.sum(), np.min_scalar_type(len(vectors.sizes)))
@@ -116,15 +151,15 @@ class BlockMaxIndex:
         """Append the entries of a few vectors at a time to the lists of their terms."""
         free, every_term = self._term_bounds[:-1].copy(), np.ones(self._vectors.term_count, bool)
         for low, high in _runs(self._vectors.sizes):
-            counts, terms, weights = self._vectors.get(np.arange(low, high), every_term)
-            keys = np.sort(terms << 32 | np.arange(len(terms)))
-            terms, order = keys >> 32, keys & 0xFFFFFFFF
-            bounds = run_bounds(changes(terms))
-            terms, lengths = terms[bounds[:-1]], np.diff(bounds)
-            postings = ranges(free[terms], lengths)
-            free[terms] += lengths
-            self._places[postings] = np.arange(low, high, dtype=self._places.dtype).repeat(counts)[order]
-            self._halves[postings] = (weights.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)[order]
+            for counts, terms, weights in self._vectors.get(np.arange(low, high), every_term):
+                keys = np.sort(terms << 32 | np.arange(len(terms)))
+                terms, order = keys >> 32, keys & 0xFFFFFFFF
+                bounds = run_bounds(changes(terms))
+                terms, lengths = terms[bounds[:-1]], np.diff(bounds)
+                postings = ranges(free[terms], lengths)
+                free[terms] += lengths
+                self._places[postings] = np.arange(low, high, dtype=self._places.dtype).repeat(counts)[order]
+                self._halves[postings] = (weights.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)[order]
 
     def _sort_postings(self, sizes: np.ndarray) -> None:
         bounds, bits = bounds_of(sizes), len(self._vectors.sizes).bit_length()

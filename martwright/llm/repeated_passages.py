@@ -89,6 +89,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     row = F.col("row").withField("text", F.expr("IF(cut.n_removed > 0, cut.text, row.text)"))
     row = row.withField("n_words", F.col("cut.n_words")).withField("n_removed", F.col("cut.n_removed"))
     with_cuts = keyed.join(spans, ["doc_id", "row_key"], "left").withColumn("cut", cut)
+    # No filter on the counts can be pushed past a generator. It would cut all texts twice, in a second worker per core.
+    with_cuts = with_cuts.select("row", F.explode_outer(F.array("cut")).alias("cut"))
     return with_cuts.select(row.alias("row")).select("row.*")
 
 

@@ -33,6 +33,7 @@ from martwright.llm.arrays import (
     numbers,
     owners_of,
     ranges,
+    release_memory,
     run_bounds,
     to_lists,
     to_struct,
@@ -321,7 +322,10 @@ def _example_counts(examples: DataFrame, vocabulary: tuple[bytes, float]) -> lis
 
 
 def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple]) -> tuple[BlockMaxIndex, np.ndarray]:
-    """The index of the examples' vectors, and their densities, both in the order of ``ids``."""
+    """The index of the examples' vectors, and their densities, both in the order of ``ids``.
+
+    ``counted`` is emptied on the way, so that a worker never holds it beside the whole index.
+    """
     sizes, (lengths, squares, norms), levels = np.zeros(len(ids), np.int64), np.zeros((3, len(ids))), np.ones(1, int)
     for own_ids, own_lengths, own_sizes, own_levels, _ in counted:
         own = ids.searchsorted(own_ids)
@@ -332,14 +336,19 @@ def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple
         return (factors.take(codes) * vocabulary.weights.take(terms) / norms.take(examples)).astype(np.float32)
 
     vectors = CodedVectors(sizes, len(vocabulary.terms), len(levels), weigh)
-    for own_ids, *_, counts in counted:
-        own, (gaps, times) = ids.searchsorted(own_ids), numbers(_decompressed(counts), "gap", "times")
+
+    def put(own: np.ndarray, counts: bytes) -> None:
+        gaps, times = numbers(_decompressed(counts), "gap", "times")
         terms, codes = gaps.cumsum(), levels.searchsorted(times)
         weights = factors.take(codes) * vocabulary.weights.take(terms)
         squares[own] = np.bincount(owners_of(sizes[own]), weights**2, len(own))
         vectors.put(own, terms, codes)
+
+    while counted:
+        own_ids, *_, counts = counted.pop()
+        put(ids.searchsorted(own_ids), counts)
     np.sqrt(squares, out=norms)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return BlockMaxIndex.of_coded(vectors), squares / np.maximum(lengths, 1)
 
 
@@ -384,6 +393,7 @@ class _Voters:
         self._vocabulary, self._ids, self._toxic, self._k = vocabulary, ids, toxic, k
         self._mostly_toxic = vocabulary.shares(vocabulary.examples, vocabulary.toxic) > (1 + vocabulary.toxic_share) / 2
         self._index, self._densities = _example_index(vocabulary, ids, counted)
+        release_memory()
 
     def vote(self, texts: pa.Array, dilution: float) -> pa.StructArray:
         """Each text's margin, and the evidence."""

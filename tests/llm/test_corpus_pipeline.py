@@ -54,3 +54,12 @@ def test_each_stage_acts_on_its_cases_and_on_no_others(spark, tmp_path):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_cutting_repeats_takes_one_python_worker_per_task(spark, capsys):
+    text = " ".join(random_words(random.Random(0), 60))
+    docs = table(spark, SCHEMA, [(number, text, None, "a", len(text)) for number in range(2)])
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert values(cut, "doc_id") == [0]

@@ -37,3 +37,17 @@ def test_counting_known_terms_builds_no_table_of_the_vocabulary():
     counts, _ = count_terms(pa.array(["(W7) w7, other", "", "w99999-w3 é"]), known)
     assert pa.default_memory_pool().total_bytes_allocated() - before < known.terms.nbytes
     assert list(zip(*counts)) == [(0, 7, 2), (2, 3, 1), (2, 99999, 1)]
+
+
+def test_common_terms_with_common_codes_take_about_six_bytes_per_entry():
+    terms = np.append(np.arange(498), [16_383, 16_384])
+    tracemalloc.start()
+    vectors = CodedVectors(np.full(4000, 500), 16_385, 600, lambda vectors, terms, codes: 1.0 + codes)
+    for number in reversed(range(4000)):
+        vectors.put(np.array([number]), terms, np.append(number % 600, np.full(499, number % 4)))
+    index = BlockMaxIndex.of_coded(vectors)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 6.5 * vectors.sizes.sum()
+    found, products = index.nearest(np.array([0, 16_383, 16_384]), np.ones(3), 2)
+    assert list(found) == [599, 1199] and list(products) == [608, 608]
