@@ -10,10 +10,11 @@ from numpy.typing import DTypeLike
 
 from martwright.llm.arrays import bounds_of, changes, owners_of, ranges, run_bounds
 
-BLOCK_SIZE = 32
-# A search starts with two blocks of so many terms. Whenever a list is opened again, its read part grows by this factor.
-FIRST_TERMS = 128
-GROWTH = 8
+# A search's first pass reads up to so many postings, and so many more per term. That doubles with each further pass.
+FIRST_POSTINGS = 4000
+POSTINGS_PER_TERM = 4
+# An unopened list claims its share of a pass as if so many of its postings had been read.
+HEAD_START = 8
 # Reading a posting costs as much as multiplying so many entries, and a pass over the terms as reading so many postings.
 POSTING_COST = 3
 PASS_COST = 5000
@@ -120,7 +121,7 @@ class BlockMaxIndex:
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors but ``skip`` with the greatest positive products, and these. Ties go to the first."""
         indexed = (terms < len(self._maxima)) & (weights > 0)
-        terms, weights = terms[indexed], weights[indexed]
+        terms, weights = terms[indexed], weights[indexed].astype(float, copy=False)
         places = self._contenders(terms, weights, k, skip)
         products = np.zeros(len(places))
         self._asked[terms], self._query[terms] = True, weights
@@ -139,12 +140,12 @@ class BlockMaxIndex:
         sizes = vectors.close()
         self._vectors, self._mean_size = vectors, sizes.sum() / max(len(vectors.sizes), 1)
         self._term_bounds = bounds_of(sizes)
-        self._places = np.empty(sizes.sum(), np.min_scalar_type(len(vectors.sizes)))
-        self._halves = np.empty(sizes.sum(), np.uint16)
+        place_type = np.min_scalar_type(len(vectors.sizes))
+        self._postings = np.empty(sizes.sum(), [("place", place_type), ("half", np.uint16)])
         self._deal_postings()
         self._sort_postings(sizes[sizes > 0])
         self._maxima = np.zeros(len(sizes), np.float32)
-        self._maxima[sizes > 0] = self._coarse_weights(self._term_bounds[:-1][sizes > 0])
+        self._maxima[sizes > 0] = self._weights_at(self._term_bounds[:-1][sizes > 0])
         self._asked, self._query = np.zeros(len(sizes), bool), np.empty(len(sizes))
 
     def _deal_postings(self) -> None:
@@ -152,60 +153,65 @@ class BlockMaxIndex:
         free, every_term = self._term_bounds[:-1].copy(), np.ones(self._vectors.term_count, bool)
         for low, high in _runs(self._vectors.sizes):
             for counts, terms, weights in self._vectors.get(np.arange(low, high), every_term):
-                keys = np.sort(terms << 32 | np.arange(len(terms)))
-                terms, order = keys >> 32, keys & 0xFFFFFFFF
-                bounds = run_bounds(changes(terms))
-                terms, lengths = terms[bounds[:-1]], np.diff(bounds)
-                postings = ranges(free[terms], lengths)
-                free[terms] += lengths
-                self._places[postings] = np.arange(low, high, dtype=self._places.dtype).repeat(counts)[order]
-                self._halves[postings] = (weights.astype(np.float32).view(np.uint32) >> 16).astype(np.uint16)[order]
+                postings = np.empty(len(terms), self._postings.dtype)
+                postings["place"] = np.arange(low, high, dtype=postings["place"].dtype).repeat(counts)
+                postings["half"] = weights.astype(np.float32, copy=False).view(np.uint32) >> 16
+                (keys := terms << 32 | np.arange(len(terms))).sort()
+                bounds = run_bounds(changes(terms := keys >> 32))
+                terms, lengths = terms.take(bounds[:-1]), np.diff(bounds)
+                free[terms] = (starts := free.take(terms)) + lengths
+                self._postings.put(ranges(starts, lengths), postings.take(keys & 0xFFFFFFFF))
 
     def _sort_postings(self, sizes: np.ndarray) -> None:
         bounds, bits = bounds_of(sizes), len(self._vectors.sizes).bit_length()
         for low, high in _runs(sizes):
-            part = slice(bounds[low], bounds[high])
-            keys = np.sort((owners_of(sizes[low:high]) << 16 | ~self._halves[part]) << bits | self._places[part])
-            self._places[part], self._halves[part] = keys & (1 << bits) - 1, ~(keys >> bits).astype(np.uint16)
+            part = self._postings[bounds[low] : bounds[high]]
+            (keys := (owners_of(sizes[low:high]) << 16 | ~part["half"]) << bits | part["place"]).sort()
+            part["place"], part["half"] = keys & (1 << bits) - 1, ~(keys >> bits).astype(np.uint16)
 
     def _contenders(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int) -> np.ndarray:
-        """Open the blocks with the highest ceilings until the closed ones could lift few vectors into the best k."""
+        """Open blocks, the longer the higher their ceilings, until the rest could lift few vectors into the best k."""
         firsts, stops = self._term_bounds.take(terms), self._term_bounds.take(terms + 1)
         unread, ceilings = firsts.copy(), weights * self._maxima.take(terms)
         groups = max(GROUPS, 2 * k)
         totals = np.zeros(-(-len(self._vectors.sizes) // groups) * groups)
         if 0 <= skip < len(totals):
             totals[skip] = -np.inf
-        highest = ceilings.max(initial=0)
-        level = np.partition(ceilings, -FIRST_TERMS)[-FIRST_TERMS] if len(terms) > FIRST_TERMS else 0
-        step, close = 2 * BLOCK_SIZE, None
-        while highest > 0:
-            (opened,) = (ceilings > min(level, highest / 2)).nonzero()
-            starts, ends, factors = unread[opened], stops[opened], weights[opened]
-            grown = np.minimum((GROWTH - 1) * (starts - firsts[opened]), POSTINGS_PER_SORT // len(opened))
-            lengths = np.minimum(ends - starts, np.maximum(grown, step))
+        budget, close = FIRST_POSTINGS + POSTINGS_PER_TERM * len(terms), None
+        while ceilings.any():
             # No unseen vector can win any more, and multiplying the close ones is cheaper than reading on.
-            if close is not None and (len(close) - k) * self._mean_size <= POSTING_COST * (lengths.sum() + PASS_COST):
+            if close is not None and (len(close) - k) * self._mean_size <= POSTING_COST * (budget + PASS_COST):
                 break
-            postings = ranges(starts, lengths)
-            np.add.at(totals, self._places.take(postings), self._coarse_weights(postings) * factors.repeat(lengths))
+            # Weights fall about in inverse proportion to their depth, and then these shares lower the ceilings most.
+            claims = np.sqrt(ceilings * (unread - firsts + HEAD_START))
+            lengths = np.minimum((claims * (budget / claims.sum())).astype(np.int64), stops - unread)
+            (opened,) = lengths.nonzero()
+            starts, factors, lengths = unread[opened], weights[opened], lengths[opened]
+            postings = self._postings.take(ranges(starts, lengths), mode="wrap")
+            products = factors.repeat(lengths)
+            products *= _coarse_weights(postings)
+            np.add.at(totals, postings["place"].astype(np.int64), products)
             unread[opened] = starts = starts + lengths
-            ceilings[opened] = factors * self._coarse_weights(starts) * (starts < ends)
+            ceilings[opened] = factors * self._weights_at(starts) * (starts < stops[opened])
 
             slack = ceilings.sum() + 2 * 10.0**-DECIMALS
             if close is None:
-                floor = np.partition(totals.reshape(-1, groups).max(axis=0), -k)[-k]
+                floor = np.partition(bests := totals.reshape(-1, groups).max(axis=0), -k)[-k]
                 if floor / COARSENESS > slack:
-                    (close,) = (totals >= floor / COARSENESS - slack).nonzero()
+                    (close_groups,) = (bests >= floor / COARSENESS - slack).nonzero()
+                    close = np.add.outer(np.arange(0, len(totals), groups), close_groups).ravel()
             if close is not None:
                 floor = np.partition(reached := totals[close], -k)[-k]
                 close = close[reached >= floor / COARSENESS - slack]
-            highest = ceilings.max()
-            step, level = BLOCK_SIZE // 2, (floor or highest) / 100
+            budget = max(budget, min(2 * budget, POSTINGS_PER_SORT))
         return np.flatnonzero(totals > 0) if close is None else close
 
-    def _coarse_weights(self, postings: np.ndarray) -> np.ndarray:
-        return (self._halves.take(postings, mode="clip").astype(np.uint32) << 16).view(np.float32)
+    def _weights_at(self, positions: np.ndarray) -> np.ndarray:
+        return _coarse_weights(self._postings.take(positions, mode="clip"))
+
+
+def _coarse_weights(postings: np.ndarray) -> np.ndarray:
+    return (postings["half"].astype(np.uint32) << 16).view(np.float32)
 
 
 def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:

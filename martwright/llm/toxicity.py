@@ -330,7 +330,7 @@ def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple
     for own_ids, own_lengths, own_sizes, own_levels, _ in counted:
         own = ids.searchsorted(own_ids)
         sizes[own], lengths[own], levels = own_sizes, own_lengths, np.union1d(levels, np.array(own_levels, int))
-    factors = 1 + np.log(levels)
+    factors, code_of = 1 + np.log(levels), levels.searchsorted(np.arange(levels[-1] + 1))
 
     def weigh(examples: np.ndarray, terms: np.ndarray, codes: np.ndarray) -> np.ndarray:
         return (factors.take(codes) * vocabulary.weights.take(terms) / norms.take(examples)).astype(np.float32)
@@ -339,7 +339,7 @@ def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple
 
     def put(own: np.ndarray, counts: bytes) -> None:
         gaps, times = numbers(_decompressed(counts), "gap", "times")
-        terms, codes = gaps.cumsum(), levels.searchsorted(times)
+        terms, codes = gaps.cumsum(), code_of.take(times)
         weights = factors.take(codes) * vocabulary.weights.take(terms)
         squares[own] = np.bincount(owners_of(sizes[own]), weights**2, len(own))
         vectors.put(own, terms, codes)

@@ -5,6 +5,8 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from martwright.llm import block_max
+from martwright.llm.arrays import ranges
 from martwright.llm.block_max import BlockMaxIndex, CodedVectors
 from martwright.llm.toxicity import TermNumbers, count_terms
 
@@ -51,3 +53,12 @@ def test_common_terms_with_common_codes_take_about_six_bytes_per_entry():
     assert held < 6.5 * vectors.sizes.sum()
     found, products = index.nearest(np.array([0, 16_383, 16_384]), np.ones(3), 2)
     assert list(found) == [599, 1199] and list(products) == [608, 608]
+
+
+def test_a_search_leaves_the_lists_of_negligible_terms_closed(monkeypatch):
+    dense = np.random.default_rng(0).random((1000, 200))
+    query = np.append(1, np.geomspace(1e-10, 1e-12, 199))
+    index, read = BlockMaxIndex(*np.nonzero(dense), dense.ravel()), []
+    monkeypatch.setattr(block_max, "ranges", lambda starts, sizes: read.append(sizes.sum()) or ranges(starts, sizes))
+    found, _ = index.nearest(np.arange(200), query, 5)
+    assert list(found) == list(np.argsort(-dense @ query)[:5]) and sum(read) <= len(dense)
