@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import DTypeLike
@@ -13,6 +14,10 @@ from martwright.llm.arrays import bounds_of, changes, owners_of, ranges, run_bou
 # A search's first pass reads up to so many postings, and so many more per term. That doubles with each further pass.
 FIRST_POSTINGS = 4000
 POSTINGS_PER_TERM = 4
+# Postings are stored and read in blocks of so many. A pass must afford half a block per term, or it might open none.
+BLOCK = 8
+# The passes of so many queries are planned together.
+QUERIES_PER_PASS = 32
 # An unopened list claims its share of a pass as if so many of its postings had been read.
 HEAD_START = 8
 # Reading a posting costs as much as multiplying so many entries, and a pass over the terms as reading so many postings.
@@ -28,6 +33,10 @@ VECTORS_PER_PRODUCT = 256
 GROUPS = 1024
 # A posting keeps the upper half of its weight's 32 bits. The true weight is at most this many times as great.
 COARSENESS = 1.008
+# Totals have single precision, so each term may distort the ratio of two of them by this share.
+ROUNDING = 2.0**-23
+# A query marks its terms by their lowest bits, in a sieve that is small enough to stay in the processor's cache.
+SIEVE_MASK = (1 << 16) - 1
 # Of an entry that fits into two bytes, so many bits hold the code.
 SHORT_CODE_BITS = 2
 
@@ -45,15 +54,17 @@ class _Entries:
         self._starts[vectors], self._stops[vectors], self._filled = bounds[:-1], bounds[1:], bounds[-1]
         self._values[bounds[0] : bounds[-1]] = terms.astype(np.int64) << self._bits | codes
 
-    def get(self, vectors: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many of the ``wanted`` terms each of some vectors has here, and these with their codes."""
-        starts, stops, values = self._starts.take(vectors), self._stops.take(vectors), self._values
-        entries = np.concatenate([values[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
-        (found,) = wanted.take(entries >> self._bits, mode="wrap").nonzero()
-        counts = found.searchsorted((stops - starts).cumsum())
-        counts[1:] = counts[1:] - counts[:-1]
-        entries = entries.take(found, mode="wrap")
-        return counts, (entries >> self._bits).astype(np.int64), (entries & (1 << self._bits) - 1).astype(np.int64)
+    def get(self, vectors: np.ndarray, sieve: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many entries of each of some vectors pass the ``sieve``, and their terms and codes."""
+        starts, stops, values = self._starts.take(vectors), self._stops.take(vectors), self._values.data
+        joined = b"".join([values[a:b] for a, b in zip(starts.tolist(), stops.tolist())])
+        entries, counts = np.frombuffer(joined, self._values.dtype), stops - starts
+        if sieve is not None:
+            (found,) = sieve.take(entries >> self._bits & SIEVE_MASK, mode="wrap").nonzero()
+            entries, counts = entries.take(found, mode="wrap"), found.searchsorted(counts.cumsum())
+            counts[1:] = counts[1:] - counts[:-1]
+        entries = entries.astype(np.int64)
+        return counts, entries >> self._bits, entries & (1 << self._bits) - 1
 
     def close(self, frequencies: np.ndarray) -> None:
         """Give back the unused room, and count the terms into ``frequencies``."""
@@ -82,10 +93,10 @@ class CodedVectors:
         for entries, (own,) in ((self._short, is_short.nonzero()), (self._long, (~is_short).nonzero())):
             entries.put(vectors, np.diff(own.searchsorted(bounds)), terms.take(own), codes.take(own))
 
-    def get(self, vectors: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """In two parts: how many of the ``wanted`` terms each of some vectors has, and these with their weights."""
+    def get(self, vectors: np.ndarray, sieve: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """In two parts: how many entries of each of some vectors pass the ``sieve``, and their terms and weights."""
         for entries in (self._short, self._long):
-            counts, terms, codes = entries.get(vectors, wanted)
+            counts, terms, codes = entries.get(vectors, sieve)
             yield counts, terms, self._weigh(vectors.repeat(counts), terms, codes)
 
     def close(self) -> np.ndarray:
@@ -96,6 +107,57 @@ class CodedVectors:
         return frequencies
 
 
+class _Lists(NamedTuple):
+    """The posting lists of some queries' terms. Places in them count blocks, and a depth counts from the origin."""
+
+    weights: np.ndarray
+    ceilings: np.ndarray
+    origins: np.ndarray
+    unread: np.ndarray
+    stops: np.ndarray
+
+
+class _Totals:
+    """What the postings read so far add to each vector's product with a query, in single precision.
+
+    A total starts at minus zero, so its sign tells that the vector was seen even if all it got was too small to count.
+    """
+
+    def __init__(self, vector_count: int, term_count: int, k: int, skip: int) -> None:
+        groups = max(GROUPS, 2 * k)
+        self._grid = np.full((vector_count // groups + 1, groups), -0.0, np.float32)
+        self._totals, self._k = self._grid.ravel(), k
+        self._coarseness = COARSENESS * (1 + ROUNDING) ** term_count
+        self._totals[vector_count] = -np.inf
+        if 0 <= skip < vector_count:
+            self._totals[skip] = -np.inf
+
+    def add(self, postings: np.ndarray, factors: np.ndarray) -> None:
+        products = _coarse_weights(postings)
+        products *= factors
+        np.add.at(self._totals, postings["place"].astype(np.int64), products)
+
+    def close(self, slack: float, most: float) -> np.ndarray | None:
+        """The vectors that ``slack`` could lift into the best k. None if an unseen one or more than ``most`` could."""
+        bests = self._grid.max(axis=0)
+        least = self._least(bests, slack)
+        if least <= 0 or len(groups := (bests >= least).nonzero()[0]) > most:
+            return None
+        rows, columns = np.divmod((self._grid.take(groups, axis=1).ravel() >= least).nonzero()[0], len(groups))
+        reached = self._totals.take(close := rows * len(bests) + groups.take(columns))
+        close = close[reached >= self._least(reached, slack)]
+        return close if len(close) <= most else None
+
+    def final(self) -> np.ndarray:
+        """The vectors that can be among the best k once all postings are read."""
+        close = self.close(0, np.inf)
+        return np.flatnonzero(~np.signbit(self._totals)) if close is None else close
+
+    def _least(self, totals: np.ndarray, slack: float) -> float:
+        """The least total that can catch up with the k-th of these. Partitioning is slow where most are equal."""
+        return float(np.sort(totals)[-self._k]) / self._coarseness - slack - 2 * 10.0**-DECIMALS
+
+
 class BlockMaxIndex:
     """The positive ``weights`` of ``terms`` in the numbered ``vectors``, which come in ascending order.
 
@@ -120,98 +182,129 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors but ``skip`` with the greatest positive products, and these. Ties go to the first."""
-        indexed = (terms < len(self._maxima)) & (weights > 0)
-        terms, weights = terms[indexed], weights[indexed].astype(float, copy=False)
-        places = self._contenders(terms, weights, k, skip)
-        products = np.zeros(len(places))
-        self._asked[terms], self._query[terms] = True, weights
-        for start in range(0, len(places), VECTORS_PER_PRODUCT):
-            part = slice(start, start + VECTORS_PER_PRODUCT)
-            for counts, shared, own_weights in self._vectors.get(places[part], self._asked):
-                (sharing,) = counts.nonzero()
-                firsts = (counts.cumsum() - counts).take(sharing)
-                products[part][sharing] += np.add.reduceat(self._query.take(shared) * own_weights, firsts)
-        self._asked[terms] = False
-        products = products.round(DECIMALS)
-        best = (-products).argsort(kind="stable")[:k]
-        return places[best], products[best]
+        return next(self.nearest_to_each(bounds_of([len(terms)]), terms, weights, k, np.array([skip])))
+
+    def nearest_to_each(
+        self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, skips: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like :meth:`nearest` for each list of ``terms`` and ``weights`` in turn, but cheaper."""
+        (indexed,) = ((terms < len(self._maxima)) & (weights > 0)).nonzero()
+        bounds = indexed.searchsorted(bounds)
+        for first in range(0, len(skips), QUERIES_PER_PASS):
+            own = bounds[first : first + QUERIES_PER_PASS + 1]
+            entries = indexed[own[0] : own[-1]]
+            own_terms, own_weights = terms.take(entries).astype(np.int64), weights.take(entries).astype(float)
+            contenders = self._contenders(np.diff(own), own_terms, own_weights, k, skips[first:])
+            for places, (start, stop) in zip(contenders, pairwise((own - own[0]).tolist())):
+                yield self._best(places, own_terms[start:stop], own_weights[start:stop], k)
 
     def _invert(self, vectors: CodedVectors) -> None:
-        sizes = vectors.close()
-        self._vectors, self._mean_size = vectors, sizes.sum() / max(len(vectors.sizes), 1)
+        sizes, count = vectors.close(), len(vectors.sizes)
+        self._vectors, self._mean_size = vectors, sizes.sum() / max(count, 1)
+        sizes = -(-sizes // BLOCK)
         self._term_bounds = bounds_of(sizes)
-        place_type = np.min_scalar_type(len(vectors.sizes))
-        self._postings = np.empty(sizes.sum(), [("place", place_type), ("half", np.uint16)])
+        self._blocks = np.zeros((sizes.sum(), BLOCK), [("place", np.min_scalar_type(count)), ("half", np.uint16)])
+        # A list's last block is filled up with weightless postings of a vector beyond the last.
+        self._blocks["place"] = count
         self._deal_postings()
-        self._sort_postings(sizes[sizes > 0])
+        self._sort_postings(BLOCK * sizes[sizes > 0])
         self._maxima = np.zeros(len(sizes), np.float32)
-        self._maxima[sizes > 0] = self._weights_at(self._term_bounds[:-1][sizes > 0])
-        self._asked, self._query = np.zeros(len(sizes), bool), np.empty(len(sizes))
+        self._maxima[sizes > 0] = self._maxima_of(self._term_bounds[:-1][sizes > 0])
+        self._query = np.zeros(len(sizes))
 
     def _deal_postings(self) -> None:
         """Append the entries of a few vectors at a time to the lists of their terms."""
-        free, every_term = self._term_bounds[:-1].copy(), np.ones(self._vectors.term_count, bool)
+        free = BLOCK * self._term_bounds[:-1]
         for low, high in _runs(self._vectors.sizes):
-            for counts, terms, weights in self._vectors.get(np.arange(low, high), every_term):
-                postings = np.empty(len(terms), self._postings.dtype)
+            for counts, terms, weights in self._vectors.get(np.arange(low, high)):
+                postings = np.empty(len(terms), self._blocks.dtype)
                 postings["place"] = np.arange(low, high, dtype=postings["place"].dtype).repeat(counts)
                 postings["half"] = weights.astype(np.float32, copy=False).view(np.uint32) >> 16
                 (keys := terms << 32 | np.arange(len(terms))).sort()
                 bounds = run_bounds(changes(terms := keys >> 32))
                 terms, lengths = terms.take(bounds[:-1]), np.diff(bounds)
                 free[terms] = (starts := free.take(terms)) + lengths
-                self._postings.put(ranges(starts, lengths), postings.take(keys & 0xFFFFFFFF))
+                self._blocks.ravel()[ranges(starts, lengths)] = postings.take(keys & 0xFFFFFFFF)
 
     def _sort_postings(self, sizes: np.ndarray) -> None:
         bounds, bits = bounds_of(sizes), len(self._vectors.sizes).bit_length()
         for low, high in _runs(sizes):
-            part = self._postings[bounds[low] : bounds[high]]
+            part = self._blocks.ravel()[bounds[low] : bounds[high]]
             (keys := (owners_of(sizes[low:high]) << 16 | ~part["half"]) << bits | part["place"]).sort()
             part["place"], part["half"] = keys & (1 << bits) - 1, ~(keys >> bits).astype(np.uint16)
 
-    def _contenders(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int) -> np.ndarray:
-        """Open blocks, the longer the higher their ceilings, until the rest could lift few vectors into the best k."""
-        firsts, stops = self._term_bounds.take(terms), self._term_bounds.take(terms + 1)
-        unread, ceilings = firsts.copy(), weights * self._maxima.take(terms)
-        groups = max(GROUPS, 2 * k)
-        totals = np.zeros(-(-len(self._vectors.sizes) // groups) * groups)
-        if 0 <= skip < len(totals):
-            totals[skip] = -np.inf
-        budget, close = FIRST_POSTINGS + POSTINGS_PER_TERM * len(terms), None
-        while ceilings.any():
-            # No unseen vector can win any more, and multiplying the close ones is cheaper than reading on.
-            if close is not None and (len(close) - k) * self._mean_size <= POSTING_COST * (budget + PASS_COST):
-                break
-            # Weights fall about in inverse proportion to their depth, and then these shares lower the ceilings most.
-            claims = np.sqrt(ceilings * (unread - firsts + HEAD_START))
-            lengths = np.minimum((claims * (budget / claims.sum())).astype(np.int64), stops - unread)
-            (opened,) = lengths.nonzero()
-            starts, factors, lengths = unread[opened], weights[opened], lengths[opened]
-            postings = self._postings.take(ranges(starts, lengths), mode="wrap")
-            products = factors.repeat(lengths)
-            products *= _coarse_weights(postings)
-            np.add.at(totals, postings["place"].astype(np.int64), products)
-            unread[opened] = starts = starts + lengths
-            ceilings[opened] = factors * self._weights_at(starts) * (starts < stops[opened])
-
-            slack = ceilings.sum() + 2 * 10.0**-DECIMALS
-            if close is None:
-                floor = np.partition(bests := totals.reshape(-1, groups).max(axis=0), -k)[-k]
-                if floor / COARSENESS > slack:
-                    (close_groups,) = (bests >= floor / COARSENESS - slack).nonzero()
-                    close = np.add.outer(np.arange(0, len(totals), groups), close_groups).ravel()
-            if close is not None:
-                floor = np.partition(reached := totals[close], -k)[-k]
-                close = close[reached >= floor / COARSENESS - slack]
-            budget = max(budget, min(2 * budget, POSTINGS_PER_SORT))
-        return np.flatnonzero(totals > 0) if close is None else close
-
-    def _weights_at(self, positions: np.ndarray) -> np.ndarray:
-        return _coarse_weights(self._postings.take(positions, mode="clip"))
+    def _contenders(
+        self, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, skips: np.ndarray
+    ) -> list[np.ndarray]:
+        """For each query, open blocks until the rest could lift few vectors into the best k, and return these."""
+        unread, stops = self._term_bounds.take(terms), self._term_bounds[1:].take(terms)
+        lists = _Lists(weights, weights * self._maxima.take(terms), unread - HEAD_START / BLOCK, unread, stops)
+        queries, budgets = np.arange(len(sizes)), FIRST_POSTINGS + POSTINGS_PER_TERM * sizes
+        contenders, unfinished = [np.empty(0, np.int64)] * len(sizes), {}
+        running = np.diff(np.flatnonzero(lists.ceilings > 0).searchsorted(bounds_of(sizes))) > 0
+        while running.any():
+            live = running.repeat(sizes)
+            lists = _Lists(*(column[live] for column in lists))
+            queries, sizes, budgets = queries[running], sizes[running], budgets[running]
+            passes = self._open(lists, sizes, budgets)
+            budgets = np.maximum(budgets, np.minimum(2 * budgets, POSTINGS_PER_SORT))
+            # Multiplying so many vectors is cheaper than reading on.
+            affordable = (k + POSTING_COST * (budgets + PASS_COST) / self._mean_size).tolist()
+            for query, size, most, (postings, factors, slack) in zip(queries, sizes.tolist(), affordable, passes):
+                totals = unfinished.pop(query, None) or _Totals(len(self._vectors.sizes), size, k, skips[query])
+                totals.add(postings, factors)
+                contenders[query] = totals.close(slack, most) if slack else totals.final()
+                if contenders[query] is None:
+                    unfinished[query] = totals
+            running = np.array([query in unfinished for query in queries])
+        return contenders
+
+    def _open(self, lists: _Lists, sizes: np.ndarray, budgets: np.ndarray) -> Iterator[tuple]:
+        """Move on in the ``lists``, the further the higher their ceilings.
+
+        For each query, yield the postings passed, its weight for each, and what the unread ones can add to a product.
+        """
+        weights, ceilings, origins, unread, stops = lists
+        bounds = bounds_of(sizes)
+        # Weights fall about in inverse proportion to their depth, and then these shares lower the ceilings most.
+        claims = np.sqrt(ceilings * (unread - origins))
+        claims *= (budgets / BLOCK / np.add.reduceat(claims, bounds[:-1])).repeat(sizes)
+        (opened,) = (claims > 0.5).nonzero()
+        starts, ends, factors = unread.take(opened), stops.take(opened), weights.take(opened)
+        lengths = np.minimum(np.rint(claims.take(opened)).astype(np.int64), ends - starts)
+        unread[opened] = nexts = starts + lengths
+        ceilings[opened] = factors * self._maxima_of(nexts) * (nexts < ends)
+
+        blocks, factors = ranges(starts, lengths), factors.astype(np.float32)
+        firsts, slacks = opened.searchsorted(bounds), np.add.reduceat(ceilings, bounds[:-1]).tolist()
+        first_blocks, lengths = bounds_of(lengths).take(firsts).tolist(), BLOCK * lengths
+        for (low, high), (start, stop), slack in zip(pairwise(firsts.tolist()), pairwise(first_blocks), slacks):
+            postings = self._blocks.take(blocks[start:stop], axis=0).ravel()
+            yield postings, factors[low:high].repeat(lengths[low:high]), slack
+
+    def _maxima_of(self, blocks: np.ndarray) -> np.ndarray:
+        return _coarse_weights(self._blocks.take(BLOCK * blocks, mode="clip"))
+
+    def _best(self, places: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Multiply some vectors with a query. Other terms that pass its sieve meet a weight of zero."""
+        products, sieve = np.zeros(len(places)), np.zeros(SIEVE_MASK + 1, bool)
+        sieve[terms & SIEVE_MASK], self._query[terms] = True, weights
+        for start in range(0, len(places), VECTORS_PER_PRODUCT):
+            part = slice(start, start + VECTORS_PER_PRODUCT)
+            for counts, shared, own_weights in self._vectors.get(places[part], sieve):
+                (sharing,) = counts.nonzero()
+                firsts = (counts.cumsum() - counts).take(sharing)
+                products[part][sharing] += np.add.reduceat(self._query.take(shared, mode="wrap") * own_weights, firsts)
+        self._query[terms] = 0
+        products = products.round(DECIMALS)
+        best = (-products).argsort(kind="stable")[:k]
+        return places[best], products[best]
 
 
 def _coarse_weights(postings: np.ndarray) -> np.ndarray:
-    return (postings["half"].astype(np.uint32) << 16).view(np.float32)
+    bits = postings["half"].astype(np.uint32)
+    bits <<= 16
+    return bits.view(np.float32)
 
 
 def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:

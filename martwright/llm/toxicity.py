@@ -14,8 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +30,13 @@ from martwright.llm.arrays import (
     list_lengths,
     numbers,
     owners_of,
+    packed,
     ranges,
     release_memory,
     run_bounds,
     to_lists,
     to_struct,
+    unpacked,
     whole,
 )
 from martwright.llm.block_max import BlockMaxIndex, CodedVectors
@@ -44,6 +44,8 @@ from martwright.llm.tasks import Store, hashed_sample, map_texts, once_per_worke
 from martwright.llm.words import Words, row_key, shingles, text_of
 
 NOT_IN_WORDS = r"[^\pL\pM\pN]+"
+# Turns ASCII letters into lower case, and the ASCII characters that belong to no word into spaces.
+FOLDED_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 # Besides a word, its stems of these lengths are terms, which relates inflected forms in any language.
 STEM_LENGTHS = (4, 5)
 # A term's toxic share is smoothed as if so many more examples, of the overall share, had it.
@@ -80,7 +82,7 @@ class TermNumbers:
     def __init__(self, terms: pa.Array) -> None:
         hashes = np.empty(len(terms), np.int64)
         for chunk in chunks(terms, HASHED_BYTES):
-            hashes[chunk] = Words(terms[chunk]).hashes()
+            hashes[chunk] = _hashes(terms[chunk])
         order = np.argsort(hashes)
         self.terms = terms
         self._hashes = np.append(hashes[order], np.iinfo(np.int64).max)
@@ -88,8 +90,7 @@ class TermNumbers:
 
     def of(self, words: pa.Array) -> np.ndarray:
         """The place of each word, or the number of terms for one that is none of them."""
-        hashes = Words(words).hashes() if len(words) else np.empty(0, np.int64)
-        hashes, repeats = np.unique(hashes, return_inverse=True)
+        hashes, repeats = np.unique(_hashes(words), return_inverse=True)
         found = self._hashes.searchsorted(hashes)
         return np.where(self._hashes[found] == hashes, self._places[found], len(self.terms))[repeats]
 
@@ -206,14 +207,20 @@ def count_terms(texts: pa.Array, known: TermNumbers | None = None) -> tuple[Term
     return TermCounts(pairs >> bits, pairs & (1 << bits) - 1, np.diff(bounds)[counted]), vocabulary
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """The hash of each word. They are read as one text, which is cheaper than as a text each."""
+    return Words(pc.binary_join(to_lists(words.cast(pa.string()), bounds_of([len(words)])), " ")).hashes()
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For each lower-cased word the number of its text and its place in a list of words, and that list."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    spellings = pc.ascii_trim(pc.utf8_lower(coded.dictionary.cast(pa.string())), punctuation).dictionary_encode()
+    """For each lower-cased word, in any order, the number of its text and its place in a list of words; that list."""
+    raw, bounds = unpacked(texts, np.uint8)
+    folded = packed(np.frombuffer(raw.tobytes().translate(FOLDED_BYTES), np.uint8), bounds)
+    words = pc.ascii_split_whitespace(folded.view(pa.string()))
+    spellings = words.flatten().dictionary_encode()
     # Most spellings are one plain word, and need not go through the slow regular expression.
     plain = pc.ascii_is_alnum(spellings.dictionary)
-    parts = pc.split_pattern_regex(spellings.dictionary.filter(pc.invert(plain)), NOT_IN_WORDS)
+    parts = pc.split_pattern_regex(pc.utf8_lower(spellings.dictionary.filter(pc.invert(plain))), NOT_IN_WORDS)
     filled = pc.not_equal(parts.flatten(), "")
     tokens = pa.concat_arrays([spellings.dictionary.filter(plain), parts.flatten().filter(filled)])
     sizes = np.bincount(pc.list_parent_indices(parts).filter(filled).to_numpy(), minlength=len(parts))
@@ -221,9 +228,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
     plain = plain.to_numpy(zero_copy_only=False)
     places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
-    spelled = places[spellings.indices.to_numpy()].take(coded.indices.to_numpy())
-    counts = sizes.take(spelled)
-    return owners_of(list_lengths(words)).repeat(counts), ranges(bounds_of(sizes).take(spelled), counts), tokens
+    firsts, sizes = bounds_of(sizes).take(places), sizes.take(places)
+    owners, spelled = owners_of(list_lengths(words)), spellings.indices.to_numpy()
+    is_one = (sizes == 1).take(spelled)
+    (others,) = (~is_one).nonzero()
+    counts = sizes.take(spelled[others])
+    used = np.append(firsts.take(spelled[is_one]), ranges(firsts.take(spelled[others]), counts))
+    return np.append(owners[is_one], owners[others].repeat(counts)), used, tokens
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, stage: Store) -> DataFrame:
@@ -333,7 +344,10 @@ def _example_index(vocabulary: _Vocabulary, ids: np.ndarray, counted: list[tuple
     factors, code_of = 1 + np.log(levels), levels.searchsorted(np.arange(levels[-1] + 1))
 
     def weigh(examples: np.ndarray, terms: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        return (factors.take(codes) * vocabulary.weights.take(terms) / norms.take(examples)).astype(np.float32)
+        weights = factors.take(codes, mode="wrap")
+        weights *= vocabulary.weights.take(terms, mode="wrap")
+        weights /= norms.take(examples, mode="wrap")
+        return weights.astype(np.float32)
 
     vectors = CodedVectors(sizes, len(vocabulary.terms), len(levels), weigh)
 
@@ -428,8 +442,7 @@ class _Voters:
     def _neighbours(self, vectors: _Vectors, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the example and their cosine, for the nearest examples of each text in turn."""
         nearest, cosines = np.full((len(skipped), self._k), -1), np.zeros((len(skipped), self._k))
-        for text, (start, stop) in enumerate(pairwise(vectors.bounds)):
-            terms, weights = vectors.terms[start:stop], vectors.weights[start:stop]
-            found, products = self._index.nearest(terms, weights, self._k, skipped[text])
+        searches = self._index.nearest_to_each(vectors.bounds, vectors.terms, vectors.weights, self._k, skipped)
+        for text, (found, products) in enumerate(searches):
             nearest[text, : len(found)], cosines[text, : len(found)] = found, products
         return np.nonzero(nearest >= 0)[0], nearest[nearest >= 0], cosines[nearest >= 0]

@@ -1,15 +1,17 @@
 """The block-max index against a dense product, and the classifier on held-out documents."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import plans
 from martwright.llm.block_max import BlockMaxIndex
-from martwright.llm.toxicity import ToxicityModel, count_terms, logistic_curve
+from martwright.llm.toxicity import NOT_IN_WORDS, TermNumbers, ToxicityModel, count_terms, logistic_curve
 from tests.llm.support import documents, random_words, table, with_clashing_columns
 from tests.support import values
 
@@ -54,6 +56,46 @@ def test_the_index_is_exact_when_weights_span_many_magnitudes():
         assert scores == pytest.approx(np.sort(np.delete(dense @ query, number))[:-16:-1], rel=0, abs=1e-11)
 
 
+def test_empty_short_and_long_queries_are_exact_side_by_side():
+    rng = np.random.default_rng(0)
+    dense = rng.integers(1, 1000, (3000, 150)) * (rng.random((3000, 150)) < np.geomspace(0.001, 0.9, 150))
+    queries = rng.integers(1, 9, (100, 160)) * (rng.random((100, 160)) < rng.choice([0, 0.01, 0.1, 1], (100, 1)))
+    index, skips = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0]), (queries[:, :150] @ dense.T).argmax(axis=1)
+    owners, terms = np.nonzero(queries)
+    searches = index.nearest_to_each(owners.searchsorted(np.arange(101)), terms, queries[queries > 0], 7, skips)
+    for query, skip, (found, scores) in zip(queries[:, :150], skips, searches, strict=True):
+        products = [(-product, other) for other, product in enumerate(dense @ query) if product and other != skip]
+        assert list(zip(-scores, found)) == sorted(products)[:7]
+
+
+def test_terms_that_share_their_lowest_bits_stay_apart():
+    terms = 5 + (np.arange(3) << 16)
+    index = BlockMaxIndex(np.array([0, 0, 0, 1]), terms[[0, 1, 2, 1]], np.array([1.0, 2, 4, 8]))
+    found = [list(zip(*index.nearest(np.array([term]), np.ones(1), 2))) for term in terms]
+    assert found == [[(0, 1)], [(1, 8), (0, 2)], [(0, 4)]]
+
+
+def test_products_too_small_for_single_precision_still_make_neighbours():
+    index = BlockMaxIndex(np.arange(4), np.array([0, 1, 1, 2]), np.array([1, 1e-30, 1e-30, 1]))
+    found, _ = index.nearest(np.array([0, 1]), np.array([1, 1e-30]), 4, skip=1)
+    assert list(found) == [0, 2]
+
+
+def test_terms_of_any_script_are_those_of_the_whole_lower_cased_text():
+    # Jumbles of characters, made up for the test.
+    rng, letters = random.Random(0), [*map(chr, range(128)), *"ÄßẞİΣж中٣½’—😀\u0301\u00a0\u0085\u212a" * 4]
+    texts = pa.array(["".join(rng.choices(letters, k=rng.randrange(80))) for _ in range(500)])[3:]
+    expected = Counter(
+        (number, term)
+        for number, words in enumerate(pc.split_pattern_regex(pc.utf8_lower(texts), NOT_IN_WORDS).to_pylist())
+        for word in filter(None, words)
+        for term in (word, f"{word[:4]}*", f"{word[:5]}*")
+    )
+    counts, terms = count_terms(texts)
+    for text, term, times in (counts, count_terms(texts, TermNumbers(terms))[0]):
+        assert dict(zip(zip(text, terms.take(term).to_pylist()), times)) == expected
+
+
 def test_terms_are_lower_cased_words_and_their_stems():
     counts, terms = count_terms(pa.array(["", "Größere,größere! ..."]))
     assert sorted(zip(counts.text, terms.take(counts.term).to_pylist(), counts.times)) == [

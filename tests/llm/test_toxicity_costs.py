@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from martwright.llm import block_max
 from martwright.llm.arrays import ranges
@@ -62,3 +63,44 @@ def test_a_search_leaves_the_lists_of_negligible_terms_closed(monkeypatch):
     monkeypatch.setattr(block_max, "ranges", lambda starts, sizes: read.append(sizes.sum()) or ranges(starts, sizes))
     found, _ = index.nearest(np.arange(200), query, 5)
     assert list(found) == list(np.argsort(-dense @ query)[:5]) and sum(read) <= len(dense)
+
+
+def test_several_searches_share_a_pass_and_open_no_block_of_a_negligible_term(monkeypatch):
+    dense = np.random.default_rng(0).random((1000, 200))
+    query = np.append(1, np.geomspace(1e-10, 1e-12, 199))
+    index, read = BlockMaxIndex(*np.nonzero(dense), dense.ravel()), []
+    monkeypatch.setattr(block_max, "ranges", lambda starts, sizes: read.append(sizes.sum()) or ranges(starts, sizes))
+    queries = 200 * np.arange(11), np.tile(np.arange(200), 10), np.tile(query, 10)
+    found = [list(places) for places, _ in index.nearest_to_each(*queries, 5, np.full(10, -1))]
+    assert found == [list(np.argsort(-dense @ query)[:5])] * 10
+    assert len(read) == 1 and read[0] * block_max.BLOCK <= 10 * len(dense)
+
+
+def test_a_search_takes_about_four_bytes_per_vector():
+    weights = 1 / np.arange(1, 400_001)
+    index = BlockMaxIndex(np.arange(len(weights)), np.zeros(len(weights), int), weights)
+    tracemalloc.start()
+    found, _ = index.nearest(np.array([0]), np.ones(1), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(found) == [0, 1, 2] and peak < 5 * len(weights)
+
+
+def test_a_search_ranks_only_its_groups_and_the_close_vectors(monkeypatch):
+    weights = 1 / np.arange(1, 50_001)
+    index, ranked = BlockMaxIndex(np.arange(len(weights)), np.zeros(len(weights), int), weights), []
+
+    def counting(rank):
+        return lambda totals, *rest: ranked.append(len(totals)) or rank(totals, *rest)
+
+    monkeypatch.setattr(np, "sort", counting(np.sort))
+    monkeypatch.setattr(np, "partition", counting(np.partition))
+    found, _ = index.nearest(np.array([0]), np.ones(1), 15)
+    assert list(found) == list(range(15)) and 0 < sum(ranked) <= block_max.GROUPS + 30
+
+
+def test_ascii_words_need_no_regular_expression(monkeypatch):
+    split, seen = pc.split_pattern_regex, []
+    monkeypatch.setattr(pc, "split_pattern_regex", lambda words, by: seen.extend(words.to_pylist()) or split(words, by))
+    counts, _ = count_terms(pa.array(["Don't re-read a.b/c (Größe)"]), TermNumbers(pa.array(["don", "read", "größe"])))
+    assert list(counts.term) == [0, 1, 2] and "".join(seen) == "größe"
