@@ -13,11 +13,12 @@ from martwright.entities import CUSTOMERS, ENTITIES, SALES, Entity
 from martwright.jobs.clean import MergeReport
 from martwright.operators.history import last_versions
 from martwright.operators.joins import lookup_join
-from martwright.operators.mart import FROM_CUSTOMER, mart_changes, mart_rows
+from martwright.operators.mart import FROM_CUSTOMER, FROM_SALE, affected_sales, mart_changes, mart_rows
 from martwright.operators.row_policy import ADMIN_ROLE
-from martwright.session import materialized, together
+from martwright.session import estimated_bytes, fits_broadcast, materialized, together
 from martwright.warehouse.access import read_mart
 from martwright.warehouse.catalog import Warehouse
+from martwright.warehouse.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -39,24 +40,43 @@ def pending_changes(warehouse: Warehouse, since: datetime | None, until: datetim
     """What the commits to the clean tables in that time change in the mart.
 
     Each history is cut down to the affected keys before its last versions are picked. Sales from before ``since`` are
-    read only if a customer is new, or has another name or country.
+    read only if a customer is new, or has another name or country: in one pass if that fits, and otherwise ids first.
     """
     mart, sales, customers = warehouse.mart, warehouse.clean(SALES), warehouse.clean(CUSTOMERS)
     if since is None:
-        offers = mart_rows(sales.state(until), customers.state(until), sales.rows(until=until))
+        offers = mart_rows(sales.state(until), customers.state(until), _ids(sales.rows(until=until)))
         return mart_changes(mart.in_buckets(offers), mart.state())
-    affected = sales.rows(since, until).select("sale_id", "customer_id")
-    if customers.runs(since, until) and not (changed := _changed_customers(warehouse, since, until)).isEmpty():
-        earlier = lookup_join(sales.rows(until=since).select(affected.columns), changed, ["customer_id"], "left_semi")
+    affected = _ids(sales.rows(since, until))
+    if not customers.runs(since, until) or (changed := _changed_customers(warehouse, since, until)).isEmpty():
+        current = last_versions(sales.rows(since, until), [SALES.key])
+    elif (old_runs := sales.runs(until=since)) and _fits_one_pass(sales, changed, old_runs[0], since):
+        current = affected = materialized(affected_sales(sales.rows(until=until), changed, old_runs[0], since))
+    else:
+        earlier = lookup_join(_ids(sales.rows(until=since)), changed, ["customer_id"], "left_semi")
         affected = affected.unionByName(materialized(earlier))
         current = sales.state(until, only=affected)
-    else:
-        current = last_versions(sales.rows(since, until), [SALES.key])
     # A sale that was once a changed customer's may since have moved on. It then finds no customer here, and stays.
-    offers = mart_rows(current, customers.state(until, only=affected), affected)
+    offers = mart_rows(current, customers.state(until, only=affected), _ids(affected))
     return mart_changes(mart.in_buckets(offers), mart.state(only=affected))
 
 
+def _ids(sales: DataFrame) -> DataFrame:
+    """The ids of clean sales and their customers, in which joins count hot keys.
+
+    The filter drops nothing. Spark would add it to only one of the count's two uses, and then scan once for each.
+    """
+    return sales.select("sale_id", "customer_id").where("customer_id IS NOT NULL")
+
+
+def _fits_one_pass(sales: VersionedTable, changed: DataFrame, first_run: datetime, since: datetime) -> bool:
+    """Whether :func:`affected_sales` would shuffle nothing, and sort no more updates than the first run's size.
+
+    Tasks have sorted that much before, to write it.
+    """
+    later = sales.rows(first_run, since).select(*FROM_SALE, "committed_at")
+    return fits_broadcast(changed) and estimated_bytes(later) <= estimated_bytes(sales.written_at(first_run))
+
+
 def _changed_customers(warehouse: Warehouse, since: datetime, until: datetime) -> DataFrame:
     customers = warehouse.clean(CUSTOMERS)
     written = customers.rows(since, until)

@@ -6,12 +6,15 @@ an unknown customer keeps its last row.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES
+from martwright.functions.clock import timestamp
 from martwright.operators.cleaning import storable
-from martwright.operators.history import with_replaced, with_validity
+from martwright.operators.history import last_versions, with_replaced, with_validity
 from martwright.operators.joins import lookup_join
 from martwright.session import materialized
 
@@ -26,13 +29,13 @@ MART_COLUMNS = (
     "discount_applied",
 )
 _VALUES = MART_COLUMNS[1:]
-_FROM_SALE = [name for name in MART_COLUMNS if name in SALES.columns]
+FROM_SALE = [name for name in MART_COLUMNS if name in SALES.columns]
 FROM_CUSTOMER = [name for name in MART_COLUMNS if name in CUSTOMERS.columns]
 
 
 def mart_rows(sales: DataFrame, customers: DataFrame, all_sales: DataFrame | None = None) -> DataFrame:
     """Join clean sales, which may be a selection from ``all_sales``, with clean customers."""
-    joined = lookup_join(sales.select(_FROM_SALE), customers.select(FROM_CUSTOMER), ["customer_id"], hot_in=all_sales)
+    joined = lookup_join(sales.select(FROM_SALE), customers.select(FROM_CUSTOMER), ["customer_id"], hot_in=all_sales)
     return joined.select(*MART_COLUMNS)
 
 
@@ -41,6 +44,18 @@ def rebuilt_mart(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
     return mart_rows(storable(raw_sales, SALES), storable(raw_customers, CUSTOMERS))
 
 
+def affected_sales(history: DataFrame, changed: DataFrame, first_run: datetime, since: datetime) -> DataFrame:
+    """The current sales that were written after ``since`` or belong to a ``changed`` customer, from one scan.
+
+    Any other version matters only if it replaces one of these. Inserts and the rows of the history's ``first_run``
+    replace nothing, so they are dropped before the sort.
+    """
+    marked = lookup_join(history, changed.withColumn("is_changed", F.lit(True)), ["customer_id"], "left")
+    is_affected = F.isnotnull("is_changed") | (F.col("committed_at") > timestamp(since))
+    may_replace = ~F.col("action").eqNullSafe("insert") & (F.col("committed_at") > timestamp(first_run))
+    return last_versions(marked.where(is_affected | may_replace), [SALES.key]).where(is_affected).select(FROM_SALE)
+
+
 def mart_changes(offers: DataFrame, mart: DataFrame) -> DataFrame:
     """The ``offers`` that are new to the mart or differ from its row, with their ``action``."""
     stored = mart.select("sale_id", F.struct(*_VALUES).alias("replaced"))
@@ -53,8 +68,8 @@ def mart_spans(sales_history: DataFrame, customers_history: DataFrame) -> DataFr
     A customer's versions are matched with the distinct spans of their sales, which are few however many the sales,
     so each sale meets only the versions that it overlaps. Versions that change nothing in the mart are merged first.
     """
-    sales = with_validity(sales_history.select(*_FROM_SALE, "committed_at"), [SALES.key])
-    sales = sales.select(*_FROM_SALE, F.struct("valid_from", "valid_to").alias("span"))
+    sales = with_validity(sales_history.select(*FROM_SALE, "committed_at"), [SALES.key])
+    sales = sales.select(*FROM_SALE, F.struct("valid_from", "valid_to").alias("span"))
     versions = with_replaced(customers_history.select(*FROM_CUSTOMER, "committed_at"), [CUSTOMERS.key], FROM_CUSTOMER)
     customers = with_validity(versions.where(~F.struct(*FROM_CUSTOMER).eqNullSafe(F.col("replaced"))), [CUSTOMERS.key])
     spans = materialized(sales.select("customer_id", "span").distinct())
