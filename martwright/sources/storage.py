stream_mart_refresh: read each stream batch once

Symptom: A batch was read once for its load times and four more times per load time, always with both raw tables and all their columns.
Evidence: Spark pushes no filter into a stream's batch. On 3.0 million raw rows with two load times a batch, that made 26.9 million of the 73,194,939 rows read.
Fix: The batch is written once, unsorted, to a scratch copy split by table and load time. Each upsert reads only its part, and the copy is removed when the batch ends.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1155 -> 986 s, shuffle 3.30 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 14.70 -> 9.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4435 -> 4006 s, shuffle 22.96 -> 21.91 GB, spill 0.62 -> 0.62 GB, read 88.15 -> 55.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1087 -> 1014 s, shuffle 3.24 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 14.65 -> 9.30 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -22,11 +22,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
-from martwright.session import scratch_folder
+from martwright.session import scratch_folder, session_defaults
 
 # Tasks get these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task that meets no more partitions than this writes them without sorting. By default it reads up to 32 files.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder unless it exists, and return its full URI. A bare path is on the default file system."""
@@ -48,6 +51,16 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(path, True)
 
 
+@contextmanager
+def split_by(rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """A copy of ``rows`` for the length of a block. A filter on the ``columns`` reads only its own part of it."""
+    spark = rows.sparkSession
+    with working_folder(spark) as folder:
+        with session_defaults(spark, _UNSORTED_WRITES):
+            rows.write.parquet(folder, mode="append", partitionBy=list(columns))
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     system, path = _in_hadoop(spark, location)

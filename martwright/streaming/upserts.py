@@ -22,6 +22,7 @@ from martwright.operators.cleaning import as_stored, rejected, valid_rows
 from martwright.operators.ordering import greatest_per_key
 from martwright.session import together
 from martwright.sources.export import run_times
+from martwright.sources.storage import split_by
 from martwright.streaming.runner import drain, follow_raw
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.specs import quarantine_spec
@@ -89,10 +90,13 @@ def follow_into_mart(warehouse: Warehouse) -> DataFrame:
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        def rows(entity: Entity, run: datetime) -> DataFrame:
-            return batch.where((F.col("entity") == entity.name) & (F.col("load_time") == timestamp(run)))
+        # Spark pushes no filter into a batch, so each use of it would read all its rows and columns again.
+        with split_by(batch.drop("file_name"), "entity", "load_time") as parts:
 
-        upsert_runs(warehouse, run_times(batch), rows)
+            def rows(entity: Entity, run: datetime) -> DataFrame:
+                return parts.where((F.col("entity") == entity.name) & (F.col("load_time") == timestamp(run)))
+
+            upsert_runs(warehouse, run_times(parts), rows)
 
     streams = [follow_raw(warehouse, entity).withColumn("entity", F.lit(entity.name)) for entity in ENTITIES]
     both = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)

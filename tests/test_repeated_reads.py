@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.entities import CUSTOMERS, SALES
+from martwright.functions.clock import TICK, timestamp
 from martwright.jobs import mart
 from martwright.jobs.clean import merge_delivery
 from martwright.jobs.rebuild import backfill
 from martwright.session import materialized
+from martwright.sources.storage import exists, split_by
+from martwright.streaming import runner, upserts
 from tests.support import customer, hour, physical_plan, raw, sale, sql_settings, values
 
 
@@ -74,3 +78,38 @@ def test_the_mart_merge_counts_hot_customers_once(spark, warehouse, as_if_large)
     changes = mart.pending_changes(warehouse, None, hour(1))
     assert len(changes.collect()) == 20
     assert re.search(r"ReusedExchange \[customer_id#\w+, count#", physical_plan(changes))
+
+
+def test_the_mart_stream_reads_each_delivered_row_once(spark, warehouse, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    def follow_counted(*arguments):
+        return runner.follow_raw(*arguments).where(counted.asNondeterministic()())
+
+    sales = [*map(sale, (1, 1, 2, None)), sale(3, None), sale(4, amount=None), sale(5, customer_id=2, region=None)]
+    sales += [sale(2, 2, customer_id=9, load_time=hour(1) + TICK), sale(None, run=3)]
+    customers = [customer(1), customer(1), customer(None), customer(2, run=2, country=None)]
+    warehouse.raw(SALES).append(raw(spark, SALES, sales))
+    warehouse.raw(CUSTOMERS).append(raw(spark, CUSTOMERS, customers))
+    monkeypatch.setattr(upserts, "follow_raw", follow_counted)
+    found = values(upserts.follow_into_mart(warehouse), "sale_id", "customer_id", "country", "region")
+    assert found == [(1, 1, "Freedonia", "Europe"), (2, 1, "Freedonia", "Europe"), (5, 2, None, None)]
+    assert reads.value == len(sales) + len(customers)
+
+
+def test_a_split_copy_keeps_every_row_and_goes_when_its_block_ends(spark):
+    rows = raw(spark, SALES, [sale(1), sale(1), sale(None, load_time=hour(1) + TICK), sale(2, run=None, region="")])
+    with pytest.raises(InterruptedError), split_by(rows, "load_time") as parts:
+        assert values(parts, *rows.columns) == values(rows, *rows.columns)
+        one_run = parts.where(F.col("load_time") == timestamp(hour(1)))
+        assert re.search(r"PartitionFilters: \[[^\]]*load_time", physical_plan(one_run))
+        files = parts.inputFiles()
+        raise InterruptedError
+    assert files and not exists(spark, files[0].partition("/load_time=")[0])
+    with split_by(rows.limit(0), "load_time") as parts:
+        assert values(parts, *rows.columns) == []
