@@ -84,7 +84,7 @@ def _changed_customers(warehouse: Warehouse, since: datetime, until: datetime) -
         last_versions(versions, [CUSTOMERS.key]).select(FROM_CUSTOMER)
         for versions in (written, customers.restricted(customers.rows(until=since), written))
     )
-    return materialized(new.exceptAll(old).select(CUSTOMERS.key))
+    return materialized(new.exceptAll(old).selectExpr(CUSTOMERS.key, "TRUE AS is_changed"))
 
 
 def merge_runs(

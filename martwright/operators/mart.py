@@ -47,10 +47,10 @@ def rebuilt_mart(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
 def affected_sales(history: DataFrame, changed: DataFrame, first_run: datetime, since: datetime) -> DataFrame:
     """The current sales that were written after ``since`` or belong to a ``changed`` customer, from one scan.
 
-    Any other version matters only if it replaces one of these. Inserts and the rows of the history's ``first_run``
-    replace nothing, so they are dropped before the sort.
+    ``changed`` has ``customer_id`` and the mark ``is_changed``. Any other version matters only if it replaces one of
+    these. Inserts and the rows of the history's ``first_run`` replace nothing, so they are dropped before the sort.
     """
-    marked = lookup_join(history, changed.withColumn("is_changed", F.lit(True)), ["customer_id"], "left")
+    marked = lookup_join(history, changed, ["customer_id"], "left")
     is_affected = F.isnotnull("is_changed") | (F.col("committed_at") > timestamp(since))
     may_replace = ~F.col("action").eqNullSafe("insert") & (F.col("committed_at") > timestamp(first_run))
     return last_versions(marked.where(is_affected | may_replace), [SALES.key]).where(is_affected).select(FROM_SALE)

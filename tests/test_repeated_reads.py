@@ -10,7 +10,7 @@ from martwright.functions.clock import TICK, timestamp
 from martwright.jobs import mart
 from martwright.jobs.clean import merge_delivery
 from martwright.jobs.rebuild import backfill
-from martwright.session import materialized
+from martwright.session import estimated_bytes, materialized
 from martwright.sources.storage import exists, split_by
 from martwright.streaming import runner, upserts
 from tests.support import customer, hour, physical_plan, raw, sale, sql_settings, values
@@ -63,6 +63,23 @@ def test_a_changed_customer_reaches_just_their_current_sales_in_one_scan(spark,
         assert values(mart.pending_changes(warehouse, hour(2), hour(3)), *columns) == expected
 
 
+def test_changed_customers_that_only_just_fit_a_broadcast_move_no_sales(spark, warehouse, monkeypatch):
+    setting, plans = "spark.sql.autoBroadcastJoinThreshold", []
+
+    def stored_at_the_limit(rows):
+        plans.append(physical_plan(rows))
+        stored = materialized(rows)
+        spark.conf.set(setting, estimated_bytes(stored))
+        return stored
+
+    backfill(warehouse, raw_rows(spark, [sale(1)], [customer(1)]))
+    merge_delivery(warehouse, CUSTOMERS, raw(spark, CUSTOMERS, [customer(1, 2, last_name="Reed")]), hour(2))
+    monkeypatch.setattr(mart, "materialized", stored_at_the_limit)
+    with sql_settings(spark, {setting: "1m"}):
+        assert values(mart.pending_changes(warehouse, hour(1), hour(2)), "last_name") == ["Reed"]
+    assert "Exchange hashpartitioning" not in plans[-1]
+
+
 def test_a_history_that_is_mostly_updates_is_cut_down_before_it_is_sorted(spark, warehouse, stored_plans):
     corrections = [sale(2, number, number, customer_id=2, product_id=number) for number in range(1, 10)]
     backfill(warehouse, raw_rows(spark, [sale(1), *corrections], [customer(1), customer(2)]))
