merge_sales_mart: count only each run's inserts for the mart total

Symptom: After every run, the mart's total was counted again from its whole history.
Evidence: Six runs over 2.6 million raw sales read 8.1 million mart rows for their totals, each time into a hash table of all sale ids.
Fix: The mart is counted once. Nothing leaves it, so each later total adds the rows inserted since.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 974 -> 932 s, shuffle 4.52 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 5.79 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3898 -> 3560 s, shuffle 30.33 -> 29.23 GB, spill 0.00 -> 0.00 GB, read 55.55 -> 34.89 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 948 -> 929 s, shuffle 4.41 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 5.82 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -109,8 +109,17 @@ def merge_runs(
     together(warehouse.spark, *unfinished)
 
 
-def report_total(warehouse: Warehouse, role: str = ADMIN_ROLE) -> int:
-    """Log and return the number of mart rows that ``role`` sees."""
-    total_count = warehouse.mart.count() if role == ADMIN_ROLE else read_mart(warehouse, role).count()
+def report_total(warehouse: Warehouse, role: str = ADMIN_ROLE, *, since: datetime | None = None, known: int = 0) -> int:
+    """Log and return the number of mart rows that ``role`` sees.
+
+    Nothing leaves the mart. So if its whole size at ``since`` is ``known``, only the later runs need to be read.
+    """
+    mart = warehouse.mart
+    if role != ADMIN_ROLE:
+        total_count = read_mart(warehouse, role).count()
+    elif since and mart.keeps_runs_after(since):
+        total_count = known + mart.rows(since).where("action = 'insert'").count()
+    else:
+        total_count = mart.count()
     logger.info("mart total_count for %s: %d", role, total_count)
     return total_count

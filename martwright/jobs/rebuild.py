@@ -53,12 +53,19 @@ def replay_clean(warehouse: Warehouse, entity: Entity, raw: DataFrame, runs: Seq
 
 def replay_runs(warehouse: Warehouse, raw: RawRows) -> dict[datetime, int]:
     """Upsert each run into both clean tables and then the mart. Returns the mart's size after each run."""
-    totals = {}
+    totals, counted_until, total = {}, None, 0
+
+    def report(run: datetime) -> None:
+        nonlocal counted_until, total
+        totals[run] = total = report_total(warehouse, since=counted_until, known=total)
+        # When a replay is repeated, the mart is already further than this run.
+        counted_until = warehouse.mart.last_run()
+
     merge_runs(
         warehouse,
         run_times(*map(raw, ENTITIES)),
         merge_clean=lambda entity, run: replay_clean(warehouse, entity, raw(entity), [run]),
-        after_run=lambda run: totals.setdefault(run, report_total(warehouse)),
+        after_run=report,
     )
     return totals
 

@@ -1,6 +1,7 @@
 """Jobs that go over their rows once, and still treat moved, repeated and incomplete rows alike."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from martwright.entities import CUSTOMERS, SALES
 from martwright.functions.clock import TICK, timestamp
 from martwright.jobs import mart
 from martwright.jobs.clean import merge_delivery
-from martwright.jobs.rebuild import backfill
+from martwright.jobs.rebuild import backfill, replay_runs
 from martwright.session import estimated_bytes, materialized
 from martwright.sources.storage import exists, split_by
 from martwright.streaming import runner, upserts
@@ -130,3 +131,27 @@ def test_a_split_copy_keeps_every_row_and_goes_when_its_block_ends(spark):
     assert files and not exists(spark, files[0].partition("/load_time=")[0])
     with split_by(rows.limit(0), "load_time") as parts:
         assert values(parts, *rows.columns) == []
+
+
+REPLAYED_SALES = [
+    *map(sale, (1, 1, 2, None)),
+    sale(3, customer_id=2),
+    sale(4, amount=None),
+    sale(1, 2, run=2, region=None),
+    sale(2, 2, run=2, customer_id=9),
+    sale(None, run=3),
+    sale(4, 2, run=4),
+    sale(5, None, run=4),
+]
+REPLAYED_CUSTOMERS = [customer(1), customer(1), customer(None), customer(2, run=2, country=None)]
+REPLAYED_TOTALS = {hour(1): 2, hour(2): 3, hour(3): 3, hour(4): 5}
+
+
+def test_a_replay_counts_the_whole_mart_once(spark, warehouse, monkeypatch):
+    count = Mock(wraps=warehouse.mart.count)
+    monkeypatch.setattr(warehouse.mart, "count", count)
+    assert replay_runs(warehouse, raw_rows(spark, [], [])) == {}
+    rows = raw_rows(spark, REPLAYED_SALES, REPLAYED_CUSTOMERS)
+    assert replay_runs(warehouse, rows) == REPLAYED_TOTALS
+    assert count.call_count == 1
+    assert replay_runs(warehouse, rows) == dict.fromkeys(REPLAYED_TOTALS, 5)
