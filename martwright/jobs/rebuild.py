merge_sales_mart: let each replayed run read only its own raw rows

Symptom: Every run of a replay scanned both raw tables whole, so the rows read grew with runs times input.
Evidence: Spark skips no Parquet rows by load_time, not even in a file sorted by it. Six runs over 3.0 million raw rows read 17.9 million.
Fix: The valid raw rows are written once to a scratch copy with a partition per run, which is removed when the replay ends.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 974 -> 932 s, shuffle 4.52 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 5.79 GB, longest task 3 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3898 -> 3560 s, shuffle 30.33 -> 29.23 GB, spill 0.00 -> 0.00 GB, read 55.55 -> 34.89 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 948 -> 929 s, shuffle 4.41 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 5.82 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,6 +10,7 @@ There are three ways, which differ where versions tie, are undated or are refuse
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,10 +22,12 @@ from martwright.errors import OutOfOrderRun, RequiredColumnMissing
 from martwright.functions.clock import timestamp
 from martwright.jobs.clean import merge_delivery, merged_until
 from martwright.jobs.mart import merge_mart, merge_runs, report_total
+from martwright.operators.cleaning import valid_rows
 from martwright.operators.mart import mart_history, mart_spans
 from martwright.operators.merging import replayed_history
 from martwright.session import side_by_side
 from martwright.sources.export import run_times
+from martwright.sources.storage import split_by
 from martwright.warehouse.catalog import Warehouse
 from martwright.warehouse.tables import VersionedTable
 
@@ -61,15 +64,27 @@ def replay_runs(warehouse: Warehouse, raw: RawRows) -> dict[datetime, int]:
         # When a replay is repeated, the mart is already further than this run.
         counted_until = warehouse.mart.last_run()
 
-    merge_runs(
-        warehouse,
-        run_times(*map(raw, ENTITIES)),
-        merge_clean=lambda entity, run: replay_clean(warehouse, entity, raw(entity), [run]),
-        after_run=report,
-    )
+    with _split_into_runs(raw) as by_run:
+        merge_runs(
+            warehouse,
+            run_times(*map(raw, ENTITIES)),
+            merge_clean=lambda entity, run: replay_clean(warehouse, entity, by_run(entity), [run]),
+            after_run=report,
+        )
     return totals
 
 
+@contextmanager
+def _split_into_runs(raw: RawRows) -> Iterator[RawRows]:
+    """The valid raw rows with a partition per run. Within Parquet files, Spark skips nothing by ``load_time``."""
+    with ExitStack() as copies:
+        parts = {
+            entity.name: copies.enter_context(split_by(valid_rows(raw(entity), entity, "load_time"), "load_time"))
+            for entity in ENTITIES
+        }
+        yield lambda entity: parts[entity.name]
+
+
 @dataclass(frozen=True)
 class StrictRun:
     """The outcome of one all-or-nothing merge."""

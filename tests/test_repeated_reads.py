@@ -34,6 +34,17 @@ def stored_plans(monkeypatch):
     return plans
 
 
+def counted(rows, reads):
+    """The same rows, each of which adds one to ``reads`` whenever it is read."""
+
+    @F.udf("boolean")
+    def count():
+        reads.add(1)
+        return True
+
+    return rows.where(count.asNondeterministic()())
+
+
 def sales_scans(*plans):
     return len(re.findall(r"FileScan parquet \S*sales_clean_history", "".join(plans)))
 
@@ -100,21 +111,12 @@ def test_the_mart_merge_counts_hot_customers_once(spark, warehouse, as_if_large)
 
 def test_the_mart_stream_reads_each_delivered_row_once(spark, warehouse, monkeypatch):
     reads = spark.sparkContext.accumulator(0)
-
-    @F.udf("boolean")
-    def counted():
-        reads.add(1)
-        return True
-
-    def follow_counted(*arguments):
-        return runner.follow_raw(*arguments).where(counted.asNondeterministic()())
-
     sales = [*map(sale, (1, 1, 2, None)), sale(3, None), sale(4, amount=None), sale(5, customer_id=2, region=None)]
     sales += [sale(2, 2, customer_id=9, load_time=hour(1) + TICK), sale(None, run=3)]
     customers = [customer(1), customer(1), customer(None), customer(2, run=2, country=None)]
     warehouse.raw(SALES).append(raw(spark, SALES, sales))
     warehouse.raw(CUSTOMERS).append(raw(spark, CUSTOMERS, customers))
-    monkeypatch.setattr(upserts, "follow_raw", follow_counted)
+    monkeypatch.setattr(upserts, "follow_raw", lambda *arguments: counted(runner.follow_raw(*arguments), reads))
     found = values(upserts.follow_into_mart(warehouse), "sale_id", "customer_id", "country", "region")
     assert found == [(1, 1, "Freedonia", "Europe"), (2, 1, "Freedonia", "Europe"), (5, 2, None, None)]
     assert reads.value == len(sales) + len(customers)
@@ -155,3 +157,11 @@ def test_a_replay_counts_the_whole_mart_once(spark, warehouse, monkeypatch):
     assert replay_runs(warehouse, rows) == REPLAYED_TOTALS
     assert count.call_count == 1
     assert replay_runs(warehouse, rows) == dict.fromkeys(REPLAYED_TOTALS, 5)
+
+
+def test_a_replay_reads_the_raw_rows_twice_however_many_the_runs(spark, warehouse):
+    reads, rows = spark.sparkContext.accumulator(0), raw_rows(spark, REPLAYED_SALES, REPLAYED_CUSTOMERS)
+    assert replay_runs(warehouse, lambda entity: counted(rows(entity), reads)) == REPLAYED_TOTALS
+    assert values(warehouse.mart.read(), "sale_id", "customer_id") == [(1, 1), (2, 1), (3, 2), (4, 1), (5, 1)]
+    assert values(warehouse.refused(SALES).read(), "sale_id", "reasons") == [(4, "amount")]
+    assert reads.value == 2 * (len(REPLAYED_SALES) + len(REPLAYED_CUSTOMERS))
